@@ -1,26 +1,32 @@
 """Short pieces of a page with the matching words marked."""
 
+from __future__ import annotations
+
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from pagesift.schemas import TEXTS
-
 MAX_FRAGMENTS = 5
 FRAGMENT_CHARS = 100
 OPEN_MARK, CLOSE_MARK = "<em>", "</em>"
 
 
-def cut_fragments(text: str, words: Sequence[str], matches: Sequence[int]) -> list[str]:
-    """The pieces of ``text`` that show most of the words at the positions ``matches``.
+def word_offsets(text: str, words: Sequence[str]) -> tuple[list[int], list[int]]:
+    """Where each of the words that ``text`` was split into starts and ends."""
+    starts, ends = [], [0]
+    for word in words:
+        starts.append(text.index(word, ends[-1]))
+        ends.append(starts[-1] + len(word))
+    return starts, ends[1:]
+
+
+def cut_fragments(
+    text: str, starts: Sequence[int], ends: Sequence[int], matches: Sequence[int]
+) -> list[str]:
+    """The pieces of ``text`` that show most of the words whose numbers are in ``matches``.
 
     Matches that fit into one fragment form a cluster. The largest clusters are kept, in text
     order, and padded with whole words that reach neither each other nor another match.
     """
-    starts, ends = _offsets(text, words)
     clusters: list[list[int]] = []
     for match in matches:
         if clusters and ends[match] - starts[clusters[-1][0]] <= FRAGMENT_CHARS:
@@ -34,7 +40,7 @@ def cut_fragments(text: str, words: Sequence[str], matches: Sequence[int]) -> li
     for at in sorted(largest):
         cluster = clusters[at]
         lowest = max(last, clusters[at - 1][-1] if at else -1) + 1
-        highest = (clusters[at + 1][0] if at + 1 < len(clusters) else len(words)) - 1
+        highest = (clusters[at + 1][0] if at + 1 < len(clusters) else len(starts)) - 1
         spare = max(FRAGMENT_CHARS - (ends[cluster[-1]] - starts[cluster[0]]), 0)
         first = max(bisect_left(starts, starts[cluster[0]] - spare // 2), lowest)
         fitting = bisect_right(ends, starts[first] + FRAGMENT_CHARS) - 1
@@ -42,26 +48,8 @@ def cut_fragments(text: str, words: Sequence[str], matches: Sequence[int]) -> li
 
         pieces, cursor = [], starts[first]
         for match in cluster:
-            pieces += [text[cursor : starts[match]], OPEN_MARK, words[match], CLOSE_MARK]
+            word = text[starts[match] : ends[match]]
+            pieces += [text[cursor : starts[match]], OPEN_MARK, word, CLOSE_MARK]
             cursor = ends[match]
         fragments.append("".join(pieces) + text[cursor : ends[last]])
     return fragments
-
-
-def _offsets(text: str, words: Sequence[str]) -> tuple[list[int], list[int]]:
-    starts, ends = [], [0]
-    for word in words:
-        starts.append(text.index(word, ends[-1]))
-        ends.append(starts[-1] + len(word))
-    return starts, ends[1:]
-
-
-@F.arrow_udf(TEXTS)
-def _fragments(text: pa.Array, words: pa.Array, matches: pa.Array) -> pa.Array:
-    rows = map(cut_fragments, text.to_pylist(), words.to_pylist(), matches.to_pylist())
-    return pa.array(rows, pa.list_(pa.string()))
-
-
-def marked_fragments(text: Column, words: Column, matches: Column) -> Column:
-    """``cut_fragments`` over columns of plain text, its words, and ascending word positions."""
-    return _fragments(text, words, matches)

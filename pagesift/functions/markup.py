@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 INLINE_TAGS = ("a", "b", "i", "u", "em", "span", "strong", "sub", "sup", "font", "small", "code")
 
 _TAG_END = r"(?![a-z0-9])[^<>]*+>"
-_INLINE_NAME = f"(?:{'|'.join(INLINE_TAGS)})"
-_HIDDEN = rf"(?is)<!--.*?-->|<(script|style){_TAG_END}.*?</\1{_TAG_END}"
-_INLINE_TAG = rf"(?i)<[/!]?{_INLINE_NAME}{_TAG_END}"
-_BLOCK_TAG = rf"(?i)<[/!]?(?!{_INLINE_NAME}(?![a-z0-9]))[a-z][^<>]*+>"
+_HIDDEN = rf"(?is)<(?:!--.*?-->|(script|style){_TAG_END}.*?</\1{_TAG_END})"
+_INLINE_TAG = rf"(?i)<[/!]?(?:{'|'.join(INLINE_TAGS)}){_TAG_END}"
+_STAND_IN = "<b>"
+_ANY_OTHER_TAG = r"<(?!b>)[/!]?[a-zA-Z][^<>]*+>"
 
 _ENTITY = r"^&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z0-9]+);"
-_ENTITY_TABLE = ",".join(f"{name}:{code}" for name, code in name2codepoint.items())
+_ENTITY_NAMES = ",".join(name2codepoint)
+_ENTITY_CHARACTERS = "".join(map(chr, name2codepoint.values()))
 _UTF32_BYTE_ORDER_MARK = "0000FEFF"
 
 
@@ -31,10 +32,10 @@ def strip_markup(text: Column) -> Column:
 
 
 def _drop_tags(text: Column) -> Column:
-    # Cutting at block tags first means that removing one tag can never assemble another.
-    blocks = F.split(F.regexp_replace(text, _HIDDEN, ""), _BLOCK_TAG)
-    lines = F.transform(blocks, lambda block: F.regexp_replace(block, _INLINE_TAG, ""))
-    return F.array_join(lines, "\n")
+    # Inline tags shrink to a stand-in and go last, so that closing their gaps assembles no new tag.
+    visible = F.regexp_replace(text, _HIDDEN, "")
+    shrunk = F.regexp_replace(visible, _INLINE_TAG, _STAND_IN)
+    return F.replace(F.regexp_replace(shrunk, _ANY_OTHER_TAG, "\n"), F.lit(_STAND_IN))
 
 
 def _decode_entities(text: Column) -> Column:
@@ -43,12 +44,20 @@ def _decode_entities(text: Column) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     name = F.regexp_extract(piece, _ENTITY, 1)
+    character = F.when(piece.startswith("&#"), _numbered(name)).when(name != "", _named(name))
+    return F.coalesce(F.concat(character, F.substr(piece, F.instr(piece, ";") + 1)), piece)
+
+
+def _named(name: Column) -> Column:
+    number = F.find_in_set(name, F.lit(_ENTITY_NAMES))
+    return F.when(number > 0, F.substr(F.lit(_ENTITY_CHARACTERS), number, F.lit(1)))
+
+
+def _numbered(name: Column) -> Column:
     code = F.coalesce(
         F.regexp_extract(name, "^#0*([0-9]{1,7})$", 1).try_cast("int"),
         F.conv(F.regexp_extract(name, "^#[xX]0*(.{1,6})$", 1), 16, 10).try_cast("int"),
-        F.try_element_at(F.str_to_map(F.lit(_ENTITY_TABLE)), name).try_cast("int"),
     )
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     utf32 = F.unhex(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), F.lpad(F.hex(code), 8, "0")))
-    decoded = F.concat(F.decode(utf32, "UTF-32"), F.substr(piece, F.length(name) + 3))
-    return F.when(is_character, decoded).otherwise(piece)
+    return F.when(is_character, F.decode(utf32, "UTF-32"))

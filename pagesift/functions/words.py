@@ -53,21 +53,6 @@ def drop_stop_words(words: Column, stop_words: Sequence[str] = ENGLISH_STOP_WORD
     return F.filter(words, lambda word: ~is_stop_word(word, stop_words))
 
 
-def phrases_of_length(words: Column, n_words: Column) -> Column:
-    """Every run of ``n_words`` consecutive words, joined by spaces, in order of position.
-
-    ``words`` is read once per phrase, so pass a stored column and not a costly expression.
-    """
-    last_words = F.slice(words, n_words, F.size(words))
-    return F.transform(last_words, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, n_words)))
-
-
-def phrases_of(words: Column, max_words: int, min_words: int = 1) -> Column:
-    """Every phrase of ``min_words`` to ``max_words`` consecutive words, repeats included."""
-    lengths = F.sequence(F.lit(min_words), F.lit(max_words))
-    return F.flatten(F.transform(lengths, lambda n_words: phrases_of_length(words, n_words)))
-
-
 def count_words(phrase: Column) -> Column:
     """The number of space-separated words in a phrase."""
     return F.octet_length(phrase) - F.octet_length(F.replace(phrase, F.lit(" "))) + 1

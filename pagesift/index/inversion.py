@@ -1,16 +1,17 @@
-"""From pages to terms, postings and counts.
-
-Terms are counted inside each page's row, so making postings needs no shuffle at all.
-"""
+"""From pages to terms, postings and counts. Making postings needs no shuffle at all."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagesift.functions.words import drop_stop_words, is_stop_word, phrases_of, phrases_of_length
+from pagesift.functions.words import drop_stop_words, is_stop_word
+from pagesift.index.phrase_counts import count_in_rows
 from pagesift.index.settings import (
     AUTOCOMPLETE,
     BODY,
@@ -19,6 +20,7 @@ from pagesift.index.settings import (
     TITLE,
     Settings,
 )
+from pagesift.schemas import LONG, TEXT, record
 
 
 def analyze(
@@ -36,42 +38,33 @@ def analyze(
     texts = sorted(set(sources.values()))
     split = pages.select(*keep, *(settings.words(F.col(name)).alias(f"_{name}") for name in texts))
 
-    def field_words(field: str) -> Column:
-        words = F.col(f"_{sources[field]}")
+    rows = []
+    for field, source in sources.items():
+        words = F.col(f"_{source}")
         if field in RANKED_FIELDS:
             words = settings.stems(drop_stop_words(words, settings.stop_words))
-        return F.struct(F.lit(field).alias("field"), words.alias("words"))
-
-    return split.select(*keep, F.inline(F.array(*map(field_words, sources))))
-
-
-def terms_of(settings: Settings) -> Column:
-    """The term occurrences of a row of ``analyze``."""
-    phrases = phrases_of(F.col("words"), settings.max_phrase_words)
-    return F.when(F.col("field") == AUTOCOMPLETE, phrases).otherwise(F.col("words"))
+        rows.append((F.lit(field).alias("field"), words.alias("words")))
+    if len(rows) == 1:
+        return split.select(*keep, *rows[0])
+    return split.select(*keep, F.inline(F.array(*(F.struct(*row) for row in rows))))
 
 
 def invert(analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Postings: ``field, term``, the kept columns, occurrences ``tf`` and field length ``dl``."""
-    keep = [name for name in analyzed.columns if name not in ("field", "words")]
-    terms, ends = F.col("terms"), F.col("ends")
+    keep = [column for column in analyzed.schema if column.name not in ("field", "words")]
+    schema = StructType([*record(field=TEXT, term=TEXT), *keep, *record(tf=LONG, dl=LONG)])
+    names, max_phrase_words = schema.names, settings.max_phrase_words
 
-    def end_of_run(term: Column, at: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1)
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for field in batch["field"].unique().to_pylist():
+                pages = batch.filter(pc.equal(batch["field"], field))
+                max_words = max_phrase_words if field == AUTOCOMPLETE else 1
+                for terms, rows, counts in count_in_rows(pages["words"], max_words):
+                    chunk = pages.drop_columns("words").take(rows).append_column("term", terms)
+                    yield chunk.append_column("tf", pa.array(counts)).select(names)
 
-    def run(end: Column, number: Column) -> Column:
-        length = end - F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.struct(terms[end - 1].alias("term"), length.cast("long").alias("tf"))
-
-    dl = F.size(terms).cast("long").alias("dl")
-    return (
-        analyzed.withColumn("terms", F.sort_array(terms_of(settings)))
-        .withColumn("ends", F.array_compact(F.transform(terms, end_of_run)))
-        .select("field", *keep, dl, F.transform(ends, run).alias("runs"))
-        .select("field", *keep, "dl", F.inline_outer("runs"))
-        .where(F.col("term").isNotNull())
-        .select("field", "term", *keep, "tf", "dl")
-    )
+    return analyzed.withColumn("dl", F.expr(_field_length(settings))).mapInArrow(postings, schema)
 
 
 def count_terms(postings: DataFrame) -> DataFrame:
@@ -81,12 +74,25 @@ def count_terms(postings: DataFrame) -> DataFrame:
 
 def count_lengths(analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per field, the pages with a term, ``n_docs``, and the term occurrences, ``n_tokens``."""
-    n_words = F.size("words").cast("long")
-    longest = F.when(F.col("field") == AUTOCOMPLETE, settings.max_phrase_words).otherwise(1)
-    n_lengths = F.least(n_words, longest)
-    n_terms = n_lengths * n_words - F.shiftright(n_lengths * (n_lengths - 1), 1)
     return analyzed.groupBy("field").agg(
-        F.count_if(n_words > 0).alias("n_docs"), F.sum(n_terms).alias("n_tokens")
+        F.count_if(F.size("words") > 0).alias("n_docs"),
+        F.expr(f"sum({_field_length(settings)}) AS n_tokens"),
+    )
+
+
+def occurrences(analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per term occurrence: the kept columns, ``field, pos, n_words, term``."""
+    keep = analyzed.drop("words").columns
+    steps = range(settings.max_phrase_words)
+    reach = F.when(F.col("field") == AUTOCOMPLETE, F.size("words")).otherwise(0)
+    following = (F.slice("words", step + 1, reach).alias(f"word{step}") for step in steps[1:])
+    windows = F.arrays_zip(F.col("words").alias("word0"), *following)
+    phrases = (" || ' ' || ".join(f"window.word{at}" for at in range(n + 1)) for n in steps)
+    return (
+        analyzed.select(*keep, F.posexplode(windows).alias("pos", "window"))
+        .selectExpr(*keep, "pos", f"posexplode(array({', '.join(phrases)})) AS (step, term)")
+        .where(F.col("term").isNotNull())
+        .selectExpr(*keep, "pos", "step + 1 AS n_words", "term")
     )
 
 
@@ -95,6 +101,11 @@ def word_positions(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     return pages.select("id", F.posexplode(settings.words(F.col("body"))).alias("pos", "word"))
 
 
+def phrase_positions(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """One row per autocomplete phrase of each body: ``id, pos, n_words, term``."""
+    return occurrences(analyze(pages, [AUTOCOMPLETE], settings), settings).drop("field")
+
+
 def term_positions(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per search term of body and title: ``id, field, pos, term``.
 
@@ -110,13 +121,7 @@ def term_positions(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> D
     )
 
 
-def phrase_positions(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per autocomplete phrase of each body: ``id, pos, n_words, term``."""
-    return (
-        pages.select("id", settings.words(F.col("body")).alias("words"))
-        .withColumn("n_words", F.explode(F.sequence(F.lit(1), F.lit(settings.max_phrase_words))))
-        .select("id", "n_words", phrases_of_length(F.col("words"), F.col("n_words")).alias("terms"))
-        .select("id", "n_words", F.posexplode_outer("terms").alias("pos", "term"))
-        .where(F.col("pos").isNotNull())
-        .select("id", "pos", "n_words", "term")
-    )
+def _field_length(settings: Settings) -> str:
+    """SQL for the number of term occurrences in a row of ``analyze``."""
+    per_length = (f"greatest(size(words) - {n}L, 0)" for n in range(settings.max_phrase_words))
+    return f"IF(field = '{AUTOCOMPLETE}', {' + '.join(per_length)}, size(words))"

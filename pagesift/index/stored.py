@@ -21,7 +21,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.index.base import Index
+from pagesift.index.base import Excerpt, Index
 from pagesift.index.inversion import analyze, count_lengths, invert
 from pagesift.index.settings import DEFAULT_SETTINGS, MAPPING, MappedField, Settings
 from pagesift.operators.joins import Lookup
@@ -34,6 +34,7 @@ _POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG)
 _TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG)
 _FIELD = record(field=TEXT, n_docs=LONG, n_tokens=LONG, n_terms=LONG, n_postings=LONG)
 _TABLES = ("pages", "postings", "terms", "fields")
+_LITERAL_TERMS = 64
 
 _OWNER_PROPERTY = "pagesift.index"
 _SETTINGS_PROPERTY = "pagesift.settings"
@@ -157,9 +158,19 @@ class StoredIndex(Index):
             return _totals(changes, "field", "term").where(F.col("df") > 0)
         return changes
 
-    def field_lengths(self, *fields: str) -> DataFrame:
-        changes = self._refreshed(self._fields, fields)
-        return _totals(changes.select("field", "n_docs", "n_tokens"), "field")
+    def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
+        """A few terms become a filter, with which the scans skip most of their files."""
+        few = terms.literals("term", _LITERAL_TERMS)
+
+        def wanted(table: DataFrame) -> DataFrame:
+            return terms.filter(table, "term") if few is None else table.where(table.term.isin(few))
+
+        lengths = self._refreshed(self._fields, fields).select("field", "n_docs", "n_tokens")
+        return Excerpt(
+            wanted(self.postings(*fields)),
+            wanted(self.term_stats(*fields).drop("ttf")),
+            _totals(lengths, "field"),
+        )
 
     def field_stats(self) -> DataFrame:
         """``field, n_docs, n_tokens, n_terms, n_postings, avgdl`` for every indexed field."""
@@ -209,7 +220,7 @@ class StoredIndex(Index):
         if len(batches) <= 1:
             return writes.drop("batch")
         if ids:
-            return merge(writes.join(ids.hinted, "id", "left_semi"))
+            return merge(ids.filter(writes, "id"))
         sizes = dict(writes.groupBy("batch").count().collect())
         is_largest = F.col("batch") == max(batches, key=lambda batch: sizes.get(batch, 0))
         contested = Lookup.measure(writes.where(~is_largest).select("id"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.markup import strip_markup
-from pagesift.functions.words import lower_case, phrases_of_length, split_words
+from pagesift.functions.words import lower_case, split_words
 from pagesift.index.inversion import word_positions
 from pagesift.operators.joins import Lookup, shuffle_join, spread
 from pagesift.operators.upserts import with_page_ids
@@ -50,7 +50,7 @@ def _paired_readings(pages: DataFrame, updates: DataFrame) -> DataFrame:
     edge = F.array(F.lit(_EDGE))
     sides = ("old", "new")
     words = {side: F.concat(edge, split_words(strip_markup(F.col(side))), edge) for side in sides}
-    phrases = {side: phrases_of_length(F.col(side), F.lit(3)) for side in sides}
+    phrases = {side: _three_word_phrases(F.col(side)) for side in sides}
     n_distinct = F.size(F.array_union("old", "new"))
     is_same_page = F.size(F.array_intersect("old", "new")) >= MIN_OVERLAP * n_distinct
     compared = pairs.withColumns(words).withColumns(phrases).withColumn("is_same", is_same_page)
@@ -121,5 +121,13 @@ def _chances(readings: DataFrame) -> DataFrame:
     )
 
 
+def _three_word_phrases(words: Column) -> Column:
+    space = F.lit(" ")
+    return F.transform(
+        F.slice(words, 3, F.size(words)),
+        lambda third, at: F.concat(words[at], space, words[at + 1], space, third),
+    )
+
+
 def _middle_word(phrase: Column) -> Column:
     return F.split_part(phrase, F.lit(" "), F.lit(2))

@@ -8,20 +8,18 @@ completions of any length are the best shortest ones or extensions of them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.words import count_words
-from pagesift.index.base import Index
-from pagesift.index.inversion import analyze, invert
+from pagesift.index.base import Index, RowFilter, ScanIndex
 from pagesift.index.settings import AUTOCOMPLETE
-from pagesift.operators.joins import Lookup, shuffle_join
+from pagesift.operators.joins import Lookup
 from pagesift.operators.questions import Questions, Requests
-from pagesift.operators.top_k import top_k, top_k_with_total
+from pagesift.operators.top_k import sharded, top_k, top_k_with_total
 from pagesift.scratch import materialize
 
 TOP_COMPLETIONS = 10
@@ -38,23 +36,24 @@ def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS)
     "hit" or "term". A prefix that begins no term gives no row.
     """
     questions = Questions(index.spark, requests, prefix=F.col("text"))
-    completions = _Completions(index.postings(AUTOCOMPLETE), questions.distinct)
-    shortest = materialize(completions.shortest())
-    pages = shortest.select("query", "id").distinct()
-    hits = top_k(pages, ["query"], ["id"], size).withColumn("section", F.lit("hit"))
-    terms = completions.best(shortest, size).withColumn("section", F.lit("term"))
-    totals = pages.groupBy("query").agg(F.count("*").alias("total_hits"))
-    answers = shuffle_join(hits.unionByName(terms, allowMissingColumns=True), totals, "query")
+    completions = _Completions(index.phrase_pages, questions.distinct)
+    hits = top_k_with_total(completions.pages(), ["query"], ["id"], size)
+    terms = completions.best(size, index.settings.max_phrase_words)
     return questions.reply(
-        answers.select("query", "section", "rank", "id", "term", "doc_count", "total_hits")
+        hits.unionByName(terms, allowMissingColumns=True).selectExpr(
+            "query",
+            "IF(id IS NULL, 'term', 'hit') AS section",
+            *("rank", "id", "term", "doc_count"),
+            "max(total) OVER (PARTITION BY query) AS total_hits",
+        )
     )
 
 
 def pages_with_prefix(index: Index, requests: Requests) -> DataFrame:
     """Every page with a term that starts with a request's text: ``request_id, id``."""
     questions = Questions(index.spark, requests, prefix=F.col("text"))
-    shortest = _Completions(index.postings(AUTOCOMPLETE), questions.distinct).shortest()
-    return questions.reply_in_bulk(shortest.select("query", "id").distinct())
+    pages = _Completions(index.phrase_pages, questions.distinct).pages()
+    return questions.reply_in_bulk(pages.drop("shard"))
 
 
 def complete_as_owner(index: Index, requests: DataFrame, size: int = TOP_COMPLETIONS) -> DataFrame:
@@ -64,11 +63,11 @@ def complete_as_owner(index: Index, requests: DataFrame, size: int = TOP_COMPLET
     than joining every phrase of the index to its owner.
     """
     questions = Questions(index.spark, requests, prefix=F.col("text"), user_id=F.col("user_id"))
-    askers = Lookup.measure(questions.distinct.select("user_id").distinct())
-    owned = askers.join(index.searchable_pages().select("id", "user_id", "body"), "user_id", "semi")
-    analyzed = materialize(analyze(owned, [AUTOCOMPLETE], index.settings, keep=("id", "user_id")))
-    completions = _Completions(invert(analyzed, index.settings), questions.distinct, ["user_id"])
-    best = completions.best(completions.shortest(), size)
+    askers = Lookup.measure(requests.select("user_id").distinct())
+    owned = ScanIndex(askers.filter(index.searchable_pages(), "user_id"), index.settings)
+    with_owners = partial(owned.phrase_pages, page_columns=("user_id",))
+    completions = _Completions(with_owners, questions.distinct, same=["user_id"])
+    best = completions.best(size, index.settings.max_phrase_words)
     return questions.reply(best.select("query", "rank", "term", "doc_count"))
 
 
@@ -79,22 +78,19 @@ def terms_on_matching_pages(
 
     Returns ``pattern, rank, term, doc_count, other_count``; the last sums the terms left out.
     """
-    postings = index.postings(AUTOCOMPLETE)
-    matching = Lookup.store(postings.where(F.col("term").startswith(prefix)).select("id").distinct())
+    begun = index.phrase_pages(lambda rows: rows.where(F.col("term").startswith(prefix)))
+    matching = Lookup.store(begun.select("id").distinct())
     fits = {pattern: F.col("term").rlike(rf"^(?:{pattern})\z") for pattern in patterns}
-    counts = (
-        postings.where(reduce(or_, fits.values()))
-        .join(matching.hinted, "id", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"))
+    included = index.phrase_pages(
+        lambda rows: rows.where(reduce(or_, fits.values())).join(matching.hinted, "id", "left_semi")
     )
+    counts = included.groupBy("term").agg(F.count("*").alias("doc_count"))
+
     fitting = F.array_compact(F.array(*(F.when(fit, pattern) for pattern, fit in fits.items())))
-    by_pattern = counts.withColumn("pattern", F.explode(fitting))
-    total = F.sum("doc_count").alias("total")
-    best = top_k_with_total(by_pattern, ["pattern"], _commonest_first(), size, total)
-    shown = F.expr("sum(doc_count) OVER (PARTITION BY pattern)")
-    other_count = (F.col("total") - shown).alias("other_count")
-    return best.select("pattern", "rank", "term", "doc_count", other_count)
+    by_pattern = sharded(counts, "term").withColumn("pattern", F.explode(fitting))
+    best = top_k_with_total(by_pattern, ["pattern"], _commonest_first(), size, "doc_count")
+    other_count = "total - sum(doc_count) OVER (PARTITION BY pattern) AS other_count"
+    return best.selectExpr("pattern", "rank", "term", "doc_count", other_count)
 
 
 def short_prefix_completions(
@@ -120,51 +116,88 @@ def _commonest_first() -> list[Column]:
 
 
 class _Completions:
-    """Matches queries with a ``prefix`` to the postings that equal them in the columns ``same``."""
-
-    def __init__(self, postings: DataFrame, queries: DataFrame, same: Sequence[str] = ()):
+    """Matches queries with a ``prefix`` to the phrases that equal them in the columns ``same``."""
+
+    def __init__(
+        self,
+        phrase_pages: Callable[[RowFilter], DataFrame],
+        queries: DataFrame,
+        same: Sequence[str] = (),
+    ):
+        self._phrase_pages = phrase_pages
         self._same = list(same)
-        self._prefixes = prefixes = Lookup.store(queries.dropna())
-        self._postings = postings.select("term", "id", *same)
-        if prefixes.is_small and prefixes.n_rows <= _LITERAL_PREFIXES:
-            tests = [F.col("term").startswith(row.prefix) for row in prefixes.frame.collect()]
-            self._postings = self._postings.where(reduce(or_, tests, F.lit(False)))
-
-    def shortest(self) -> DataFrame:
-        """``query, term, id``: each term offers the beginnings that end inside its last word."""
-        # Lengths in use: n different ones take prefixes of n^2 / 2 characters, so they are few.
-        lengths = self._prefixes.frame.agg(F.collect_set(F.length("prefix"))).collect()[0][0]
-        length = F.length("term")
-        last_word_at = length - F.length(F.substring_index("term", " ", -1))
-        longest = F.least(length, F.lit(max(lengths, default=-1)))
-        beginnings = (
-            self._postings.where(last_word_at <= longest)
-            .withColumn("length", F.explode(F.sequence(last_word_at, longest)))
-            .where(F.col("length").isin(lengths))
-            .select("term", "id", *self._same, F.left("term", "length").alias("prefix"))
+        self._prefixes = Lookup.store(queries.dropna())
+        few = self._prefixes.literals("prefix", _LITERAL_PREFIXES)
+        self._may_match = reduce(or_, map(F.col("term").startswith, few or ()), F.lit(few is None))
+        self._lengths = self._prefixes.derive(
+            lambda rows: rows.groupBy(F.expr(_lead("prefix")).alias("lead"), *same).agg(
+                F.collect_set(F.length("prefix")).alias("lengths")
+            )
         )
-        matched = self._prefixes.join(beginnings, ["prefix", *self._same])
-        return matched.select("query", "term", "id", *self._same)
-
-    def best(self, shortest: DataFrame, size: int) -> DataFrame:
-        """``query, term, doc_count, rank`` of the best completions of any length."""
-        doc_count = F.count("*").alias("doc_count")
-        counts = shortest.groupBy("query", "term", *self._same).agg(doc_count)
-        seeds = Lookup.store(
-            top_k(counts, ["query"], _commonest_first(), size).select(
-                "query", *self._same, F.col("term").alias("seed"), "doc_count"
+        self._shortest = materialize(self._continuing(self._lengths, max_more_words=1))
+
+    def pages(self) -> DataFrame:
+        """``query, id`` of all matching pages, ``sharded`` by page."""
+        return self._with_queries(sharded(self._shortest, "id")).select("shard", "query", "id").distinct()
+
+    def best(self, size: int, max_words: int) -> DataFrame:
+        """``query, term, doc_count, rank`` of the best completions of any length.
+
+        Few of the extensions by one word get among the best, so those few are then extended by
+        all further words at once.
+        """
+        columns = ["query", *self._same, "term", "doc_count"]
+        to_beat = F.expr(f"max(IF(rank = {size}, doc_count, 0)) OVER (PARTITION BY query)")
+        contenders = self._with_queries(self._count(self._shortest)).select(*columns, _is_new(True))
+        for max_more_words in (1, max_words - 2)[: max_words - 1]:
+            ranked = top_k(contenders, ["query"], _commonest_first(), size)
+            best = Lookup.store(ranked.withColumn("to_beat", to_beat))
+            seeds = best.derive(
+                lambda rows: rows.where("is_new").selectExpr(
+                    "query", *self._same, "binary(term || ' ') AS lead", "to_beat"
+                )
+            )
+            counts = self._count(self._continuing(seeds, max_more_words))
+            extensions = seeds.join(counts, ["lead", *self._same]).where("doc_count >= to_beat")
+            contenders = extensions.select(*columns, _is_new(True)).union(
+                best.frame.select(*columns, _is_new(False))
+            )
+        return top_k(contenders.select(*columns), ["query"], _commonest_first(), size)
+
+    def _continuing(self, leads: Lookup, max_more_words: int) -> DataFrame:
+        """The pages of the phrases that add at least one word to a ``lead``."""
+        their_leads = [_lead("term")]
+        while len(their_leads) < max_more_words:
+            their_leads.append(_lead("term", n_dropped=len(their_leads) + 1))
+        lead = F.expr(f"explode(array({', '.join(their_leads)}))")
+        return self._phrase_pages(
+            lambda rows: leads.filter(
+                rows.where(self._may_match).withColumn("lead", lead), ["lead", *self._same]
             )
         )
-        key = ["seed", *self._same]
-        n_words = count_words(F.col("term"))
+
+    def _count(self, phrases: DataFrame) -> DataFrame:
+        return phrases.groupBy("term", "lead", *self._same).agg(F.count("*").alias("doc_count"))
+
+    def _with_queries(self, terms: DataFrame) -> DataFrame:
+        """Each term looks up its own beginnings, of the lengths that prefixes with its lead have."""
         beginnings = (
-            self._postings.where(F.col("term").contains(" "))
-            .withColumn("n_words", F.explode(F.sequence(F.lit(1), n_words - 1)))
-            .select("term", *self._same, F.expr("substring_index(term, ' ', n_words) AS seed"))
+            self._lengths.join(terms.withColumn("limit", F.length("term")), ["lead", *self._same])
+            .withColumn("length", F.explode("lengths"))
+            .where(F.col("length") <= F.col("limit"))
+            .select(*terms.columns, F.left("term", "length").alias("prefix"))
         )
-        extending = seeds.keys(*key).join(beginnings, key, "left_semi")
-        extensions = extending.groupBy("term", *key).agg(doc_count)
-        askers = seeds.derive(lambda rows: rows.drop("doc_count"))
-        contenders = askers.join(extensions, key).select("query", "term", "doc_count")
-        contenders = contenders.union(seeds.frame.select("query", "seed", "doc_count"))
-        return top_k(contenders, ["query"], _commonest_first(), size)
+        return self._prefixes.join(beginnings, ["prefix", *self._same])
+
+
+def _is_new(value: bool) -> Column:
+    return F.lit(value).alias("is_new")
+
+
+def _lead(column: str, n_dropped: int = 1) -> str:
+    """SQL for a text without its last words but with the space before them.
+
+    The result is bytes, because those are quicker to cut than characters.
+    """
+    dropped = f"substring_index({column}, ' ', -{n_dropped})"
+    return f"substring(binary({column}), 1, octet_length({column}) - octet_length({dropped}))"

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import utc_day
-from pagesift.functions.words import count_words, phrases_of, words_of
+from pagesift.functions.words import count_words, words_of
 from pagesift.index.base import Index
-from pagesift.index.inversion import analyze, terms_of
+from pagesift.index.inversion import analyze, occurrences
+from pagesift.index.phrase_counts import count_in_rows
 from pagesift.index.settings import BODY, DEFAULT_SETTINGS, Settings
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.questions import Requests
@@ -30,9 +30,7 @@ def vocabulary_sizes(pages: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     month = F.substring_index(utc_day(F.col("created_date")).cast("string"), "-", 2)
     analyzed = analyze(pages.withColumn("month", month), settings.fields, settings, keep=["month"])
     monthly = (
-        analyzed.select("field", "month", terms_of(settings).alias("terms"))
-        .select("field", "month", F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
+        occurrences(analyzed, settings)
         .groupBy("field", "month")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("term", SKETCH_BITS).alias("sketch"))
     )
@@ -58,15 +56,14 @@ def frequent_phrases(
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = batch["phrases"].flatten().value_counts()
-            common = counts.filter(pc.greater(counts.field("counts"), int(error * batch.num_rows)))
-            yield pa.record_batch(common.flatten(), names=["phrase", "pages"])
+            least = int(error * batch.num_rows) + 1
+            for phrases, _, _ in count_in_rows(batch["words"], max_words, min_rows=least):
+                yield pa.record_batch(phrases.value_counts().flatten(), names=["phrase", "pages"])
 
-    phrases = F.array_distinct(phrases_of(F.col("words"), max_words, min_words=2))
     return (
         pages.select(words_of(F.col("body")).alias("words"))
-        .select(phrases.alias("phrases"))
         .mapInArrow(count_batches, "phrase string, pages long")
+        .where(F.col("phrase").contains(" "))
         .groupBy("phrase")
         .agg(F.sum("pages").alias("approx_pages"))
         .where(F.col("approx_pages") >= (support - error) * pages.count())
@@ -83,7 +80,7 @@ def hit_count_estimates(index: Index, requests: Requests) -> DataFrame:
     questions = full_text_questions(index, requests)
     terms = F.array_distinct(index.settings.stems(F.col("words")))
     wanted = Lookup.store(questions.distinct.select("query", F.explode(terms).alias("term")))
-    postings = wanted.keys("term").join(index.postings(BODY), "term", "left_semi")
+    postings = wanted.filter(index.postings(BODY), "term")
     sketches = postings.groupBy("term").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_hits")
     estimates = wanted.join(sketches, "term").groupBy("query").agg(estimate)

@@ -1,22 +1,29 @@
 """Showing where a query matched. Only the few hits that are returned are ever highlighted."""
 
-from __future__ import annotations
+from collections.abc import Callable
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from pagesift.functions.fragments import marked_fragments
+from pagesift.functions.fragments import cut_fragments, word_offsets
 from pagesift.functions.markup import strip_markup
-from pagesift.functions.words import is_stop_word, lower_case
+from pagesift.functions.stemming import stem
+from pagesift.functions.words import lower_case
 from pagesift.index.base import Index
 from pagesift.index.settings import Settings
 from pagesift.operators.joins import Lookup, shuffle_join
+from pagesift.schemas import LONG, TEXTS, record
+
+_HIGHLIGHT = record(n_matches=LONG, fragments=TEXTS)
 
 
 def with_pages(index: Index, hits: DataFrame) -> DataFrame:
     """Add the page record to hits that have already been cut to the best few."""
     kept = Lookup.store(hits)
-    return kept.join(index.searchable_pages(kept.keys("id")), "id")
+    return kept.join(index.searchable_pages(kept), "id")
 
 
 def with_highlights(index: Index, hits: DataFrame, queries: DataFrame) -> DataFrame:
@@ -30,21 +37,32 @@ def highlight(rows: DataFrame, settings: Settings) -> DataFrame:
 
     Fragments are plain text apart from the marks; escape them before showing them as HTML.
     """
-
-    def position_if_match(word: Column, at: Column) -> Column:
-        has_term = F.array_contains("_query_terms", F.col("_terms")[at])
-        return F.when(has_term & ~is_stop_word(word, settings.stop_words), at)
-
+    page_words = F.array_join(settings.split(F.col("_lowered")), " ")
+    marked = _marker(settings)("_text", "_lowered", page_words, "words")
     return (
         rows.withColumn("_text", strip_markup(F.col("body")))
-        .withColumn("_spelled", settings.split(F.col("_text")))
-        .withColumn("_lower", F.transform("_spelled", lower_case))
-        .withColumn("_terms", settings.stems(F.col("_lower")))
-        .withColumn("_query_terms", settings.stems(F.col("words")))
-        .withColumn("_matches", F.array_compact(F.transform("_lower", position_if_match)))
-        .select(
-            *rows.drop("words").columns,
-            F.size("_matches").cast("long").alias("n_matches"),
-            marked_fragments(*map(F.col, ("_text", "_spelled", "_matches"))).alias("fragments"),
-        )
+        .withColumn("_lowered", lower_case(F.col("_text")))
+        .withColumn("_marked", marked)
+        .select(*rows.drop("words").columns, "_marked.*")
     )
+
+
+def _marker(settings: Settings) -> Callable[..., Column]:
+    stop_words, is_stemmed = frozenset(settings.stop_words), settings.stem
+    result_type = to_arrow_type(_HIGHLIGHT)
+
+    @F.arrow_udf(_HIGHLIGHT)
+    def mark(text: pa.Array, lowered: pa.Array, words: pa.Array, query: pa.Array) -> pa.Array:
+        @cache
+        def term_of(word: str) -> str | None:
+            return None if word in stop_words else stem(word) if is_stemmed else word
+
+        def mark_page(text: str, lowered: str, joined_words: str, query: list[str]) -> tuple:
+            words, terms = joined_words.split(" "), set(map(term_of, query))
+            matches = [at for at, term in enumerate(map(term_of, words)) if term in terms]
+            return len(matches), cut_fragments(text, *word_offsets(lowered, words), matches)
+
+        columns = (column.to_pylist() for column in (text, lowered, words, query))
+        return pa.array(map(mark_page, *columns), result_type)
+
+    return mark

@@ -77,18 +77,31 @@ class Lookup:
         """The table, marked for broadcast if it is small. Enough where no key is hot."""
         return self.frame.hint("broadcast" if self.is_small else "merge")
 
-    def derive(self, transform: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """A lookup under the same bounds. ``transform`` must add neither rows nor text."""
-        derived = transform(self.frame)
-        return Lookup(derived if self.is_small else materialize(derived), self.n_rows, self.n_bytes)
+    def derive(self, transform: Callable[[DataFrame], DataFrame], growth: int = 1) -> Lookup:
+        """A lookup whose bounds follow from these without measuring.
+
+        ``transform`` may add a few numeric columns and turn a row into at most ``growth`` rows.
+        """
+        derived = Lookup(transform(self.frame), self.n_rows * growth, self.n_bytes * growth)
+        return derived if derived.is_small else Lookup.store(derived.frame)
 
     def keys(self, *columns: str) -> Lookup:
         """The distinct values of some columns."""
         return self.derive(lambda frame: frame.select(*columns).distinct())
 
+    def literals(self, column: str, limit: int) -> list | None:
+        """A column's values if there are few enough to write into a filter, else ``None``."""
+        if not self.is_small or self.n_rows > limit:
+            return None
+        return sorted({value for (value,) in self.frame.select(column).collect()})
+
+    def filter(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+        """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
+        return (self if self.is_small else self.keys(*_names(on))).join(rows, on, "left_semi")
+
     def narrow(self, table: DataFrame, on: str | Sequence[str]) -> Lookup:
         """The rows that this lookup names in a large table of numbers with unique keys."""
-        keys = self.keys(*_names(on))
+        keys = self if self.is_small else self.keys(*_names(on))
         return keys.derive(lambda _: table.join(keys.hinted, _names(on), "left_semi"))
 
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -9,21 +9,15 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
 from pagesift.index.base import Index
-from pagesift.index.inversion import invert
 from pagesift.index.settings import BODY, RANKED_FIELDS
-from pagesift.operators.joins import Lookup, shuffle_join, spread
+from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.questions import Questions, Requests
-from pagesift.operators.top_k import top_k_with_total
-from pagesift.scratch import sql_string
+from pagesift.operators.top_k import sharded, top_k_with_total
 
 K1 = 1.2
 B = 0.75
 TOP_HITS = 10
 
-# Up to this many terms are also written into the plan as a filter, which lets a scan skip data.
-_LITERAL_TERMS = 64
-_TERM_KEY = ("field", "term")
-
 
 def full_text_questions(index: Index, requests: Requests, **more_parts: Column) -> Questions:
     """Requests that differ only in case, word order, punctuation or stop words ask the same."""
@@ -46,47 +40,45 @@ def score_pages(
     carry ``page_columns``, and be limited to pages that equal the query in the columns ``same`` or
     meet a ``condition`` on columns of both. Statistics always cover the whole index.
 
-    Postings are grouped by page before they meet the queries. While the queries can be broadcast,
-    the hits, which far outnumber both, are then summed and cut without being shuffled.
+    Hits come ``sharded`` by page. While the queries can be broadcast, only the postings are moved
+    for that; the hits, which far outnumber them, are summed and cut without being shuffled.
     """
     fields = tuple(dict.fromkeys(fields))
     if not set(fields) <= set(RANKED_FIELDS):
         raise ValueError(f"Only {RANKED_FIELDS} can be ranked, not {fields}")
-    analyzed = queries.withColumn("words", index.settings.stems(F.col("words")))
-    per_field = analyzed.withColumn("field", F.explode(F.lit(list(fields))))
-    terms = Lookup.store(invert(per_field).withColumnRenamed("tf", "repeats").drop("dl"))
-
-    is_wanted = _literal_filter(terms)
-    counts = terms.narrow(index.term_stats(*fields).where(is_wanted).drop("ttf"), _TERM_KEY)
-    lengths = index.field_lengths(*fields)
-    weighted = terms.derive(lambda rows: _weigh(counts.join(rows, _TERM_KEY), lengths))
-
-    postings = index.postings(*fields).where(is_wanted)
-    if terms.is_small:
-        postings = spread(terms.keys(*_TERM_KEY).join(postings, _TERM_KEY, "left_semi"), "id")
+    term = F.explode(index.settings.stems(F.col("words")))
+    occurring = queries.withColumn("term", term).drop("words")
+    terms = Lookup.store(occurring.groupBy(*occurring.columns).agg(F.count("*").alias("repeats")))
+
+    postings, page_counts, lengths = index.excerpt(terms, *fields)
+    counts = terms.derive(lambda _: page_counts, len(fields))
+    weighted = terms.derive(lambda rows: _weigh(counts.join(rows, "term"), lengths), len(fields))
     if page_columns or same or condition is not None:
         postings = shuffle_join(postings, index.searchable_pages(), "id")
-    matches = weighted.join(postings, [*_TERM_KEY, *same])
+    if weighted.is_small:
+        postings = sharded(postings, "id")
+    matches = weighted.join(postings, ["field", "term", *same])
     if condition is not None:
         matches = matches.where(condition)
+    if not weighted.is_small:
+        matches = sharded(matches, "id")
 
     saturation = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
     gain = F.col("weight") * F.col("tf") * (K1 + 1) / saturation
     scores = {field: f"{field}_score" for field in fields}
-    hits = matches.groupBy("query", "id", *page_columns).agg(
+    hit_columns = ("shard", "query", "id", *page_columns)
+    hits = matches.groupBy(*hit_columns).agg(
         *(six_decimals(F.sum(F.when(F.col("field") == f, gain))).alias(scores[f]) for f in fields)
     )
     score = F.greatest(*scores.values(), F.lit(None))
     best_field = F.coalesce(*(F.when(F.col(scores[field]) == score, field) for field in fields))
-    return hits.select(
-        "query", "id", *page_columns, score.alias("score"), best_field.alias("best_field")
-    )
+    return hits.select(*hit_columns, score.alias("score"), best_field.alias("best_field"))
 
 
 def best_hits(hits: DataFrame, size: int = TOP_HITS) -> DataFrame:
     """Each query's best hits by score, then id, with their ``rank`` and its ``total_hits``."""
-    total = F.count("*").alias("total_hits")
-    return top_k_with_total(hits, ["query"], [F.desc("score"), "id"], size, total)
+    best = top_k_with_total(hits, ["query"], [F.desc("score"), "id"], size)
+    return best.withColumnRenamed("total", "total_hits")
 
 
 def _weigh(terms: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -97,10 +89,3 @@ def _weigh(terms: DataFrame, lengths: DataFrame) -> DataFrame:
         .withColumn("avgdl", F.try_divide("n_tokens", "n_docs"))
         .drop("repeats", "df", "n_docs", "n_tokens")
     )
-
-
-def _literal_filter(terms: Lookup) -> Column:
-    if not (terms.is_small and 0 < terms.n_rows <= _LITERAL_TERMS):
-        return F.lit(True)
-    literals = sorted({sql_string(term) for (term,) in terms.frame.select("term").collect()})
-    return F.expr(f"term IN ({', '.join(literals)})")

@@ -17,8 +17,9 @@ from pagesift.operators.highlight import with_highlights, with_pages
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.questions import Requests
 from pagesift.operators.ranking import TOP_HITS, best_hits, full_text_questions, score_pages
-from pagesift.operators.top_k import in_rank_order, top_k, top_k_with_total
+from pagesift.operators.top_k import in_rank_order, sharded, top_k, top_k_with_total
 from pagesift.schemas import PAGE_COLUMNS
+from pagesift.scratch import materialize
 
 FACETS = ("tag", "user_id", "filename", "language")
 
@@ -54,7 +55,7 @@ def score_all(index: Index, requests: Requests, fields: Sequence[str] = (BODY,))
     """Every hit of every request: ``request_id, id, score``."""
     questions = full_text_questions(index, requests)
     hits = score_pages(index, questions.distinct, fields)
-    return questions.reply_in_bulk(hits.drop("best_field"))
+    return questions.reply_in_bulk(hits.select("query", "id", "score"))
 
 
 def rank_pages(
@@ -107,12 +108,11 @@ def rank_documents(index: Index, requests: Requests, size: int = TOP_HITS) -> Da
     are gathered only for the documents that are returned.
     """
     questions = full_text_questions(index, requests)
-    hits = score_pages(index, questions.distinct, page_columns=("uri", "page"))
+    scored = score_pages(index, questions.distinct, page_columns=("uri", "page"))
+    hits = materialize(scored.select("query", "uri", "page", "score"))
     documents = hits.groupBy("query", "uri").agg(F.max("score").alias("best_score"))
-    total = F.count("*").alias("total_documents")
-    best = Lookup.store(
-        top_k_with_total(documents, ["query"], [F.desc("best_score"), "uri"], size, total)
-    )
+    order = [F.desc("best_score"), "uri"]
+    best = Lookup.store(top_k_with_total(sharded(documents, "uri"), ["query"], order, size))
     listed = (
         best.join(hits, ["query", "uri"])
         .groupBy("query", "rank", "uri")
@@ -120,7 +120,7 @@ def rank_documents(index: Index, requests: Requests, size: int = TOP_HITS) -> Da
             F.max("score").alias("score"),
             F.min(F.when(F.col("score") == F.col("best_score"), F.col("page"))).alias("best_page"),
             F.sort_array(F.collect_list("page")).alias("hit_pages"),
-            F.max("total_documents").alias("total_documents"),
+            F.max("total").alias("total_documents"),
         )
     )
     return questions.reply(listed)

@@ -7,30 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import shuffle_join
+from pagesift.operators.joins import task_count
+
+Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows per key under ``order``, with their ``rank`` from 1.
 
     Spark cuts every group to ``k`` rows per task before the shuffle (a partial window group
     limit). It does so only up to a configured ``k``; beyond that a salted pass takes its place.
     """
-    if k < 1:
-        raise ValueError(f"At least one row must be asked for, not {k}")
     if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         salted = rows.withColumn("_task", F.spark_partition_id())
         rows = _first_rows(salted, [*keys, "_task"], order, k).drop("_task", "rank")
     return _first_rows(rows, keys, order, k)
 
 
+def sharded(rows: DataFrame, column: str) -> DataFrame:
+    """Deal the rows into one ``shard`` per task by the hash of a column.
+
+    Aggregates and windows whose keys include ``shard`` then run without another shuffle.
+    """
+    n_shards = task_count(rows.sparkSession)
+    shard = F.pmod(F.hash(column), F.lit(n_shards))
+    return rows.withColumn("shard", shard).repartitionById(n_shards, "shard")
+
+
 def top_k_with_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, total: Column
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, summand: str | None = None
 ) -> DataFrame:
-    """``top_k``, each row with the aggregate ``total`` over all rows of its group."""
-    return shuffle_join(top_k(rows, keys, order, k), rows.groupBy(*keys).agg(total), keys)
+    """``top_k`` of ``sharded`` rows, with each group's ``total``: its row count or a column's sum.
+
+    Each shard is cut and counted by itself, so the rows are computed once and are not shuffled.
+    """
+    in_shard = _first_rows(rows, [*keys, "shard"], order, k, F.col(summand) if summand else F.lit(1))
+    once_per_shard = F.when(F.col("rank") == 1, F.col("total"))
+    return _first_rows(in_shard, keys, order, k, once_per_shard).drop("shard")
 
 
 def in_rank_order(column: str) -> Column:
@@ -39,7 +54,13 @@ def in_rank_order(column: str) -> Column:
 
 
 def _first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, summand: Column | None = None
 ) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    if k < 1:
+        raise ValueError(f"At least one row must be asked for, not {k}")
+    group = Window.partitionBy(*keys).orderBy(*order)
+    added = {"rank": F.row_number().over(group)}
+    if summand is not None:
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        added["total"] = F.sum(summand).over(whole_group)
+    return rows.withColumns(added).where(F.col("rank") <= k)
