@@ -5,7 +5,8 @@ import sys
 from pyspark import cloudpickle
 
 from pagesift.functions.addresses import Thumbnails
-from pagesift.index.base import Index, ScanIndex
+from pagesift.index.base import Index
+from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import Settings
 from pagesift.index.stored import IndexExistsError, IndexNotFoundError, StoredIndex
 from pagesift.operators.autocomplete import autocomplete

@@ -28,16 +28,17 @@ _SUFFIX_STEPS = tuple(
     (table, tuple(sorted(table, key=len, reverse=True)), least_measure)
     for table, least_measure in ((STEP_2, 1), (STEP_3, 1), (STEP_4, 2))
 )
+_LETTER_KINDS = bytes(
+    ord("v" if letter in "aeiou" else "y" if letter == "y" else "c") for letter in map(chr, range(256))
+)
 
 
 def _shape(word: str) -> str:
     """One "v" per vowel and one "c" per consonant; "y" is a vowel only after a consonant."""
-    marks = []
-    mark = "v"
-    for letter in word:
-        mark = "v" if letter in "aeiou" or (letter == "y" and mark == "c") else "c"
-        marks.append(mark)
-    return "".join(marks)
+    shape, *after_each_y = word.encode("ascii", "replace").translate(_LETTER_KINDS).decode().split("y")
+    for rest in after_each_y:
+        shape += ("v" if shape.endswith("c") else "c") + rest
+    return shape
 
 
 def _measure(word: str) -> int:

@@ -1,23 +1,14 @@
-"""What every search needs from an index, and an index that is just a scan of the pages."""
+"""What every search needs from an index."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pagesift.index.inversion import analyze, count_terms, invert, occurrences
-from pagesift.index.settings import AUTOCOMPLETE, DEFAULT_SETTINGS, Settings
+from pagesift.index.settings import Settings
 from pagesift.operators.joins import Lookup
-from pagesift.scratch import materialize
-
-RowFilter = Callable[[DataFrame], DataFrame]
-
-# No word is empty. Added to every page, this term carries the page's length through a filter.
-_EVERY_PAGE = ""
 
 
 class Excerpt(NamedTuple):
@@ -33,6 +24,8 @@ class Index(ABC):
 
     spark: SparkSession
     settings: Settings
+    # Page columns that phrases carry, and in which a prefix must equal the page to complete it.
+    phrase_scope: tuple[str, ...] = ()
 
     @abstractmethod
     def searchable_pages(self, ids: Lookup | None = None) -> DataFrame:
@@ -50,63 +43,17 @@ class Index(ABC):
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
         """The part of some ranked fields that concerns the values of a column ``term``."""
 
-    def phrase_pages(self, wanted: RowFilter) -> DataFrame:
-        """The distinct ``term, id`` pairs of the autocomplete field that pass ``wanted``."""
-        return wanted(self.postings(AUTOCOMPLETE).select("term", "id"))
+    @abstractmethod
+    def word_pages(self) -> DataFrame:
+        """The distinct ``term, id`` pairs of the one-word autocomplete terms."""
+
+    @abstractmethod
+    def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
+        """The distinct ``lead, term, id`` of the autocomplete terms that add words to a lead.
+
+        A ``lead`` is one or more words, each followed by a space.
+        """
 
     def _check_indexed(self, fields: tuple[str, ...]) -> None:
         if not fields or not set(fields) <= set(self.settings.fields):
             raise ValueError(f"This index holds the fields {self.settings.fields}, not {fields}")
-
-
-class ScanIndex(Index):
-    """Searches a DataFrame of pages without storing an index; ids must be unique.
-
-    It analyses only the fields that are asked for, which suits one large table of requests. For
-    repeated searching use ``StoredIndex``.
-    """
-
-    def __init__(self, pages: DataFrame, settings: Settings = DEFAULT_SETTINGS):
-        self.spark = pages.sparkSession
-        self.settings = settings
-        self._pages = pages
-        self._words: dict[tuple[str, ...], DataFrame] = {}
-
-    def searchable_pages(self, ids: Lookup | None = None) -> DataFrame:
-        return self._pages
-
-    def postings(self, *fields: str) -> DataFrame:
-        return invert(self._analyze(fields), self.settings)
-
-    def term_stats(self, *fields: str) -> DataFrame:
-        return count_terms(self.postings(*fields))
-
-    def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
-        """One pass over the text, which keeps only the occurrences of the wanted terms."""
-        marked = F.array_append("words", _EVERY_PAGE)
-        occurring = self._analyze(fields).select(
-            "field", "id", F.size("words").alias("dl"), F.explode(marked).alias("term")
-        )
-        marker = self.spark.range(1, numPartitions=1).select(F.lit(_EVERY_PAGE))
-        wanted = terms.derive(lambda rows: rows.select("term").union(marker))
-        counted = wanted.filter(occurring, "term").groupBy("field", "term", "id", "dl")
-        found = materialize(counted.agg(F.count("*").alias("tf")))
-
-        is_marker = F.col("term") == _EVERY_PAGE
-        postings = found.where(~is_marker)
-        lengths = found.where(is_marker).groupBy("field").agg(
-            F.count_if(F.col("dl") > 0).alias("n_docs"), F.sum("dl").alias("n_tokens")
-        )
-        return Excerpt(postings, count_terms(postings).drop("ttf"), lengths)
-
-    def phrase_pages(self, wanted: RowFilter, page_columns: tuple[str, ...] = ()) -> DataFrame:
-        """Filters before dropping repeats, and can carry columns of the page along."""
-        if page_columns not in self._words:
-            keep = ("id", *page_columns)
-            self._words[page_columns] = materialize(self._analyze((AUTOCOMPLETE,), keep))
-        phrases = occurrences(self._words[page_columns], self.settings)
-        return wanted(phrases.select("term", "id", *page_columns)).distinct()
-
-    def _analyze(self, fields: tuple[str, ...], keep: tuple[str, ...] = ("id",)) -> DataFrame:
-        self._check_indexed(fields)
-        return analyze(self._pages, fields, self.settings, keep)

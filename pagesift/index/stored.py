@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from pagesift.index.base import Excerpt, Index
 from pagesift.index.inversion import analyze, count_lengths, invert
-from pagesift.index.settings import DEFAULT_SETTINGS, MAPPING, MappedField, Settings
+from pagesift.index.settings import (
+    AUTOCOMPLETE,
+    DEFAULT_SETTINGS,
+    DID_YOU_MEAN,
+    MAPPING,
+    MappedField,
+    Settings,
+)
 from pagesift.operators.joins import Lookup
 from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
@@ -34,7 +41,6 @@ _POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG)
 _TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG)
 _FIELD = record(field=TEXT, n_docs=LONG, n_tokens=LONG, n_terms=LONG, n_postings=LONG)
 _TABLES = ("pages", "postings", "terms", "fields")
-_LITERAL_TERMS = 64
 
 _OWNER_PROPERTY = "pagesift.index"
 _SETTINGS_PROPERTY = "pagesift.settings"
@@ -160,7 +166,7 @@ class StoredIndex(Index):
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
         """A few terms become a filter, with which the scans skip most of their files."""
-        few = terms.literals("term", _LITERAL_TERMS)
+        few = terms.literals("term")
 
         def wanted(table: DataFrame) -> DataFrame:
             return terms.filter(table, "term") if few is None else table.where(table.term.isin(few))
@@ -172,6 +178,18 @@ class StoredIndex(Index):
             _totals(lengths, "field"),
         )
 
+    def word_pages(self) -> DataFrame:
+        # The did-you-mean field holds the same words in a fraction of the rows.
+        field = DID_YOU_MEAN if DID_YOU_MEAN in self.settings.fields else AUTOCOMPLETE
+        return self.postings(field).where(~F.col("term").contains(" ")).select("term", "id")
+
+    def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
+        phrases = self.postings(AUTOCOMPLETE).where(leads.may_start(F.col("term"), "lead"))
+        endings = (f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
+        lead = "string(substring(binary(term), 1, octet_length(term) - octet_length(ending)))"
+        cut = phrases.withColumn("ending", F.expr(f"explode(array({', '.join(endings)}))"))
+        return leads.filter(cut.selectExpr(f"{lead} AS lead", "term", "id"), "lead")
+
     def field_stats(self) -> DataFrame:
         """``field, n_docs, n_tokens, n_terms, n_postings, avgdl`` for every indexed field."""
         fields = self.settings.fields

@@ -8,14 +8,15 @@ completions of any length are the best shortest ones or extensions of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.index.base import Index, RowFilter, ScanIndex
+from pagesift.index.base import Index
+from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import AUTOCOMPLETE
 from pagesift.operators.joins import Lookup
 from pagesift.operators.questions import Questions, Requests
@@ -25,9 +26,6 @@ from pagesift.scratch import materialize
 TOP_COMPLETIONS = 10
 SHORT_PREFIX = 5
 
-# Up to this many prefixes are also written into the plan as a filter, which lets a scan skip data.
-_LITERAL_PREFIXES = 16
-
 
 def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS) -> DataFrame:
     """For each prefix, the matching pages with the smallest ids and the terms on most pages.
@@ -36,9 +34,9 @@ def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS)
     "hit" or "term". A prefix that begins no term gives no row.
     """
     questions = Questions(index.spark, requests, prefix=F.col("text"))
-    completions = _Completions(index.phrase_pages, questions.distinct)
+    completions = _Completions(index, questions.distinct)
     hits = top_k_with_total(completions.pages(), ["query"], ["id"], size)
-    terms = completions.best(size, index.settings.max_phrase_words)
+    terms = completions.best(size)
     return questions.reply(
         hits.unionByName(terms, allowMissingColumns=True).selectExpr(
             "query",
@@ -52,7 +50,7 @@ def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS)
 def pages_with_prefix(index: Index, requests: Requests) -> DataFrame:
     """Every page with a term that starts with a request's text: ``request_id, id``."""
     questions = Questions(index.spark, requests, prefix=F.col("text"))
-    pages = _Completions(index.phrase_pages, questions.distinct).pages()
+    pages = _Completions(index, questions.distinct).pages()
     return questions.reply_in_bulk(pages.drop("shard"))
 
 
@@ -64,10 +62,9 @@ def complete_as_owner(index: Index, requests: DataFrame, size: int = TOP_COMPLET
     """
     questions = Questions(index.spark, requests, prefix=F.col("text"), user_id=F.col("user_id"))
     askers = Lookup.measure(requests.select("user_id").distinct())
-    owned = ScanIndex(askers.filter(index.searchable_pages(), "user_id"), index.settings)
-    with_owners = partial(owned.phrase_pages, page_columns=("user_id",))
-    completions = _Completions(with_owners, questions.distinct, same=["user_id"])
-    best = completions.best(size, index.settings.max_phrase_words)
+    owned = askers.filter(index.searchable_pages(), "user_id")
+    by_owner = ScanIndex(owned, index.settings, phrase_scope=["user_id"])
+    best = _Completions(by_owner, questions.distinct).best(size)
     return questions.reply(best.select("query", "rank", "term", "doc_count"))
 
 
@@ -78,13 +75,12 @@ def terms_on_matching_pages(
 
     Returns ``pattern, rank, term, doc_count, other_count``; the last sums the terms left out.
     """
-    begun = index.phrase_pages(lambda rows: rows.where(F.col("term").startswith(prefix)))
-    matching = Lookup.store(begun.select("id").distinct())
+    prefixes = Questions(index.spark, prefix, prefix=F.col("text")).distinct
+    ids = Lookup.store(_Completions(index, prefixes).pages().select("id"))
+    matching = ScanIndex(ids.filter(index.searchable_pages(ids), "id"), index.settings)
     fits = {pattern: F.col("term").rlike(rf"^(?:{pattern})\z") for pattern in patterns}
-    included = index.phrase_pages(
-        lambda rows: rows.where(reduce(or_, fits.values())).join(matching.hinted, "id", "left_semi")
-    )
-    counts = included.groupBy("term").agg(F.count("*").alias("doc_count"))
+    included = matching.term_stats(AUTOCOMPLETE).where(reduce(or_, fits.values()))
+    counts = included.select("term", F.col("df").alias("doc_count"))
 
     fitting = F.array_compact(F.array(*(F.when(fit, pattern) for pattern, fit in fits.items())))
     by_pattern = sharded(counts, "term").withColumn("pattern", F.explode(fitting))
@@ -116,88 +112,61 @@ def _commonest_first() -> list[Column]:
 
 
 class _Completions:
-    """Matches queries with a ``prefix`` to the phrases that equal them in the columns ``same``."""
-
-    def __init__(
-        self,
-        phrase_pages: Callable[[RowFilter], DataFrame],
-        queries: DataFrame,
-        same: Sequence[str] = (),
-    ):
-        self._phrase_pages = phrase_pages
-        self._same = list(same)
-        self._prefixes = Lookup.store(queries.dropna())
-        few = self._prefixes.literals("prefix", _LITERAL_PREFIXES)
-        self._may_match = reduce(or_, map(F.col("term").startswith, few or ()), F.lit(few is None))
-        self._lengths = self._prefixes.derive(
-            lambda rows: rows.groupBy(F.expr(_lead("prefix")).alias("lead"), *same).agg(
-                F.collect_set(F.length("prefix")).alias("lengths")
-            )
-        )
-        self._shortest = materialize(self._continuing(self._lengths, max_more_words=1))
+    """Matches queries with a ``prefix`` to the autocomplete terms of an index."""
+
+    def __init__(self, index: Index, queries: DataFrame):
+        self._index = index
+        self._scope = index.phrase_scope
+        finished_words = F.regexp_extract("prefix", "(?s)^.* ", 0)
+        self._prefixes = Lookup.store(queries.dropna().withColumn("lead", finished_words))
+
+        may_match = self._prefixes.may_start(F.col("term"), "prefix")
+        leads = self._prefixes.derive(lambda rows: rows.where(F.col("lead") != ""))
+        phrases = materialize(index.continuations(leads, 1).where(may_match))
+        words = index.word_pages().where(may_match).withColumn("lead", F.lit(""))
+        self._shortest = words.unionByName(phrases)
 
     def pages(self) -> DataFrame:
         """``query, id`` of all matching pages, ``sharded`` by page."""
-        return self._with_queries(sharded(self._shortest, "id")).select("shard", "query", "id").distinct()
+        matches = self._with_queries(sharded(self._shortest, "id"))
+        return matches.select("shard", "query", "id").distinct()
 
-    def best(self, size: int, max_words: int) -> DataFrame:
+    def best(self, size: int) -> DataFrame:
         """``query, term, doc_count, rank`` of the best completions of any length.
 
         Few of the extensions by one word get among the best, so those few are then extended by
         all further words at once.
         """
-        columns = ["query", *self._same, "term", "doc_count"]
+        max_words = self._index.settings.max_phrase_words
+        columns = ("query", *self._scope, "term", "doc_count")
+        new, old = (F.lit(is_new).alias("is_new") for is_new in (True, False))
         to_beat = F.expr(f"max(IF(rank = {size}, doc_count, 0)) OVER (PARTITION BY query)")
-        contenders = self._with_queries(self._count(self._shortest)).select(*columns, _is_new(True))
+
+        contenders = self._with_queries(self._count(self._shortest)).select(*columns, new)
         for max_more_words in (1, max_words - 2)[: max_words - 1]:
             ranked = top_k(contenders, ["query"], _commonest_first(), size)
             best = Lookup.store(ranked.withColumn("to_beat", to_beat))
             seeds = best.derive(
                 lambda rows: rows.where("is_new").selectExpr(
-                    "query", *self._same, "binary(term || ' ') AS lead", "to_beat"
+                    "query", *self._scope, "term || ' ' AS lead", "to_beat"
                 )
             )
-            counts = self._count(self._continuing(seeds, max_more_words))
-            extensions = seeds.join(counts, ["lead", *self._same]).where("doc_count >= to_beat")
-            contenders = extensions.select(*columns, _is_new(True)).union(
-                best.frame.select(*columns, _is_new(False))
-            )
+            counts = self._count(self._index.continuations(seeds, max_more_words))
+            extensions = seeds.join(counts, ["lead", *self._scope]).where("doc_count >= to_beat")
+            contenders = extensions.select(*columns, new).union(best.frame.select(*columns, old))
         return top_k(contenders.select(*columns), ["query"], _commonest_first(), size)
 
-    def _continuing(self, leads: Lookup, max_more_words: int) -> DataFrame:
-        """The pages of the phrases that add at least one word to a ``lead``."""
-        their_leads = [_lead("term")]
-        while len(their_leads) < max_more_words:
-            their_leads.append(_lead("term", n_dropped=len(their_leads) + 1))
-        lead = F.expr(f"explode(array({', '.join(their_leads)}))")
-        return self._phrase_pages(
-            lambda rows: leads.filter(
-                rows.where(self._may_match).withColumn("lead", lead), ["lead", *self._same]
-            )
-        )
-
     def _count(self, phrases: DataFrame) -> DataFrame:
-        return phrases.groupBy("term", "lead", *self._same).agg(F.count("*").alias("doc_count"))
+        return phrases.groupBy("term", "lead", *self._scope).agg(F.count("*").alias("doc_count"))
 
     def _with_queries(self, terms: DataFrame) -> DataFrame:
-        """Each term looks up its own beginnings, of the lengths that prefixes with its lead have."""
-        beginnings = (
-            self._lengths.join(terms.withColumn("limit", F.length("term")), ["lead", *self._same])
-            .withColumn("length", F.explode("lengths"))
-            .where(F.col("length") <= F.col("limit"))
-            .select(*terms.columns, F.left("term", "length").alias("prefix"))
+        """Each term looks up those of its beginnings that end inside its last word."""
+        lengths = F.sequence(F.length("lead"), F.least(F.length("term"), F.lit(self._longest)))
+        beginnings = terms.withColumn("length", F.explode(lengths)).select(
+            *terms.drop("lead").columns, F.left("term", "length").alias("prefix")
         )
-        return self._prefixes.join(beginnings, ["prefix", *self._same])
-
+        return self._prefixes.join(beginnings, ["prefix", *self._scope])
 
-def _is_new(value: bool) -> Column:
-    return F.lit(value).alias("is_new")
-
-
-def _lead(column: str, n_dropped: int = 1) -> str:
-    """SQL for a text without its last words but with the space before them.
-
-    The result is bytes, because those are quicker to cut than characters.
-    """
-    dropped = f"substring_index({column}, ' ', -{n_dropped})"
-    return f"substring(binary({column}), 1, octet_length({column}) - octet_length({dropped}))"
+    @cached_property
+    def _longest(self) -> int:
+        return self._prefixes.frame.agg(F.max(F.length("prefix"))).first()[0] or 0

@@ -10,6 +10,8 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _ROW_BYTES = 64
 # Keys are counted by hash bucket, which bounds the histogram however many keys there are.
 _BUCKETS_PER_TASK = 16
+_MAX_LITERALS = 64
 
 
 def task_count(spark: SparkSession) -> int:
@@ -89,12 +92,17 @@ class Lookup:
         """The distinct values of some columns."""
         return self.derive(lambda frame: frame.select(*columns).distinct())
 
-    def literals(self, column: str, limit: int) -> list | None:
-        """A column's values if there are few enough to write into a filter, else ``None``."""
-        if not self.is_small or self.n_rows > limit:
+    def literals(self, column: str) -> list | None:
+        """A column's values if they are few enough to write into a filter, else ``None``."""
+        if not self.is_small or self.n_rows > _MAX_LITERALS:
             return None
         return sorted({value for (value,) in self.frame.select(column).collect()})
 
+    def may_start(self, text: Column, column: str) -> Column:
+        """A filter for scans that is true at least where a value of ``column`` begins ``text``."""
+        few = self.literals(column)
+        return reduce(or_, map(text.startswith, few or ()), F.lit(few is None))
+
     def filter(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
         """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
         return (self if self.is_small else self.keys(*_names(on))).join(rows, on, "left_semi")
@@ -110,9 +118,8 @@ class Lookup:
         ``how`` is inner, left, left_semi or left_anti. An inner join may have hot keys on both
         sides. A large lookup costs one more pass over the keys of ``rows``.
         """
-        if self.is_small:
-            return rows.join(F.broadcast(self.frame), _names(on), how)
-        return _salted_join(rows, self.frame, _names(on), how)
+        strategy = _broadcast_join if self.is_small else _salted_join
+        return strategy(rows, self.frame, _names(on), how)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:
@@ -128,6 +135,21 @@ def _value_bytes(column: StructField) -> str:
     return f"16 + 4L * coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)"
 
 
+def _broadcast_join(left: DataFrame, small: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Look rows up by a 64-bit hash of the key, and then compare the key itself.
+
+    Spark probes a table with one numeric key several times faster than one with text keys. The
+    comparison is written as a range, or Spark would make it part of the key again.
+    """
+    aliases = {key: f"_small_{key}" for key in on}
+    types = dict(left.dtypes)
+    alike = ", ".join(f"CAST({alias} AS {types[key]})" for key, alias in aliases.items())
+    tests = [f"xxhash64({', '.join(on)}) = xxhash64({alike})"]
+    tests += [f"{key} >= {alias} AND {key} <= {alias}" for key, alias in aliases.items()]
+    right = F.broadcast(small.withColumnsRenamed(aliases))
+    return left.join(right, F.expr(" AND ".join(tests)), how).drop(*aliases.values())
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """Cut each side's hot keys into task-sized pieces and send the other side to every piece."""
     left_pieces = _pieces_per_key(left, on)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.index.base import ScanIndex
+from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import DEFAULT_SETTINGS, RANKED_FIELDS, Settings
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.ingest import IngestOptions, Screening
