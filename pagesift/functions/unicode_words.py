@@ -37,10 +37,11 @@ def split_unicode_words(text: Column) -> Column:
     """The words of plain text, as they are spelled."""
 
     def pieces(word: Column) -> Column:
-        cut = F.regexp_extract_all(word, F.lit(f"(?s).{{1,{MAX_WORD_CHARS}}}"), 0)
-        return F.when(F.length(word) > MAX_WORD_CHARS, cut).otherwise(F.array(word))
+        return F.regexp_extract_all(word, F.lit(f"(?s).{{1,{MAX_WORD_CHARS}}}"), 0)
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_word_pattern()), 0), pieces))
+    words = F.regexp_extract_all(text, F.lit(_word_pattern()), 0)
+    may_be_overlong = text.rlike(rf"(?<![^ \n])[^ \n]{{{MAX_WORD_CHARS + 1}}}")
+    return F.when(may_be_overlong, F.flatten(F.transform(words, pieces))).otherwise(words)
 
 
 def word_type(word: Column) -> Column:
@@ -55,7 +56,7 @@ def word_type(word: Column) -> Column:
         "southeast asian": _SOUTHEAST_ASIAN,
     }
     tests = [F.when(word.rlike(f"[{members}]"), kind) for kind, members in kinds.items()]
-    return F.coalesce(*tests, F.lit("alphanumeric"))
+    return F.coalesce(F.when(word.between("a", "{"), "alphanumeric"), *tests, F.lit("alphanumeric"))
 
 
 @cache
@@ -78,8 +79,9 @@ def _word_pattern() -> str:
     number = f"{one(_NUMERIC)}(?:{joins_numbers})?+"
     run = f"(?:(?:{hebrew}|{letter}|{number})++|{one(_KATAKANA)}++)"
     pictograph = one(_pictographs())
-    return "|".join(
+    rules = "|".join(
         (
+            "[a-z0-9]++(?=[.,]?[ \n])",  # A short cut for the commonest case of the next rule.
             f"{one(_CONNECTOR)}*+{run}(?:{one(_CONNECTOR)}++{run}?+)*+",
             one(r"\p{IsIdeographic}\p{IsHiragana}"),
             f"{one(_SOUTHEAST_ASIAN)}++",
@@ -88,3 +90,4 @@ def _word_pattern() -> str:
             r"[#*]\x{FE0F}?\x{20E3}",
         )
     )
+    return f"(?![ \n.,])(?:{rules})"

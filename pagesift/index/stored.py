@@ -28,14 +28,16 @@ from pagesift.index.settings import (
     DEFAULT_SETTINGS,
     DID_YOU_MEAN,
     MAPPING,
+    RANKED_FIELDS,
     MappedField,
     Settings,
 )
-from pagesift.operators.joins import Lookup
+from pagesift.operators.joins import Lookup, spread
 from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.batch_table import BatchTable, in_batches, new_batch_name
+from pagesift.sources.tables import use_all_cores
 
 _POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG)
 _TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG)
@@ -122,16 +124,18 @@ class StoredIndex(Index):
         if indexed:
             ids = Lookup.measure(self._pages.read(pending).select("id"))
             writes = self._pages.read(indexed + pending)
-            history = materialize(writes.join(ids.hinted, "id", "left_semi"))
+            history = spread(materialize(ids.select_from(writes, "id")), "id")
             fresh = self._analyze(merge(history))
             stale = self._analyze(merge(history.where(in_batches(indexed))))
         else:
-            fresh, stale = self._analyze(self._merged(pending)), None
+            writes = use_all_cores(self._pages.read(pending), "id")
+            fresh, stale = self._analyze(merge(writes) if len(pending) > 1 else writes), None
 
         # An interrupted refresh leaves batches that no property lists; their number is not reused.
         number = f"{len(self._postings.batches()):09d}"
-        self._add_by_term(self._postings, number, invert(fresh, self.settings))
-        self._add_by_term(self._terms, number, self._term_changes(number, stale))
+        fields = self.settings.fields
+        self._postings.add_parts(number, "field", {f: self._invert(fresh, f) for f in fields})
+        self._terms.add_parts(number, "field", {f: self._term_changes(number, stale, f) for f in fields})
         self._fields.add(number, self._field_changes(number, fresh, stale))
         self._pages.set_properties({_REFRESH_PROPERTY + number: ",".join(pending)})
         self._refreshes[number] = pending
@@ -206,7 +210,7 @@ class StoredIndex(Index):
         numbers = sorted(self._refreshes)
         later = self._terms.read(numbers[n_refreshes:])
         moved = Lookup.measure(later.select("field", "term"))
-        earlier = self._terms.read(numbers[:n_refreshes]).join(moved.hinted, ["field", "term"], "semi")
+        earlier = moved.select_from(self._terms.read(numbers[:n_refreshes]), ["field", "term"])
         counts = earlier.selectExpr(
             "field", "term", "df df_before", "df df_after", "ttf ttf_before", "ttf ttf_after"
         ).union(later.selectExpr("field", "term", "0L", "df", "0L", "ttf"))
@@ -238,7 +242,7 @@ class StoredIndex(Index):
         if len(batches) <= 1:
             return writes.drop("batch")
         if ids:
-            return merge(ids.filter(writes, "id"))
+            return merge(ids.select_from(writes, "id"))
         sizes = dict(writes.groupBy("batch").count().collect())
         is_largest = F.col("batch") == max(batches, key=lambda batch: sizes.get(batch, 0))
         contested = Lookup.measure(writes.where(~is_largest).select("id"))
@@ -258,16 +262,17 @@ class StoredIndex(Index):
     def _analyze(self, pages: DataFrame) -> DataFrame:
         return materialize(analyze(pages, self.settings.fields, self.settings))
 
-    def _add_by_term(self, table: BatchTable, number: str, rows: DataFrame) -> None:
-        """Files are sorted by term, so that a search for few terms skips most of each."""
-        table.add(number, rows.sortWithinPartitions("field", "term"), ("field", self.settings.fields))
+    def _invert(self, analyzed: DataFrame, field: str) -> DataFrame:
+        """Postings come in long runs sorted by term, which Parquet's page index can skip through."""
+        return invert(analyzed.where(F.col("field") == field), self.settings)
 
-    def _term_changes(self, number: str, stale: DataFrame | None) -> DataFrame:
-        changes = self._postings.read([number]).selectExpr("field", "term", "1L df", "tf ttf")
+    def _term_changes(self, number: str, stale: DataFrame | None, field: str) -> DataFrame:
+        added = self._postings.read([number]).where(F.col("field") == field)
+        changes = added.selectExpr("term", "1L df", "tf ttf")
         if stale is not None:
-            withdrawn = invert(stale, self.settings).selectExpr("field", "term", "-1L", "-tf")
-            changes = changes.union(withdrawn)
-        return _totals(changes, "field", "term").where("df != 0 OR ttf != 0")
+            changes = changes.union(self._invert(stale, field).selectExpr("term", "-1L", "-tf"))
+        totals = _totals(changes, "term").where("df != 0 OR ttf != 0")
+        return totals.sortWithinPartitions("term") if field in RANKED_FIELDS else totals
 
     def _field_changes(self, number: str, fresh: DataFrame, stale: DataFrame | None) -> DataFrame:
         terms = self._terms.read([number])
@@ -285,7 +290,7 @@ class StoredIndex(Index):
         """Per changed term, whether it enters (+1) or leaves (-1) the vocabulary."""
         changed = Lookup.measure(changes.select("field", "term"))
         earlier = self._refreshed(self._terms, self.settings.fields)
-        before = earlier.join(changed.hinted, ["field", "term"], "left_semi")
+        before = changed.select_from(earlier, ["field", "term"])
         counts = before.selectExpr("field", "term", "df held", "0L gained").union(
             changes.selectExpr("field", "term", "0L", "df")
         )

@@ -44,7 +44,7 @@ def _paired_readings(pages: DataFrame, updates: DataFrame) -> DataFrame:
     """Each distinct rescan beside its stored page, as ``old`` and ``new`` three-word phrases."""
     rescans = with_page_ids(updates).select("id", F.col("body").alias("new")).distinct()
     ids = Lookup.measure(rescans.select("id").distinct())
-    stored = Lookup.store(pages.join(ids.hinted, "id", "left_semi").selectExpr("id", "body AS old"))
+    stored = Lookup.store(ids.select_from(pages, "id").selectExpr("id", "body AS old"))
     pairs = stored.join(spread(rescans, "id", "new"), "id").withColumn("rescan", F.md5("new"))
 
     edge = F.array(F.lit(_EDGE))

@@ -77,7 +77,7 @@ def terms_on_matching_pages(
     """
     prefixes = Questions(index.spark, prefix, prefix=F.col("text")).distinct
     ids = Lookup.store(_Completions(index, prefixes).pages().select("id"))
-    matching = ScanIndex(ids.filter(index.searchable_pages(ids), "id"), index.settings)
+    matching = ScanIndex(ids.select_from(index.searchable_pages(ids), "id"), index.settings)
     fits = {pattern: F.col("term").rlike(rf"^(?:{pattern})\z") for pattern in patterns}
     included = matching.term_stats(AUTOCOMPLETE).where(reduce(or_, fits.values()))
     counts = included.select("term", F.col("df").alias("doc_count"))

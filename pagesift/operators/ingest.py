@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pagesift.schemas import (
     UNREADABLE_FILE,
 )
 from pagesift.scratch import materialize
+from pagesift.session import side_by_side
 from pagesift.sources.batch_table import BatchTable, new_batch_name
 from pagesift.sources.storage import Storage
 
@@ -59,28 +59,25 @@ class Screening:
     def __init__(
         self, files: DataFrame, objects: DataFrame, options: IngestOptions = DEFAULT_OPTIONS
     ):
-        self._objects = objects
         self._options = options
-        self._envelopes = materialize(parse_envelopes(files, options.key_pointer))
-
-    def paths(self) -> DataFrame:
-        """The ``path`` of every file."""
-        return self._envelopes.select("path")
+        unreadable = F.when(F.col("payload").isNull(), UNREADABLE_FILE)
+        parsed = parse_envelopes(files, options.key_pointer)
+        self._envelopes = materialize(
+            parsed.withColumn("error_message", F.coalesce(unreadable, "error_message"))
+        )
 
-    @cached_property
-    def _judged(self) -> DataFrame:
-        """The envelopes with their object's fields and their final ``error_message``."""
-        typed = self._objects.select("*", *metadata_fields(F.col("metadata"))).drop("metadata")
-        objects = resolve_objects(self._envelopes, typed)
+        typed = objects.select("*", *metadata_fields(F.col("metadata"))).drop("metadata")
+        self._objects = resolve_objects(self._envelopes, typed)
         found = F.col("found").isNotNull()
-        if self._options.objects_as_of_file:
+        if options.objects_as_of_file:
             found &= F.col("created_at") <= F.col("modified_at")
-        error = F.coalesce("error_message", F.when(~found, METADATA_NOT_FOUND))
-        unreadable = F.when(F.col("payload").isNull(), UNREADABLE_FILE)
-        envelopes = self._envelopes.withColumn(
-            "error_message", F.coalesce(unreadable, "error_message")
+        self._judged = self._objects.join(self._envelopes, "source_key", "left").withColumn(
+            "error_message", F.coalesce("error_message", F.when(~found, METADATA_NOT_FOUND))
         )
-        return objects.join(envelopes, "source_key", "left").withColumn("error_message", error)
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of every file."""
+        return self._envelopes.select("path")
 
     def outcomes(self, *file_columns: str) -> DataFrame:
         """One row per file: ``path``, the named columns, ``error_message`` and ``n_records``."""
@@ -92,6 +89,10 @@ class Screening:
     def rejects(self) -> DataFrame:
         """One reject per refused file, with its untouched text."""
         refused = self._judged.where(F.col("error_message").isNotNull())
+        if not self._objects.is_small:
+            # Only keys take part in the shuffle then; the few verdicts go back to their texts.
+            verdicts = Lookup.store(refused.select("path", "error_message"))
+            refused = verdicts.join(self._envelopes.drop("error_message"), "path")
         return refused.select(
             F.lit(None).cast("long").alias("message_id"),
             "path",
@@ -170,8 +171,11 @@ def store_batch(
 ) -> DataFrame:
     """Write a batch's pages and rejects, each at most once, and return the stored rejects."""
     output = BatchTable(index.spark, rejects_table).ensure(REJECT)
-    index.upsert(screening.stamped_records(), batch)
-    output.add(batch, rejects)
+    side_by_side(
+        index.spark,
+        lambda: index.upsert(screening.stamped_records(), batch),
+        lambda: output.add(batch, rejects),
+    )
     if options.refresh:
         index.refresh()
     return output.read([batch]).drop("batch")

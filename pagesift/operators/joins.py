@@ -27,6 +27,8 @@ _ROW_BYTES = 64
 # Keys are counted by hash bucket, which bounds the histogram however many keys there are.
 _BUCKETS_PER_TASK = 16
 _MAX_LITERALS = 64
+_SIEVE_WORDS = 2**20
+_MAX_KEYS_PER_WORD = 32
 
 
 def task_count(spark: SparkSession) -> int:
@@ -103,14 +105,20 @@ class Lookup:
         few = self.literals(column)
         return reduce(or_, map(text.startswith, few or ()), F.lit(few is None))
 
-    def filter(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
-        return (self if self.is_small else self.keys(*_names(on))).join(rows, on, "left_semi")
+    def select_from(self, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+        """The rows of ``table`` whose key is in this lookup. No key may be hot in ``table``."""
+        keys = self.frame.select(*_names(on))
+        if self.is_small:
+            return _broadcast_join(table, keys, _names(on), "left_semi")
+        return shuffle_join(self._sift(table, _names(on)), keys.distinct(), on, "left_semi")
 
     def narrow(self, table: DataFrame, on: str | Sequence[str]) -> Lookup:
-        """The rows that this lookup names in a large table of numbers with unique keys."""
-        keys = self if self.is_small else self.keys(*_names(on))
-        return keys.derive(lambda _: table.join(keys.hinted, _names(on), "left_semi"))
+        """``select_from`` a table of numbers with unique keys, as a lookup."""
+        return self.derive(lambda _: self.select_from(table, on))
+
+    def filter(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+        """Like ``select_from``, but safe for hot keys among ``rows``."""
+        return (self if self.is_small else self.keys(*_names(on))).join(rows, on, "left_semi")
 
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, on, how)``, safe for hot keys among ``rows``.
@@ -118,8 +126,25 @@ class Lookup:
         ``how`` is inner, left, left_semi or left_anti. An inner join may have hot keys on both
         sides. A large lookup costs one more pass over the keys of ``rows``.
         """
-        strategy = _broadcast_join if self.is_small else _salted_join
-        return strategy(rows, self.frame, _names(on), how)
+        if self.is_small:
+            return _broadcast_join(rows, self.frame, _names(on), how)
+        if how in ("inner", "left_semi"):
+            rows = self._sift(rows, _names(on))
+        return _salted_join(rows, self.frame, _names(on), how)
+
+    def _sift(self, rows: DataFrame, on: list[str]) -> DataFrame:
+        """Drop most rows without a partner ahead of a shuffle, by a Bloom filter of fixed size.
+
+        Each key sets three bits in one 64-bit word, and the words are broadcast as a table.
+        """
+        if self.n_rows > _SIEVE_WORDS * _MAX_KEYS_PER_WORD:
+            return rows
+        digest = f"xxhash64({', '.join(f'string({key})' for key in on)})"
+        word = f"pmod({digest}, {_SIEVE_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
+        sieve = self.frame.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        return rows.join(F.broadcast(sieve), passes, "left_semi")
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

@@ -26,12 +26,12 @@ def metadata_fields(metadata: Column) -> list[Column]:
 def resolve_objects(envelopes: DataFrame, objects: DataFrame) -> Lookup:
     """The objects that the envelopes name, one row per ``source_key``, marked as ``found``.
 
-    Narrowing the objects to the distinct keys first lets a small batch of files be served by a
+    Narrowing the objects to the keys in use first lets a small batch of files be served by a
     broadcast, however large the table of objects is.
     """
-    keys = Lookup.measure(envelopes.select("source_key").distinct())
+    keys = Lookup.measure(envelopes.select("source_key"))
     keyed = objects.withColumnRenamed("uri", "source_key").withColumn("found", F.lit(True))
-    return Lookup.store(keyed.join(keys.hinted, "source_key", "left_semi"))
+    return Lookup.store(keys.select_from(keyed, "source_key"))
 
 
 def attach_objects(envelopes: DataFrame, objects: DataFrame) -> DataFrame:

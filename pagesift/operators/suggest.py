@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.addresses import DEFAULT_THUMBNAILS, Thumbnails
 from pagesift.functions.values import six_decimals
+from pagesift.functions.words import is_stop_word
 from pagesift.index.base import Index
 from pagesift.index.settings import BODY
 from pagesift.operators.joins import Lookup, shuffle_join
@@ -24,6 +25,7 @@ from pagesift.operators.search import search, summarize_hits
 from pagesift.operators.top_k import top_k
 from pagesift.operators.word_models import WordModel
 from pagesift.scratch import materialize
+from pagesift.session import side_by_side
 
 TOP_CANDIDATES = 5
 TOP_SUGGESTIONS = 5
@@ -98,40 +100,47 @@ def search_and_suggest(
     thumbnails: Thumbnails = DEFAULT_THUMBNAILS,
 ) -> DataFrame:
     """Hits for each text as typed (``section`` "hit") and its corrections ("suggestion")."""
-    hits = search(index, requests, fields=fields, size=size, thumbnails=thumbnails).select(
+    results, suggestions = side_by_side(
+        index.spark,
+        lambda: search(index, requests, fields=fields, size=size, thumbnails=thumbnails),
+        lambda: suggest(WordModel.of(index), requests),
+    )
+    hits = results.select(
         "request_id",
         F.lit("hit").alias("section"),
         *("rank", "id", "uri", "page", "score", "total_hits", "fragments", "thumbnails"),
     )
-    suggestions = suggest(WordModel.of(index), requests).withColumn("section", F.lit("suggestion"))
-    return hits.unionByName(suggestions, allowMissingColumns=True)
+    labelled = suggestions.withColumn("section", F.lit("suggestion"))
+    return hits.unionByName(labelled, allowMissingColumns=True)
 
 
 def search_or_correct(index: Index, requests: Requests) -> DataFrame:
     """Search each text, or its best correction if the text itself finds nothing.
 
     Returns one row per request: ``request_id, corrected, used_text, total_hits, top_id,
-    top_score``. Both texts are searched in a single pass over the index.
+    top_score``. The vocabulary alone tells whether a text has hits, so each is searched once.
     """
+    settings, model = index.settings, WordModel.of(index)
     typed = request_table(index.spark, requests).select("request_id", "text")
-    corrections = suggest(WordModel.of(index), typed, size=1)
-    attempts = materialize(
-        typed.withColumn("corrected", F.lit(False))
-        .union(corrections.select("request_id", "phrase", F.lit(True)))
-        .select(F.struct("request_id", "corrected").alias("request_id"), "text")
+    their_terms = F.explode(settings.stems(settings.content_words(F.col("text")))).alias("term")
+    asked = Lookup.store(typed.select("request_id", their_terms))
+
+    content_words = model.vocabulary.where(~is_stop_word(F.col("term"), settings.stop_words))
+    indexed = content_words.select(F.explode(settings.stems(F.array("term"))).alias("term"))
+    known = asked.narrow(indexed.distinct(), "term")
+    with_hits = known.filter(asked.frame, "term").select("request_id")
+    hopeless = shuffle_join(typed, with_hits, "request_id", "left_anti")
+
+    corrections = suggest(model, hopeless, size=1)
+    chosen = materialize(
+        shuffle_join(typed, corrections, "request_id", "left").selectExpr(
+            "request_id", "phrase IS NOT NULL AS corrected", "coalesce(phrase, text) AS text"
+        )
     )
-    tried = shuffle_join(attempts, summarize_hits(index, attempts, size=1), "request_id")
-    outcome = F.struct(
-        "request_id.corrected",
-        F.col("text").alias("used_text"),
-        "total_hits",
-        F.get("ids", 0).alias("top_id"),
-        F.col("max_score").alias("top_score"),
+    return shuffle_join(chosen, summarize_hits(index, chosen, size=1), "request_id").selectExpr(
+        *("request_id", "corrected", "text AS used_text", "total_hits"),
+        *("get(ids, 0) AS top_id", "max_score AS top_score"),
     )
-    preference = F.when(F.col("request_id.corrected"), 1).when(F.col("total_hits") > 0, 2)
-    chosen = F.max_by(outcome, preference.otherwise(0)).alias("chosen")
-    by_request = tried.groupBy(F.col("request_id.request_id").alias("asker")).agg(chosen)
-    return by_request.select(F.col("asker").alias("request_id"), "chosen.*")
 
 
 def _words_with_neighbours(words: Column) -> Column:

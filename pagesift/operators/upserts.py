@@ -106,12 +106,12 @@ def audit_updates(pages: DataFrame, updates: DataFrame) -> DataFrame:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.last(name, ignorenulls=True).over(earlier) for name in AUDITED_COLUMNS}
 
-    touched = Lookup.measure(history.select("id").distinct())
+    touched = Lookup.measure(history.select("id"))
     stored = pages.select("id", F.lit(-1).alias("stretch"), *values)
     summaries = (
         history.groupBy("id", "stretch")
         .agg(*map(last_sent, AUDITED_COLUMNS))
-        .unionByName(stored.join(touched.hinted, "id", "left_semi"))
+        .unionByName(touched.select_from(stored, "id"))
     )
     openings = summaries.withColumns(held_before(Window.partitionBy("id").orderBy("stretch")))
 

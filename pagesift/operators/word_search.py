@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pagesift.index.base import Index
 from pagesift.index.inversion import phrase_positions
-from pagesift.index.settings import DID_YOU_MEAN
 from pagesift.operators.joins import Lookup
 from pagesift.operators.near_words import near_words
 from pagesift.operators.questions import Questions, Requests
@@ -67,12 +66,12 @@ def find_near_spellings(index: Index, requests: Requests) -> DataFrame:
         )
     )
     typed = wanted.keys("word").frame
-    near = near_words(typed, materialize(index.term_stats(DID_YOU_MEAN).select("term")))
+    near = near_words(typed, materialize(index.word_pages().select("term").distinct()))
     spellings = Lookup.store(
         near.select("word", "term", "edits").union(typed.select("word", "word", F.lit(0)))
     )
     closest = (
-        spellings.join(index.postings(DID_YOU_MEAN).select("term", "id"), "term")
+        spellings.join(index.word_pages(), "term")
         .groupBy("id", "word")
         .agg(F.min("edits").alias("edits"))
     )

@@ -1,11 +1,17 @@
-"""A Spark session with the settings that suit these jobs. No result depends on them."""
+"""Starting a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM's own lower-casing is enough here and spares each executor loading the ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Room for the generated code of a whole micro-batch, so that the next one finds it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +33,12 @@ def build_session(
     """Start or reuse a session; ``settings`` override the recommended ones."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """The results of independent steps, whose Spark jobs run at once and share the executors."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]

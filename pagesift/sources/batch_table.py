@@ -5,18 +5,22 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagesift.scratch import sql_string
+from pagesift.session import side_by_side
 
 _TABLE_NAME = re.compile(r"(\w+\.)?\w+", re.ASCII)
 _BATCH_NAME = re.compile(r"[0-9a-z][0-9a-z-]*")
 
+_PartitionValues = tuple[tuple[str, str], ...]
+
 
 def new_batch_name() -> str:
     """A name that no other run uses."""
@@ -66,27 +70,13 @@ class BatchTable:
         _check_name(name)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query.format(table=self.name)}")
 
-    def add(
-        self, batch: str, rows: DataFrame, split: tuple[str, Sequence[str]] | None = None
-    ) -> None:
-        """Add ``rows`` as ``batch``; ``split`` is the second partition column and its values."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"Not a batch name: {batch!r}")
-        if self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION (batch='{batch}')").collect():
-            return
-        folder = f"{self._description()['location']}/{batch}-{uuid.uuid4().hex[:12]}"
-        if split:
-            column, values = split
-            rows.write.partitionBy(column).parquet(folder)
-            places = {f", {column}='{value}'": f"{folder}/{column}={value}" for value in values}
-        else:
-            rows.write.parquet(folder)
-            places = {"": folder}
-        partitions = " ".join(
-            f"PARTITION (batch='{batch}'{rest}) LOCATION {sql_string(place)}"
-            for rest, place in places.items()
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+    def add(self, batch: str, rows: DataFrame) -> None:
+        """Add ``rows`` under the name ``batch``, unless the table has such a batch."""
+        self._add(batch, {(): rows})
+
+    def add_parts(self, batch: str, split_by: str, parts: Mapping[str, DataFrame]) -> None:
+        """``add`` one DataFrame per value of the second partition column, side by side."""
+        self._add(batch, {((split_by, value),): rows.drop(split_by) for value, rows in parts.items()})
 
     def batches(self) -> list[str]:
         """The names of all batches, sorted."""
@@ -108,6 +98,23 @@ class BatchTable:
         """Have the catalog drop the table together with the data that it manages."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
+    def _add(self, batch: str, parts: Mapping[_PartitionValues, DataFrame]) -> None:
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"Not a batch name: {batch!r}")
+        if self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION (batch = '{batch}')").collect():
+            return
+        location = self._description()["location"]
+
+        def write(values: _PartitionValues) -> str:
+            partition = {"batch": batch, **dict(values)}
+            folder = f"{location}/{'-'.join(partition.values())}-{uuid.uuid4().hex[:12]}"
+            parts[values].write.parquet(folder)
+            named = ", ".join(f"{name} = {sql_string(value)}" for name, value in partition.items())
+            return f"PARTITION ({named}) LOCATION {sql_string(folder)}"
+
+        partitions = side_by_side(self.spark, *(partial(write, values) for values in parts))
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
     def _description(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
 

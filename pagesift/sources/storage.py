@@ -57,8 +57,8 @@ class TableStorage(Storage):
         return fitting.select("path", "modified_at", size.alias("size_bytes"))
 
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
-        wanted = Lookup.measure(paths).hinted
-        return self._texts(use_all_cores(self._files, "path").join(wanted, "path", "left_semi"))
+        files = use_all_cores(self._files, "path")
+        return self._texts(Lookup.measure(paths).select_from(files, "path"))
 
     def read(self, pattern: str) -> DataFrame:
         files = use_all_cores(self._files, "path")

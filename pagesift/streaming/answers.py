@@ -13,6 +13,7 @@ from pagesift.operators.suggest import suggest
 from pagesift.operators.top_k import in_rank_order
 from pagesift.operators.word_models import WordModel
 from pagesift.schemas import LONG, TEXTS, record
+from pagesift.session import side_by_side
 from pagesift.sources.batch_table import BatchTable
 from pagesift.streaming.batches import Progress, for_each_batch
 
@@ -26,10 +27,11 @@ def answer_mixed(index: Index, model: WordModel, requests: DataFrame) -> DataFra
     unknown kind finds nothing.
     """
     kind = F.col("kind")
-    parts = (
-        rank_pages(index, requests.where(kind.isin("match", "suggest"))),
-        suggest(model, requests.where(kind == "suggest")).withColumnRenamed("phrase", "term"),
-        autocomplete(index, requests.where(kind == "autocomplete")),
+    parts = side_by_side(
+        index.spark,
+        lambda: rank_pages(index, requests.where(kind.isin("match", "suggest"))),
+        lambda: suggest(model, requests.where(kind == "suggest")).withColumnRenamed("phrase", "term"),
+        lambda: autocomplete(index, requests.where(kind == "autocomplete")),
     )
     rows = requests.select("request_id")
     for part in parts:
