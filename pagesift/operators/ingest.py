@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions.json_values import pointer_steps
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.envelopes import SOURCE_POINTER, parse_envelopes, split_responses
 from pagesift.operators.joins import Lookup
@@ -46,6 +47,9 @@ class IngestOptions:
     refresh: bool = True
     objects_as_of_file: bool = False
 
+    def __post_init__(self) -> None:
+        pointer_steps(self.key_pointer)
+
     def now(self) -> Column:
         return F.current_timestamp() if self.clock is None else F.lit(self.clock)
 

@@ -14,6 +14,12 @@ def assemble_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.whole_documents(read_table(spark, sf_dir, "indexed_pages"))
 
 
+def assemble_document_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text in parts of 256 page numbers, for documents too large for one row."""
+    parts = documents.document_parts(read_table(spark, sf_dir, "indexed_pages"))
+    return parts.select("uri", "part", "n_pages", "last_page", "text")
+
+
 def language_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which languages the index holds and how sure the OCR was; all are analysed as English."""
     return documents.profile_languages(read_table(spark, sf_dir, "indexed_pages"))

@@ -15,7 +15,7 @@ from pagesift.schemas import INSTANT, LONG, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.storage import Storage
-from pagesift.streaming.batches import Progress, for_each_batch
+from pagesift.streaming.batches import Progress, SideTable, for_each_batch
 from pagesift.streaming.ingest import Delivery
 
 ACCEPTED = "Accepted"
@@ -92,7 +92,7 @@ def relay_messages(
 def count_outcomes(
     messages: DataFrame,
     storage: Storage,
-    objects: DataFrame,
+    objects: SideTable,
     counts_view: str,
     progress: Progress,
     options: IngestOptions = DEFAULT_OPTIONS,

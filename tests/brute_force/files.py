@@ -59,6 +59,8 @@ def whole_number(text):
     text = text.strip(" \t\n\r\f\v")
     if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
         return 0
+    if not 0.5 < abs(float(text)) < 1e19:
+        return 0
     return int(Decimal(text)) if -(2**63) - 1 < Decimal(text) < 2**63 else 0
 
 

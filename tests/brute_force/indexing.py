@@ -9,7 +9,7 @@ from itertools import combinations
 from statistics import fmean
 
 from tests.brute_force import text
-from tests.brute_force.archive import components, group, pick
+from tests.brute_force.archive import commonest, components, group, pick
 from tests.brute_force.ingest import IngestJobs
 
 FIELDS = ("body", "title", "did_you_mean", "autocomplete")
@@ -50,6 +50,13 @@ def field_sizes(pages, **settings):
         }
 
 
+def field_stats(pages):
+    return [
+        size | {"avgdl": size["n_tokens"] / size["n_docs"] if size["n_docs"] else None}
+        for size in field_sizes(pages)
+    ]
+
+
 def thumbnails(page):
     base = re.sub("(?s).*/", "gs://thumbs.example/", page["uri"])
     return [f"{base}/{size}/{page['page']}.png" for size in (100, 300, 600)]
@@ -113,9 +120,17 @@ class IndexJobs(IngestJobs):
         for (field, term), (df, ttf) in term_counts(self.pages).items():
             yield {"field": field, "term": term, "df": df, "ttf": ttf}
 
+    def top_terms(self):
+        for field in ("body", "title"):
+            counts = Counter(posting["term"] for posting in postings(self.pages, [field]))
+            for rank, (term, n) in commonest(counts):
+                yield {"field": field, "rank": rank, "term": term, "doc_count": n}
+
     def build_index(self):
-        for size in field_sizes(self.pages):
-            yield size | {"avgdl": size["n_tokens"] / size["n_docs"] if size["n_docs"] else None}
+        return field_stats(self.pages)
+
+    def compact_index(self):
+        return field_stats(self.merge_pages())[:2]
 
     def reindex_with_settings(self):
         for name, settings in (("old", {}), ("new", {"stem": False, "max_words": 3})):
@@ -207,6 +222,13 @@ class IndexJobs(IngestJobs):
                 "full_text": "\f".join(page["body"] for page in pages),
             }
 
+    def assemble_document_parts(self):
+        for (uri, part), pages in group(self.pages, lambda p: (p["uri"], int(p["page"] / 256))).items():
+            numbers, _, bodies = zip(*sorted((p["page"], p["id"], p["body"]) for p in pages))
+            yield dict(
+                uri=uri, part=part, n_pages=len(pages), last_page=numbers[-1], text="\f".join(bodies)
+            )
+
     def language_profile(self):
         entries, main = [], Counter()
         for page in self.pages:

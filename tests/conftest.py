@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -32,15 +33,13 @@ def database(spark):
     return new_database(spark)
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Makes every join take the way that it takes when both sides are large."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which every join takes the way that it takes when both sides are large."""
+    session = spark.newSession()
+    for name in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(name, "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,7 @@ BODIES = [
     "<B>Qui</b>ck <p>report</p> &amp;lt; &eacute;t&#233; &#x1F4CE; &#0; &#xD800; &nosuch; R&D",
     "a < b <!-- hidden <b> --> c <script>x = '</p>';</SCRIPT > d <style> open <!-- open",
     "<p<b>> <b<p>> <!DOCTYPE html> <scripts>kept</scripts> &lt;b&gt; &#1114112; &apos; &#xFEFF;x",
-    "İSTANBUL ΟΔΟΣ Straße café 𠮷.𠮷 o'clock 1,250.00 a.1 3:4 e.g. x_y __ ٢٤ ½",
+    "İSTANBUL ΟΔΟΣ Straße cafe\u0301 𠮷.𠮷 o'clock 1,250.00 a.1 3:4 e.g. x_y __ ٢٤ ½",
     "",
     " \r\n\f",
     "the of and",
@@ -95,8 +95,8 @@ def _payloads():
         *(keyed % key for key in keys),
         '{"inputConfig": {"gcsSource": {"uri": "gs://a/b", "a": 1}, "mimeType": null}}',
         '{"inputconfig": {"gcsSource": {"uri": "gs://a/b"}}}',
-        *("", " \r\n\t", " ", "null", "[1]", "12x", "{'a': 1}", '{"a": NaN}', '{"a": 1,}'),
-        *('{"a": 1 /* note */}', "﻿{}", '{"a": "line\nbreak"}', '{"a": 01}', scan(LOG, "x")[:50]),
+        *("", " \r\n\t", "\u00a0", "null", "[1]", "12x", "{'a': 1}", '{"a": NaN}', '{"a": 1,}'),
+        *('{"a": 1 /* note */}', "\ufeff{}", '{"a": "line\nbreak"}', '{"a": 01}', scan(LOG, "x")[:50]),
     ]
 
 
@@ -118,7 +118,7 @@ def _packed():
         "two.zip": _zip(data[:cut], data[cut:]),
         "_one.deflate": zlib.compress(scan(MEMO, "deflated").encode()),
         "latin.json": scan(LATE, "caf?").encode().replace(b"?", b"\xe9\xf0\x9f \xed\xa0\x80"),
-        "mark.gz": gzip.compress("﻿{}\r\n".encode()),
+        "mark.gz": gzip.compress("\ufeff{}\r\n".encode()),
         "empty.json": b"",
         "empty.gz": b"",
         "cut.gz": gzip.compress(data)[:-9],

@@ -1,7 +1,9 @@
 """Comparing tables in tests."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 from pyspark.sql import DataFrame
 
@@ -39,3 +41,10 @@ def _fits(value, wanted):
     if isinstance(wanted, float) and value is not None:
         return math.isclose(value, wanted, rel_tol=1e-10, abs_tol=1e-10)
     return value == wanted
+
+
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
