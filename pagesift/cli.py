@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,14 @@ def _create_index(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredIndex.create(spark, args.index, settings)
 
 
+def _drop_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    StoredIndex.drop(spark, args.index)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    StoredIndex(spark, args.index).refresh()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     rejects = ingest_files(
         FileStorage(spark, dict(args.mount)),
@@ -95,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def index_command(name: str, purpose: str, run: object) -> argparse.ArgumentParser:
+    def index_command(name: str, purpose: str, run: Callable) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("index", help="NAME or DATABASE.NAME")
         command.set_defaults(run=run)
@@ -106,10 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--max-phrase-words", type=int, default=DEFAULT_SETTINGS.max_phrase_words)
     create.add_argument("--no-stemming", action="store_true")
     create.add_argument("--unicode-words", action="store_true")
-    index_command("drop-index", "drop an index", lambda s, args: StoredIndex.drop(s, args.index))
-    index_command(
-        "refresh", "make written pages searchable", lambda s, args: StoredIndex(s, args.index).refresh()
-    )
+    index_command("drop-index", "drop an index with everything stored for it", _drop_index)
+    index_command("refresh", "make written pages searchable", _refresh)
 
     batch = index_command("ingest", "ingest the result files that fit a pattern", _ingest)
     batch.add_argument("pattern", help="a path that may hold *, ** and ?")
@@ -147,5 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("folder")
     job.set_defaults(run=lambda spark, args: jobs[args.job](spark, args.folder))
     for command in (*searches, job):
-        command.add_argument("--output", help="a new folder for all rows; by default a few are shown")
+        command.add_argument(
+            "--output", help="a new folder for all rows; otherwise a few are shown"
+        )
     return parser

@@ -29,13 +29,14 @@ _SUFFIX_STEPS = tuple(
     for table, least_measure in ((STEP_2, 1), (STEP_3, 1), (STEP_4, 2))
 )
 _LETTER_KINDS = bytes(
-    ord("v" if letter in "aeiou" else "y" if letter == "y" else "c") for letter in map(chr, range(256))
+    ord("v") if code in b"aeiou" else code if code in b"y" else ord("c") for code in range(256)
 )
 
 
 def _shape(word: str) -> str:
     """One "v" per vowel and one "c" per consonant; "y" is a vowel only after a consonant."""
-    shape, *after_each_y = word.encode("ascii", "replace").translate(_LETTER_KINDS).decode().split("y")
+    kinds = word.encode("ascii", "replace").translate(_LETTER_KINDS).decode()
+    shape, *after_each_y = kinds.split("y")
     for rest in after_each_y:
         shape += ("v" if shape.endswith("c") else "c") + rest
     return shape

@@ -12,7 +12,7 @@ from pagesift.operators.joins import Lookup
 
 
 class Excerpt(NamedTuple):
-    """What ranking needs to know about some terms."""
+    """What ranking needs to know about some terms. If they are very many, others may slip in."""
 
     postings: DataFrame  # field, term, id, tf, dl
     page_counts: DataFrame  # field, term, df

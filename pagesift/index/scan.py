@@ -27,7 +27,10 @@ class ScanIndex(Index):
     """
 
     def __init__(
-        self, pages: DataFrame, settings: Settings = DEFAULT_SETTINGS, phrase_scope: Sequence[str] = ()
+        self,
+        pages: DataFrame,
+        settings: Settings = DEFAULT_SETTINGS,
+        phrase_scope: Sequence[str] = (),
     ):
         self.spark = pages.sparkSession
         self.settings = settings
@@ -51,7 +54,7 @@ class ScanIndex(Index):
         )
         marker = self.spark.range(1, numPartitions=1).select(F.lit(_EVERY_PAGE))
         wanted = terms.derive(lambda rows: rows.select("term").union(marker))
-        counted = wanted.filter(occurring, "term").groupBy("field", "term", "id", "dl")
+        counted = wanted.sift(occurring, "term").groupBy("field", "term", "id", "dl")
         found = materialize(counted.agg(F.count("*").alias("tf")))
 
         is_marker = F.col("term") == _EVERY_PAGE

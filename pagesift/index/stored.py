@@ -15,40 +15,41 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.index.base import Excerpt, Index
-from pagesift.index.inversion import analyze, count_lengths, invert
+from pagesift.index.revision import Revision, totals
 from pagesift.index.settings import (
     AUTOCOMPLETE,
     DEFAULT_SETTINGS,
     DID_YOU_MEAN,
     MAPPING,
-    RANKED_FIELDS,
     MappedField,
     Settings,
 )
-from pagesift.operators.joins import Lookup, spread
+from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import portion, use_all_cores
 from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.batch_table import BatchTable, in_batches, new_batch_name
-from pagesift.sources.tables import use_all_cores
 
 _POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG)
 _TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG)
 _FIELD = record(field=TEXT, n_docs=LONG, n_tokens=LONG, n_terms=LONG, n_postings=LONG)
 _TABLES = ("pages", "postings", "terms", "fields")
+_PAGES_PER_TASK = 50_000
 
 _OWNER_PROPERTY = "pagesift.index"
 _SETTINGS_PROPERTY = "pagesift.settings"
 _MAPPING_PROPERTY = "pagesift.mapping"
-# One property per finished refresh lists the page batches that it made searchable.
-_REFRESH_PROPERTY = "pagesift.refresh."
+# A refresh ends by recording its name and its page batches under the name of the refresh that it
+# built on. One that fails, or loses that place to a concurrent one, is simply never read.
+_NEXT_REFRESH_PROPERTY = "pagesift.refresh.after."
+_CREATION = "creation"
 
 
 class IndexExistsError(Exception):
@@ -62,8 +63,8 @@ class IndexNotFoundError(Exception):
 class StoredIndex(Index):
     """A handle on an existing index, named ``name`` or ``database.name``.
 
-    Any number of jobs may write pages at once, but only one may ``refresh``. Searches see the
-    refreshes that had finished when the handle was opened, and its own.
+    Several jobs may write and refresh at once. Searches see the refreshes that had finished when
+    the handle was opened or last refreshed.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -107,7 +108,7 @@ class StoredIndex(Index):
             table.drop()
 
     def load(self, pages: DataFrame) -> None:
-        """Bulk-load records with unique ids, without a shuffle. Any upsert is newer than they."""
+        """Bulk-load records with unique ids, without a shuffle. Every upsert counts as newer."""
         self._pages.add(new_batch_name(), stamp(pages))
 
     def upsert(self, stamped: DataFrame, batch: str | None = None) -> None:
@@ -121,24 +122,17 @@ class StoredIndex(Index):
         pending = sorted(set(self._pages.batches()) - set(indexed))
         if not pending:
             return
-        if indexed:
-            ids = Lookup.measure(self._pages.read(pending).select("id"))
-            writes = self._pages.read(indexed + pending)
-            history = spread(materialize(ids.select_from(writes, "id")), "id")
-            fresh = self._analyze(merge(history))
-            stale = self._analyze(merge(history.where(in_batches(indexed))))
-        else:
-            writes = use_all_cores(self._pages.read(pending), "id")
-            fresh, stale = self._analyze(merge(writes) if len(pending) > 1 else writes), None
-
-        # An interrupted refresh leaves batches that no property lists; their number is not reused.
-        number = f"{len(self._postings.batches()):09d}"
+        revision = self._revision(indexed, pending)
+        name = f"{len(self._refreshes):09d}-{new_batch_name()}"
         fields = self.settings.fields
-        self._postings.add_parts(number, "field", {f: self._invert(fresh, f) for f in fields})
-        self._terms.add_parts(number, "field", {f: self._term_changes(number, stale, f) for f in fields})
-        self._fields.add(number, self._field_changes(number, fresh, stale))
-        self._pages.set_properties({_REFRESH_PROPERTY + number: ",".join(pending)})
-        self._refreshes[number] = pending
+        self._postings.add_parts(name, "field", {f: revision.postings(f) for f in fields})
+        added = self._postings.read([name])
+        self._terms.add_parts(name, "field", {f: revision.term_changes(added, f) for f in fields})
+        self._fields.add(name, revision.field_changes(self._terms.read([name])))
+
+        place = _NEXT_REFRESH_PROPERTY + max(self._refreshes, default=_CREATION)
+        self._pages.set_properties({place: ",".join([name, *pending])})
+        self._refreshes[name] = pending
 
     def copy_to(self, name: str, settings: Settings | None = None) -> StoredIndex:
         """Build a compact, refreshed copy beside this index, under other settings if given."""
@@ -155,31 +149,24 @@ class StoredIndex(Index):
         return self._merged(self._indexed_batches(), ids).select(*PAGE_COLUMNS)
 
     def postings(self, *fields: str) -> DataFrame:
-        postings = self._refreshed(self._postings, fields)
-        if len(self._refreshes) > 1:
-            rewritten = self._rewritten_pages().hinted
-            outdated = (F.col("id") == F.col("page_id")) & (F.col("batch") < F.col("last_refresh"))
-            postings = postings.join(rewritten, outdated, "left_anti")
-        return postings.select(*_POSTING.fieldNames())
+        return self._current(self._refreshed(self._postings, *fields)).select(*_POSTING.names)
 
     def term_stats(self, *fields: str) -> DataFrame:
-        changes = self._refreshed(self._terms, fields).select(*_TERM.fieldNames())
-        if len(self._refreshes) > 1:
-            return _totals(changes, "field", "term").where(F.col("df") > 0)
-        return changes
+        return self._summed(self._refreshed(self._terms, *fields))
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
         """A few terms become a filter, with which the scans skip most of their files."""
         few = terms.literals("term")
 
-        def wanted(table: DataFrame) -> DataFrame:
-            return terms.filter(table, "term") if few is None else table.where(table.term.isin(few))
+        def wanted(table: BatchTable) -> DataFrame:
+            rows = self._refreshed(table, *fields)
+            return terms.sift(rows, "term") if few is None else rows.where(rows.term.isin(few))
 
-        lengths = self._refreshed(self._fields, fields).select("field", "n_docs", "n_tokens")
+        lengths = self._refreshed(self._fields, *fields).select("field", "n_docs", "n_tokens")
         return Excerpt(
-            wanted(self.postings(*fields)),
-            wanted(self.term_stats(*fields).drop("ttf")),
-            _totals(lengths, "field"),
+            self._current(wanted(self._postings)),
+            self._summed(wanted(self._terms)).drop("ttf"),
+            totals(lengths, "field"),
         )
 
     def word_pages(self) -> DataFrame:
@@ -188,33 +175,42 @@ class StoredIndex(Index):
         return self.postings(field).where(~F.col("term").contains(" ")).select("term", "id")
 
     def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
-        phrases = self.postings(AUTOCOMPLETE).where(leads.may_start(F.col("term"), "lead"))
-        endings = (f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
+        phrases = self._refreshed(self._postings, AUTOCOMPLETE)
+        endings = ", ".join(f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
+        # Cutting bytes is much quicker than counting characters.
         lead = "string(substring(binary(term), 1, octet_length(term) - octet_length(ending)))"
-        cut = phrases.withColumn("ending", F.expr(f"explode(array({', '.join(endings)}))"))
-        return leads.filter(cut.selectExpr(f"{lead} AS lead", "term", "id"), "lead")
+        cut = (
+            phrases.where(leads.may_start(F.col("term"), "lead"))
+            .withColumn("ending", F.expr(f"explode(array({endings}))"))
+            .selectExpr(f"{lead} AS lead", "term", "id", "batch")
+        )
+        return self._current(leads.filter(cut, "lead"))
 
     def field_stats(self) -> DataFrame:
         """``field, n_docs, n_tokens, n_terms, n_postings, avgdl`` for every indexed field."""
         fields = self.settings.fields
+        changes = self._refreshed(self._fields, *fields).drop("batch")
+        if len(self._refreshes) > 1:
+            # Unlike the other figures, distinct terms do not add up over refreshes.
+            terms = self.term_stats(*fields).selectExpr("field", "1L AS n_terms")
+            changes = changes.drop("n_terms").unionByName(terms, allowMissingColumns=True)
         listed = self.spark.range(1).select(F.explode(F.lit(list(fields))).alias("field"))
-        changes = self._refreshed(self._fields, fields).drop("batch")
-        totals = _totals(changes.unionByName(listed, allowMissingColumns=True), "field").fillna(0)
-        return totals.withColumn("avgdl", F.try_divide("n_tokens", "n_docs"))
+        summed = totals(changes.unionByName(listed, allowMissingColumns=True), "field").fillna(0)
+        return summed.select(*_FIELD.names, F.try_divide("n_tokens", "n_docs").alias("avgdl"))
 
     def terms_moved_since(self, n_refreshes: int) -> DataFrame:
         """The terms whose counts now differ from what they were after so many refreshes.
 
         Returns ``field, term, df_before, df_after, ttf_before, ttf_after``.
         """
-        numbers = sorted(self._refreshes)
-        later = self._terms.read(numbers[n_refreshes:])
-        moved = Lookup.measure(later.select("field", "term"))
-        earlier = moved.select_from(self._terms.read(numbers[:n_refreshes]), ["field", "term"])
+        key, names = ("field", "term"), list(self._refreshes)
+        later = self._terms.read(names[n_refreshes:])
+        moved = Lookup.measure(later.select(*key))
+        earlier = moved.sift(self._terms.read(names[:n_refreshes]), key)
         counts = earlier.selectExpr(
-            "field", "term", "df df_before", "df df_after", "ttf ttf_before", "ttf ttf_after"
-        ).union(later.selectExpr("field", "term", "0L", "df", "0L", "ttf"))
-        return _totals(counts, "field", "term").where("df_before != df_after OR ttf_before != ttf_after")
+            *key, "df df_before", "df df_after", "ttf ttf_before", "ttf ttf_after"
+        ).union(later.selectExpr(*key, "0L", "df", "0L", "ttf"))
+        return totals(counts, *key).where("df_before != df_after OR ttf_before != ttf_after")
 
     def describe(self) -> DataFrame:
         """The mapping, with the number of pages that now have a value in each field."""
@@ -232,7 +228,7 @@ class StoredIndex(Index):
     def _indexed_batches(self) -> list[str]:
         return list(chain.from_iterable(self._refreshes.values()))
 
-    def _refreshed(self, table: BatchTable, fields: tuple[str, ...]) -> DataFrame:
+    def _refreshed(self, table: BatchTable, *fields: str) -> DataFrame:
         self._check_indexed(fields)
         return table.read(self._refreshes).where(F.col("field").isin(*fields))
 
@@ -242,61 +238,40 @@ class StoredIndex(Index):
         if len(batches) <= 1:
             return writes.drop("batch")
         if ids:
-            return merge(ids.select_from(writes, "id"))
+            return merge(ids.sift(writes, "id"))
         sizes = dict(writes.groupBy("batch").count().collect())
-        is_largest = F.col("batch") == max(batches, key=lambda batch: sizes.get(batch, 0))
-        contested = Lookup.measure(writes.where(~is_largest).select("id"))
-        if not contested.is_small:
-            return merge(writes)
-        settled = writes.where(is_largest).join(contested.hinted, "id", "left_anti")
-        return settled.drop("batch").unionByName(self._merged(batches, contested))
-
-    def _rewritten_pages(self) -> Lookup:
-        """The last refresh of each page that a refresh after the first one analysed."""
-        _, *later = sorted(self._refreshes)
-        refresh_of = {batch: number for number in later for batch in self._refreshes[number]}
-        refresh = F.from_json(F.lit(json.dumps(refresh_of)), "map<string,string>")[F.col("batch")]
-        by_page = self._pages.read(refresh_of).groupBy(F.col("id").alias("page_id"))
-        return Lookup.measure(by_page.agg(F.max(refresh).alias("last_refresh")))
-
-    def _analyze(self, pages: DataFrame) -> DataFrame:
-        return materialize(analyze(pages, self.settings.fields, self.settings))
-
-    def _invert(self, analyzed: DataFrame, field: str) -> DataFrame:
-        """Postings come in long runs sorted by term, which Parquet's page index can skip through."""
-        return invert(analyzed.where(F.col("field") == field), self.settings)
-
-    def _term_changes(self, number: str, stale: DataFrame | None, field: str) -> DataFrame:
-        added = self._postings.read([number]).where(F.col("field") == field)
-        changes = added.selectExpr("term", "1L df", "tf ttf")
-        if stale is not None:
-            changes = changes.union(self._invert(stale, field).selectExpr("term", "-1L", "-tf"))
-        totals = _totals(changes, "term").where("df != 0 OR ttf != 0")
-        return totals.sortWithinPartitions("term") if field in RANKED_FIELDS else totals
-
-    def _field_changes(self, number: str, fresh: DataFrame, stale: DataFrame | None) -> DataFrame:
-        terms = self._terms.read([number])
-        parts = [count_lengths(fresh, self.settings)]
-        if stale is None:
-            parts.append(terms.selectExpr("field", "1L n_terms", "df n_postings"))
-        else:
-            withdrawn = count_lengths(stale, self.settings)
-            parts.append(withdrawn.selectExpr("field", "-n_docs n_docs", "-n_tokens n_tokens"))
-            parts.append(self._vocabulary_changes(terms.where("df != 0")))
-        union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return _totals(union, "field")
-
-    def _vocabulary_changes(self, changes: DataFrame) -> DataFrame:
-        """Per changed term, whether it enters (+1) or leaves (-1) the vocabulary."""
-        changed = Lookup.measure(changes.select("field", "term"))
-        earlier = self._refreshed(self._terms, self.settings.fields)
-        before = changed.select_from(earlier, ["field", "term"])
-        counts = before.selectExpr("field", "term", "df held", "0L gained").union(
-            changes.selectExpr("field", "term", "0L", "df")
-        )
-        return _totals(counts, "field", "term").selectExpr(
-            "field", "bigint(sign(held + gained) - sign(held)) n_terms", "gained n_postings"
-        )
+        largest = max(batches, key=lambda batch: sizes.get(batch, 0))
+        contested = Lookup.measure(writes.where(F.col("batch") != largest).select("id"))
+        settled = contested.sift(self._merged([largest]), "id", passing=False)
+        return settled.unionByName(self._merged(batches, contested))
+
+    def _revision(self, indexed: list[str], pending: list[str]) -> Revision:
+        new_writes = self._pages.read(pending)
+        if not indexed:
+            pages = use_all_cores(new_writes, "id")
+            return Revision.of(merge(pages) if len(pending) > 1 else pages, None, self.settings)
+        ids = Lookup.measure(new_writes.select("id"))
+        history = materialize(ids.select_from(self._pages.read(indexed + pending), "id"))
+        history = portion(history, "id", ids.n_rows, _PAGES_PER_TASK)
+        return Revision.of(merge(history), merge(history.where(in_batches(indexed))), self.settings)
+
+    def _current(self, postings: DataFrame) -> DataFrame:
+        """Leave out the postings of pages that a later refresh analysed again."""
+        if len(self._refreshes) > 1:
+            _, *later = self._refreshes
+            refresh_of = {batch: name for name in later for batch in self._refreshes[name]}
+            names = F.from_json(F.lit(json.dumps(refresh_of)), "map<string,string>")
+            by_page = self._pages.read(refresh_of).groupBy(F.col("id").alias("page_id"))
+            rewritten = Lookup.store(by_page.agg(F.max(names[F.col("batch")]).alias("latest")))
+            outdated = F.expr("id = page_id AND batch < latest")
+            postings = postings.join(rewritten.hinted, outdated, "left_anti")
+        return postings.drop("batch")
+
+    def _summed(self, term_changes: DataFrame) -> DataFrame:
+        changes = term_changes.select(*_TERM.names)
+        if len(self._refreshes) > 1:
+            return totals(changes, "field", "term").where(F.col("df") > 0)
+        return changes
 
 
 def _tables(spark: SparkSession, name: str) -> list[BatchTable]:
@@ -308,14 +283,9 @@ def _is_index_table(table: BatchTable) -> bool:
 
 
 def _finished_refreshes(properties: dict[str, str]) -> dict[str, list[str]]:
-    return {
-        key.removeprefix(_REFRESH_PROPERTY): batches.split(",")
-        for key, batches in properties.items()
-        if key.startswith(_REFRESH_PROPERTY)
-    }
-
-
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sum all other columns by ``keys``."""
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+    """The page batches that each refresh made searchable, oldest refresh first."""
+    refreshes, name = {}, _CREATION
+    while entry := properties.get(_NEXT_REFRESH_PROPERTY + name):
+        name, *batches = entry.split(",")
+        refreshes[name] = batches
+    return refreshes

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pagesift.functions.markup import strip_markup
 from pagesift.functions.words import lower_case, split_words
 from pagesift.index.inversion import word_positions
-from pagesift.operators.joins import Lookup, shuffle_join, spread
+from pagesift.operators.joins import Lookup, shuffle_join
+from pagesift.operators.partitioning import spread
 from pagesift.operators.upserts import with_page_ids
 from pagesift.scratch import materialize
 
@@ -101,7 +102,8 @@ def _differences(pairs: DataFrame) -> DataFrame:
     remains = {"intended": F.col("right"), "misread": F.col("wrong")}
     for _ in ("end", "beginning"):
         pairs = pairs.withColumns({name: F.reverse(text) for name, text in remains.items()})
-        agreeing = F.zip_with(*(F.split(name, "") for name in remains), lambda a, b: a.eqNullSafe(b))
+        characters = (F.split(name, "") for name in remains)
+        agreeing = F.zip_with(*characters, lambda a, b: a.eqNullSafe(b))
         pairs = pairs.withColumn("at", F.array_position(agreeing, False).cast("int"))
         remains = {name: F.substr(name, "at") for name in remains}
     differences = pairs.withColumns(remains)

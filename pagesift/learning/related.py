@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
 from pagesift.index.inversion import analyze
 from pagesift.index.settings import BODY
-from pagesift.operators.joins import Lookup, spread
+from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import spread
 from pagesift.operators.top_k import top_k
 from pagesift.scratch import materialize
 
@@ -38,7 +39,7 @@ def related_terms(pages: DataFrame, size: int = TOP_RELATED) -> DataFrame:
     products = F.zip_with("profile", "other_profile", lambda left, right: left * right)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     scored = compared.withColumn("similarity", six_decimals(cosine))
-    best = top_k(scored.drop("profile", "other_profile"), ["term"], [F.desc("similarity"), "related"], size)
+    best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
     return best.select("term", "rank", "related", "similarity", "n_together")
 
 
@@ -64,7 +65,8 @@ def _associations(pages: DataFrame) -> DataFrame:
 
     expected = F.col("n_a") / n_tokens * F.col("n_b") * 2 * WINDOW
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return frequent.where(F.col("n_together") >= expected + MIN_DEVIATIONS * F.sqrt(expected)).select(
+    is_associated = F.col("n_together") >= expected + MIN_DEVIATIONS * F.sqrt(expected)
+    return frequent.where(is_associated).select(
         F.inline(both_ways).alias("term", "related"),
         "n_together",
         F.log(F.col("n_together") / expected).alias("pmi"),
@@ -79,8 +81,9 @@ def _profiles(associated: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("cells"),
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
     )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)),
-        lambda at: (F.coalesce(F.try_element_at("cells", at), F.lit(0)) / F.col("length")).cast("float"),
-    )
+
+    def cell(at: Column) -> Column:
+        return (F.coalesce(F.try_element_at("cells", at), F.lit(0)) / F.col("length")).cast("float")
+
+    dense = F.transform(F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)), cell)
     return sparse.select("term", dense.alias("profile"))

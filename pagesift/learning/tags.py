@@ -99,10 +99,11 @@ def propose_tags(pages: DataFrame, folder: str) -> DataFrame:
 
     truth = tags.select("uri", F.col("tag").alias("predicted_tag"), F.lit(1).alias("right"))
     checked = shuffle_join(proposals.where("held_out"), truth, ["uri", "predicted_tag"], "left")
-    evaluation = checked.fillna(0).agg(F.count("*").alias("n_held_out"), F.avg("right").alias("accuracy"))
+    accuracy = F.try_divide(F.count("right"), F.count("*")).alias("accuracy")
+    evaluation = checked.agg(F.count("*").alias("n_held_out"), accuracy)
     evaluation.write.parquet(f"{folder}/evaluation")
-    n_held_out, accuracy = pages.sparkSession.read.parquet(f"{folder}/evaluation").first()
-    log.info("Share of right tags on %d held-out documents: %s", n_held_out, accuracy)
+    report = pages.sparkSession.read.parquet(f"{folder}/evaluation").first()
+    log.info("Share of right tags on %d held-out documents: %s", *report)
     return proposals.select("uri", "held_out", "predicted_tag")
 
 

@@ -19,8 +19,9 @@ def damage_from_rescans(pages: DataFrame, incoming: Screening) -> DataFrame:
     A page is "blanked" if its text would become empty, and "left behind" if it lies beyond the
     last page of its document's rescan. No text is shuffled, only lengths.
     """
-    is_blank = F.struct("modified_at", "path", "pos", "uri", "page", (F.col("body") == "").alias("blank"))
-    newest = incoming.records().groupBy("id").agg(F.max(is_blank).alias("last"))
+    blank = (F.col("body") == "").alias("blank")
+    write = F.struct("modified_at", "path", "pos", "uri", "page", blank)
+    newest = incoming.records().groupBy("id").agg(F.max(write).alias("last"))
     rescans = materialize(newest.select("id", "last.uri", "last.page", "last.blank"))
     ends = Lookup.store(rescans.groupBy("uri").agg(F.max("page").alias("last_page")))
 

@@ -19,9 +19,11 @@ from pagesift.index.base import Index
 from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import AUTOCOMPLETE
 from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import sharded
 from pagesift.operators.questions import Questions, Requests
-from pagesift.operators.top_k import sharded, top_k, top_k_with_total
+from pagesift.operators.top_k import top_k, top_k_with_total
 from pagesift.scratch import materialize
+from pagesift.session import side_by_side
 
 TOP_COMPLETIONS = 10
 SHORT_PREFIX = 5
@@ -35,8 +37,11 @@ def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS)
     """
     questions = Questions(index.spark, requests, prefix=F.col("text"))
     completions = _Completions(index, questions.distinct)
-    hits = top_k_with_total(completions.pages(), ["query"], ["id"], size)
-    terms = completions.best(size)
+    hits, terms = side_by_side(
+        index.spark,
+        lambda: materialize(top_k_with_total(completions.pages(), ["query"], ["id"], size)),
+        lambda: completions.best(size),
+    )
     return questions.reply(
         hits.unionByName(terms, allowMissingColumns=True).selectExpr(
             "query",

@@ -69,7 +69,7 @@ def validate(files: DataFrame, key_pointer: str = SOURCE_POINTER) -> tuple[DataF
 
 
 def split_responses(envelopes: DataFrame) -> DataFrame:
-    """One row per response, with its ``pos`` in the file, its page ``id`` and the file's columns."""
+    """One row per response, with its ``pos``, its page ``id`` and the columns of its file."""
     carried = [name for name in envelopes.columns if name not in ("responses", "payload")]
     # An outer explode keeps Spark from building the array a second time to test it for emptiness.
     exploded = envelopes.select(*carried, F.posexplode_outer("responses").alias("pos", "response"))

@@ -15,8 +15,7 @@ from pagesift.index.inversion import analyze, occurrences
 from pagesift.index.phrase_counts import count_in_rows
 from pagesift.index.settings import BODY, DEFAULT_SETTINGS, Settings
 from pagesift.operators.joins import Lookup, shuffle_join
-from pagesift.operators.questions import Requests
-from pagesift.operators.ranking import full_text_questions
+from pagesift.operators.questions import Questions, Requests
 
 # HyperLogLog sketches of 2^14 registers: a standard error of 0.8 % in at most 16 KiB.
 SKETCH_BITS = 14
@@ -77,10 +76,10 @@ def hit_count_estimates(index: Index, requests: Requests) -> DataFrame:
     Each term's pages become one sketch and each request unites those of its terms, so the cost
     of a request does not grow with its hits.
     """
-    questions = full_text_questions(index, requests)
-    terms = F.array_distinct(index.settings.stems(F.col("words")))
-    wanted = Lookup.store(questions.distinct.select("query", F.explode(terms).alias("term")))
-    postings = wanted.filter(index.postings(BODY), "term")
+    terms = index.settings.stems(index.settings.content_words(F.col("text")))
+    questions = Questions(index.spark, requests, terms=F.sort_array(F.array_distinct(terms)))
+    wanted = Lookup.store(questions.distinct.select("query", F.explode("terms").alias("term")))
+    postings = wanted.sift(index.postings(BODY), "term")
     sketches = postings.groupBy("term").agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_hits")
     estimates = wanted.join(sketches, "term").groupBy("query").agg(estimate)
@@ -89,7 +88,9 @@ def hit_count_estimates(index: Index, requests: Requests) -> DataFrame:
 
 
 def page_length_quantiles(
-    pages: DataFrame, percentiles: Sequence[int] = PERCENTILES, settings: Settings = DEFAULT_SETTINGS
+    pages: DataFrame,
+    percentiles: Sequence[int] = PERCENTILES,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Terms per body by first detected language: ``code, pct, n_pages, approx_length``."""
     lengths = pages.select(

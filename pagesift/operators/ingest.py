@@ -12,7 +12,7 @@ from pagesift.functions.json_values import pointer_steps
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.envelopes import SOURCE_POINTER, parse_envelopes, split_responses
 from pagesift.operators.joins import Lookup
-from pagesift.operators.metadata import metadata_fields, resolve_objects
+from pagesift.operators.metadata import attach_objects, metadata_fields
 from pagesift.operators.upserts import changed_columns, stamp
 from pagesift.schemas import (
     INVALID_JSON,
@@ -70,34 +70,27 @@ class Screening:
             parsed.withColumn("error_message", F.coalesce(unreadable, "error_message"))
         )
 
+        # Verdicts are reached on a narrow copy, so the texts are read only to be written out.
+        n_records = F.size("responses").cast("long")
+        heads = self._envelopes.withColumn("n_records", n_records).drop("payload", "responses")
         typed = objects.select("*", *metadata_fields(F.col("metadata"))).drop("metadata")
-        self._objects = resolve_objects(self._envelopes, typed)
-        found = F.col("found").isNotNull()
+        found = F.col("found")
         if options.objects_as_of_file:
             found &= F.col("created_at") <= F.col("modified_at")
-        self._judged = self._objects.join(self._envelopes, "source_key", "left").withColumn(
-            "error_message", F.coalesce("error_message", F.when(~found, METADATA_NOT_FOUND))
-        )
-
-    def paths(self) -> DataFrame:
-        """The ``path`` of every file."""
-        return self._envelopes.select("path")
+        error = F.coalesce("error_message", F.when(~found, METADATA_NOT_FOUND))
+        judged = attach_objects(heads, typed).withColumn("error_message", error)
+        kept_records = F.expr("IF(error_message IS NULL, n_records, 0)")
+        self._verdicts = Lookup.store(judged.withColumn("n_records", kept_records))
+        self.n_files = self._verdicts.n_rows
 
     def outcomes(self, *file_columns: str) -> DataFrame:
         """One row per file: ``path``, the named columns, ``error_message`` and ``n_records``."""
-        n_records = F.when(F.col("error_message").isNull(), F.size("responses")).otherwise(0)
-        return self._judged.select(
-            "path", *file_columns, "error_message", n_records.cast("long").alias("n_records")
-        )
+        return self._verdicts.frame.select("path", *file_columns, "error_message", "n_records")
 
     def rejects(self) -> DataFrame:
         """One reject per refused file, with its untouched text."""
-        refused = self._judged.where(F.col("error_message").isNotNull())
-        if not self._objects.is_small:
-            # Only keys take part in the shuffle then; the few verdicts go back to their texts.
-            verdicts = Lookup.store(refused.select("path", "error_message"))
-            refused = verdicts.join(self._envelopes.drop("error_message"), "path")
-        return refused.select(
+        refused = self._verdicts.derive(lambda rows: rows.where("error_message IS NOT NULL"))
+        return refused.join(self._envelopes.select("path", "payload"), "path").select(
             F.lit(None).cast("long").alias("message_id"),
             "path",
             F.col("modified_at").alias("version"),
@@ -108,7 +101,8 @@ class Screening:
 
     def records(self) -> DataFrame:
         """One page record per response of each accepted file, after ``path, modified_at, pos``."""
-        responses = split_responses(self._judged.where(F.col("error_message").isNull()))
+        judged = self._envelopes.select("path", "responses").join(self._verdicts.hinted, "path")
+        responses = split_responses(judged.where(F.col("error_message").isNull()))
         return responses.withColumns(
             {"created_date": self._options.now(), "mime_type": F.lit(None).cast("string")}
         ).select("path", "modified_at", "pos", *PAGE_COLUMNS)
@@ -132,7 +126,7 @@ def ingest_files(
     fits no file raises ``FileNotFoundError``; a bad file never stops the run.
     """
     screening = Screening(storage.read(pattern), objects, options)
-    if screening.paths().isEmpty():
+    if screening.n_files == 0:
         raise FileNotFoundError(f"No file fits {pattern!r}")
     batch = new_batch_name()
     return store_batch(batch, screening, screening.rejects(), index, rejects_table, options)

@@ -13,38 +13,30 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, TimestampType
 
+from pagesift.operators.partitioning import spread, task_count
 from pagesift.scratch import materialize
 
 BROADCAST_SETTING = "spark.pagesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+Keys = str | Sequence[str]
+
 # Allowance per row for its hash table entry and a few numeric columns.
 _ROW_BYTES = 64
 # Keys are counted by hash bucket, which bounds the histogram however many keys there are.
 _BUCKETS_PER_TASK = 16
+# Up to this many keys can be written into a plan as a filter, which lets scans skip data.
 _MAX_LITERALS = 64
-_SIEVE_WORDS = 2**20
+# The size of a Bloom filter, and the load at which it would let nearly half of all rows pass.
+_BLOOM_WORDS = 2**20
 _MAX_KEYS_PER_WORD = 32
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ahead of a step that multiplies rows, where merging small tasks would hurt."""
-    return frame.repartition(task_count(frame.sparkSession), *keys)
-
-
-def shuffle_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def shuffle_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join two sides of any size on a key that has few rows on both."""
     return left.join(right.hint("merge"), _names(on), how)
 
@@ -90,9 +82,11 @@ class Lookup:
         derived = Lookup(transform(self.frame), self.n_rows * growth, self.n_bytes * growth)
         return derived if derived.is_small else Lookup.store(derived.frame)
 
-    def keys(self, *columns: str) -> Lookup:
-        """The distinct values of some columns."""
-        return self.derive(lambda frame: frame.select(*columns).distinct())
+    def keys(self, on: Keys) -> Lookup:
+        """Just the key columns. A large lookup loses its repeats, which may leave a small one."""
+        if self.is_small:
+            return self.derive(lambda rows: rows.select(*_names(on)))
+        return Lookup.store(self.frame.select(*_names(on)).distinct())
 
     def literals(self, column: str) -> list | None:
         """A column's values if they are few enough to write into a filter, else ``None``."""
@@ -105,22 +99,7 @@ class Lookup:
         few = self.literals(column)
         return reduce(or_, map(text.startswith, few or ()), F.lit(few is None))
 
-    def select_from(self, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-        """The rows of ``table`` whose key is in this lookup. No key may be hot in ``table``."""
-        keys = self.frame.select(*_names(on))
-        if self.is_small:
-            return _broadcast_join(table, keys, _names(on), "left_semi")
-        return shuffle_join(self._sift(table, _names(on)), keys.distinct(), on, "left_semi")
-
-    def narrow(self, table: DataFrame, on: str | Sequence[str]) -> Lookup:
-        """``select_from`` a table of numbers with unique keys, as a lookup."""
-        return self.derive(lambda _: self.select_from(table, on))
-
-    def filter(self, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
-        """Like ``select_from``, but safe for hot keys among ``rows``."""
-        return (self if self.is_small else self.keys(*_names(on))).join(rows, on, "left_semi")
-
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, on, how)``, safe for hot keys among ``rows``.
 
         ``how`` is inner, left, left_semi or left_anti. An inner join may have hot keys on both
@@ -129,25 +108,37 @@ class Lookup:
         if self.is_small:
             return _broadcast_join(rows, self.frame, _names(on), how)
         if how in ("inner", "left_semi"):
-            rows = self._sift(rows, _names(on))
+            rows = self.sift(rows, on)
         return _salted_join(rows, self.frame, _names(on), how)
 
-    def _sift(self, rows: DataFrame, on: list[str]) -> DataFrame:
-        """Drop most rows without a partner ahead of a shuffle, by a Bloom filter of fixed size.
+    def filter(self, rows: DataFrame, on: Keys) -> DataFrame:
+        """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
+        return self.keys(on).join(rows, on, "left_semi")
 
-        Each key sets three bits in one 64-bit word, and the words are broadcast as a table.
+    def select_from(self, table: DataFrame, on: Keys) -> DataFrame:
+        """``filter`` for a table without hot keys, which is then read only once."""
+        keys = self.frame.select(*_names(on))
+        if self.is_small:
+            return _broadcast_join(table, keys, _names(on), "left_semi")
+        return shuffle_join(self.sift(table, on), keys.distinct(), on, "left_semi")
+
+    def narrow(self, table: DataFrame, on: Keys) -> Lookup:
+        """``select_from`` a table of numbers with unique keys, as a lookup."""
+        return self.derive(lambda _: self.select_from(table, on))
+
+    def sift(self, rows: DataFrame, on: Keys, passing: bool = True) -> DataFrame:
+        """Without a shuffle, the ``rows`` that may have a partner here, or else all the others.
+
+        A lookup that is too large to broadcast stands in as a Bloom filter of fixed size.
         """
-        if self.n_rows > _SIEVE_WORDS * _MAX_KEYS_PER_WORD:
-            return rows
-        digest = f"xxhash64({', '.join(f'string({key})' for key in on)})"
-        word = f"pmod({digest}, {_SIEVE_WORDS})"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
-        sieve = self.frame.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-        passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-        return rows.join(F.broadcast(sieve), passes, "left_semi")
+        if self.n_rows > _BLOOM_WORDS * _MAX_KEYS_PER_WORD:
+            return rows.where(F.lit(passing))
+        strategy = _broadcast_join if self.is_small else _bloom_join
+        keys = self.frame.select(*_names(on))
+        return strategy(rows, keys, _names(on), "left_semi" if passing else "left_anti")
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
+def _names(columns: Keys) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
@@ -157,24 +148,36 @@ def _value_bytes(column: StructField) -> str:
     if isinstance(column.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length(`{column.name}`), 0)"
     # Each element of a nested value takes an offset and padding besides its text.
-    return f"16 + 4L * coalesce(octet_length(CAST(`{column.name}` AS STRING)), 0)"
+    return f"16 + 4L * coalesce(octet_length(string(`{column.name}`)), 0)"
+
+
+def _digest(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of a key, the same for whole numbers of any width."""
+    return f"xxhash64({', '.join(f'string(`{column}`)' for column in columns)})"
 
 
 def _broadcast_join(left: DataFrame, small: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Look rows up by a 64-bit hash of the key, and then compare the key itself.
+    """Look rows up by the hash of the key, and then compare the key itself.
 
     Spark probes a table with one numeric key several times faster than one with text keys. The
     comparison is written as a range, or Spark would make it part of the key again.
     """
     aliases = {key: f"_small_{key}" for key in on}
-    types = dict(left.dtypes)
-    alike = ", ".join(f"CAST({alias} AS {types[key]})" for key, alias in aliases.items())
-    tests = [f"xxhash64({', '.join(on)}) = xxhash64({alike})"]
-    tests += [f"{key} >= {alias} AND {key} <= {alias}" for key, alias in aliases.items()]
+    tests = [f"{_digest(on)} = {_digest(list(aliases.values()))}"]
+    tests += [f"`{key}` >= `{alias}` AND `{key}` <= `{alias}`" for key, alias in aliases.items()]
     right = F.broadcast(small.withColumnsRenamed(aliases))
     return left.join(right, F.expr(" AND ".join(tests)), how).drop(*aliases.values())
 
 
+def _bloom_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Each key sets three bits in one of a fixed number of 64-bit words, which are broadcast."""
+    digest = _digest(on)
+    word = f"pmod({digest}, {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
+    words = right.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return left.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """Cut each side's hot keys into task-sized pieces and send the other side to every piece."""
     left_pieces = _pieces_per_key(left, on)
@@ -187,14 +190,17 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
 
 
 def _pieces_per_key(frame: DataFrame, on: list[str]) -> Column:
-    """How many tasks' fair shares of ``frame`` a row's key fills: 1 for all but the hot keys."""
+    """Into how many pieces a row's key is cut: 1 for all but the hot keys.
+
+    A piece is a quarter of a task's fair share of ``frame``, since several may land in one task.
+    """
     n_tasks = task_count(frame.sparkSession)
     n_buckets = n_tasks * _BUCKETS_PER_TASK
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in on)), F.lit(n_buckets))
+    bucket = F.expr(f"int(pmod({_digest(on)}, {n_buckets}))")
     counts = dict(frame.groupBy(bucket).count().collect())
-    fair_share = max(sum(counts.values()) / n_tasks, 1)
-    pieces = [math.ceil(counts.get(number, 1) / fair_share) for number in range(n_buckets)]
-    return F.get(F.from_json(F.lit(json.dumps(pieces)), "array<int>"), bucket.cast("int"))
+    piece_size = max(sum(counts.values()) / n_tasks / 4, 1)
+    pieces = [math.ceil(counts.get(number, 1) / piece_size) for number in range(n_buckets)]
+    return F.get(F.from_json(F.lit(json.dumps(pieces)), "array<int>"), bucket)
 
 
 def _salt(

@@ -23,21 +23,16 @@ def metadata_fields(metadata: Column) -> list[Column]:
     ]
 
 
-def resolve_objects(envelopes: DataFrame, objects: DataFrame) -> Lookup:
-    """The objects that the envelopes name, one row per ``source_key``, marked as ``found``.
+def attach_objects(envelopes: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each row with the columns of the object that its ``source_key`` names, and ``found``.
 
     Narrowing the objects to the keys in use first lets a small batch of files be served by a
     broadcast, however large the table of objects is.
     """
-    keys = Lookup.measure(envelopes.select("source_key"))
+    files = Lookup.store(envelopes)
     keyed = objects.withColumnRenamed("uri", "source_key").withColumn("found", F.lit(True))
-    return Lookup.store(keys.select_from(keyed, "source_key"))
-
-
-def attach_objects(envelopes: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each envelope with the columns of its scanned object and whether that was ``found``."""
-    attached = resolve_objects(envelopes, objects).join(envelopes, "source_key", "left")
-    return attached.fillna({"found": False})
+    named = Lookup.store(files.sift(keyed, "source_key"))
+    return named.join(files.frame, "source_key", "left").fillna({"found": False})
 
 
 def missing_objects(envelopes: DataFrame, objects: DataFrame) -> DataFrame:

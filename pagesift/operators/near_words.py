@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.edit_distance import MAX_EDITS, edits_between
-from pagesift.operators.joins import Lookup, spread
+from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import spread
 
 MIN_WORD_LENGTH = 4
 MIN_SIMILARITY = 0.5

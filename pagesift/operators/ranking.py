@@ -11,8 +11,9 @@ from pagesift.functions.values import six_decimals
 from pagesift.index.base import Index
 from pagesift.index.settings import BODY, RANKED_FIELDS
 from pagesift.operators.joins import Lookup, shuffle_join
+from pagesift.operators.partitioning import sharded
 from pagesift.operators.questions import Questions, Requests
-from pagesift.operators.top_k import sharded, top_k_with_total
+from pagesift.operators.top_k import top_k_with_total
 
 K1 = 1.2
 B = 0.75
@@ -54,7 +55,8 @@ def score_pages(
     counts = terms.derive(lambda _: page_counts, len(fields))
     weighted = terms.derive(lambda rows: _weigh(counts.join(rows, "term"), lengths), len(fields))
     if page_columns or same or condition is not None:
-        postings = shuffle_join(postings, index.searchable_pages(), "id")
+        ids = Lookup.measure(postings.select("id"))
+        postings = shuffle_join(postings, ids.sift(index.searchable_pages(ids), "id"), "id")
     if weighted.is_small:
         postings = sharded(postings, "id")
     matches = weighted.join(postings, ["field", "term", *same])

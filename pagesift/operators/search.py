@@ -15,9 +15,10 @@ from pagesift.operators.field_values import field_values
 from pagesift.operators.filters import conditions, meets_all
 from pagesift.operators.highlight import with_highlights, with_pages
 from pagesift.operators.joins import Lookup, shuffle_join
+from pagesift.operators.partitioning import sharded
 from pagesift.operators.questions import Requests
 from pagesift.operators.ranking import TOP_HITS, best_hits, full_text_questions, score_pages
-from pagesift.operators.top_k import in_rank_order, sharded, top_k, top_k_with_total
+from pagesift.operators.top_k import in_rank_order, top_k, top_k_with_total
 from pagesift.schemas import PAGE_COLUMNS
 from pagesift.scratch import materialize
 
@@ -41,7 +42,10 @@ def search(
     """
     questions = full_text_questions(index, requests)
     best = best_hits(score_pages(index, questions.distinct, fields).drop("best_field"), size)
-    found = with_highlights(index, best, questions.distinct) if highlight else with_pages(index, best)
+    if highlight:
+        found = with_highlights(index, best, questions.distinct)
+    else:
+        found = with_pages(index, best)
     results = found.select(
         *("query", "rank", "id", "score", "total_hits"),
         *(name for name in PAGE_COLUMNS if name not in ("id", *exclude)),
@@ -84,9 +88,8 @@ def search_within_filters(index: Index, searches: DataFrame, size: int = TOP_HIT
     Returns ``request_id, rank, id, uri, page, score, total_hits``. Filters never change a score.
     """
     questions = full_text_questions(index, searches, wanted=conditions())
-    hits = score_pages(
-        index, questions.distinct, page_columns=("uri", "page"), condition=meets_all(F.col("wanted"))
-    )
+    is_wanted = meets_all(F.col("wanted"))
+    hits = score_pages(index, questions.distinct, page_columns=("uri", "page"), condition=is_wanted)
     best = best_hits(hits, size).select("query", "rank", "id", "uri", "page", "score", "total_hits")
     return questions.reply(best)
 

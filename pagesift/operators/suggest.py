@@ -44,7 +44,7 @@ def word_candidates(
     unknown = shuffle_join(words.select("word").distinct(), known, "word", "left_anti")
     near = near_words(unknown, vocabulary.select("term", "df"))
     best = top_k(near, ["word"], [F.desc("similarity"), F.desc("df"), "term"], size)
-    return best.select("word", "rank", F.col("term").alias("candidate"), "edits", "similarity", "df")
+    return best.selectExpr("word", "rank", "term AS candidate", "edits", "similarity", "df")
 
 
 def suggest(model: WordModel, requests: Requests, size: int = TOP_SUGGESTIONS) -> DataFrame:

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import task_count
-
 Order = Sequence[Column | str]
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -26,16 +24,6 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return _first_rows(rows, keys, order, k)
 
 
-def sharded(rows: DataFrame, column: str) -> DataFrame:
-    """Deal the rows into one ``shard`` per task by the hash of a column.
-
-    Aggregates and windows whose keys include ``shard`` then run without another shuffle.
-    """
-    n_shards = task_count(rows.sparkSession)
-    shard = F.pmod(F.hash(column), F.lit(n_shards))
-    return rows.withColumn("shard", shard).repartitionById(n_shards, "shard")
-
-
 def top_k_with_total(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, summand: str | None = None
 ) -> DataFrame:
@@ -43,7 +31,8 @@ def top_k_with_total(
 
     Each shard is cut and counted by itself, so the rows are computed once and are not shuffled.
     """
-    in_shard = _first_rows(rows, [*keys, "shard"], order, k, F.col(summand) if summand else F.lit(1))
+    per_row = F.col(summand) if summand else F.lit(1)
+    in_shard = _first_rows(rows, [*keys, "shard"], order, k, per_row)
     once_per_shard = F.when(F.col("rank") == 1, F.col("total"))
     return _first_rows(in_shard, keys, order, k, once_per_shard).drop("shard")
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pagesift.functions.addresses import page_id
-from pagesift.operators.joins import Lookup, task_count
+from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import task_count
 from pagesift.schemas import INSTANT, LONG, PAGE, TEXT, record
 from pagesift.scratch import materialize
 

@@ -56,8 +56,8 @@ class WordPairModel(WordModel):
         """Count the words and word pairs of the bodies, and store the counts in a new folder."""
         analyzed = materialize(analyze(pages, [DID_YOU_MEAN]))
         count_terms(invert(analyzed)).drop("field").write.parquet(f"{folder}/words")
-        following = F.slice("words", 2, F.size("words"))
-        pairs = analyzed.select(F.inline(F.arrays_zip("words", following)).alias("previous", "word"))
+        adjacent = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+        pairs = analyzed.select(F.inline(adjacent).alias("previous", "word"))
         counts = pairs.dropna().groupBy("previous", "word").agg(F.count("*").alias("together"))
         counts.write.parquet(f"{folder}/pairs")
         return cls(pages.sparkSession, folder)

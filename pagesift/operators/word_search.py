@@ -65,7 +65,7 @@ def find_near_spellings(index: Index, requests: Requests) -> DataFrame:
             "query", F.size("words").alias("n_words"), F.explode("words").alias("word")
         )
     )
-    typed = wanted.keys("word").frame
+    typed = wanted.frame.select("word").distinct()
     near = near_words(typed, materialize(index.word_pages().select("term").distinct()))
     spellings = Lookup.store(
         near.select("word", "term", "edits").union(typed.select("word", "word", F.lit(0)))

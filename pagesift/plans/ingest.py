@@ -16,7 +16,6 @@ from pagesift.operators.search import search
 from pagesift.operators.upserts import with_page_ids
 from pagesift.plans import inputs
 from pagesift.schemas import UNREADABLE_FILE
-from pagesift.scratch import materialize
 from pagesift.sources.compression import compression_of
 from pagesift.sources.notifications import announced_paths, fetch_announced
 from pagesift.sources.tables import read_table
@@ -121,15 +120,15 @@ def extract_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lookup_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid file with the bucket, name and metadata entries of its scanned object."""
-    keys = materialize(_valid_envelopes(spark, sf_dir).select("path", "source_key"))
-    entries = F.sort_array(F.map_entries("metadata")).cast("array<struct<name:string,value:string>>")
+    keys = _valid_envelopes(spark, sf_dir).select("path", "source_key")
+    entries = F.sort_array(F.map_entries("metadata"))
     return metadata.attach_objects(keys, inputs.scan_objects(spark, sf_dir)).select(
         "path",
         "source_key",
         bucket_of(F.col("source_key")).alias("bucket"),
         object_name_of(F.col("source_key")).alias("object_name"),
         "found",
-        entries.alias("metadata"),
+        entries.cast("array<struct<name:string,value:string>>").alias("metadata"),
     )
 
 

@@ -11,9 +11,10 @@ from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import DEFAULT_SETTINGS, RANKED_FIELDS, Settings
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.ingest import IngestOptions, Screening
+from pagesift.operators.partitioning import use_all_cores
 from pagesift.scratch import new_database, new_folder
 from pagesift.sources.storage import TableStorage
-from pagesift.sources.tables import read_table, use_all_cores
+from pagesift.sources.tables import read_table
 from pagesift.streaming.batches import Progress
 
 ALL_FILES = "**"

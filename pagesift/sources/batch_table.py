@@ -76,7 +76,8 @@ class BatchTable:
 
     def add_parts(self, batch: str, split_by: str, parts: Mapping[str, DataFrame]) -> None:
         """``add`` one DataFrame per value of the second partition column, side by side."""
-        self._add(batch, {((split_by, value),): rows.drop(split_by) for value, rows in parts.items()})
+        keyed = {((split_by, value),): rows.drop(split_by) for value, rows in parts.items()}
+        self._add(batch, keyed)
 
     def batches(self) -> list[str]:
         """The names of all batches, sorted."""

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType
 
-from pagesift.operators.joins import Lookup, spread, task_count
+from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import portion, spread, use_all_cores
 from pagesift.schemas import INSTANT, LONG, PACKED_FILE, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.compression import unpack
 from pagesift.sources.patterns import literal_start, matches, may_lead_to_matches
-from pagesift.sources.tables import use_all_cores
 
 _ENTRY = record(path=TEXT, modified_at=INSTANT, size_bytes=LONG, is_folder=BooleanType())
 _BATCH_BYTES = 16 * 2**20
@@ -45,7 +45,7 @@ class Storage(ABC):
 
 
 class TableStorage(Storage):
-    """Files archived as rows: ``path``, ``modified_at``, and text ``payload`` or raw ``content``."""
+    """Files archived as rows: ``path, modified_at`` and text ``payload`` or raw ``content``."""
 
     def __init__(self, files: DataFrame):
         self._files = files
@@ -90,13 +90,12 @@ class FileStorage(Storage):
             levels.append(entries)
             promising = may_lead_to_matches(F.col("path"), root.count("/") + len(levels), pattern)
             folders = entries.where(F.col("is_folder") & promising).select("path")
-        entries = reduce(DataFrame.unionByName, levels)
-        return entries.where(~F.col("is_folder") & matches(F.col("path"), pattern)).drop("is_folder")
+        files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
+        return files.where(matches(F.col("path"), pattern))
 
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         wanted = Lookup.measure(paths)
-        n_tasks = max(task_count(self._spark), wanted.n_rows // _FILES_PER_TASK)
-        shares = wanted.frame.select("path").repartition(n_tasks, "path")
+        shares = portion(wanted.frame.select("path"), "path", wanted.n_rows, _FILES_PER_TASK)
         return unpack(shares.mapInArrow(self._files.read, PACKED_FILE))
 
 

@@ -30,12 +30,3 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A file stream accepts a single file only as the match of a glob.
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{literal_folder}/{{{name}.parquet}}")
-
-
-def use_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores ahead of heavy work per row.
-
-    A large table already has enough splits and is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, unique_key) if table.rdd.getNumPartitions() <= cores else table

@@ -30,12 +30,12 @@ def answer_mixed(index: Index, model: WordModel, requests: DataFrame) -> DataFra
     parts = side_by_side(
         index.spark,
         lambda: rank_pages(index, requests.where(kind.isin("match", "suggest"))),
-        lambda: suggest(model, requests.where(kind == "suggest")).withColumnRenamed("phrase", "term"),
+        lambda: suggest(model, requests.where(kind == "suggest")),
         lambda: autocomplete(index, requests.where(kind == "autocomplete")),
     )
     rows = requests.select("request_id")
     for part in parts:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+        rows = rows.unionByName(part.withColumnRenamed("phrase", "term"), allowMissingColumns=True)
     return rows.groupBy("request_id").agg(
         F.coalesce(F.max("total_hits"), F.lit(0)).alias("total_hits"),
         F.array_compact(in_rank_order("id")).alias("ids"),

@@ -100,7 +100,7 @@ def count_outcomes(
     """Keep a view of ``hour_start, outcome, n_deliveries, n_messages, n_records`` current.
 
     A redelivery can come at any time, so the ids seen are kept in a table and not in stream
-    state, which would have to grow forever. Only the hours that a batch touches are read back.
+    state, which would have to grow forever. They are read back from a batch's first hour on.
     """
     spark = messages.sparkSession
     seen = BatchTable(spark, f"{counts_view}__seen").ensure(_SEEN)
@@ -114,9 +114,8 @@ def count_outcomes(
         arrived = Lookup.store(outcomes.groupBy("message_id", hour, outcome, "n_records").count())
 
         first_hour = arrived.frame.agg(F.unix_micros(F.min("hour_start"))).first()[0] or 0
-        earlier = seen.read().where(
-            (F.col("batch") != batch) & (F.col("hour_start") >= F.timestamp_micros(F.lit(first_hour)))
-        )
+        is_recent = F.col("hour_start") >= F.timestamp_micros(F.lit(first_hour))
+        earlier = seen.read().where(is_recent & (F.col("batch") != batch))
         repeats = arrived.narrow(earlier.selectExpr("message_id", "true AS repeat"), "message_id")
         marked = arrived.frame.join(repeats.hinted, "message_id", "left")
         is_new = F.col("repeat").isNull()

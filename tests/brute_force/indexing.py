@@ -164,7 +164,9 @@ class IndexJobs(IngestJobs):
 
     def drop_index(self):
         for stage, n_pages in (("loaded", len(self.pages)), ("dropped", None), ("recreated", 0)):
-            yield dict(stage=stage, index_name="scans", present=n_pages is not None, n_pages=n_pages)
+            yield dict(
+                stage=stage, index_name="scans", present=n_pages is not None, n_pages=n_pages
+            )
             yield dict(stage=stage, index_name="scans_old", present=True, n_pages=len(self.pages))
 
     def export_pages_json(self):
@@ -187,7 +189,9 @@ class IndexJobs(IngestJobs):
 
     def index_exact_fields(self):
         fields = ("uri", "filename", "mime_type", "tag", "user_id", "page", "created_date")
-        counts = Counter((f, v) for page in self.pages for f in fields for v in exact_values(page, f))
+        counts = Counter(
+            (f, v) for page in self.pages for f in fields for v in exact_values(page, f)
+        )
         return [dict(field=f, field_value=v, n_pages=n) for (f, v), n in counts.items()]
 
     def index_nested_languages(self):
@@ -204,7 +208,9 @@ class IndexJobs(IngestJobs):
             owners = {page["user_id"] for page in pages} - {None}
             if len(uris) > 1:
                 yield dict(
-                    thumbnail=address, n_documents=len(uris), n_owners=len(owners), first_uri=min(uris)
+                    thumbnail=address, n_documents=len(uris), n_owners=len(
+                        owners
+                    ), first_uri=min(uris)
                 )
 
     def assemble_documents(self):
@@ -223,10 +229,14 @@ class IndexJobs(IngestJobs):
             }
 
     def assemble_document_parts(self):
-        for (uri, part), pages in group(self.pages, lambda p: (p["uri"], int(p["page"] / 256))).items():
+        for (uri, part), pages in group(
+            self.pages, lambda p: (p["uri"], int(p["page"] / 256))
+        ).items():
             numbers, _, bodies = zip(*sorted((p["page"], p["id"], p["body"]) for p in pages))
             yield dict(
-                uri=uri, part=part, n_pages=len(pages), last_page=numbers[-1], text="\f".join(bodies)
+                uri=uri, part=part, n_pages=len(pages), last_page=numbers[-1], text="\f".join(
+                    bodies
+                )
             )
 
     def language_profile(self):
@@ -282,7 +292,9 @@ class IndexJobs(IngestJobs):
             for field in FIELDS:
                 if terms := [term for page in pages for term in field_terms(page, field)]:
                     estimate = about(len(set(terms)), 0.05)
-                    yield dict(field=field, period=period, n_tokens=len(terms), approx_terms=estimate)
+                    yield dict(
+                        field=field, period=period, n_tokens=len(terms), approx_terms=estimate
+                    )
 
     def approx_page_lengths(self):
         def first_code(page):

@@ -139,7 +139,9 @@ class IngestJobs(Archive):
     def match_files(self):
         patterns = {
             "gs://ocr-a.example/**": r"gs://ocr-a\.example/.*",
-            "gs://ocr-a.example/2024-07-0?/*.json": r"gs://ocr-a\.example/2024-07-0[^/]/[^/]*\.json",
+            "gs://ocr-a.example/2024-07-0?/*.json": (
+                r"gs://ocr-a\.example/2024-07-0[^/]/[^/]*\.json"
+            ),
             "gs://ocr-b.example/**.json": r"gs://ocr-b\.example/.*\.json",
         }
         return [
@@ -199,7 +201,9 @@ class IngestJobs(Archive):
             document = files.parse(file["payload"])
             for pointer in () if document is files.MALFORMED else pointers:
                 text = files.key_text(files.at(document, pointer))
-                yield dict(path=file["path"], pointer=pointer, found=text is not None, key_text=text)
+                yield dict(
+                    path=file["path"], pointer=pointer, found=text is not None, key_text=text
+                )
 
     def lookup_metadata(self):
         for file in self._valid():
@@ -238,7 +242,9 @@ class IngestJobs(Archive):
         return self._responses("path pos language")
 
     def project_metadata(self):
-        return [{"uri": uri} | files.typed_metadata(o["metadata"]) for uri, o in self.objects.items()]
+        return [
+            {"uri": uri} | files.typed_metadata(o["metadata"]) for uri, o in self.objects.items()
+        ]
 
     def build_page_docs(self):
         return [record for file in self.files for record in self._records(file)]
@@ -267,7 +273,9 @@ class IngestJobs(Archive):
             typed = files.typed_metadata(self.objects.get(page["uri"], {}).get("metadata"))
             edits = {name: v for name, v in typed.items() if v is not None and v != page[name]}
             if edits:
-                yield pick(page | edits, "id user_id filename title tag") | {"changed": sorted(edits)}
+                yield pick(
+                    page | edits, "id user_id filename title tag"
+                ) | {"changed": sorted(edits)}
 
     def rescan_damage(self):
         incoming = {page["id"]: page for page in self.ingest_batch()}
@@ -279,7 +287,9 @@ class IngestJobs(Archive):
             else:
                 problem = numbers and page["page"] > max(numbers) and "left behind"
             if problem:
-                yield pick(page, "id uri page") | dict(problem=problem, stored_chars=len(page["body"]))
+                yield pick(page, "id uri page") | dict(
+                    problem=problem, stored_chars=len(page["body"])
+                )
 
     def reconcile_index(self):
         n_pages = Counter(page["uri"] for page in self.pages)

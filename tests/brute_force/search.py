@@ -82,7 +82,7 @@ def match_spans(plain, query):
 
 
 def are_fragments_of(body, query):
-    """A test of fragments: they are ordered, disjoint, whole-word pieces with all matches marked."""
+    """A test that fragments are ordered, disjoint, whole-word pieces with all matches marked."""
 
     def check(fragments):
         plain = text.strip(body)
@@ -137,7 +137,9 @@ class Jobs(IndexJobs):
     def _results(self, query):
         for hit in best_hits(self._score(query)):
             page = self.page_by_id[hit["id"]]
-            shown = dict(fragments=are_fragments_of(page["body"], query), thumbnails=thumbnails(page))
+            shown = dict(
+                fragments=are_fragments_of(page["body"], query), thumbnails=thumbnails(page)
+            )
             yield page | hit | shown
 
     def _starting_with(self, prefix):
@@ -202,7 +204,9 @@ class Jobs(IndexJobs):
         def answer(request):
             scores = self._score(request["text"])
             ids = [hit["id"] for hit in best_hits(scores)]
-            yield dict(total_hits=len(scores), max_score=max(scores.values(), default=None), ids=ids)
+            yield dict(
+                total_hits=len(scores), max_score=max(scores.values(), default=None), ids=ids
+            )
 
         return self._per_request("match", answer)
 
@@ -218,7 +222,9 @@ class Jobs(IndexJobs):
             "rank id score total_hits uri page created_date user_id filename title tag mime_type "
             "fragments thumbnails"
         )
-        return self._per_request("match", lambda r: (pick(h, names) for h in self._results(r["text"])))
+        return self._per_request(
+            "match", lambda r: (pick(h, names) for h in self._results(r["text"]))
+        )
 
     def highlight_hits(self):
         def answer(search):
@@ -234,7 +240,9 @@ class Jobs(IndexJobs):
         def answer(search):
             body, title = self._score(search["text"]), score_title(search["text"])
             for hit in best_hits({i: max(body.get(i, 0), title.get(i, 0)) for i in body | title}):
-                yield hit | {"best_field": "body" if body.get(hit["id"]) == hit["score"] else "title"}
+                yield hit | {
+                    "best_field": "body" if body.get(hit["id"]) == hit["score"] else "title"
+                }
 
         return self._per_search(answer)
 
@@ -396,7 +404,9 @@ class Jobs(IndexJobs):
         def answer(request):
             owned, terms = self._owned_by(request["user_id"]), self._starting_with(request["text"])
             counts = {term: len(pages & owned) for term, pages in terms.items() if pages & owned}
-            return [dict(rank=rank, term=term, doc_count=n) for rank, (term, n) in commonest(counts)]
+            return [
+                dict(rank=rank, term=term, doc_count=n) for rank, (term, n) in commonest(counts)
+            ]
 
         return self._per_request("autocomplete", answer)
 

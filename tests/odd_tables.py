@@ -85,18 +85,28 @@ def _payloads():
         scan(LOG.upper(), "wrong case"),
         scan(MEMO, "memo") + "\n" + scan(LOG, "second line"),
         scan("gs://scans/9/scan.pdf") + " trailing text",
-        envelope(MEMO, [response(LOG, 1, "other uri", languages), {}, None, 4, response(LOG, 3, "", [])]),
+        envelope(
+            MEMO, [response(LOG, 1, "other uri", languages), {}, None, 4, response(LOG, 3, "", [])]
+        ),
         envelope(MEMO, [response(MEMO, number, "numbers") for number in numbers]),
         envelope("gs://scans/bare.pdf", [response(t, 9, t) for t in texts]),
         with_responses % '{"z": {"context": {"uri": "z"}}, "0": {"context": {"pageNumber": 1.50}}}',
-        with_responses % '[{"context": {"uri": 1.50}, "fullTextAnnotation": {"text": 1e3, "pages": []}}]',
-        with_responses % '[{"context": {"uri": "first", "uri": "last"}, "metadata": {"title": "no"}}]',
+        with_responses
+        % '[{"context": {"uri": 1.50}, "fullTextAnnotation": {"text": 1e3, "pages": []}}]',
+        with_responses
+        % '[{"context": {"uri": "first", "uri": "last"}, "metadata": {"title": "no"}}]',
         with_responses % '"none"',
         *(keyed % key for key in keys),
         '{"inputConfig": {"gcsSource": {"uri": "gs://a/b", "a": 1}, "mimeType": null}}',
         '{"inputconfig": {"gcsSource": {"uri": "gs://a/b"}}}',
         *("", " \r\n\t", "\u00a0", "null", "[1]", "12x", "{'a': 1}", '{"a": NaN}', '{"a": 1,}'),
-        *('{"a": 1 /* note */}', "\ufeff{}", '{"a": "line\nbreak"}', '{"a": 01}', scan(LOG, "x")[:50]),
+        *(
+            '{"a": 1 /* note */}',
+            "\ufeff{}",
+            '{"a": "line\nbreak"}',
+            '{"a": 01}',
+            scan(LOG, "x")[:50],
+        ),
     ]
 
 
@@ -135,9 +145,13 @@ def _packed():
 
 def _notifications(files):
     sent = [message(n, file["path"], 200 - 7 * n) for n, file in enumerate(files) if n % 5 != 4]
-    payloads = ["", "ping", "{}", "[]", '{"bucket": null, "name": 1.50}', '{"bucket": {}, "name": true}']
+    payloads = [
+        "", "ping", "{}", "[]", '{"bucket": null, "name": 1.50}', '{"bucket": {}, "name": true}'
+    ]
     payloads += ['{"bucket": "x", "bucket": "ocr-a.example", "name": "*"}', '{"bucket": "ocr']
-    broken = [{"message_id": -n, "published_at": at(n), "payload": p} for n, p in enumerate(payloads, 1)]
+    broken = [
+        {"message_id": -n, "published_at": at(n), "payload": p} for n, p in enumerate(payloads, 1)
+    ]
     return [*sent, *broken, sent[0], broken[0], sent[-1], message(900, files[1]["path"], -500)]
 
 
@@ -155,13 +169,22 @@ def _updates():
         update(2, "new", 1, "", 7, tag=[None]),
     ]
     titles = cycle([None] * 9 + ["Sheet"] + [None] * 14 + ["Test"])
-    return writes + [update(100 + n, "", 0, f"sheet {n // 7}", n // 3, title=next(titles)) for n in range(60)]
+    return writes + [
+        update(100 + n, "", 0, f"sheet {n // 7}", n // 3, title=next(titles)) for n in range(60)
+    ]
 
 
 def _requests():
     texts = [
         *(None, "", "the", "?", "ENGINES", "engine", "quick engine quick", "<b>qui</b>ck", "ands"),
-        *("gaskt", "enigne insepction", "gaskt and gaskt", "aircraft enigne was", "gasx", "İstanbul"),
+        *(
+            "gaskt",
+            "enigne insepction",
+            "gaskt and gaskt",
+            "aircraft enigne was",
+            "gasx",
+            "İstanbul",
+        ),
         *(LONG_WORD, LONG_WORD[:90] + "e" + LONG_WORD[92:], LONG_WORD[:24] + "e", LONG_WORD[:24]),
     ]
     prefixes = [None, "", " ", "q", "Q", "quick ", "quick  ", "go go", "g", "1,", "%", "\U0001d41a"]
@@ -191,7 +214,9 @@ def _searches():
 
 
 def tables():
-    folders = cycle(["ocr-a.example/2024-07-01/_", "ocr-b.example/x/[1] ", "ocr-a.example/2024-07-01/r/"])
+    folders = cycle(
+        ["ocr-a.example/2024-07-01/_", "ocr-b.example/x/[1] ", "ocr-a.example/2024-07-01/r/"]
+    )
     files = [
         {"path": f"gs://{folder}{n:02d}.json", "modified_at": at(n // 2), "payload": payload}
         for n, (folder, payload) in enumerate(zip(folders, _payloads()))

@@ -15,7 +15,9 @@ def rows_of(frame):
 
 def assert_same_rows(actual, expected):
     """The same rows in any order. An expected callable is a test that the value must pass."""
-    actual, expected = (rows_of(t) if isinstance(t, DataFrame) else list(t) for t in (actual, expected))
+    actual, expected = (
+        rows_of(t) if isinstance(t, DataFrame) else list(t) for t in (actual, expected)
+    )
     columns = sorted({name for row in expected[:1] for name in row})
     is_open = {name for row in expected for name, value in row.items() if callable(value)}
     has_floats = {name for row in expected for name, value in row.items() if type(value) is float}

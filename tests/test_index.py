@@ -27,7 +27,9 @@ from tests.rows import assert_same_rows, plan_of, rows_of
 
 PAGES = [
     page("gs://scans/log/a.pdf", 1, "The aircraft K417TS was inspected."),
-    page("gs://scans/log/a.pdf", 2, "<b>Quick</b> inspection of the aircraft &amp; aircraft engines"),
+    page(
+        "gs://scans/log/a.pdf", 2, "<b>Quick</b> inspection of the aircraft &amp; aircraft engines"
+    ),
     page("gs://scans/log/b.pdf", 1, "Quick quiet flight"),
 ]
 A1, A2, B1 = (row["id"] for row in PAGES)
@@ -58,7 +60,11 @@ def test_hand_checked_scores(spark, small_index):
     requests = spark.createDataFrame(zip(expected, expected), "request_id string, text string")
     assert_same_rows(
         score_all(small_index, requests),
-        [dict(request_id=t, id=i, score=s) for t, hits in expected.items() for i, s in hits.items()],
+        [
+            dict(request_id=t, id=i, score=s)
+            for t, hits in expected.items()
+            for i, s in hits.items()
+        ],
     )
 
 
@@ -85,12 +91,16 @@ def test_one_prefix(small_index):
 
 def test_settings_stay_with_the_index(spark, database):
     pages = [page("a", 1, "it's the engines 点検 📎"), page("b", 1, "engine")]
-    settings = dict(stop_words=("it's", "${x}\\"), stem=False, max_phrase_words=2, unicode_words=True)
+    settings = dict(
+        stop_words=("it's", "${x}\\"), stem=False, max_phrase_words=2, unicode_words=True
+    )
     index = built(spark, f"{database}.plain", pages, **settings)
     assert index.settings == Settings(**settings)
     (hit,) = rows_of(search(index, "It's THE engines 検 📎"))
     assert hit["fragments"] == ["it's <em>the</em> <em>engines</em> 点<em>検</em> <em>📎</em>"]
-    assert {row["term"] for row in rows_of(autocomplete(index, "t"))} == {None, "the", "the engines"}
+    assert {
+        row["term"] for row in rows_of(autocomplete(index, "t"))
+    } == {None, "the", "the engines"}
 
 
 def test_few_terms_reach_the_scan_and_other_fields_are_refused(spark, database):
@@ -98,7 +108,9 @@ def test_few_terms_reach_the_scan_and_other_fields_are_refused(spark, database):
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     index = built(session, f"{database}.scans", fields=("body",))
     terms = Lookup.measure(session.createDataFrame([("quick",), ("quiet",)], "term string"))
-    assert "PushedFilters: [In(term, [quick,quiet])]" in plan_of(index.excerpt(terms, "body").postings)
+    assert "PushedFilters: [In(term, [quick,quiet])]" in plan_of(
+        index.excerpt(terms, "body").postings
+    )
     with pytest.raises(ValueError, match="holds the fields"):
         autocomplete(index, "q")
 
@@ -128,13 +140,17 @@ def test_merging_in_any_order_and_grouping(spark):
     ]
     for *earlier, last in permutations(writes):
         merged = merge(stamp_updates(frame(spark, "page_updates", earlier)))
-        (row,) = rows_of(merge(merged.union(stamp_updates(frame(spark, "page_updates", [last] * 2)))))
+        (row,) = rows_of(
+            merge(merged.union(stamp_updates(frame(spark, "page_updates", [last] * 2))))
+        )
         assert (row["body"], row["title"], row["tag"]) == ("", "U", [])
 
 
-def test_refreshes_equal_a_rebuild_even_after_a_crash(spark, odd, database, monkeypatch):
+def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, database, monkeypatch):
     index = built(spark, f"{database}.scans", odd.pages)
-    first, second, third = (stamp_updates(frame(spark, "page_updates", odd.updates[n::3])) for n in range(3))
+    first, second, third = (
+        stamp_updates(frame(spark, "page_updates", odd.updates[n::3])) for n in range(3)
+    )
 
     index.upsert(first)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -143,7 +159,13 @@ def test_refreshes_equal_a_rebuild_even_after_a_crash(spark, odd, database, monk
     assert_same_rows(StoredIndex(spark, index.name).postings("body"), postings(odd.pages, ["body"]))
 
     index.refresh()
-    side_by_side(spark, lambda: index.upsert(second), lambda: index.upsert(third))
+
+    def write_and_refresh(stamped):
+        other_handle = StoredIndex(spark, index.name)
+        other_handle.upsert(stamped)
+        other_handle.refresh()
+
+    side_by_side(spark, lambda: write_and_refresh(second), lambda: write_and_refresh(third))
     index.refresh()
 
     merged = odd.merge_pages()
@@ -152,7 +174,10 @@ def test_refreshes_equal_a_rebuild_even_after_a_crash(spark, odd, database, monk
     assert_same_rows(index.field_stats(), field_stats(merged))
     assert_same_rows(
         index.term_stats(*TEXT_FIELDS),
-        [dict(field=f, term=t, df=df, ttf=ttf) for (f, t), (df, ttf) in term_counts(merged).items()],
+        [
+            dict(field=f, term=t, df=df, ttf=ttf)
+            for (f, t), (df, ttf) in term_counts(merged).items()
+        ],
     )
     rebuilt = ScanIndex(frame(spark, "indexed_pages", merged))
     assert_same_rows(search(index, "quick engine sheet"), search(rebuilt, "quick engine sheet"))

@@ -5,7 +5,15 @@ import os
 
 import pytest
 
-from pagesift import FileStorage, IngestOptions, Settings, StoredIndex, TableStorage, ingest_files, search
+from pagesift import (
+    FileStorage,
+    IngestOptions,
+    Settings,
+    StoredIndex,
+    TableStorage,
+    ingest_files,
+    search,
+)
 from pagesift.operators.envelopes import validate
 from pagesift.operators.ingest import retry_rejected, sync_metadata
 from pagesift.operators.json_documents import extract_keys
@@ -36,7 +44,13 @@ def storage(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("pattern", "numbers"),
-    [("**", range(6)), ("out/*.json", [0, 2, 3]), ("o??/*/*", [4]), ("*/**.gz", [1]), ("no/**", [])],
+    [
+        ("**", range(6)),
+        ("out/*.json", [0, 2, 3]),
+        ("o??/*/*", [4]),
+        ("*/**.gz", [1]),
+        ("no/**", []),
+    ],
 )
 def test_patterns_select_real_files(storage, pattern, numbers):
     listed = [
@@ -83,7 +97,9 @@ def test_a_folder_becomes_searchable(spark, storage, database):
 def test_a_recovered_file_keeps_its_place_in_time(spark, database):
     old = scan(A, "stale", "recovered").replace(A, B, 1)
     texts = [old, scan(A, "current"), "{"]
-    files = [{"path": str(n), "modified_at": at(n), "payload": text} for n, text in enumerate(texts)]
+    files = [
+        {"path": str(n), "modified_at": at(n), "payload": text} for n, text in enumerate(texts)
+    ]
     storage = TableStorage(frame(spark, "ocr_files", files))
     objects = frame(spark, "scan_objects", [scan_object(A), scan_object(B)])
     index = StoredIndex.create(spark, f"{database}.scans")
@@ -99,7 +115,9 @@ def test_synced_metadata_is_stored_and_settles(spark, odd, database):
     index = StoredIndex.create(spark, f"{database}.scans")
     index.load(frame(spark, "indexed_pages", odd.pages))
     objects = frame(spark, "scan_objects", odd.objects.values())
-    edits = {row["id"]: row for row in rows_of(sync_metadata(objects, index, NO_REFRESH).drop("changed"))}
+    edits = {
+        row["id"]: row for row in rows_of(sync_metadata(objects, index, NO_REFRESH).drop("changed"))
+    }
     assert edits
     assert_same_rows(index.pages(), [page | edits.get(page["id"], {}) for page in odd.pages])
     assert sync_metadata(objects, index, NO_REFRESH).isEmpty()
@@ -129,6 +147,8 @@ def test_a_malformed_pointer_is_refused_at_once(pointer):
 
 def test_validation_has_two_outputs_and_any_key(spark):
     payloads = [' {"id": 7} ', '{"other": 7}', "{"]
-    passing, failing = validate(frame(spark, "ocr_files", [{"payload": p} for p in payloads]), "/id")
+    passing, failing = validate(
+        frame(spark, "ocr_files", [{"payload": p} for p in payloads]), "/id"
+    )
     assert [(row["payload"], row["source_key"]) for row in rows_of(passing)] == [(payloads[0], "7")]
     assert sorted(row["payload"] for row in rows_of(failing)) == sorted(payloads[1:])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.components import connected_components
 from pagesift.operators.joins import BROADCAST_SETTING, Lookup
-from pagesift.operators.top_k import sharded, top_k, top_k_with_total
+from pagesift.operators.partitioning import sharded
+from pagesift.operators.top_k import top_k, top_k_with_total
 from tests.brute_force.archive import components, group
 from tests.rows import assert_same_rows, plan_of, rows_of
 
@@ -37,7 +38,9 @@ def test_only_a_measured_small_side_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "100000")
     wide = session.range(10).selectExpr("id", "repeat('x', 20000) AS text")
-    assert "BroadcastHashJoin" in plan_of(Lookup.measure(wide.limit(1)).join(session.range(9), "id"))
+    assert "BroadcastHashJoin" in plan_of(
+        Lookup.measure(wide.limit(1)).join(session.range(9), "id")
+    )
     assert "SortMergeJoin" in plan_of(Lookup.measure(wide).join(session.range(9), "id"))
 
 
@@ -45,7 +48,7 @@ def test_a_hot_key_is_spread_over_tasks(large_spark):
     rows = skewed(large_spark, 40_000)
     joined = Lookup.measure(rows.select("key").distinct()).join(rows, "key")
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "key").count()
-    assert max(row["count"] for row in rows_of(per_task)) < 20_000 * 0.7
+    assert max(row["count"] for row in rows_of(per_task)) < 20_000 * 0.5
 
 
 def test_top_k_cuts_groups_before_the_shuffle(spark):

@@ -48,7 +48,9 @@ def check_clusters(rows, pages):
     n_settled = 0
     for row in rows:
         vector = vectors[row["uri"]]
-        cosines = {n: sum(w * mean.get(t, 0) for t, w in vector.items()) for n, mean in means.items()}
+        cosines = {
+            n: sum(w * mean.get(t, 0) for t, w in vector.items()) for n, mean in means.items()
+        }
         assert row["n_terms"] == len(vector)
         assert row["similarity"] == pytest.approx(cosines[row["cluster"]], abs=1e-8)
         n_settled += max(cosines.values()) <= row["similarity"] + 0.01
@@ -71,17 +73,23 @@ def test_near_copies_of_one_letter_do_not_share_one_subject(spark, tmp_path):
     letters = [f"dear tenant rent is due {'please pay now ' * 30} x{n}" for n in range(700)]
     others = [f"topic{n % 40} theme{n % 40} y{n}" for n in range(400)]
     pages = [page(f"doc{n}", 1, body) for n, body in enumerate(letters + others)]
-    sizes = check_clusters(rows_of(cluster(frame(spark, "indexed_pages", pages), f"{tmp_path}/m")), pages)
+    sizes = check_clusters(
+        rows_of(cluster(frame(spark, "indexed_pages", pages), f"{tmp_path}/m")), pages
+    )
     assert len(sizes) == 12 and max(sizes.values()) <= 550
 
 
 def test_subjects_of_odd_rows_with_salted_joins(large_spark, odd, tmp_path):
-    check_clusters(rows_of(cluster(text_pages(large_spark, odd.folder), f"{tmp_path}/m")), odd.pages)
+    check_clusters(
+        rows_of(cluster(text_pages(large_spark, odd.folder), f"{tmp_path}/m")), odd.pages
+    )
 
 
 def tags_by_document(archive):
     return {
-        uri: {t.strip(" ").lower() for row in pages for t in row["tag"] or [] if t is not None} - {""}
+        uri: {
+            t.strip(" ").lower() for row in pages for t in row["tag"] or [] if t is not None
+        } - {""}
         for uri, pages in archive.documents.items()
     }
 
@@ -109,7 +117,9 @@ def test_proposed_tags_beat_the_commonest_tag(spark, large_sample, tmp_path):
     report = [{"n_held_out": len(held_out), "accuracy": n_right / len(held_out)}]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/model/evaluation"), report)
 
-    later = frame(spark, "indexed_pages", [page("new", 1, "tenant rent deposit"), page("blank", 1, "")])
+    later = frame(
+        spark, "indexed_pages", [page("new", 1, "tenant rent deposit"), page("blank", 1, "")]
+    )
     predicted = TagModel(spark, f"{tmp_path}/model").predict(document_terms(later))
     assert dict(predicted.collect()) == {"new": "lease", "blank": commonest}
 
@@ -134,7 +144,9 @@ def test_planted_misreadings_are_found(spark):
         (9, "a page that is new"),
     ]
     updates = [update(n, "a", number, body, n) for n, (number, body) in enumerate(rescans)]
-    found = ocr_confusions(frame(spark, "indexed_pages", pages), frame(spark, "page_updates", updates))
+    found = ocr_confusions(
+        frame(spark, "indexed_pages", pages), frame(spark, "page_updates", updates)
+    )
     assert_same_rows(
         found,
         [
@@ -146,7 +158,9 @@ def test_planted_misreadings_are_found(spark):
 
 def test_related_terms_stay_within_planted_subjects(spark):
     chance = random.Random(1)
-    subjects = [[f"{name}{n}" for n in range(12)] for name in ("wing", "rent", "soil", "volt", "exam")]
+    subjects = [
+        [f"{name}{n}" for n in range(12)] for name in ("wing", "rent", "soil", "volt", "exam")
+    ]
     common = [f"any{n}" for n in range(12)]
     bodies = [" ".join(chance.choices(subjects[n % 5] + common, k=40)) for n in range(600)]
     bodies += ["wing0 rent0"] * 300 + ["", "the"]

@@ -46,8 +46,8 @@ def test_markup_is_stripped_once(spark):
 
 
 def test_jumbled_markup_agrees_with_brute_force(spark):
-    pieces = "< > / ! <!-- --> b p <b> </I> <script> </script> <Style> </style x> & ; # x 41 amp lt".split()
-    texts = jumbles([*pieces, " ", "\n", "&#", "&amp;"])
+    pieces = "< > / ! <!-- --> b p <b> </I> <script> </script> <Style> </style x>".split()
+    texts = jumbles([*pieces, *"& ; # x 41 amp lt &# &amp;".split(), " ", "\n"])
     assert apply(spark, strip_markup, texts) == list(map(text.strip, texts))
 
 
@@ -101,7 +101,9 @@ def test_no_stretch_is_edited_twice():
     assert bounded_distance("ca", "abc", budget=5) == 3
 
 
-@given(st.lists(st.sampled_from(["Hit", "hits", "miss", "m" * 60, "h" * 120, "." * 70]), max_size=60))
+@given(
+    st.lists(st.sampled_from(["Hit", "hits", "miss", "m" * 60, "h" * 120, "." * 70]), max_size=60)
+)
 def test_fragments_follow_the_rules(words):
     body, query = " ".join(["hit", *words]), "hit " + "h" * 120
     spans = text.spans(body)
@@ -123,7 +125,9 @@ def test_phrase_counts_agree_with_a_counter(rows, min_rows):
         for chunk in count_in_rows(pa.array(rows, pa.list_(pa.string())), 3, min_rows)
         for phrase, number, n in zip(*chunk)
     ]
-    assert sorted(counted) == sorted(item for item in counts.items() if n_rows[item[0][0]] >= min_rows)
+    assert sorted(counted) == sorted(
+        item for item in counts.items() if n_rows[item[0][0]] >= min_rows
+    )
 
 
 def test_unicode_words(spark):
@@ -137,7 +141,9 @@ def test_unicode_words(spark):
         "a " + "x" * 600: ["a", "x" * 255, "x" * 255, "x" * 90],
     }
     assert apply(spark, split_unicode_words, list(cases)) == list(cases.values())
-    types = {"4b": "alphanumeric", "3.14": "number", "点": "ideograph", "カタ": "katakana", flag: "emoji"}
+    types = {
+        "4b": "alphanumeric", "3.14": "number", "点": "ideograph", "カタ": "katakana", flag: "emoji"
+    }
     assert apply(spark, word_type, list(types)) == list(types.values())
 
 
