@@ -109,7 +109,7 @@ class StoredIndex(Index):
 
     def load(self, pages: DataFrame) -> None:
         """Bulk-load records with unique ids, without a shuffle. Every upsert counts as newer."""
-        self._pages.add(new_batch_name(), stamp(pages))
+        self._pages.add(new_batch_name(), stamp(pages.sortWithinPartitions("id")))
 
     def upsert(self, stamped: DataFrame, batch: str | None = None) -> None:
         """Write stamped page records (see ``upserts.stamp``). A named batch is written once."""
@@ -155,18 +155,13 @@ class StoredIndex(Index):
         return self._summed(self._refreshed(self._terms, *fields))
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
-        """A few terms become a filter, with which the scans skip most of their files."""
-        few = terms.literals("term")
-
-        def wanted(table: BatchTable) -> DataFrame:
-            rows = self._refreshed(table, *fields)
-            return terms.sift(rows, "term") if few is None else rows.where(rows.term.isin(few))
-
-        lengths = self._refreshed(self._fields, *fields).select("field", "n_docs", "n_tokens")
+        postings, counts, lengths = (
+            self._refreshed(table, *fields) for table in (self._postings, self._terms, self._fields)
+        )
         return Excerpt(
-            self._current(wanted(self._postings)),
-            self._summed(wanted(self._terms)).drop("ttf"),
-            totals(lengths, "field"),
+            self._current(terms.sift(postings, "term")),
+            self._summed(terms.sift(counts, "term")).drop("ttf"),
+            totals(lengths.select("field", "n_docs", "n_tokens"), "field"),
         )
 
     def word_pages(self) -> DataFrame:
@@ -235,10 +230,12 @@ class StoredIndex(Index):
     def _merged(self, batches: Sequence[str], ids: Lookup | None = None) -> DataFrame:
         """One stamped record per id, shuffling as little of the largest batch as possible."""
         writes = self._pages.read(batches)
+        if ids:
+            writes = ids.sift(writes, "id")
         if len(batches) <= 1:
             return writes.drop("batch")
         if ids:
-            return merge(ids.sift(writes, "id"))
+            return merge(writes)
         sizes = dict(writes.groupBy("batch").count().collect())
         largest = max(batches, key=lambda batch: sizes.get(batch, 0))
         contested = Lookup.measure(writes.where(F.col("batch") != largest).select("id"))

@@ -15,10 +15,17 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
 from pagesift.operators.partitioning import spread, task_count
-from pagesift.scratch import materialize
+from pagesift.scratch import materialize, sql_string
 
 BROADCAST_SETTING = "spark.pagesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -88,15 +95,9 @@ class Lookup:
             return self.derive(lambda rows: rows.select(*_names(on)))
         return Lookup.store(self.frame.select(*_names(on)).distinct())
 
-    def literals(self, column: str) -> list | None:
-        """A column's values if they are few enough to write into a filter, else ``None``."""
-        if not self.is_small or self.n_rows > _MAX_LITERALS:
-            return None
-        return sorted({value for (value,) in self.frame.select(column).collect()})
-
     def may_start(self, text: Column, column: str) -> Column:
         """A filter for scans that is true at least where a value of ``column`` begins ``text``."""
-        few = self.literals(column)
+        few = self._few_texts(column)
         return reduce(or_, map(text.startswith, few or ()), F.lit(few is None))
 
     def join(self, rows: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -117,10 +118,10 @@ class Lookup:
 
     def select_from(self, table: DataFrame, on: Keys) -> DataFrame:
         """``filter`` for a table without hot keys, which is then read only once."""
-        keys = self.frame.select(*_names(on))
         if self.is_small:
-            return _broadcast_join(table, keys, _names(on), "left_semi")
-        return shuffle_join(self.sift(table, on), keys.distinct(), on, "left_semi")
+            return self.sift(table, on)
+        keys = self.frame.select(*_names(on)).distinct()
+        return shuffle_join(self.sift(table, on), keys, on, "left_semi")
 
     def narrow(self, table: DataFrame, on: Keys) -> Lookup:
         """``select_from`` a table of numbers with unique keys, as a lookup."""
@@ -129,13 +130,23 @@ class Lookup:
     def sift(self, rows: DataFrame, on: Keys, passing: bool = True) -> DataFrame:
         """Without a shuffle, the ``rows`` that may have a partner here, or else all the others.
 
-        A lookup that is too large to broadcast stands in as a Bloom filter of fixed size.
+        A few keys become a filter, with which a scan skips most of a sorted table. More are
+        broadcast, and those too many for that stand in as a Bloom filter of fixed size.
         """
+        names = _names(on)
         if self.n_rows > _BLOOM_WORDS * _MAX_KEYS_PER_WORD:
             return rows.where(F.lit(passing))
+        if passing and len(names) == 1 and (few := self._few_texts(names[0])):
+            return rows.where(f"`{names[0]}` IN ({', '.join(map(sql_string, few))})")
         strategy = _broadcast_join if self.is_small else _bloom_join
-        keys = self.frame.select(*_names(on))
-        return strategy(rows, keys, _names(on), "left_semi" if passing else "left_anti")
+        return strategy(rows, self.frame.select(*names), names, "semi" if passing else "anti")
+
+    def _few_texts(self, column: str) -> list[str] | None:
+        """A column's values if they are text and few enough to write into a plan."""
+        is_text = isinstance(self.frame.schema[column].dataType, StringType)
+        if not (is_text and self.is_small and self.n_rows <= _MAX_LITERALS):
+            return None
+        return sorted({value for (value,) in self.frame.select(column).collect()} - {None})
 
 
 def _names(columns: Keys) -> list[str]:
@@ -143,10 +154,13 @@ def _names(columns: Keys) -> list[str]:
 
 
 def _value_bytes(column: StructField) -> str:
-    if isinstance(column.dataType, (NumericType, TimestampType)):
+    kind = column.dataType
+    if isinstance(kind, (NumericType, TimestampType)):
         return "8"
-    if isinstance(column.dataType, (StringType, BinaryType)):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length(`{column.name}`), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16 + 8L * greatest(size(`{column.name}`), 0)"
     # Each element of a nested value takes an offset and padding besides its text.
     return f"16 + 4L * coalesce(octet_length(string(`{column.name}`)), 0)"
 

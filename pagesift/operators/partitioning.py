@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a wide stage should have: the shuffle partitions, but one per core at least.
+
+    Spark's default of 200 partitions is meant for clusters, so a single machine does without it.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(_PARTITIONS_SETTING)), context.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -29,10 +29,12 @@ WITH updates AS (
              THEN 'user_id' END,
     ], lambda name: name IS NOT NULL) AS changed
     FROM writes
-    WINDOW earlier AS (PARTITION BY id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY id ORDER BY turn
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT update_id, id,
-       CASE WHEN is_new THEN 'created' WHEN changed = [] THEN 'unchanged' ELSE 'updated' END AS outcome,
+       CASE WHEN is_new THEN 'created'
+            WHEN changed = [] THEN 'unchanged' ELSE 'updated' END AS outcome,
        changed
 FROM compared
 WHERE update_id IS NOT NULL

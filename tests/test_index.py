@@ -17,6 +17,7 @@ from pagesift import (
 )
 from pagesift.index.settings import TEXT_FIELDS
 from pagesift.operators.joins import Lookup
+from pagesift.operators.ranking import best_hits, full_text_questions, score_pages
 from pagesift.operators.search import score_all
 from pagesift.operators.upserts import merge, stamp_updates
 from pagesift.session import side_by_side
@@ -103,18 +104,26 @@ def test_settings_stay_with_the_index(spark, database):
     } == {None, "the", "the engines"}
 
 
-def test_few_terms_reach_the_scan_and_other_fields_are_refused(spark, database):
+def test_few_keys_reach_the_scan_and_other_fields_are_refused(spark, database):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     index = built(session, f"{database}.scans", fields=("body",))
     terms = Lookup.measure(session.createDataFrame([("quick",), ("quiet",)], "term string"))
-    assert "PushedFilters: [In(term, [quick,quiet])]" in plan_of(
-        index.excerpt(terms, "body").postings
-    )
+    plan = plan_of(index.excerpt(terms, "body").postings)
+    assert "PushedFilters: [In(term, [quick,quiet])]" in plan
+    ids = Lookup.measure(session.createDataFrame([(A1,), (B1,)], "id string"))
+    assert "PushedFilters: [In(id, " in plan_of(index.searchable_pages(ids))
     with pytest.raises(ValueError, match="holds the fields"):
         autocomplete(index, "q")
 
 
+def test_neither_postings_nor_hits_are_shuffled(spark, small_index):
+    assert "Exchange" not in plan_of(small_index.postings(*TEXT_FIELDS))
+    questions = full_text_questions(small_index, "quick aircraft")
+    plan = plan_of(best_hits(score_pages(small_index, questions.distinct)))
+    assert "Exchange" not in plan[plan.rindex("Window") : plan.index("BroadcastHashJoin")]
+
+
 def test_create_and_drop_touch_only_their_own_tables(spark, database):
     name = f"{database}.scans"
     StoredIndex.create(spark, name)

@@ -34,6 +34,21 @@ def test_keys_of_different_widths_meet(spark, large_spark):
         assert narrow.select_from(session.range(100), "id").count() == 50
 
 
+@pytest.mark.parametrize("n_keys", [0, 5, 500])
+@pytest.mark.parametrize("session_fixture", ["spark", "large_spark"])
+def test_sifting_splits_rows_and_misses_no_partner(request, session_fixture, n_keys):
+    session = request.getfixturevalue(session_fixture)
+    key = F.concat(F.lit("it's ${a} \\u0041"), "id").alias("key")
+    keys, rows = Lookup.measure(
+        session.range(n_keys).select(key)
+    ), session.range(5000).select("id", key)
+    passing, others = (
+        {row.id for row in keys.sift(rows, "key", p).collect()} for p in (True, False)
+    )
+    assert set(range(n_keys)) <= passing and len(passing) <= n_keys + 5
+    assert others == set(range(5000)) - passing
+
+
 def test_only_a_measured_small_side_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "100000")
