@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagesift.index.settings import Settings
 from pagesift.operators.joins import Lookup
@@ -57,3 +58,15 @@ class Index(ABC):
     def _check_indexed(self, fields: tuple[str, ...]) -> None:
         if not fields or not set(fields) <= set(self.settings.fields):
             raise ValueError(f"This index holds the fields {self.settings.fields}, not {fields}")
+
+
+def extending(
+    postings: DataFrame, leads: Lookup, max_more_words: int, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """``Index.continuations`` among some postings of phrases."""
+    endings = ", ".join(f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
+    # Cutting bytes is much quicker than counting characters.
+    lead = "string(substring(binary(term), 1, octet_length(term) - octet_length(ending)))"
+    cut = postings.withColumn("ending", F.expr(f"explode(array({endings}))"))
+    led = cut.withColumn("lead", F.expr(lead)).drop("ending", "field", "tf", "dl")
+    return leads.filter(led, ["lead", *scope])

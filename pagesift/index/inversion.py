@@ -49,8 +49,13 @@ def analyze(
     return split.select(*keep, F.inline(F.array(*(F.struct(*row) for row in rows))))
 
 
-def invert(analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Postings: ``field, term``, the kept columns, occurrences ``tf`` and field length ``dl``."""
+def invert(
+    analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS, reach: pa.Table | None = None
+) -> DataFrame:
+    """Postings: ``field, term``, the kept columns, occurrences ``tf`` and field length ``dl``.
+
+    With ``reach``, only those of the phrases that it allows (see ``count_in_rows``).
+    """
     keep = [column for column in analyzed.schema if column.name not in ("field", "words")]
     schema = StructType([*record(field=TEXT, term=TEXT), *keep, *record(tf=LONG, dl=LONG)])
     names, max_phrase_words = schema.names, settings.max_phrase_words
@@ -60,7 +65,8 @@ def invert(analyzed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFr
             for field in batch["field"].unique().to_pylist():
                 pages = batch.filter(pc.equal(batch["field"], field))
                 max_words = max_phrase_words if field == AUTOCOMPLETE else 1
-                for terms, rows, counts in count_in_rows(pages["words"], max_words):
+                lengths = range(1 if reach is None else 2, max_words + 1)
+                for terms, rows, counts in count_in_rows(pages["words"], lengths, reach=reach):
                     chunk = pages.drop_columns("words").take(rows).append_column("term", terms)
                     yield chunk.append_column("tf", pa.array(counts)).select(names)
 

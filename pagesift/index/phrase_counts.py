@@ -16,37 +16,49 @@ _ROWS_PER_CHUNK = 2**16
 
 
 def count_in_rows(
-    texts: pa.ListArray, max_words: int = 1, min_rows: int = 1
+    texts: pa.ListArray, lengths: range, min_rows: int = 1, reach: pa.Table | None = None
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Chunks of ``phrase, row, occurrences`` for the phrases of 1 to ``max_words`` words.
+    """Chunks of ``phrase, row, occurrences`` for the phrases with a number of words in ``lengths``.
 
-    Phrases of one length come in sorted order. Those in fewer than ``min_rows`` rows are left out.
+    Phrases of one length come in sorted order. They grow word by word, and two options stop that
+    early: a phrase must be in ``min_rows`` rows, and it must add at most ``more_words`` to a
+    ``phrase`` of the table ``reach``, as must its own beginnings.
     """
     words = texts.flatten()
     encoded = words.dictionary_encode()
-    n_distinct = len(encoded.dictionary)
     word_rank = pc.rank(encoded.dictionary).take(encoded.indices).to_numpy().astype(np.int64) - 1
-    lengths = texts.value_lengths().to_numpy()
-    row_of = np.repeat(np.arange(len(texts)), lengths)
-    row_end = np.cumsum(lengths)[row_of]
+    row_sizes = texts.value_lengths().to_numpy()
+    row_of = np.repeat(np.arange(len(texts)), row_sizes)
+    row_end = np.cumsum(row_sizes)[row_of]
 
     starts = np.arange(len(words))
-    phrase = np.zeros(len(words), np.int64)
-    for last in range(max_words):
-        fits = starts + last < row_end[starts]
-        key = phrase[fits] * n_distinct + word_rank[starts[fits] + last]
+    phrase = np.zeros_like(starts)
+    more_words = np.zeros_like(starts)
+    for n_words in range(1, lengths.stop):
+        key = phrase * len(encoded.dictionary) + word_rank[starts + n_words - 1]
         order = np.argsort(key, kind="stable")
-        starts = starts[fits][order]
+        starts = starts[order]
         is_new_phrase = np.diff(key[order], prepend=-1) != 0
-        phrase = np.cumsum(is_new_phrase)
+        phrase = np.cumsum(is_new_phrase) - 1
 
         firsts = np.flatnonzero(is_new_phrase | (np.diff(row_of[starts], prepend=-1) != 0))
-        occurrences = np.diff(firsts, append=len(starts))
-        is_kept = np.bincount(phrase[firsts])[phrase] >= min_rows
-        places, occurrences = starts[firsts][is_kept[firsts]], occurrences[is_kept[firsts]]
-        for offset in range(0, len(places), _ROWS_PER_CHUNK):
-            chunk = slice(offset, offset + _ROWS_PER_CHUNK)
-            parts = [words.take(places[chunk] + step) for step in range(last + 1)]
-            spelled = pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type))
-            yield spelled, row_of[places[chunk]], occurrences[chunk]
-        starts, phrase = starts[is_kept], phrase[is_kept]
+        is_common = np.bincount(phrase[firsts])[phrase] >= min_rows
+        if n_words in lengths:
+            places = starts[firsts][is_common[firsts]]
+            occurrences = np.diff(firsts, append=len(starts))[is_common[firsts]]
+            for offset in range(0, len(places), _ROWS_PER_CHUNK):
+                part = slice(offset, offset + _ROWS_PER_CHUNK)
+                yield _spell(words, places[part], n_words), row_of[places[part]], occurrences[part]
+
+        grows = is_common & (starts + n_words < row_end[starts])
+        if reach is not None:
+            listed = pc.index_in(_spell(words, starts[is_new_phrase], n_words), reach["phrase"])
+            granted = reach["more_words"].take(listed).fill_null(0).to_numpy()
+            more_words[starts] = np.maximum(more_words[starts] - 1, granted[phrase])
+            grows &= more_words[starts] > 0
+        starts, phrase = starts[grows], phrase[grows]
+
+
+def _spell(words: pa.Array, starts: np.ndarray, n_words: int) -> pa.Array:
+    parts = (words.take(starts + step) for step in range(n_words))
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type))

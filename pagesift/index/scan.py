@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.words import count_words
-from pagesift.index.base import Excerpt, Index
+from pagesift.index.base import Excerpt, Index, extending
 from pagesift.index.inversion import analyze, count_terms, invert
 from pagesift.index.settings import AUTOCOMPLETE, DEFAULT_SETTINGS, Settings
 from pagesift.operators.joins import Lookup
@@ -69,30 +69,24 @@ class ScanIndex(Index):
         return self._words.select(distinct_words, "id", *self.phrase_scope)
 
     def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
-        """Phrases are spelled out only where the first word of a lead stands."""
-        scope = self.phrase_scope
-        first_word = F.substring_index("lead", " ", 1).alias("word")
-        n_words = (count_words(F.col("lead")) - 1).alias("n_words")
-        shapes = leads.derive(lambda rows: rows.select(first_word, n_words, *scope).distinct())
-
-        window = f"slice(words, pos + 1, {self.settings.max_phrase_words}) AS window"
-        positions = self._words.select("*", F.posexplode("words").alias("pos", "word"))
-        begun = (
-            shapes.join(positions.selectExpr("id", *scope, "word", window), ["word", *scope])
-            .where(F.col("n_words") < F.size("window"))
-            .withColumn("lead", F.expr("concat_ws(' ', slice(window, 1, n_words), '')"))
-        )
-        lengths = F.expr(f"sequence(n_words + 1, least(n_words + {max_more_words}, size(window)))")
-        return (
-            leads.filter(begun, ["lead", *scope])
-            .withColumn("length", F.explode(lengths))
-            .selectExpr("lead", "concat_ws(' ', slice(window, 1, length)) AS term", "id", *scope)
-            .distinct()
+        """If the leads are few enough to hand to every task, no other phrases are even made."""
+        longest_lead = self.settings.max_phrase_words - 1
+        lead_words = count_words(F.col("lead")) - 1
+        reach = leads.derive(
+            lambda rows: rows.where(lead_words <= longest_lead)
+            .withColumn("n", F.explode(F.sequence(F.lit(1), lead_words)))
+            .groupBy(F.expr("substring_index(lead, ' ', n) AS phrase"))
+            .agg(F.max(F.when(F.col("n") < lead_words, 1).otherwise(max_more_words)))
+            .toDF("phrase", "more_words"),
+            growth=longest_lead,
         )
+        limits = reach.frame.toArrow() if reach.is_small else None
+        phrases = invert(self._words, self.settings, limits)
+        return extending(phrases, leads, max_more_words, self.phrase_scope)
 
     @cached_property
     def _words(self) -> DataFrame:
-        return materialize(self._analyze((AUTOCOMPLETE,), *self.phrase_scope).drop("field"))
+        return materialize(self._analyze((AUTOCOMPLETE,), *self.phrase_scope))
 
     def _analyze(self, fields: tuple[str, ...], *page_columns: str) -> DataFrame:
         self._check_indexed(fields)

@@ -20,7 +20,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.index.base import Excerpt, Index
+from pagesift.index.base import Excerpt, Index, extending
 from pagesift.index.revision import Revision, totals
 from pagesift.index.settings import (
     AUTOCOMPLETE,
@@ -171,15 +171,8 @@ class StoredIndex(Index):
 
     def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
         phrases = self._refreshed(self._postings, AUTOCOMPLETE)
-        endings = ", ".join(f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
-        # Cutting bytes is much quicker than counting characters.
-        lead = "string(substring(binary(term), 1, octet_length(term) - octet_length(ending)))"
-        cut = (
-            phrases.where(leads.may_start(F.col("term"), "lead"))
-            .withColumn("ending", F.expr(f"explode(array({endings}))"))
-            .selectExpr(f"{lead} AS lead", "term", "id", "batch")
-        )
-        return self._current(leads.filter(cut, "lead"))
+        candidates = phrases.where(leads.may_start(F.col("term"), "lead"))
+        return self._current(extending(candidates, leads, max_more_words))
 
     def field_stats(self) -> DataFrame:
         """``field, n_docs, n_tokens, n_terms, n_postings, avgdl`` for every indexed field."""

@@ -1,8 +1,8 @@
 """Terms that are used in similar contexts, for related searches and for widening a search."""
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
@@ -11,6 +11,7 @@ from pagesift.index.settings import BODY
 from pagesift.operators.joins import Lookup
 from pagesift.operators.partitioning import spread
 from pagesift.operators.top_k import top_k
+from pagesift.schemas import DOUBLE
 from pagesift.scratch import materialize
 
 TOP_RELATED = 10
@@ -36,9 +37,7 @@ def related_terms(pages: DataFrame, size: int = TOP_RELATED) -> DataFrame:
     compared = profiles.join(spread(associated, "term", "related"), "term", "left")
     compared = other_profiles.join(compared, "related", "left")
 
-    products = F.zip_with("profile", "other_profile", lambda left, right: left * right)
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    scored = compared.withColumn("similarity", six_decimals(cosine))
+    scored = compared.withColumn("similarity", six_decimals(_cosine("profile", "other_profile")))
     best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
     return best.select("term", "rank", "related", "similarity", "n_together")
 
@@ -74,16 +73,20 @@ def _associations(pages: DataFrame) -> DataFrame:
 
 
 def _profiles(associated: DataFrame) -> DataFrame:
-    """``term, profile``, the latter a dense vector of length 1."""
+    """``term, profile``, the latter an array of ``dimension, weight``."""
     dimension = F.pmod(F.hash("related"), F.lit(DIMENSIONS)).alias("dimension")
-    cells = associated.groupBy("term", dimension).agg(F.sum("pmi").alias("weight"))
-    sparse = cells.groupBy("term").agg(
-        F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("cells"),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
-    )
+    cells = associated.groupBy("term", dimension).agg(F.sum("pmi").cast("float").alias("weight"))
+    profile = F.collect_list(F.struct("dimension", "weight")).alias("profile")
+    return cells.groupBy("term").agg(profile)
+
+
+def _unit_rows(profiles: pa.Array) -> np.ndarray:
+    dimensions, weights = (part.to_numpy() for part in profiles.flatten().flatten())
+    matrix = np.zeros((len(profiles), DIMENSIONS))
+    matrix[profiles.value_parent_indices().to_numpy(), dimensions] = weights
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    def cell(at: Column) -> Column:
-        return (F.coalesce(F.try_element_at("cells", at), F.lit(0)) / F.col("length")).cast("float")
 
-    dense = F.transform(F.sequence(F.lit(0), F.lit(DIMENSIONS - 1)), cell)
-    return sparse.select("term", dense.alias("profile"))
+@F.arrow_udf(DOUBLE)
+def _cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pa.array(np.einsum("ij,ij->i", _unit_rows(left), _unit_rows(right)))

@@ -56,13 +56,12 @@ def frequent_phrases(
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = int(error * batch.num_rows) + 1
-            for phrases, _, _ in count_in_rows(batch["words"], max_words, min_rows=least):
+            for phrases, _, _ in count_in_rows(batch["words"], range(2, max_words + 1), least):
                 yield pa.record_batch(phrases.value_counts().flatten(), names=["phrase", "pages"])
 
     return (
         pages.select(words_of(F.col("body")).alias("words"))
         .mapInArrow(count_batches, "phrase string, pages long")
-        .where(F.col("phrase").contains(" "))
         .groupBy("phrase")
         .agg(F.sum("pages").alias("approx_pages"))
         .where(F.col("approx_pages") >= (support - error) * pages.count())

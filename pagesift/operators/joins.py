@@ -15,14 +15,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    NumericType,
-    StringType,
-    StructField,
-    TimestampType,
-)
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, TimestampType
 
 from pagesift.operators.partitioning import spread, task_count
 from pagesift.scratch import materialize, sql_string
@@ -159,8 +152,6 @@ def _value_bytes(column: StructField) -> str:
         return "8"
     if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length(`{column.name}`), 0)"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"16 + 8L * greatest(size(`{column.name}`), 0)"
     # Each element of a nested value takes an offset and padding besides its text.
     return f"16 + 4L * coalesce(octet_length(string(`{column.name}`)), 0)"
 
@@ -174,13 +165,15 @@ def _broadcast_join(left: DataFrame, small: DataFrame, on: list[str], how: str)
     """Look rows up by the hash of the key, and then compare the key itself.
 
     Spark probes a table with one numeric key several times faster than one with text keys. The
-    comparison is written as a range, or Spark would make it part of the key again.
+    comparison is wrapped in ``coalesce``, or Spark would make it part of the key again.
     """
+    if len(on) == 1 and isinstance(small.schema[on[0]].dataType, NumericType):
+        return left.join(F.broadcast(small), on, how)
     aliases = {key: f"_small_{key}" for key in on}
-    tests = [f"{_digest(on)} = {_digest(list(aliases.values()))}"]
-    tests += [f"`{key}` >= `{alias}` AND `{key}` <= `{alias}`" for key, alias in aliases.items()]
-    right = F.broadcast(small.withColumnsRenamed(aliases))
-    return left.join(right, F.expr(" AND ".join(tests)), how).drop(*aliases.values())
+    is_equal = " AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items())
+    condition = f"{_digest(on)} = {_digest(list(aliases.values()))} AND coalesce({is_equal}, false)"
+    right = F.broadcast(small.dropna(subset=on).withColumnsRenamed(aliases))
+    return left.join(right, F.expr(condition), how).drop(*aliases.values())
 
 
 def _bloom_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -122,7 +122,7 @@ def test_phrase_counts_agree_with_a_counter(rows, min_rows):
     n_rows = Counter(phrase for phrase, _ in counts)
     counted = [
         ((phrase.as_py(), number), n)
-        for chunk in count_in_rows(pa.array(rows, pa.list_(pa.string())), 3, min_rows)
+        for chunk in count_in_rows(pa.array(rows, pa.list_(pa.string())), range(1, 4), min_rows)
         for phrase, number, n in zip(*chunk)
     ]
     assert sorted(counted) == sorted(
