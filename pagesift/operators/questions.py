@@ -22,14 +22,18 @@ def request_table(spark: SparkSession, requests: Requests) -> DataFrame:
     return requests
 
 
+def digest(value: Column) -> Column:
+    """A 16-byte key that stands for a struct or an array."""
+    return F.unhex(F.md5(F.to_json(value, _LOSSLESS_JSON)))
+
+
 class Questions:
     """The distinct values of ``parts`` among some requests, each under a short key, ``query``."""
 
     def __init__(self, spark: SparkSession, requests: Requests, **parts: Column):
         columns = [part.alias(name) for name, part in parts.items()]
-        digest = F.unhex(F.md5(F.to_json(F.struct(*parts), _LOSSLESS_JSON)))
         keyed = request_table(spark, requests).select("request_id", *columns)
-        keyed = materialize(keyed.withColumn("query", digest))
+        keyed = materialize(keyed.withColumn("query", digest(F.struct(*parts))))
         self._askers = keyed.select("request_id", "query")
         self.distinct = keyed.drop("request_id").distinct()
 

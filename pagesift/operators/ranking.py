@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
@@ -12,13 +12,20 @@ from pagesift.index.base import Index
 from pagesift.index.settings import BODY, RANKED_FIELDS
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.partitioning import sharded
-from pagesift.operators.questions import Questions, Requests
+from pagesift.operators.questions import Questions, Requests, digest
 from pagesift.operators.top_k import top_k_with_total
+from pagesift.scratch import materialize
 
 K1 = 1.2
 B = 0.75
 TOP_HITS = 10
 
+# While query terms times pages stay within this, the best hits are simply cut from all hits.
+DIRECT_PAIRS_SETTING = "spark.pagesift.directPairs"
+DEFAULT_DIRECT_PAIRS = 10**8
+# What a page costs that is scored for one query alone, compared with one that is scored in bulk.
+_RESCORING_COST = 8
+
 
 def full_text_questions(index: Index, requests: Requests, **more_parts: Column) -> Questions:
     """Requests that differ only in case, word order, punctuation or stop words ask the same."""
@@ -26,68 +33,142 @@ def full_text_questions(index: Index, requests: Requests, **more_parts: Column)
     return Questions(index.spark, requests, words=F.sort_array(words), **more_parts)
 
 
-def score_pages(
-    index: Index,
-    queries: DataFrame,
-    fields: Sequence[str] = (BODY,),
-    *,
-    page_columns: Sequence[str] = (),
-    same: Sequence[str] = (),
-    condition: Column | None = None,
-) -> DataFrame:
-    """One row per query and page that holds any of its ``words``: ``query, id, score``.
+class Ranking:
+    """The pages that hold any of the ``words`` of each ``query``.
 
     A page scores as its best field, ``best_field``; the earlier of ``fields`` wins a tie. Hits can
     carry ``page_columns``, and be limited to pages that equal the query in the columns ``same`` or
     meet a ``condition`` on columns of both. Statistics always cover the whole index.
-
-    Hits come ``sharded`` by page. While the queries can be broadcast, only the postings are moved
-    for that; the hits, which far outnumber them, are summed and cut without being shuffled.
     """
-    fields = tuple(dict.fromkeys(fields))
-    if not set(fields) <= set(RANKED_FIELDS):
-        raise ValueError(f"Only {RANKED_FIELDS} can be ranked, not {fields}")
-    term = F.explode(index.settings.stems(F.col("words")))
-    occurring = queries.withColumn("term", term).drop("words")
-    terms = Lookup.store(occurring.groupBy(*occurring.columns).agg(F.count("*").alias("repeats")))
-
-    postings, page_counts, lengths = index.excerpt(terms, *fields)
-    counts = terms.derive(lambda _: page_counts, len(fields))
-    weighted = terms.derive(lambda rows: _weigh(counts.join(rows, "term"), lengths), len(fields))
-    if page_columns or same or condition is not None:
-        ids = Lookup.measure(postings.select("id"))
-        postings = shuffle_join(postings, ids.sift(index.searchable_pages(ids), "id"), "id")
-    if weighted.is_small:
-        postings = sharded(postings, "id")
-    matches = weighted.join(postings, ["field", "term", *same])
-    if condition is not None:
-        matches = matches.where(condition)
-    if not weighted.is_small:
-        matches = sharded(matches, "id")
-
-    saturation = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-    gain = F.col("weight") * F.col("tf") * (K1 + 1) / saturation
-    scores = {field: f"{field}_score" for field in fields}
-    hit_columns = ("shard", "query", "id", *page_columns)
-    hits = matches.groupBy(*hit_columns).agg(
-        *(six_decimals(F.sum(F.when(F.col("field") == f, gain))).alias(scores[f]) for f in fields)
-    )
-    score = F.greatest(*scores.values(), F.lit(None))
-    best_field = F.coalesce(*(F.when(F.col(scores[field]) == score, field) for field in fields))
-    return hits.select(*hit_columns, score.alias("score"), best_field.alias("best_field"))
-
-
-def best_hits(hits: DataFrame, size: int = TOP_HITS) -> DataFrame:
-    """Each query's best hits by score, then id, with their ``rank`` and its ``total_hits``."""
-    best = top_k_with_total(hits, ["query"], [F.desc("score"), "id"], size)
-    return best.withColumnRenamed("total", "total_hits")
 
-
-def _weigh(terms: DataFrame, lengths: DataFrame) -> DataFrame:
-    rarity = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    return (
-        terms.join(F.broadcast(lengths), "field")  # One row per field.
-        .withColumn("weight", F.col("repeats") * rarity)
-        .withColumn("avgdl", F.try_divide("n_tokens", "n_docs"))
-        .drop("repeats", "df", "n_docs", "n_tokens")
-    )
+    def __init__(
+        self,
+        index: Index,
+        queries: DataFrame,
+        fields: Sequence[str] = (BODY,),
+        *,
+        page_columns: Sequence[str] = (),
+        same: Sequence[str] = (),
+        condition: Column | None = None,
+    ):
+        self._fields = fields = tuple(dict.fromkeys(fields))
+        if not set(fields) <= set(RANKED_FIELDS):
+            raise ValueError(f"Only {RANKED_FIELDS} can be ranked, not {fields}")
+        self._hit_key = ("query", "id", *page_columns)
+        self._join_key = ("field", "term", *same)
+        self._condition = F.lit(True) if condition is None else condition
+
+        term = F.explode(index.settings.stems(F.col("words")))
+        occurring = queries.withColumn("term", term).drop("words")
+        terms = Lookup.store(occurring.groupBy(*occurring.columns).count())
+        self._postings, page_counts, lengths = index.excerpt(terms, *fields)
+        sizes = {field: (n_docs, n_tokens) for field, n_docs, n_tokens in lengths.collect()}
+        counts = terms.derive(lambda _: page_counts, growth=len(fields))
+        self._terms = terms.derive(lambda t: _weigh(counts.join(t, "term"), sizes), len(fields))
+        self._most_pairs = terms.n_rows * sum(n_docs for n_docs, _ in sizes.values())
+
+        self._postings_with_pages = self._postings
+        if page_columns or same or condition is not None:
+            ids = Lookup.measure(self._postings.select("id"))
+            pages = ids.sift(index.searchable_pages(ids), "id")
+            self._postings_with_pages = shuffle_join(self._postings, pages, "id")
+
+    def hits(self) -> DataFrame:
+        """All hits, ``sharded`` by page: ``query, id``, the page columns, ``score, best_field``."""
+        return self._scores(self._matches(self._terms))
+
+    def best(self, size: int = TOP_HITS) -> DataFrame:
+        """Each query's best hits by score, then id, with their ``rank`` and its ``total_hits``."""
+        settings = self._postings.sparkSession.conf
+        if self._most_pairs <= int(settings.get(DIRECT_PAIRS_SETTING, str(DEFAULT_DIRECT_PAIRS))):
+            return _cut(self.hits(), size)
+        return self._best_through_cores(size)
+
+    def _best_through_cores(self, size: int) -> DataFrame:
+        """``best`` without pairing every query that has a common term with every page that has it.
+
+        A query's *core* is all but its much rarer terms, and each distinct core is ranked once.
+        A page without any of the rare terms scores just as it does for the core. So a query's best
+        hits are among its core's best and the few pages with a rare term, which are scored in full.
+        """
+        terms = Lookup.store(_with_cores(self._terms.frame))
+        cores = terms.derive(lambda rows: rows.where(~F.col("is_rare")).drop("query").distinct())
+        as_queries = cores.derive(lambda rows: rows.withColumnRenamed("core", "query"))
+        core_hits = _cut(self._scores(self._matches(as_queries)), size)
+        inherited = (
+            Lookup.store(core_hits.withColumnRenamed("query", "core"))
+            .join(terms.frame.select("query", "core").distinct(), "core")
+            .withColumn("n_hits", F.expr("IF(rank = 1, total_hits, 0)"))
+        )
+
+        contenders = inherited.unionByName(self._rescored(terms, cores), allowMissingColumns=True)
+        is_rescored = F.col("rank").isNull()
+        distinct = sharded(contenders, "id").groupBy("shard", *self._hit_key).agg(
+            F.max_by("score", is_rescored).alias("score"),
+            F.max_by("best_field", is_rescored).alias("best_field"),
+            F.sum("n_hits").alias("n_hits"),
+        )
+        return _cut(distinct, size, "n_hits")
+
+    def _rescored(self, terms: Lookup, cores: Lookup) -> DataFrame:
+        """The hits that hold a rare term; ``n_hits`` is 1 for those that the core does not find."""
+        columns = (*self._hit_key, "core", "is_rare", "field", "weight", "avgdl", "tf", "dl")
+        rare_terms = terms.derive(lambda rows: rows.where("is_rare"))
+        by_rare_terms = materialize(self._matches(rare_terms).select(*columns))
+        pages = by_rare_terms.select(*self._hit_key, "core").distinct()
+        to_check = Lookup.store(cores.join(pages, "core"))
+        by_core_terms = to_check.join(self._postings, ["field", "term", "id"]).select(*columns)
+        matches = sharded(by_rare_terms.union(by_core_terms), "id")
+        return self._scores(matches, n_hits=F.every("is_rare").cast("long"))
+
+    def _matches(self, terms: Lookup) -> DataFrame:
+        """Each query term beside each of its postings, ``sharded`` by page.
+
+        While the terms can be broadcast only the postings are moved, and not their many matches.
+        """
+        postings = self._postings_with_pages
+        if terms.is_small:
+            return terms.join(sharded(postings, "id"), self._join_key).where(self._condition)
+        return sharded(terms.join(postings, self._join_key).where(self._condition), "id")
+
+    def _scores(self, matches: DataFrame, **more: Column) -> DataFrame:
+        """Sum matches to hits, with ``more`` aggregates."""
+        saturation = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
+        gain = F.col("weight") * F.col("tf") * (K1 + 1) / saturation
+        sums = {
+            f"{field}_score": six_decimals(F.sum(F.when(F.col("field") == field, gain)))
+            for field in self._fields
+        }
+        score = F.greatest(*sums, F.lit(None))
+        best_field = F.coalesce(*(F.when(F.col(f"{f}_score") == score, f) for f in self._fields))
+        return (
+            matches.groupBy("shard", *self._hit_key)
+            .agg(*(aggregate.alias(name) for name, aggregate in (sums | more).items()))
+            .withColumns({"score": score, "best_field": best_field})
+            .drop(*sums)
+        )
+
+
+def _weigh(terms: DataFrame, sizes: dict[str, tuple[int, int]]) -> DataFrame:
+    """Add what a term contributes on any page: its ``weight``, and its field's ``avgdl``."""
+    n_docs = avgdl = F.lit(None).cast("double")
+    for field, (pages, tokens) in sizes.items():
+        n_docs = F.when(F.col("field") == field, pages).otherwise(n_docs)
+        avgdl = F.when(F.col("field") == field, tokens / max(pages, 1)).otherwise(avgdl)
+    rarity = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    return terms.withColumns({"weight": F.col("count") * rarity, "avgdl": avgdl}).drop("count")
+
+
+def _with_cores(terms: DataFrame) -> DataFrame:
+    """Mark as ``is_rare`` the terms whose pages are cheap to rescore; key the rest as ``core``."""
+    one_query = Window.partitionBy("query")
+    rescoring = _RESCORING_COST * F.col("df") * F.pow(F.count("*").over(one_query), 2)
+    marked = materialize(terms.withColumn("is_rare", rescoring < F.sum("df").over(one_query)))
+    core_term = F.when(~F.col("is_rare"), F.struct(*terms.drop("query").columns))
+    core = digest(F.sort_array(F.collect_list(core_term))).alias("core")
+    return shuffle_join(marked, marked.groupBy("query").agg(core), "query")
+
+
+def _cut(hits: DataFrame, size: int, n_hits: str | None = None) -> DataFrame:
+    best = top_k_with_total(hits, ["query"], [F.desc("score"), "id"], size, n_hits)
+    return best.withColumnRenamed("total", "total_hits")

@@ -17,7 +17,7 @@ from pagesift.operators.highlight import with_highlights, with_pages
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.partitioning import sharded
 from pagesift.operators.questions import Requests
-from pagesift.operators.ranking import TOP_HITS, best_hits, full_text_questions, score_pages
+from pagesift.operators.ranking import TOP_HITS, Ranking, full_text_questions
 from pagesift.operators.top_k import in_rank_order, top_k, top_k_with_total
 from pagesift.schemas import PAGE_COLUMNS
 from pagesift.scratch import materialize
@@ -41,7 +41,7 @@ def search(
     ``n_matches`` and ``fragments`` if ``highlight`` is set, and ``thumbnails``.
     """
     questions = full_text_questions(index, requests)
-    best = best_hits(score_pages(index, questions.distinct, fields).drop("best_field"), size)
+    best = Ranking(index, questions.distinct, fields).best(size).drop("best_field")
     if highlight:
         found = with_highlights(index, best, questions.distinct)
     else:
@@ -58,7 +58,7 @@ def search(
 def score_all(index: Index, requests: Requests, fields: Sequence[str] = (BODY,)) -> DataFrame:
     """Every hit of every request: ``request_id, id, score``."""
     questions = full_text_questions(index, requests)
-    hits = score_pages(index, questions.distinct, fields)
+    hits = Ranking(index, questions.distinct, fields).hits()
     return questions.reply_in_bulk(hits.select("query", "id", "score"))
 
 
@@ -67,14 +67,14 @@ def rank_pages(
 ) -> DataFrame:
     """The best hits: ``request_id, rank, id, score, best_field, total_hits``."""
     questions = full_text_questions(index, requests)
-    best = best_hits(score_pages(index, questions.distinct, fields), size)
+    best = Ranking(index, questions.distinct, fields).best(size)
     return questions.reply(best.select("query", "rank", "id", "score", "best_field", "total_hits"))
 
 
 def summarize_hits(index: Index, requests: Requests, size: int = TOP_HITS) -> DataFrame:
     """One row per request, even without hits: ``request_id, total_hits, max_score, ids``."""
     questions = full_text_questions(index, requests)
-    best = best_hits(score_pages(index, questions.distinct), size)
+    best = Ranking(index, questions.distinct).best(size)
     summaries = best.groupBy("query", "total_hits").agg(
         F.max("score").alias("max_score"), in_rank_order("id").alias("ids")
     )
@@ -89,8 +89,8 @@ def search_within_filters(index: Index, searches: DataFrame, size: int = TOP_HIT
     """
     questions = full_text_questions(index, searches, wanted=conditions())
     is_wanted = meets_all(F.col("wanted"))
-    hits = score_pages(index, questions.distinct, page_columns=("uri", "page"), condition=is_wanted)
-    best = best_hits(hits, size).select("query", "rank", "id", "uri", "page", "score", "total_hits")
+    ranking = Ranking(index, questions.distinct, page_columns=("uri", "page"), condition=is_wanted)
+    best = ranking.best(size).select("query", "rank", "id", "uri", "page", "score", "total_hits")
     return questions.reply(best)
 
 
@@ -100,7 +100,7 @@ def search_as_owner(index: Index, requests: DataFrame, size: int = TOP_HITS) ->
     Returns ``request_id, rank, id, score, total_hits``.
     """
     questions = full_text_questions(index, requests, user_id=F.col("user_id"))
-    best = best_hits(score_pages(index, questions.distinct, same=("user_id",)), size)
+    best = Ranking(index, questions.distinct, same=("user_id",)).best(size)
     return questions.reply(best.select("query", "rank", "id", "score", "total_hits"))
 
 
@@ -111,7 +111,7 @@ def rank_documents(index: Index, requests: Requests, size: int = TOP_HITS) -> Da
     are gathered only for the documents that are returned.
     """
     questions = full_text_questions(index, requests)
-    scored = score_pages(index, questions.distinct, page_columns=("uri", "page"))
+    scored = Ranking(index, questions.distinct, page_columns=("uri", "page")).hits()
     hits = materialize(scored.select("query", "uri", "page", "score"))
     documents = hits.groupBy("query", "uri").agg(F.max("score").alias("best_score"))
     order = [F.desc("best_score"), "uri"]
@@ -134,7 +134,7 @@ def count_facets(
 ) -> DataFrame:
     """The commonest values among all hits: ``request_id, facet, rank, facet_value, doc_count``."""
     questions = full_text_questions(index, requests)
-    hits = score_pages(index, questions.distinct).select("query", "id")
+    hits = Ranking(index, questions.distinct).hits().select("query", "id")
     values = index.searchable_pages().select("id", field_values(facets).alias("values"))
     counts = (
         shuffle_join(hits, values, "id")

@@ -54,6 +54,7 @@ def suggest(model: WordModel, requests: Requests, size: int = TOP_SUGGESTIONS) -
     typed = questions.distinct.select("query", F.inline(_words_with_neighbours(F.col("words"))))
     candidates = word_candidates(model.vocabulary, typed).select("word", "candidate", "similarity")
     corrections = Lookup.store(candidates).join(typed, "word")
+    corrections = corrections.withColumn("sorts_earlier", F.col("candidate") < F.col("word"))
 
     # A correction changes the steps into and out of one word; all others are scored once per text.
     changed_steps = F.array(
@@ -62,7 +63,7 @@ def suggest(model: WordModel, requests: Requests, size: int = TOP_SUGGESTIONS) -
         _step("previous", "word", -1),
         _step("word", "next", -1),
     )
-    correction = ["pos", "candidate", "similarity"]
+    correction = ["pos", "candidate", "similarity", "sorts_earlier"]
     steps = corrections.select("query", *correction, F.inline(changed_steps)).unionByName(
         typed.select("query", "previous", "word", F.lit(1).alias("sign")), allowMissingColumns=True
     )
@@ -72,23 +73,21 @@ def suggest(model: WordModel, requests: Requests, size: int = TOP_SUGGESTIONS) -
         .agg(F.sum(F.col("sign") * F.log(UNCHANGED_WEIGHT * F.col("probability"))).alias("sum"))
     )
 
-    one_text = Window.partitionBy("query")
-    as_typed = F.max(F.when(F.col("pos").isNull(), F.col("sum"))).over(one_text)
+    as_typed = F.max(F.when(F.col("pos").isNull(), F.col("sum"))).over(Window.partitionBy("query"))
     score = as_typed + F.col("sum") + F.log("similarity") - math.log(UNCHANGED_WEIGHT)
-    contenders = (
-        sums.withColumn("score", six_decimals(score))
-        .where(F.col("pos").isNotNull())
-        .withColumn("place", F.rank().over(one_text.orderBy(F.desc("score"))))
-        .where(F.col("place") <= size)
-    )
+    scored = sums.withColumn("score", six_decimals(score)).where(F.col("pos").isNotNull())
+
+    # Two corrections first differ at the earlier replaced word. That gives their alphabetical
+    # order without spelling out a long text once per correction.
+    alphabetical = [F.desc("sorts_earlier"), F.expr("IF(sorts_earlier, pos, -pos)"), "candidate"]
+    best = top_k(scored, ["query"], [F.desc("score"), *alphabetical], size)
     corrected = F.transform(
         "words", lambda word, at: F.when(at == F.col("pos"), F.col("candidate")).otherwise(word)
     )
-    phrases = shuffle_join(contenders, questions.distinct, "query").select(
-        "query", F.array_join(corrected, " ").alias("phrase"), "score"
+    phrases = shuffle_join(best, questions.distinct, "query").select(
+        "query", "rank", F.array_join(corrected, " ").alias("phrase"), "score"
     )
-    best = top_k(phrases, ["query"], [F.desc("score"), "phrase"], size)
-    return questions.reply(best.select("query", "rank", "phrase", "score"))
+    return questions.reply(phrases)
 
 
 def search_and_suggest(

@@ -4,6 +4,7 @@ import pytest
 
 from pagesift import build_session
 from pagesift.operators.joins import BROADCAST_SETTING
+from pagesift.operators.ranking import DIRECT_PAIRS_SETTING
 from pagesift.scratch import new_database
 from tests import odd_tables
 from tests.brute_force.search import Jobs
@@ -35,9 +36,9 @@ def database(spark):
 
 @pytest.fixture(scope="session")
 def large_spark(spark):
-    """A session in which every join takes the way that it takes when both sides are large."""
+    """A session in which joins and rankings work as they do when all their tables are large."""
     session = spark.newSession()
-    for name in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+    for name in (BROADCAST_SETTING, DIRECT_PAIRS_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
         session.conf.set(name, "-1")
     return session
 

@@ -180,7 +180,7 @@ def _requests():
         *(
             "gaskt",
             "enigne insepction",
-            "gaskt and gaskt",
+            "gaskt and gaskt gaskz gaskz gaska gaska gaska",
             "aircraft enigne was",
             "gasx",
             "İstanbul",

@@ -17,7 +17,7 @@ from pagesift import (
 )
 from pagesift.index.settings import TEXT_FIELDS
 from pagesift.operators.joins import Lookup
-from pagesift.operators.ranking import best_hits, full_text_questions, score_pages
+from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.search import score_all
 from pagesift.operators.upserts import merge, stamp_updates
 from pagesift.session import side_by_side
@@ -120,7 +120,7 @@ def test_few_keys_reach_the_scan_and_other_fields_are_refused(spark, database):
 def test_neither_postings_nor_hits_are_shuffled(spark, small_index):
     assert "Exchange" not in plan_of(small_index.postings(*TEXT_FIELDS))
     questions = full_text_questions(small_index, "quick aircraft")
-    plan = plan_of(best_hits(score_pages(small_index, questions.distinct)))
+    plan = plan_of(Ranking(small_index, questions.distinct).best())
     assert "Exchange" not in plan[plan.rindex("Window") : plan.index("BroadcastHashJoin")]
 
 
