@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 
-_DECIMAL_NUMBER = r"^\s*([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\s*\z"
+_DECIMAL_NUMBER = r"^\s*([+-]?)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d+))?\s*\z"
 _LONG_DIGITS = 19
 
 

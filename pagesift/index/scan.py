@@ -44,7 +44,7 @@ class ScanIndex(Index):
         return invert(self._analyze(fields), self.settings)
 
     def term_stats(self, *fields: str) -> DataFrame:
-        return count_terms(self.postings(*fields))
+        return count_terms(invert(self._analyze(fields, keep=()), self.settings))
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
         """One pass over the text, which keeps only the occurrences of the wanted terms."""
@@ -86,8 +86,8 @@ class ScanIndex(Index):
 
     @cached_property
     def _words(self) -> DataFrame:
-        return materialize(self._analyze((AUTOCOMPLETE,), *self.phrase_scope))
+        return materialize(self._analyze((AUTOCOMPLETE,), keep=("id", *self.phrase_scope)))
 
-    def _analyze(self, fields: tuple[str, ...], *page_columns: str) -> DataFrame:
+    def _analyze(self, fields: tuple[str, ...], keep: Sequence[str] = ("id",)) -> DataFrame:
         self._check_indexed(fields)
-        return analyze(self._pages, fields, self.settings, keep=("id", *page_columns))
+        return analyze(self._pages, fields, self.settings, keep)

@@ -65,9 +65,11 @@ class Lookup:
 
     @property
     def is_small(self) -> bool:
-        """Whether every executor may hold a copy."""
-        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.n_bytes <= int(limit)
+        """Whether every executor may hold a copy. Never so where broadcasts are switched off."""
+        settings = self.frame.sparkSession.conf
+        if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+            return False
+        return self.n_bytes <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     @property
     def hinted(self) -> DataFrame:

@@ -20,9 +20,9 @@ K1 = 1.2
 B = 0.75
 TOP_HITS = 10
 
-# While query terms times pages stay within this, the best hits are simply cut from all hits.
+# Up to this many pairs of query term and posting, the best hits are simply cut from all hits.
 DIRECT_PAIRS_SETTING = "spark.pagesift.directPairs"
-DEFAULT_DIRECT_PAIRS = 10**8
+DEFAULT_DIRECT_PAIRS = 50_000_000
 # What a page costs that is scored for one query alone, compared with one that is scored in bulk.
 _RESCORING_COST = 8
 
@@ -67,22 +67,26 @@ class Ranking:
         self._terms = terms.derive(lambda t: _weigh(counts.join(t, "term"), sizes), len(fields))
         self._most_pairs = terms.n_rows * sum(n_docs for n_docs, _ in sizes.values())
 
-        self._postings_with_pages = self._postings
+        # The postings together with whatever is needed of their pages.
+        self._scoped = self._postings
         if page_columns or same or condition is not None:
             ids = Lookup.measure(self._postings.select("id"))
             pages = ids.sift(index.searchable_pages(ids), "id")
-            self._postings_with_pages = shuffle_join(self._postings, pages, "id")
+            self._scoped = shuffle_join(self._postings, pages, "id")
 
     def hits(self) -> DataFrame:
         """All hits, ``sharded`` by page: ``query, id``, the page columns, ``score, best_field``."""
-        return self._scores(self._matches(self._terms))
+        return self._hits(self._terms)
 
     def best(self, size: int = TOP_HITS) -> DataFrame:
         """Each query's best hits by score, then id, with their ``rank`` and its ``total_hits``."""
         settings = self._postings.sparkSession.conf
-        if self._most_pairs <= int(settings.get(DIRECT_PAIRS_SETTING, str(DEFAULT_DIRECT_PAIRS))):
-            return _cut(self.hits(), size)
-        return self._best_through_cores(size)
+        limit = int(settings.get(DIRECT_PAIRS_SETTING, str(DEFAULT_DIRECT_PAIRS)))
+        if self._most_pairs > limit:
+            self._terms = Lookup.store(self._terms.frame)
+            if (self._terms.frame.agg(F.sum("df")).first()[0] or 0) > limit:
+                return self._best_through_cores(size)
+        return _cut(self.hits(), size)
 
     def _best_through_cores(self, size: int) -> DataFrame:
         """``best`` without pairing every query that has a common term with every page that has it.
@@ -94,7 +98,7 @@ class Ranking:
         terms = Lookup.store(_with_cores(self._terms.frame))
         cores = terms.derive(lambda rows: rows.where(~F.col("is_rare")).drop("query").distinct())
         as_queries = cores.derive(lambda rows: rows.withColumnRenamed("core", "query"))
-        core_hits = _cut(self._scores(self._matches(as_queries)), size)
+        core_hits = _cut(self._hits(as_queries), size)
         inherited = (
             Lookup.store(core_hits.withColumnRenamed("query", "core"))
             .join(terms.frame.select("query", "core").distinct(), "core")
@@ -114,22 +118,21 @@ class Ranking:
         """The hits that hold a rare term; ``n_hits`` is 1 for those that the core does not find."""
         columns = (*self._hit_key, "core", "is_rare", "field", "weight", "avgdl", "tf", "dl")
         rare_terms = terms.derive(lambda rows: rows.where("is_rare"))
-        by_rare_terms = materialize(self._matches(rare_terms).select(*columns))
+        by_rare_terms = materialize(self._matches(rare_terms, self._scoped).select(*columns))
         pages = by_rare_terms.select(*self._hit_key, "core").distinct()
         to_check = Lookup.store(cores.join(pages, "core"))
         by_core_terms = to_check.join(self._postings, ["field", "term", "id"]).select(*columns)
         matches = sharded(by_rare_terms.union(by_core_terms), "id")
         return self._scores(matches, n_hits=F.every("is_rare").cast("long"))
 
-    def _matches(self, terms: Lookup) -> DataFrame:
-        """Each query term beside each of its postings, ``sharded`` by page.
-
-        While the terms can be broadcast only the postings are moved, and not their many matches.
-        """
-        postings = self._postings_with_pages
+    def _hits(self, terms: Lookup) -> DataFrame:
+        """While the terms can be broadcast only the postings are moved, not their many matches."""
         if terms.is_small:
-            return terms.join(sharded(postings, "id"), self._join_key).where(self._condition)
-        return sharded(terms.join(postings, self._join_key).where(self._condition), "id")
+            return self._scores(self._matches(terms, sharded(self._scoped, "id")))
+        return self._scores(sharded(self._matches(terms, self._scoped), "id"))
+
+    def _matches(self, terms: Lookup, postings: DataFrame) -> DataFrame:
+        return terms.join(postings, self._join_key).where(self._condition)
 
     def _scores(self, matches: DataFrame, **more: Column) -> DataFrame:
         """Sum matches to hits, with ``more`` aggregates."""

@@ -54,7 +54,7 @@ class WordPairModel(WordModel):
     @classmethod
     def learn(cls, pages: DataFrame, folder: str) -> WordPairModel:
         """Count the words and word pairs of the bodies, and store the counts in a new folder."""
-        analyzed = materialize(analyze(pages, [DID_YOU_MEAN]))
+        analyzed = materialize(analyze(pages, [DID_YOU_MEAN], keep=()))
         count_terms(invert(analyzed)).drop("field").write.parquet(f"{folder}/words")
         adjacent = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
         pairs = analyzed.select(F.inline(adjacent).alias("previous", "word"))

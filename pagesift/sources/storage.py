@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from functools import reduce
@@ -21,6 +22,7 @@ from pagesift.sources.compression import unpack
 from pagesift.sources.patterns import literal_start, matches, may_lead_to_matches
 
 _ENTRY = record(path=TEXT, modified_at=INSTANT, size_bytes=LONG, is_folder=BooleanType())
+_BUCKET_URI = re.compile(r"\w+://\w[\w.@-]*(:\d+)?/", re.ASCII)
 _BATCH_BYTES = 16 * 2**20
 _FILES_PER_TASK = 2_000
 
@@ -36,7 +38,7 @@ class Storage(ABC):
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         """``path, modified_at, payload`` for a column ``path`` of distinct, literal addresses.
 
-        A missing file gives no row, and one that cannot be unpacked a null payload.
+        A missing file gives no row, and one that cannot be read or unpacked a null payload.
         """
 
     def read(self, pattern: str) -> DataFrame:
@@ -86,17 +88,17 @@ class FileStorage(Storage):
         folders = self._spark.range(1).select(F.lit(root).alias("path"))
         levels = []
         while not levels or not folders.isEmpty():
-            entries = materialize(spread(folders, "path").mapInArrow(self._files.list, _ENTRY))
-            levels.append(entries)
+            listed = spread(folders, "path").mapInArrow(self._files.list_folders, _ENTRY)
+            levels.append(materialize(listed))
             promising = may_lead_to_matches(F.col("path"), root.count("/") + len(levels), pattern)
-            folders = entries.where(F.col("is_folder") & promising).select("path")
+            folders = levels[-1].where(F.col("is_folder") & promising).select("path")
         files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
         return files.where(matches(F.col("path"), pattern))
 
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         wanted = Lookup.measure(paths)
         shares = portion(wanted.frame.select("path"), "path", wanted.n_rows, _FILES_PER_TASK)
-        return unpack(shares.mapInArrow(self._files.read, PACKED_FILE))
+        return unpack(shares.mapInArrow(self._files.read_files, PACKED_FILE))
 
 
 class _FileSystems:
@@ -106,7 +108,7 @@ class _FileSystems:
         self._mounts = mounts
         self._clients: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_ENTRY)
         for batch in batches:
             for folder in batch["path"].to_pylist():
@@ -124,28 +126,31 @@ class _FileSystems:
                 ]
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(PACKED_FILE)
         files, n_bytes = [], 0
         for batch in batches:
             for file in filter(None, map(self._read_file, batch["path"].to_pylist())):
                 files.append(file)
-                n_bytes += len(file["content"])
+                n_bytes += len(file.get("content", b""))
                 if n_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(files, schema)
                     files, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(files, schema)
 
     def _read_file(self, path: str) -> dict | None:
-        """Failures of the file system itself are raised, so that Spark retries the task."""
+        """A forbidden file has no content. Other failures are raised, so that Spark retries."""
         if not _can_name_a_file(path):
             return None
         client, location = self._locate(path)
-        info = client.get_file_info(location)
-        if info.type != fs.FileType.File:
-            return None
-        with client.open_input_file(location) as file:
-            return {"path": path, "modified_at": info.mtime, "content": file.read()}
+        try:
+            info = client.get_file_info(location)
+            if info.type != fs.FileType.File:
+                return None
+            with client.open_input_file(location) as file:
+                return {"path": path, "modified_at": info.mtime, "content": file.read()}
+        except PermissionError:
+            return {"path": path}
 
     def _locate(self, address: str) -> tuple[fs.FileSystem, str]:
         for prefix, target in self._mounts.items():
@@ -167,6 +172,7 @@ class _FileSystems:
 def _can_name_a_file(path: str) -> bool:
     """Addresses come from messages, so they may be nonsense or try to climb out of a mount."""
     parts = path.split("/")
-    has_no_bucket = ":///" in path and not path.startswith("file:")
+    is_uri = parts[0].endswith(":") and parts[0] != "file:"
+    has_bad_bucket = is_uri and not _BUCKET_URI.match(path)
     is_oversized = len(path) > 1024 or any(len(part.encode()) > 255 for part in parts)
-    return not (has_no_bucket or is_oversized or ".." in parts or "\0" in path or not parts[-1])
+    return not (has_bad_bucket or is_oversized or ".." in parts or "\0" in path or not parts[-1])

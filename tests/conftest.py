@@ -3,7 +3,6 @@ import os
 import pytest
 
 from pagesift import build_session
-from pagesift.operators.joins import BROADCAST_SETTING
 from pagesift.operators.ranking import DIRECT_PAIRS_SETTING
 from pagesift.scratch import new_database
 from tests import odd_tables
@@ -38,7 +37,7 @@ def database(spark):
 def large_spark(spark):
     """A session in which joins and rankings work as they do when all their tables are large."""
     session = spark.newSession()
-    for name in (BROADCAST_SETTING, DIRECT_PAIRS_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+    for name in (DIRECT_PAIRS_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
         session.conf.set(name, "-1")
     return session
 

@@ -69,7 +69,7 @@ def test_local_files_need_no_mount(spark, storage, tmp_path, scheme):
 def test_fetching_skips_what_is_no_file(spark, storage, tmp_path):
     names = ["out/_hidden [1] 100%.json", "out/*.json", "out", "out/new.json/x", "x" * 300, "a\0b"]
     paths = [f"gs://bucket/{name}" for name in names]
-    paths += ["gs:///", f"gs://../{tmp_path.name}/bucket/out/new.json"]
+    paths += ["gs:///", "s3://not a bucket/x", f"gs://../{tmp_path.name}/bucket/out/new.json"]
     fetched = storage.fetch(spark.createDataFrame(zip(paths), "path string"))
     assert [(file["path"], file["payload"]) for file in rows_of(fetched)] == [
         (paths[0], FILES[names[0]].decode())
