@@ -1,6 +1,7 @@
 """Comparing tables in tests."""
 
 import math
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -18,6 +19,8 @@ def assert_same_rows(actual, expected):
     actual, expected = (
         rows_of(t) if isinstance(t, DataFrame) else list(t) for t in (actual, expected)
     )
+    if _are_plainly_equal(actual, expected):
+        return
     columns = sorted({name for row in expected[:1] for name in row})
     is_open = {name for row in expected for name, value in row.items() if callable(value)}
     has_floats = {name for row in expected for name, value in row.items() if type(value) is float}
@@ -33,6 +36,15 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _are_plainly_equal(actual, expected):
+    """A quick test for large tables without nested, open or inexact values."""
+    try:
+        left, right = (Counter(frozenset(row.items()) for row in t) for t in (actual, expected))
+    except TypeError:
+        return False
+    return left.items() == right.items()
+
+
 def _sortable(value):
     return repr(value.timestamp() if isinstance(value, datetime) else value)
 
