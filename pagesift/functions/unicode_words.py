@@ -56,7 +56,8 @@ def word_type(word: Column) -> Column:
         "southeast asian": _SOUTHEAST_ASIAN,
     }
     tests = [F.when(word.rlike(f"[{members}]"), kind) for kind, members in kinds.items()]
-    return F.coalesce(F.when(word.between("a", "{"), "alphanumeric"), *tests, F.lit("alphanumeric"))
+    is_plainly_latin = word.between("a", "zz")
+    return F.coalesce(F.when(~is_plainly_latin, F.coalesce(*tests)), F.lit("alphanumeric"))
 
 
 @cache

@@ -43,12 +43,12 @@ _FIELD = record(field=TEXT, n_docs=LONG, n_tokens=LONG, n_terms=LONG, n_postings
 _TABLES = ("pages", "postings", "terms", "fields")
 _PAGES_PER_TASK = 50_000
 
-_OWNER_PROPERTY = "pagesift.index"
-_SETTINGS_PROPERTY = "pagesift.settings"
-_MAPPING_PROPERTY = "pagesift.mapping"
+_OWNER_PROPERTY = "index"
+_SETTINGS_PROPERTY = "settings"
+_MAPPING_PROPERTY = "mapping"
 # A refresh ends by recording its name and its page batches under the name of the refresh that it
 # built on. One that fails, or loses that place to a concurrent one, is simply never read.
-_NEXT_REFRESH_PROPERTY = "pagesift.refresh.after."
+_NEXT_REFRESH_PROPERTY = "refresh.after."
 _CREATION = "creation"
 
 

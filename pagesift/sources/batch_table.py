@@ -18,6 +18,7 @@ from pagesift.session import side_by_side
 
 _TABLE_NAME = re.compile(r"(\w+\.)?\w+", re.ASCII)
 _BATCH_NAME = re.compile(r"[0-9a-z][0-9a-z-]*")
+_PROPERTY_PREFIX = "pagesift."
 
 _PartitionValues = tuple[tuple[str, str], ...]
 
@@ -90,7 +91,12 @@ class BatchTable:
         return table if batches is None else table.where(in_batches(batches))
 
     def properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        """The properties that ``ensure`` and ``set_properties`` stored."""
+        return {
+            key.removeprefix(_PROPERTY_PREFIX): bytes.fromhex(value).decode()
+            for key, value in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+            if key.startswith(_PROPERTY_PREFIX)
+        }
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {_assignments(properties)}")
@@ -126,5 +132,9 @@ def _check_name(name: str) -> None:
 
 
 def _assignments(properties: Mapping[str, str]) -> str:
-    pairs = (f"{sql_string(key)} = {sql_string(value)}" for key, value in properties.items())
+    # Values are kept as hex because Spark blanks out any that hold a word like "token" or "url".
+    pairs = (
+        f"{sql_string(_PROPERTY_PREFIX + key)} = '{value.encode().hex()}'"
+        for key, value in properties.items()
+    )
     return f"({', '.join(pairs)})"

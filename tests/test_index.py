@@ -93,7 +93,7 @@ def test_one_prefix(small_index):
 def test_settings_stay_with_the_index(spark, database):
     pages = [page("a", 1, "it's the engines 点検 📎"), page("b", 1, "engine")]
     settings = dict(
-        stop_words=("it's", "${x}\\"), stem=False, max_phrase_words=2, unicode_words=True
+        stop_words=("it's", "${x}\\", "token"), stem=False, max_phrase_words=2, unicode_words=True
     )
     index = built(spark, f"{database}.plain", pages, **settings)
     assert index.settings == Settings(**settings)
