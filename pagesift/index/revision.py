@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pagesift.index.inversion import analyze, count_lengths, invert
 from pagesift.index.settings import RANKED_FIELDS, Settings
 from pagesift.scratch import materialize
+from pagesift.session import side_by_side
 
 
 def totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,10 +34,13 @@ class Revision:
 
     @classmethod
     def of(cls, pages: DataFrame, replaced: DataFrame | None, settings: Settings) -> Revision:
-        def analyzed(records: DataFrame) -> DataFrame:
+        def analyzed(records: DataFrame | None) -> DataFrame | None:
+            if records is None:
+                return None
             return materialize(analyze(records, settings.fields, settings))
 
-        return cls(analyzed(pages), None if replaced is None else analyzed(replaced), settings)
+        steps = (partial(analyzed, records) for records in (pages, replaced))
+        return cls(*side_by_side(pages.sparkSession, *steps), settings)
 
     def postings(self, field: str) -> DataFrame:
         """The new postings, in long runs sorted by term that Parquet's page index can skip."""

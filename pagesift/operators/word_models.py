@@ -11,6 +11,7 @@ from pagesift.index.settings import DEFAULT_SETTINGS, DID_YOU_MEAN, Settings
 from pagesift.operators.joins import Lookup
 from pagesift.schemas import LONG, TEXT, record
 from pagesift.scratch import materialize
+from pagesift.session import side_by_side
 
 BACKOFF = 0.4
 
@@ -55,11 +56,15 @@ class WordPairModel(WordModel):
     def learn(cls, pages: DataFrame, folder: str) -> WordPairModel:
         """Count the words and word pairs of the bodies, and store the counts in a new folder."""
         analyzed = materialize(analyze(pages, [DID_YOU_MEAN], keep=()))
-        count_terms(invert(analyzed)).drop("field").write.parquet(f"{folder}/words")
+        words = count_terms(invert(analyzed)).drop("field")
         adjacent = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
         pairs = analyzed.select(F.inline(adjacent).alias("previous", "word"))
         counts = pairs.dropna().groupBy("previous", "word").agg(F.count("*").alias("together"))
-        counts.write.parquet(f"{folder}/pairs")
+        side_by_side(
+            pages.sparkSession,
+            lambda: words.write.parquet(f"{folder}/words"),
+            lambda: counts.write.parquet(f"{folder}/pairs"),
+        )
         return cls(pages.sparkSession, folder)
 
     def with_probability(self, steps: Lookup) -> DataFrame:
