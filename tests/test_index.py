@@ -190,3 +190,25 @@ def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, databa
     )
     rebuilt = ScanIndex(frame(spark, "indexed_pages", merged))
     assert_same_rows(search(index, "quick engine sheet"), search(rebuilt, "quick engine sheet"))
+
+
+@pytest.mark.parametrize("max_words", [1, 3])
+def test_completions_follow_rewritten_pages_and_the_phrase_length(spark, database, max_words):
+    settings = dict(fields=("autocomplete",), max_phrase_words=max_words, stop_words=())
+    index = built(spark, f"{database}.scans", **settings)
+    rescan = update(1, PAGES[2]["uri"], 1, "quay wall north side", 1)
+    index.upsert(stamp_updates(frame(spark, "page_updates", [rescan])))
+    index.refresh()
+
+    phrases = ["quay", "quay wall", "quay wall north"][:max_words]
+    phrases += ["quick", "quick inspection", "quick inspection of"][:max_words]
+    for searched in (index, ScanIndex(index.pages(), index.settings)):
+        terms = autocomplete(searched, "q").where("section = 'term'").orderBy("rank")
+        assert [row["term"] for row in rows_of(terms)] == phrases
+
+
+def test_a_copy_has_its_own_settings_and_leaves_the_original_searchable(spark, database):
+    old = built(spark, f"{database}.old", fields=("body",))
+    new = old.copy_to(f"{database}.new", Settings(stop_words=(), stem=False, fields=("body",)))
+    assert {row["id"] for row in rows_of(score_all(old, "the flights"))} == {B1}
+    assert {row["id"] for row in rows_of(score_all(new, "the flights"))} == {A1, A2}

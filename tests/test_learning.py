@@ -63,7 +63,9 @@ def test_subjects_are_settled_repeatable_and_reusable(spark, large_sample, tmp_p
     rows = rows_of(cluster(pages, f"{tmp_path}/first"))
     sizes = check_clusters(rows, large_sample.pages)
     assert sorted(sizes) == list(range(12)) and max(sizes.values()) <= sum(sizes.values()) / 2
-    assert_same_rows(cluster(pages, f"{tmp_path}/second"), rows)
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "13")
+    assert_same_rows(cluster(text_pages(other, large_sample.folder), f"{tmp_path}/second"), rows)
 
     later = dict(Subjects(spark, f"{tmp_path}/first").assign(pages).collect())
     assert sum(later[row["uri"]] == row["cluster"] for row in rows) >= 0.9 * len(rows)
