@@ -41,6 +41,18 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner"
     return left.join(right.hint("merge"), _names(on), how)
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Cut each side's hot keys into task-sized pieces and send the other side to every piece."""
+    on = _names(on)
+    left_pieces = _pieces_per_key(left, on)
+    right_pieces = _pieces_per_key(right, on) if how == "inner" else F.lit(1)
+    left = _salt(left, "_left_piece", left_pieces, "_right_piece", right_pieces)
+    right = _salt(right, "_right_piece", right_pieces, "_left_piece", left_pieces)
+    salted_keys = [*on, "_left_piece", "_right_piece"]
+    joined = shuffle_join(spread(left, *salted_keys), right, salted_keys, how)
+    return joined.drop("_left_piece", "_right_piece")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """One side of a join, together with measured upper bounds on its size."""
@@ -105,7 +117,7 @@ class Lookup:
             return _broadcast_join(rows, self.frame, _names(on), how)
         if how in ("inner", "left_semi"):
             rows = self.sift(rows, on)
-        return _salted_join(rows, self.frame, _names(on), how)
+        return salted_join(rows, self.frame, on, how)
 
     def filter(self, rows: DataFrame, on: Keys) -> DataFrame:
         """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
@@ -187,17 +199,6 @@ def _bloom_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> D
     return left.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Cut each side's hot keys into task-sized pieces and send the other side to every piece."""
-    left_pieces = _pieces_per_key(left, on)
-    right_pieces = _pieces_per_key(right, on) if how == "inner" else F.lit(1)
-    left = _salt(left, "_left_piece", left_pieces, "_right_piece", right_pieces)
-    right = _salt(right, "_right_piece", right_pieces, "_left_piece", left_pieces)
-    salted_keys = [*on, "_left_piece", "_right_piece"]
-    joined = shuffle_join(spread(left, *salted_keys), right, salted_keys, how)
-    return joined.drop("_left_piece", "_right_piece")
-
-
 def _pieces_per_key(frame: DataFrame, on: list[str]) -> Column:
     """Into how many pieces a row's key is cut: 1 for all but the hot keys.
 

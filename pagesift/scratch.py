@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for large results: it is compressed, and readers skip columns."""
+    folder = new_folder(frame.sparkSession, "stage")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
