@@ -89,16 +89,20 @@ class ByteBpe:
 
         return rows.withColumn(column, F.arrow_udf(spell, "binary")(ids))
 
+    def ids_of(self, text: str) -> list[int]:
+        """The ids of a single text, without Spark."""
+        return array("i", self._encode_text(text)).tolist()
+
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        known, encode = self._known_pieces.get, self._encode_piece
-        packed = [
-            b"".join([known(piece) or encode(piece) for piece in self._pattern.findall(text)])
-            for text in texts.to_pylist()
-        ]
+        packed = list(map(self._encode_text, texts.to_pylist()))
         ids = np.frombuffer(b"".join(packed), np.int32)
         offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def _encode_text(self, text: str) -> bytes:
+        known, encode = self._known_pieces.get, self._encode_piece
+        return b"".join([known(piece) or encode(piece) for piece in self._pattern.findall(text)])
+
     def _encode_piece(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
         ids = [self._ids[spelled]] if spelled in self._ids else self._backtrack(spelled)

@@ -54,7 +54,7 @@ class ChatTemplate:
         return F.regexp_replace(text, rf"({self._control_start()})\\", "$1")
 
     def read_turns(self, formatted: Column) -> Column:
-        """The array of ``role, text`` that a formatted text holds, with merged turns apart again."""
+        """The array of ``role, text`` in a formatted text, with merged turns apart again."""
 
         def turns_of(message: Column) -> Column:
             role = F.substring_index(F.substring_index(message, self.role_end, 1), self.opening, -1)

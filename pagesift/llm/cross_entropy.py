@@ -26,11 +26,18 @@ from pagesift.scratch import stage
 
 _SYMBOLS = r"[^\pL\pN\pM\x09-\x0D\x20]+"
 _END_OF_TEXT = np.uint64(0)
+_SIZES = {
+    "target_docs": "count(wanted)",
+    "docs": "count(*)",
+    "target_tokens": "sum(length) FILTER (WHERE wanted)",
+    "tokens": "sum(length)",
+}
 _BLOCK = "doc_ids array<long>, lengths array<long>, words array<long>, codes binary"
 _COUNTS = "block long, shard long, keys array<long>, target array<int>, background array<int>"
 _TOTALS = "block long, shard long, target array<long>, background array<long>"
 _SCORES = (
-    "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
+    "doc_id long, in_target boolean, n_tokens long,"
+    " target_entropy double, background_entropy double"
 )
 
 
@@ -63,21 +70,21 @@ def cross_entropy_difference(
     packed = texts.mapInArrow(lambda batches: _pack_blocks(batches, block_tokens), _BLOCK)
     blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
     marks = stage(_target_marks(blocks, target_ids))
-    sizes = marks.selectExpr(
-        "count(*)", *(f"coalesce(sum({name}), 0)" for name in marks.columns[2:])
-    ).first()
+    summed = (f"coalesce(sum({name}), 0) AS {name}" for name in _SIZES)
+    sizes = marks.selectExpr("count(*) AS blocks", *summed).first()
     models = _Models(
         order=order,
         word_prior=word_prior,
         context_prior=context_prior,
         n_words=blocks.select(F.explode("words")).distinct().count(),
-        n_shards=max(sizes[0], task_count(docs.sparkSession)),
-        n_docs={"target": sizes[1], "background": sizes[2]},
-        n_tokens={"target": sizes[3], "background": sizes[4]},
+        n_shards=max(sizes.blocks, task_count(docs.sparkSession)),
+        n_docs={"target": sizes.target_docs, "background": sizes.docs},
+        n_tokens={"target": sizes.target_tokens, "background": sizes.tokens},
     )
 
     marked = shuffle_join(blocks, marks.select("block", "target_rows"), "block")
-    totals = marked.mapInArrow(models.count, _COUNTS).groupBy("shard").applyInArrow(_add_up, _TOTALS)
+    counted = marked.mapInArrow(models.count, _COUNTS)
+    totals = counted.groupBy("shard").applyInArrow(_add_up, _TOTALS)
     answered = marked.groupBy("block").cogroup(totals.groupBy("block"))
     scores = answered.applyInArrow(lambda block, counts: models.score(block, counts), _SCORES)
     return scores.withColumn("difference", F.col("target_entropy") - F.col("background_entropy"))
@@ -214,10 +221,7 @@ def _target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
     wanted = target_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS wanted").distinct()
     return salted_join(rows, wanted, "doc_id", "left").groupBy("block").agg(
         F.expr("collect_list(pos) FILTER (WHERE wanted) AS target_rows"),
-        F.expr("count(wanted) AS target_docs"),
-        F.expr("count(*) AS docs"),
-        F.expr("sum(length) FILTER (WHERE wanted) AS target_tokens"),
-        F.expr("sum(length) AS tokens"),
+        *(F.expr(f"{size} AS {name}") for name, size in _SIZES.items()),
     )
 
 

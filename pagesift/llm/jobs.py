@@ -43,10 +43,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
     coder = ByteBpe.load()
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coder.decode(coder.encode(_documents(spark, folder))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -91,7 +92,8 @@ def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes."""
-    return Mix.plan(read_table(spark, folder, "documents"), cyclic_weights(*SOURCE_WEIGHTS)).report()
+    docs = read_table(spark, folder, "documents")
+    return Mix.plan(docs, cyclic_weights(*SOURCE_WEIGHTS)).report()
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,5 +113,5 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.llm.texts import spare_name
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.scratch import materialize, stage
 
@@ -70,27 +69,22 @@ class Mix:
 
     def report(self) -> DataFrame:
         """For every row: ``doc_id, size, source_size, target, taken, source, copies``."""
-        copies = _copies(F.col("draw"), F.col("passes"), F.col("threshold"))
         return self.sources.join(self.sized, "key").select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (copies * F.col("size")).alias("taken"),
+            (_copies() * F.col("size")).alias("taken"),
             "source",
-            copies.alias("copies"),
+            _copies().alias("copies"),
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the planned table, each as often as the mix takes it, with all its columns."""
-        key, rule, copy = (spare_name(docs, stem) for stem in ("key", "rule", "copy"))
-        rules = self.sources.derive(
-            lambda rows: rows.select("key", F.struct("passes", "threshold")).toDF(key, rule)
-        )
-        copies = _copies(_draw(self.seed), F.col(rule)["passes"], F.col(rule)["threshold"])
-        ruled = rules.join(docs.withColumn(key, _source_key()), key)
-        repeated = ruled.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-        return repeated.drop(key, rule, copy)
+        """Each row of the planned table as often as the mix takes it, with all its columns."""
+        # Inside a struct, no column of the table can clash with those of the plan.
+        keyed = docs.select(F.struct("*"), _source_key(), _draw(self.seed))
+        ruled = self.sources.join(keyed.toDF("row", "key", "draw"), "key")
+        return ruled.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
 
 def _source_key() -> Column:
@@ -102,8 +96,8 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
 
 
-def _copies(draw: Column, passes: Column, threshold: Column) -> Column:
-    return passes.cast("int") + (draw < threshold).cast("int")
+def _copies() -> Column:
+    return F.expr("int(passes) + int(draw < threshold)")
 
 
 def _targets(totals: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:

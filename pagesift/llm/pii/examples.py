@@ -45,8 +45,8 @@ _BARE_FORMATS = {
 }
 _HARMLESS_FORMATS = (
     "20##-0%-1#", "1#.0%.20##", "0%/2#/19##", "20##-0%-2# 1#:3#:4#", "1#:2#:5#", "19##-20##",
-    "#.##.%##%.#", "#.#.##.#.###", "%##.%##.9##.%###", "%,###,###.##", "% ### ###", "%# ### ### ###",
-    "%.###.###", "%#.######", "#.#############", "978-#-###-#####-#", "978##########",
+    "#.##.%##%.#", "#.#.##.#.###", "%##.%##.9##.%###", "%,###,###.##", "% ### ###", "%.###.###",
+    "%# ### ### ###", "%#.######", "#.#############", "978-#-###-#####-#", "978##########",
     "#-###-#####-#", "1############", "1#########", "#######", "########", "##############",
     "## ## ### # ## ###", "19## 19## 20## 20##", "### ## #### # ###", "#####-####",
     "~~:~~:~~:~~:~~:~~", "~~~~~~~~-~~~~-~~~~-~~~~-############", "~~#######~~~~~~~~~",

@@ -23,7 +23,6 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
 _SEPARATOR = re.compile(r"[ ().\-/]{1,2}")
 _MOST_GROUPS = 6
-_DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
 _DOT = r"(?: ?[\[({<]dot[\])}>] ?| dot )"
 _LOOSE_EMAIL = re.compile(
     r"(?<![\w.%+-])[\w.%+-]++"
@@ -46,7 +45,9 @@ def certain_spans(text: str) -> list[Span]:
     for match in _CARD.finditer(text):
         if 16 <= len(digits := digits_of(match[0])) <= 19 and passes_luhn(digits):
             spans.append(("card", *match.span()))
-    spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
+    for match in _PHONE.finditer(text):
+        if 8 <= len(digits_of(match[0])) <= 15:
+            spans.append(("phone", *match.span()))
     return spans
 
 
@@ -121,8 +122,12 @@ def _numbers(text: str) -> Iterator[Span]:
             start, end = first.start(), group.end()
             if n_groups == 4 and text.count(".", start, end) == 3 == end - start - n_digits:
                 yield "ip", start, end
-            for kind in (kind for kind, sizes in _DIGITS_OF_KIND.items() if n_digits in sizes):
-                yield kind, _with_dialling_marks(text, start, end) if kind == "phone" else start, end
+            if 13 <= n_digits <= 19:
+                yield "card", start, end
+            if 7 <= n_digits <= 15:
+                yield "phone", _with_dialling_marks(text, start, end), end
+            if n_digits == 9:
+                yield "ssn", start, end
 
 
 def _with_dialling_marks(text: str, start: int, end: int) -> int:

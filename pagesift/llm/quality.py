@@ -68,11 +68,14 @@ class QualityModel:
         model = share(docs.sparkSession, self)
         return docs.withColumn(column, map_texts(lambda texts: model.value._vote(texts), "double"))
 
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        """The latent unit vector of each text; zero for one without words."""
+        return _unit(_term_weights(texts) @ self.projection)
+
     def _vote(self, texts: pa.Array) -> pa.Array:
-        terms = _term_weights(texts)
-        scores = np.where(terms.any(axis=1), 0.5, 0.0)
+        scores = np.where(pc.match_substring_regex(texts, r"[^\x09-\x0D\x20]"), 0.5, 0.0)
         if len(self.voters):
-            cosines = _unit(terms @ self.projection) @ self.voters.T
+            cosines = self.embed(texts) @ self.voters.T
             last = max(len(self.voters) - self.neighbours, 0)
             least = np.partition(cosines, last, axis=1)[:, last, None]
             row, voter = np.nonzero(cosines >= np.maximum(least - _TIE, _TIE))

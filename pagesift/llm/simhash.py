@@ -71,7 +71,7 @@ class SimHash:
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links ``a, b`` that connect exactly those ``fingerprint`` values that near pairs do."""
         distinct = stage(fingerprints.select("fingerprint").distinct())
-        masks = _bucket_masks(self.max_distance, distinct.count())
+        masks = bucket_masks(self.max_distance, distinct.count())
         keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
         bucketed = distinct.withColumn("bucket", F.explode(F.array(*keys)))
         tiled = spread(self._tiles(bucketed), "tile").sortWithinPartitions("tile")
@@ -127,7 +127,7 @@ def _leaders(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(F.min("row").alias("leader"))
 
 
-def _bucket_masks(radius: int, n_fingerprints: int) -> list[int]:
+def bucket_masks(radius: int, n_fingerprints: int) -> list[int]:
     """Bit masks such that two fingerprints within ``radius`` agree under at least one.
 
     The bits are cut into parts, of which at most ``radius`` can differ. More parts give more masks

@@ -38,7 +38,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic map from columns of evidence to a probability, which more evidence never lowers."""
+    """A logistic map from columns of evidence to a probability that more of it never lowers."""
 
     weights: np.ndarray
     intercept: float
