@@ -6,6 +6,8 @@ import io
 import lzma
 import zipfile
 import zlib
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,11 +52,23 @@ def _unzip(content: bytes) -> bytes:
         return b"".join(archive.read(entry) for entry in entries)
 
 
+def _unpack_members(new_decompressor: Callable, content: bytes) -> bytes:
+    """Every byte must belong to a complete member; one-shot functions ignore a damaged tail."""
+    members = []
+    while content:
+        decompressor = new_decompressor()
+        members.append(decompressor.decompress(content))
+        if not decompressor.eof:
+            raise EOFError("The archive is cut short")
+        content = decompressor.unused_data
+    return b"".join(members)
+
+
 _UNPACKERS = {
     PLAIN: bytes,
     "gzip": gzip.decompress,
-    "bzip2": bz2.decompress,
-    "deflate": zlib.decompress,
+    "bzip2": partial(_unpack_members, bz2.BZ2Decompressor),
+    "deflate": partial(_unpack_members, zlib.decompressobj),
     "zip": _unzip,
 }
 

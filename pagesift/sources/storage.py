@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import errno
+import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +28,7 @@ _ENTRY = record(path=TEXT, modified_at=INSTANT, size_bytes=LONG, is_folder=Boole
 _BUCKET_URI = re.compile(r"\w+://\w[\w.@-]*(:\d+)?/", re.ASCII)
 _BATCH_BYTES = 16 * 2**20
 _FILES_PER_TASK = 2_000
+_ENTRIES_PER_BATCH = 10_000
 
 
 class Storage(ABC):
@@ -41,9 +45,9 @@ class Storage(ABC):
         A missing file gives no row, and one that cannot be read or unpacked a null payload.
         """
 
+    @abstractmethod
     def read(self, pattern: str) -> DataFrame:
-        """``fetch`` the files that fit a pattern."""
-        return self.fetch(self.match(pattern))
+        """``fetch`` the files that fit a pattern. Each gives a row, even if it is gone by then."""
 
 
 class TableStorage(Storage):
@@ -96,9 +100,14 @@ class FileStorage(Storage):
         return files.where(matches(F.col("path"), pattern))
 
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
-        wanted = Lookup.measure(paths)
-        shares = portion(wanted.frame.select("path"), "path", wanted.n_rows, _FILES_PER_TASK)
-        return unpack(shares.mapInArrow(self._files.read_files, PACKED_FILE))
+        return self._read(Lookup.measure(paths), are_listed=False)
+
+    def read(self, pattern: str) -> DataFrame:
+        return self._read(Lookup.measure(self.match(pattern)), are_listed=True)
+
+    def _read(self, paths: Lookup, are_listed: bool) -> DataFrame:
+        shares = portion(paths.frame.select("path"), "path", paths.n_rows, _FILES_PER_TASK)
+        return unpack(shares.mapInArrow(partial(self._files.read_files, are_listed), PACKED_FILE))
 
 
 class _FileSystems:
@@ -110,38 +119,49 @@ class _FileSystems:
 
     def list_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_ENTRY)
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                client, location = self._locate(folder + "/")
-                entries = [
-                    {
-                        "path": f"{folder}/{entry.base_name}",
-                        "modified_at": entry.mtime,
-                        "size_bytes": entry.size,
-                        "is_folder": entry.type == fs.FileType.Directory,
-                    }
-                    for entry in client.get_file_info(
-                        fs.FileSelector(location, allow_not_found=True)
-                    )
-                ]
-                yield pa.RecordBatch.from_pylist(entries, schema)
-
-    def read_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (
+            {
+                "path": f"{folder}/{entry.base_name}",
+                "modified_at": entry.mtime,
+                "size_bytes": entry.size,
+                "is_folder": entry.type == fs.FileType.Directory,
+            }
+            for batch in batches
+            for folder in batch["path"].to_pylist()
+            for entry in self._entries(folder)
+        )
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    def read_files(
+        self, are_listed: bool, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(PACKED_FILE)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        if are_listed:
+            found = (self._read_file(path) or {"path": path} for path in paths)
+        else:
+            found = filter(None, map(self._read_file, filter(_can_name_a_file, paths)))
         files, n_bytes = [], 0
-        for batch in batches:
-            for file in filter(None, map(self._read_file, batch["path"].to_pylist())):
-                files.append(file)
-                n_bytes += len(file.get("content", b""))
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(files, schema)
-                    files, n_bytes = [], 0
+        for file in found:
+            files.append(file)
+            n_bytes += len(file.get("content", b""))
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(files, schema)
+                files, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(files, schema)
 
+    def _entries(self, folder: str) -> Iterator[fs.FileInfo]:
+        """A mounted folder is read entry by entry. Arrow lists a remote one only as a whole."""
+        client, location = self._locate(folder + "/")
+        if not isinstance(client, fs.LocalFileSystem):
+            yield from client.get_file_info(fs.FileSelector(location, allow_not_found=True))
+        elif os.path.isdir(location):
+            with os.scandir(location) as entries:
+                yield from (client.get_file_info(entry.path) for entry in entries)
+
     def _read_file(self, path: str) -> dict | None:
         """A forbidden file has no content. Other failures are raised, so that Spark retries."""
-        if not _can_name_a_file(path):
-            return None
         client, location = self._locate(path)
         try:
             info = client.get_file_info(location)
@@ -151,6 +171,10 @@ class _FileSystems:
                 return {"path": path, "modified_at": info.mtime, "content": file.read()}
         except PermissionError:
             return {"path": path}
+        except OSError as error:
+            if error.errno in (errno.ENAMETOOLONG, errno.ENOENT):
+                return None
+            raise
 
     def _locate(self, address: str) -> tuple[fs.FileSystem, str]:
         for prefix, target in self._mounts.items():
@@ -174,5 +198,4 @@ def _can_name_a_file(path: str) -> bool:
     parts = path.split("/")
     is_uri = parts[0].endswith(":") and parts[0] != "file:"
     has_bad_bucket = is_uri and not _BUCKET_URI.match(path)
-    is_oversized = len(path) > 1024 or any(len(part.encode()) > 255 for part in parts)
-    return not (has_bad_bucket or is_oversized or ".." in parts or "\0" in path or not parts[-1])
+    return not (has_bad_bucket or ".." in parts or "\0" in path or not parts[-1])

@@ -129,12 +129,20 @@ def _unzip(content):
     return b"".join(archive.read(entry) for entry in archive.infolist())
 
 
+def _members(content, new_reader):
+    reader = new_reader()
+    text = reader.decompress(content)
+    if not reader.eof:
+        raise EOFError
+    return text + (_members(reader.unused_data, new_reader) if reader.unused_data else b"")
+
+
 def unpack(path, content):
     """The name of the compression, and the text or ``None``."""
     name, decompress = {
         "gz": ("gzip", gzip.decompress),
-        "bz2": ("bzip2", bz2.decompress),
-        "deflate": ("deflate", zlib.decompress),
+        "bz2": ("bzip2", lambda data: _members(data, bz2.BZ2Decompressor)),
+        "deflate": ("deflate", lambda data: _members(data, zlib.decompressobj)),
         "zip": ("zip", _unzip),
     }.get(path.rpartition(".")[2].lower(), ("none", bytes))
     if not content and name != "none":
