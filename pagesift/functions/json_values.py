@@ -18,6 +18,8 @@ JSON_WHITESPACE = " \t\r\n"
 _POINTER = re.compile(r"(/([^~/]|~[01])*)*")
 _ARRAY_INDEX = re.compile(r"0|[1-9][0-9]{0,8}")
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+# Stands for a value that is not there, since None stands for JSON null.
+_NOTHING = ...
 
 
 def pointer_steps(pointer: str) -> list[str]:
@@ -60,6 +62,11 @@ def as_text(value: Column) -> Column:
     return F.coalesce(F.try_variant_get(value, "$", "string"), F.to_json(value))
 
 
+def scalar_text(value: Column) -> Column:
+    """``as_text`` for a scalar, and the empty text for anything else."""
+    return F.when(is_scalar(value), as_text(value)).otherwise("")
+
+
 def only_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
@@ -111,13 +118,27 @@ def compact_json(value: object) -> str:
     return value if isinstance(value, WrittenNumber) else json.dumps(value, ensure_ascii=False)
 
 
-def written_text(value: object, steps: list[str]) -> str | None:
-    """The counterpart of ``as_text(value_at(...))`` for a value of ``read_as_written``."""
+def written_at(value: object, steps: list[str]) -> object:
+    """The counterpart of ``value_at`` for a value of ``read_as_written``."""
     for step in steps:
         if isinstance(value, dict) and step in value:
             value = value[step]
         elif isinstance(value, list) and _ARRAY_INDEX.fullmatch(step) and int(step) < len(value):
             value = value[int(step)]
         else:
-            return None
-    return value if isinstance(value, str) else compact_json(value)
+            return _NOTHING
+    return value
+
+
+def written_text(value: object) -> str | None:
+    """The counterpart of ``as_text``."""
+    if value is _NOTHING:
+        return None
+    text = value if isinstance(value, str) else compact_json(value)
+    # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+    return text.encode("utf-8", "replace").decode()
+
+
+def written_scalar(value: object) -> str:
+    """The counterpart of ``scalar_text``."""
+    return "" if isinstance(value, (dict, list)) else written_text(value) or ""

@@ -11,25 +11,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pagesift.functions.addresses import page_id
 from pagesift.functions.json_values import (
     JSON_WHITESPACE,
     WrittenNumber,
-    as_text,
     elements,
-    is_scalar,
     loses_written_form,
     members,
     only_number,
     only_string,
     pointer_steps,
+    scalar_text,
     value_at,
+    written_at,
+    written_scalar,
+    written_text,
 )
 from pagesift.functions.values import whole_number
-from pagesift.operators.json_documents import Rewrite, parse_documents
-from pagesift.schemas import INVALID_JSON, MISSING_KEY
-from pagesift.scratch import materialize
+from pagesift.operators.json_documents import Reading, parse_documents, text_at
+from pagesift.schemas import INVALID_JSON, MISSING_KEY, PAGE, TEXT, TOO_DEEP, record
+from pagesift.scratch import stage
 
 # Where the OCR service puts things: the first two within a file, the others within a response.
 SOURCE_POINTER = "/inputConfig/gcsSource/uri"
@@ -39,6 +42,13 @@ PAGE_POINTER = "/context/pageNumber"
 TEXT_POINTER = "/fullTextAnnotation/text"
 LANGUAGES_POINTER = "/fullTextAnnotation/pages/0/property/detectedLanguages"
 
+# A response whose page number is still text.
+_RESPONSE = record(uri=TEXT, page=TEXT, body=TEXT, language=PAGE["language"].dataType)
+_RESPONSE_STEPS = [
+    pointer_steps(pointer)
+    for pointer in (URI_POINTER, PAGE_POINTER, TEXT_POINTER, LANGUAGES_POINTER)
+]
+
 
 def parse_envelopes(files: DataFrame, key_pointer: str = SOURCE_POINTER) -> DataFrame:
     """Parse each ``payload`` once and add what later steps need.
@@ -46,12 +56,14 @@ def parse_envelopes(files: DataFrame, key_pointer: str = SOURCE_POINTER) -> Data
     A passing file gets its ``source_key`` and its ``responses``, an array of ``uri, page, body,
     language``. A failing one gets an ``error_message`` and, for bad JSON, an ``error_detail``.
     """
-    parsed = parse_documents(files, [key_pointer], Rewrite(_needs_written_form, _fix_written_form))
-    key = F.col("texts")[0]
+    reading = Reading(ArrayType(_RESPONSE), _responses, _written_responses, _needs_written_form)
+    parsed = parse_documents(files, _key=text_at(key_pointer), _responses=reading)
+    key = F.col("_key")
     blank = F.col("payload").rlike(rf"^[{JSON_WHITESPACE}]*+\z")
     malformed = F.col("syntax_error").isNotNull() & ~blank
-    responses = F.transform(elements(value_at(F.col("document"), RESPONSES_POINTER)), _page)
-    error = F.when(malformed, INVALID_JSON).when(key.isNull(), MISSING_KEY)
+    responses = F.transform("_responses", lambda r: r.withField("page", whole_number(r["page"])))
+    error = F.when(F.col("syntax_error") == TOO_DEEP, TOO_DEEP)
+    error = error.when(malformed, INVALID_JSON).when(key.isNull(), MISSING_KEY)
     return parsed.select(
         *files.columns,
         F.when(~malformed, key).alias("source_key"),
@@ -63,7 +75,7 @@ def parse_envelopes(files: DataFrame, key_pointer: str = SOURCE_POINTER) -> Data
 
 def validate(files: DataFrame, key_pointer: str = SOURCE_POINTER) -> tuple[DataFrame, DataFrame]:
     """The passing and the failing files of ``parse_envelopes``, from a single pass."""
-    parsed = materialize(parse_envelopes(files, key_pointer).drop("responses"))
+    parsed = stage(parse_envelopes(files, key_pointer).drop("responses"))
     passes = F.col("error_message").isNull()
     return parsed.where(passes), parsed.where(~passes)
 
@@ -81,19 +93,18 @@ def split_responses(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _page(response: Column) -> Column:
-    number = value_at(response, PAGE_POINTER)
-    page = F.when(F.to_json(number) == "true", 1).otherwise(whole_number(as_text(number)))
-    return F.struct(
-        _scalar_text(value_at(response, URI_POINTER)).alias("uri"),
-        F.coalesce(page, F.lit(0)).alias("page"),
-        _scalar_text(value_at(response, TEXT_POINTER)).alias("body"),
-        F.transform(elements(value_at(response, LANGUAGES_POINTER)), _language).alias("language"),
-    )
+def _responses(document: Column) -> Column:
+    def read(response: Column) -> Column:
+        number = value_at(response, PAGE_POINTER)
+        languages = elements(value_at(response, LANGUAGES_POINTER))
+        return F.struct(
+            scalar_text(value_at(response, URI_POINTER)).alias("uri"),
+            F.when(F.to_json(number) == "true", "1").otherwise(scalar_text(number)).alias("page"),
+            scalar_text(value_at(response, TEXT_POINTER)).alias("body"),
+            F.transform(languages, _language).alias("language"),
+        )
 
-
-def _scalar_text(value: Column) -> Column:
-    return F.when(is_scalar(value), as_text(value)).otherwise("")
+    return F.transform(elements(value_at(document, RESPONSES_POINTER)), read)
 
 
 def _language(entry: Column) -> Column:
@@ -112,14 +123,27 @@ def _needs_written_form(document: Column) -> Column:
     return members(responses).isNotNull() | F.exists(elements(responses), has_number_for_text)
 
 
-def _fix_written_form(document: object) -> None:
-    """List an object of responses in written order, and quote numbers that stand for text."""
-    (name,) = pointer_steps(RESPONSES_POINTER)
-    responses = document.get(name) if isinstance(document, dict) else None
+def _written_responses(document: object) -> list[tuple] | None:
+    """``_responses`` from the written form, in which an object of responses keeps its order."""
+
+    def read(response: object) -> tuple:
+        uri, number, body, languages = (written_at(response, steps) for steps in _RESPONSE_STEPS)
+        return (
+            written_scalar(uri),
+            "1" if number is True else written_scalar(number),
+            written_scalar(body),
+            list(map(_written_language, languages)) if isinstance(languages, list) else None,
+        )
+
+    responses = written_at(document, pointer_steps(RESPONSES_POINTER))
     if isinstance(responses, dict):
-        responses = document[name] = list(responses.values())
-    for response in responses if isinstance(responses, list) else ():
-        for outer, inner in map(pointer_steps, (URI_POINTER, TEXT_POINTER)):
-            holder = response.get(outer) if isinstance(response, dict) else None
-            if isinstance(holder, dict) and isinstance(holder.get(inner), WrittenNumber):
-                holder[inner] = str(holder[inner])
+        responses = list(responses.values())
+    return list(map(read, responses)) if isinstance(responses, list) else None
+
+
+def _written_language(entry: object) -> tuple:
+    code, confidence = (written_at(entry, [name]) for name in ("languageCode", "confidence"))
+    return (
+        written_text(code) if type(code) is str else None,
+        float(confidence) if isinstance(confidence, WrittenNumber) else None,
+    )

@@ -1,102 +1,110 @@
 """Strict parsing of a column of JSON texts, where a bad text is a result and not a failure."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, DataType
 
 from pagesift.functions.json_values import (
     as_text,
-    compact_json,
     loses_written_form,
     pointer_steps,
     read_as_written,
+    scalar_text,
     value_at,
+    written_at,
+    written_scalar,
     written_text,
 )
-from pagesift.schemas import TEXT, TEXTS, record
-
-_REREAD = record(json=TEXT, texts=TEXTS, error=TEXT)
-_OVER_LIMITS = "The document is too large or too deeply nested"
+from pagesift.schemas import TEXT, TOO_DEEP, record
 
 
 @dataclass(frozen=True)
-class Rewrite:
-    """An in-place change of the documents that ``needed`` selects, made on their written form."""
+class Reading:
+    """A value to take from every document, stated for a variant and for the written form."""
+
+    result_type: DataType
+    from_variant: Callable[[Column], Column]
+    from_written: Callable[[object], object]
+    needs_written_form: Callable[[Column], Column]
+
 
-    needed: Callable[[Column], Column]
-    apply: Callable[[object], None]
+def text_at(pointer: str) -> Reading:
+    """The value at a pointer as written, with strings unquoted; null if there is none."""
+    return _at(pointer, as_text, written_text)
 
 
-def parse_documents(
-    rows: DataFrame, pointers: Sequence[str], rewrite: Rewrite | None = None
-) -> DataFrame:
-    """Parse ``payload`` and add three columns.
+def scalar_at(pointer: str) -> Reading:
+    """``text_at`` for a scalar, and the empty text for anything else."""
+    return _at(pointer, scalar_text, written_scalar)
 
-    * ``document``: the first JSON value as a variant, or null if it is blank or malformed.
-    * ``syntax_error``: why there is no document.
-    * ``texts``: per pointer the value as written (strings unquoted), or null if there is none.
 
-    Parsing runs in the JVM. Only texts that it refuses or cannot render faithfully go to Python.
+def parse_documents(rows: DataFrame, **readings: Reading) -> DataFrame:
+    """Add the ``readings`` of the first JSON value in ``payload``, and any ``syntax_error``.
+
+    Parsing runs in the JVM. Only texts that it refuses or cannot render faithfully go to Python,
+    which returns the readings themselves, so the JVM's limits on size and depth decide nothing.
     """
-    values = [value_at(F.col("_parsed"), pointer) for pointer in pointers]
-    irregular = F.col("_parsed").isNull()
-    for value in values:
-        irregular |= loses_written_form(value)
-    if rewrite:
-        irregular |= rewrite.needed(F.col("_parsed"))
-    reread = _rereader(pointers, rewrite.apply if rewrite else None)
-
-    document = F.coalesce(F.try_parse_json("_reread.json"), "_parsed")
-    texts = F.coalesce("_reread.texts", F.array(*map(as_text, values)))
-    error = F.when(F.col("document").isNull(), F.coalesce("_reread.error", F.lit(_OVER_LIMITS)))
+    parsed, reread = F.col("_parsed"), F.col("_reread")
+    irregular = parsed.isNull()
+    for reading in readings.values():
+        irregular |= reading.needs_written_form(parsed)
+    values = {
+        name: F.when(reread["_is_read"], reread[name]).otherwise(reading.from_variant(parsed))
+        for name, reading in readings.items()
+    }
     return (
         rows.withColumn("_parsed", F.try_parse_json("payload"))
-        .withColumn("_reread", reread(F.when(irregular, F.col("payload"))))
-        .withColumns({"document": document, "texts": texts})
-        .withColumn("syntax_error", error)
+        .withColumn("_reread", _rereader(readings)(F.when(irregular, F.col("payload"))))
+        .withColumns(values | {"syntax_error": F.when(parsed.isNull(), reread["_error"])})
         .drop("_parsed", "_reread")
     )
 
 
 def extract_keys(files: DataFrame, pointers: Sequence[str]) -> DataFrame:
     """One row per well-formed file and pointer: ``path, pointer, found, key_text``."""
-    parsed = parse_documents(files, pointers).where(F.col("syntax_error").isNull())
-    keys = F.arrays_zip(F.lit(list(pointers)).alias("pointer"), F.col("texts").alias("key_text"))
+    readings = {f"_key{number}": text_at(pointer) for number, pointer in enumerate(pointers)}
+    parsed = parse_documents(files, **readings).where(F.col("syntax_error").isNull())
+    keys = F.arrays_zip(F.lit(list(pointers)), F.array(*readings))
     return parsed.select("path", F.inline(keys).alias("pointer", "key_text")).select(
         "path", "pointer", F.col("key_text").isNotNull().alias("found"), "key_text"
     )
 
 
-def _encodable(text: str | None) -> str | None:
-    """An escape can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text and text.encode("utf-8", "replace").decode()
+def _at(pointer: str, from_variant: Callable, from_written: Callable) -> Reading:
+    steps = pointer_steps(pointer)
+    return Reading(
+        TEXT,
+        lambda document: from_variant(value_at(document, pointer)),
+        lambda document: from_written(written_at(document, steps)),
+        lambda document: loses_written_form(value_at(document, pointer)),
+    )
 
 
-def _rereader(
-    pointers: Sequence[str], rewrite: Callable[[object], None] | None
-) -> Callable[[Column], Column]:
-    paths = [pointer_steps(pointer) for pointer in pointers]
-    result_type = to_arrow_type(_REREAD)
+def _rereader(readings: Mapping[str, Reading]) -> Callable[[Column], Column]:
+    readers = {name: reading.from_written for name, reading in readings.items()}
+    types = {name: reading.result_type for name, reading in readings.items()}
+    result_type = record(_is_read=BooleanType(), _error=TEXT, **types)
+    arrow_type = to_arrow_type(result_type)
 
     def reread_one(payload: str | None) -> dict:
         if payload is None:
-            return {}
+            return {"_error": "There is no text"}
         try:
             document = read_as_written(payload)
-            texts = [_encodable(written_text(document, steps)) for steps in paths]
-            if rewrite:
-                rewrite(document)
-            return {"json": _encodable(compact_json(document)), "texts": texts}
-        except (ValueError, RecursionError) as error:
-            return {"error": str(error)}
-
-    @F.arrow_udf(_REREAD)
+            return {"_is_read": True} | {name: read(document) for name, read in readers.items()}
+        except ValueError as error:
+            return {"_error": str(error)}
+        except RecursionError:
+            return {"_error": TOO_DEEP}
+
+    @F.arrow_udf(result_type)
     def reread(payloads: pa.Array) -> pa.Array:
-        return pa.array(map(reread_one, payloads.to_pylist()), result_type)
+        return pa.array(map(reread_one, payloads.to_pylist()), arrow_type)
 
     # The flag stops the optimizer from repeating the parse inside every later filter.
     return reread.asNondeterministic()

@@ -92,5 +92,6 @@ INVALID_NOTIFICATION = "Invalid notification"
 FILE_NOT_FOUND = "File not found"
 UNREADABLE_FILE = "Unreadable file"
 INVALID_JSON = "Invalid Json message"
+TOO_DEEP = "Json nested too deeply"
 MISSING_KEY = "Missing key element"
 METADATA_NOT_FOUND = "Metadata not found"
