@@ -62,6 +62,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredIndex(spark, args.index).refresh()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    StoredIndex(spark, args.index).compact()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     rejects = ingest_files(
         FileStorage(spark, dict(args.mount)),
@@ -116,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--unicode-words", action="store_true")
     index_command("drop-index", "drop an index with everything stored for it", _drop_index)
     index_command("refresh", "make written pages searchable", _refresh)
+    index_command("compact", "fold all writes into one segment", _compact)
 
     batch = index_command("ingest", "ingest the result files that fit a pattern", _ingest)
     batch.add_argument("pattern", help="a path that may hold *, ** and ?")

@@ -55,18 +55,39 @@ class Index(ABC):
         A ``lead`` is one or more words, each followed by a space.
         """
 
+    def word_counts(self) -> DataFrame:
+        """``word_pages`` counted into a ``doc_count`` per term."""
+        return count_pages(self.word_pages())
+
+    def continuation_counts(self, leads: Lookup, max_more_words: int) -> DataFrame:
+        """``continuations`` counted into a ``doc_count`` per lead and term."""
+        return count_pages(self.continuations(leads, max_more_words))
+
+    @abstractmethod
+    def growth_steps(self) -> tuple[int, ...]:
+        """By how many words at a time completions are best extended to the longest phrases."""
+
+    def for_several_uses(self, *fields: str) -> Index:
+        """The same index, prepared for reading these fields more than once."""
+        return self
+
     def _check_indexed(self, fields: tuple[str, ...]) -> None:
         if not fields or not set(fields) <= set(self.settings.fields):
             raise ValueError(f"This index holds the fields {self.settings.fields}, not {fields}")
 
 
+def count_pages(term_pages: DataFrame) -> DataFrame:
+    """Replace the column ``id`` by the ``doc_count`` of the other columns."""
+    return term_pages.groupBy(*term_pages.drop("id").columns).agg(F.count("*").alias("doc_count"))
+
+
 def extending(
     postings: DataFrame, leads: Lookup, max_more_words: int, scope: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``Index.continuations`` among some postings of phrases."""
+    """``Index.continuations`` among some postings or counts of phrases."""
     endings = ", ".join(f"substring_index(term, ' ', -{n + 1})" for n in range(max_more_words))
     # Cutting bytes is much quicker than counting characters.
     lead = "string(substring(binary(term), 1, octet_length(term) - octet_length(ending)))"
     cut = postings.withColumn("ending", F.expr(f"explode(array({endings}))"))
-    led = cut.withColumn("lead", F.expr(lead)).drop("ending", "field", "tf", "dl")
+    led = cut.withColumn("lead", F.expr(lead)).drop("ending", "field", "tf", "dl", "ttf")
     return leads.filter(led, ["lead", *scope])

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.index.inversion import analyze, count_lengths, invert
-from pagesift.index.settings import RANKED_FIELDS, Settings
+from pagesift.index.settings import Settings
+from pagesift.operators.partitioning import clustered
 from pagesift.scratch import materialize
 from pagesift.session import side_by_side
 
@@ -43,8 +44,8 @@ class Revision:
         return cls(*side_by_side(pages.sparkSession, *steps), settings)
 
     def postings(self, field: str) -> DataFrame:
-        """The new postings, in long runs sorted by term that Parquet's page index can skip."""
-        return self._invert(self.fresh, field)
+        """The new postings, clustered by term. Those of a very common term fill several files."""
+        return _with_heads(clustered(self._invert(self.fresh, field), "term", "id"))
 
     def term_changes(self, new_postings: DataFrame, field: str) -> DataFrame:
         """``term`` and the amounts by which its ``df`` and ``ttf`` change."""
@@ -52,8 +53,7 @@ class Revision:
         if self.stale is not None:
             withdrawn = self._invert(self.stale, field).selectExpr("term", "-1L", "-tf")
             changes = changes.union(withdrawn)
-        summed = totals(changes, "term").where("df != 0 OR ttf != 0")
-        return summed.sortWithinPartitions("term") if field in RANKED_FIELDS else summed
+        return _with_heads(clustered(totals(changes, "term").where("df != 0 OR ttf != 0"), "term"))
 
     def field_changes(self, term_changes: DataFrame) -> DataFrame:
         """``field`` and the changes of ``n_docs, n_tokens, n_postings``, over ``n_terms`` terms."""
@@ -66,3 +66,9 @@ class Revision:
 
     def _invert(self, analyzed: DataFrame, field: str) -> DataFrame:
         return invert(analyzed.where(F.col("field") == field), self.settings)
+
+
+def _with_heads(rows: DataFrame) -> DataFrame:
+    """Add the first word of each phrase, by which a scan can seek many leads at once."""
+    is_phrase = F.col("term").contains(" ")
+    return rows.withColumn("head", F.when(is_phrase, F.substring_index("term", " ", 1)))

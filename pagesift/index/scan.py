@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,7 @@ class ScanIndex(Index):
         self.settings = settings
         self.phrase_scope = tuple(phrase_scope)
         self._pages = pages
+        self._shared: dict[str, DataFrame] = {}
 
     def searchable_pages(self, ids: Lookup | None = None) -> DataFrame:
         return self._pages
@@ -84,10 +86,22 @@ class ScanIndex(Index):
         phrases = invert(self._words, self.settings, limits)
         return extending(phrases, leads, max_more_words, self.phrase_scope)
 
+    def growth_steps(self) -> tuple[int, ...]:
+        """Phrases are costly to count, and few extensions by one word get among the best."""
+        return (1, self.settings.max_phrase_words - 2)[: self.settings.max_phrase_words - 1]
+
+    def for_several_uses(self, *fields: str) -> Index:
+        prepared = copy(self)
+        prepared._shared = dict.fromkeys(fields, materialize(self._analyze(fields)))
+        return prepared
+
     @cached_property
     def _words(self) -> DataFrame:
         return materialize(self._analyze((AUTOCOMPLETE,), keep=("id", *self.phrase_scope)))
 
     def _analyze(self, fields: tuple[str, ...], keep: Sequence[str] = ("id",)) -> DataFrame:
         self._check_indexed(fields)
+        if self._shared.keys() >= set(fields):
+            wanted = self._shared[fields[0]].where(F.col("field").isin(*fields))
+            return wanted.select(*keep, "field", "words")
         return analyze(self._pages, fields, self.settings, keep)

@@ -1,27 +1,29 @@
-"""A named index, kept as four ordinary catalog tables that only ever grow.
+"""A named index, kept as five ordinary catalog tables whose partitions never change.
 
 ==================== ==========================================================================
-``<name>__pages``    one batch of stamped page records per write; readers merge them by id
-``<name>__postings`` per refresh, the postings of the pages written since the refresh before
-``<name>__terms``    per refresh, the change in each term's page and occurrence counts
-``<name>__fields``   per refresh, the change in each field's totals
+``<name>__writes``   stamped page records, one numbered partition per write
+``<name>__pages``    per segment, the merged records of the pages that its writes touched
+``<name>__postings`` per segment, the postings of those pages, clustered by term
+``<name>__terms``    per segment, the change in each term's page and occurrence counts
+``<name>__fields``   per segment, the change in each field's totals
 ==================== ==========================================================================
 
-A write therefore costs what it brings, not what the index holds. ``copy_to`` folds the batches of
-a long-lived index into one.
+A refresh adds one segment for a range of writes. What it holds follows from those writes alone, so
+refreshes need no lock and cannot undo each other: readers take the segments that reach furthest.
+A write costs what it brings, and a search reads only a few segments however many writes there were.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.index.base import Excerpt, Index, extending
 from pagesift.index.revision import Revision, totals
+from pagesift.index.segments import Segment, fewest_segments, worth_keeping
 from pagesift.index.settings import (
     AUTOCOMPLETE,
     DEFAULT_SETTINGS,
@@ -31,25 +33,22 @@ from pagesift.index.settings import (
     Settings,
 )
 from pagesift.operators.joins import Lookup
-from pagesift.operators.partitioning import portion, use_all_cores
+from pagesift.operators.partitioning import clustered, portion, use_all_cores
 from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
 from pagesift.scratch import materialize
-from pagesift.sources.batch_table import BatchTable, in_batches, new_batch_name
+from pagesift.session import side_by_side
+from pagesift.sources.batch_table import BatchTable, new_batch_name
 
-_POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG)
-_TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG)
+_POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG, head=TEXT)
+_TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG, head=TEXT)
 _FIELD = record(field=TEXT, n_docs=LONG, n_tokens=LONG, n_terms=LONG, n_postings=LONG)
-_TABLES = ("pages", "postings", "terms", "fields")
+_TABLES = ("pages", "writes", "postings", "terms", "fields")
 _PAGES_PER_TASK = 50_000
 
 _OWNER_PROPERTY = "index"
 _SETTINGS_PROPERTY = "settings"
 _MAPPING_PROPERTY = "mapping"
-# A refresh ends by recording its name and its page batches under the name of the refresh that it
-# built on. One that fails, or loses that place to a concurrent one, is simply never read.
-_NEXT_REFRESH_PROPERTY = "refresh.after."
-_CREATION = "creation"
 
 
 class IndexExistsError(Exception):
@@ -72,11 +71,11 @@ class StoredIndex(Index):
             raise IndexNotFoundError(name)
         self.spark = spark
         self.name = name
-        self._pages, self._postings, self._terms, self._fields = _tables(spark, name)
+        self._pages, self._writes, self._postings, self._terms, self._fields = _tables(spark, name)
         properties = self._pages.properties()
         self.settings = Settings.from_json(properties[_SETTINGS_PROPERTY])
         self.mapping = [MappedField(*field) for field in json.loads(properties[_MAPPING_PROPERTY])]
-        self._refreshes = _finished_refreshes(properties)
+        self._open_newest()
 
     @staticmethod
     def exists(spark: SparkSession, name: str) -> bool:
@@ -87,10 +86,11 @@ class StoredIndex(Index):
         cls, spark: SparkSession, name: str, settings: Settings = DEFAULT_SETTINGS
     ) -> StoredIndex:
         """Create an empty index. An existing one is never replaced."""
-        pages, postings, terms, fields = tables = _tables(spark, name)
+        pages, writes, postings, terms, fields = tables = _tables(spark, name)
         if any(table.exists() for table in tables):
             raise IndexExistsError(name)
         owned = {_OWNER_PROPERTY: name}
+        writes.ensure(STAMPED_PAGE, owned)
         postings.ensure(_POSTING, owned, split_by="field")
         terms.ensure(_TERM, owned, split_by="field")
         fields.ensure(_FIELD, owned)
@@ -109,47 +109,44 @@ class StoredIndex(Index):
 
     def load(self, pages: DataFrame) -> None:
         """Bulk-load records with unique ids, without a shuffle. Every upsert counts as newer."""
-        self._pages.add(new_batch_name(), stamp(pages.sortWithinPartitions("id")))
+        self._writes.append(stamp(pages), new_batch_name())
 
     def upsert(self, stamped: DataFrame, batch: str | None = None) -> None:
         """Write stamped page records (see ``upserts.stamp``). A named batch is written once."""
-        self._pages.add(batch or new_batch_name(), merge(stamped))
+        self._writes.append(merge(stamped), batch or new_batch_name())
 
     def refresh(self) -> None:
-        """Make all written pages searchable, analysing only those written since the last time."""
-        self._refreshes = _finished_refreshes(self._pages.properties())
-        indexed = self._indexed_batches()
-        pending = sorted(set(self._pages.batches()) - set(indexed))
-        if not pending:
-            return
-        revision = self._revision(indexed, pending)
-        name = f"{len(self._refreshes):09d}-{new_batch_name()}"
-        fields = self.settings.fields
-        self._postings.add_parts(name, "field", {f: revision.postings(f) for f in fields})
-        added = self._postings.read([name])
-        self._terms.add_parts(name, "field", {f: revision.term_changes(added, f) for f in fields})
-        self._fields.add(name, revision.field_changes(self._terms.read([name])))
-
-        place = _NEXT_REFRESH_PROPERTY + max(self._refreshes, default=_CREATION)
-        self._pages.set_properties({place: ",".join([name, *pending])})
-        self._refreshes[name] = pending
+        """Make all written pages searchable, and fold small earlier segments into the new one."""
+        self._open_newest()
+        last = self._writes.n_appended()
+        if last > self._n_indexed:
+            self._add_segment(self._worth_keeping(last), last)
+
+    def compact(self) -> None:
+        """Fold all writes into one segment. Other jobs may go on writing and searching."""
+        self._open_newest()
+        last = self._writes.n_appended()
+        if last and self._segments != [Segment(0, last)]:
+            self._add_segment([], last)
 
     def copy_to(self, name: str, settings: Settings | None = None) -> StoredIndex:
         """Build a compact, refreshed copy beside this index, under other settings if given."""
         copy = StoredIndex.create(self.spark, name, settings or self.settings)
-        copy._pages.add(new_batch_name(), self._merged(self._pages.batches()))
+        copy._writes.append(self._stamped_pages(), new_batch_name())
         copy.refresh()
         return copy
 
     def pages(self) -> DataFrame:
         """The current page records, one per id, whether or not they are searchable yet."""
-        return self._merged(self._pages.batches()).select(*PAGE_COLUMNS)
+        return self._stamped_pages().select(*PAGE_COLUMNS)
 
     def searchable_pages(self, ids: Lookup | None = None) -> DataFrame:
-        return self._merged(self._indexed_batches(), ids).select(*PAGE_COLUMNS)
+        pages = _read(self._pages, self._segments)
+        return self._current(ids.seeker("id")(pages) if ids else pages).select(*PAGE_COLUMNS)
 
     def postings(self, *fields: str) -> DataFrame:
-        return self._current(self._refreshed(self._postings, *fields)).select(*_POSTING.names)
+        current = self._current(self._refreshed(self._postings, *fields))
+        return current.select("field", "term", "id", "tf", "dl")
 
     def term_stats(self, *fields: str) -> DataFrame:
         return self._summed(self._refreshed(self._terms, *fields))
@@ -158,47 +155,58 @@ class StoredIndex(Index):
         postings, counts, lengths = (
             self._refreshed(table, *fields) for table in (self._postings, self._terms, self._fields)
         )
+        seek = terms.seeker("term")
         return Excerpt(
-            self._current(terms.sift(postings, "term")),
-            self._summed(terms.sift(counts, "term")).drop("ttf"),
+            self._current(seek(postings)),
+            self._summed(seek(counts)).drop("ttf"),
             totals(lengths.select("field", "n_docs", "n_tokens"), "field"),
         )
 
     def word_pages(self) -> DataFrame:
-        # The did-you-mean field holds the same words in a fraction of the rows.
-        field = DID_YOU_MEAN if DID_YOU_MEAN in self.settings.fields else AUTOCOMPLETE
-        return self.postings(field).where(~F.col("term").contains(" ")).select("term", "id")
+        return self._current(self._single_words(self._postings)).select("term", "id")
+
+    def word_counts(self) -> DataFrame:
+        return self._summed(self._single_words(self._terms)).selectExpr("term", "df AS doc_count")
 
     def continuations(self, leads: Lookup, max_more_words: int) -> DataFrame:
-        phrases = self._refreshed(self._postings, AUTOCOMPLETE)
-        candidates = phrases.where(leads.may_start(F.col("term"), "lead"))
-        return self._current(extending(candidates, leads, max_more_words))
+        return self._current(extending(self._phrases(self._postings, leads), leads, max_more_words))
+
+    def continuation_counts(self, leads: Lookup, max_more_words: int) -> DataFrame:
+        counts = self._summed(self._phrases(self._terms, leads))
+        return extending(counts, leads, max_more_words).withColumnRenamed("df", "doc_count")
+
+    def growth_steps(self) -> tuple[int, ...]:
+        """All phrases have been counted, so one scan finds the extensions of any length."""
+        more_words = self.settings.max_phrase_words - 1
+        return (more_words,) if more_words else ()
 
     def field_stats(self) -> DataFrame:
         """``field, n_docs, n_tokens, n_terms, n_postings, avgdl`` for every indexed field."""
         fields = self.settings.fields
         changes = self._refreshed(self._fields, *fields).drop("batch")
-        if len(self._refreshes) > 1:
-            # Unlike the other figures, distinct terms do not add up over refreshes.
+        if len(self._segments) > 1:
+            # Unlike the other figures, distinct terms do not add up over segments.
             terms = self.term_stats(*fields).selectExpr("field", "1L AS n_terms")
             changes = changes.drop("n_terms").unionByName(terms, allowMissingColumns=True)
         listed = self.spark.range(1).select(F.explode(F.lit(list(fields))).alias("field"))
         summed = totals(changes.unionByName(listed, allowMissingColumns=True), "field").fillna(0)
         return summed.select(*_FIELD.names, F.try_divide("n_tokens", "n_docs").alias("avgdl"))
 
-    def terms_moved_since(self, n_refreshes: int) -> DataFrame:
-        """The terms whose counts now differ from what they were after so many refreshes.
+    def terms_moved_since(self, earlier: StoredIndex) -> DataFrame:
+        """The terms whose counts differ from what an earlier handle on this index sees.
 
         Returns ``field, term, df_before, df_after, ttf_before, ttf_after``.
         """
-        key, names = ("field", "term"), list(self._refreshes)
-        later = self._terms.read(names[n_refreshes:])
-        moved = Lookup.measure(later.select(*key))
-        earlier = moved.sift(self._terms.read(names[:n_refreshes]), key)
-        counts = earlier.selectExpr(
-            *key, "df df_before", "df df_after", "ttf ttf_before", "ttf ttf_after"
-        ).union(later.selectExpr(*key, "0L", "df", "0L", "ttf"))
-        return totals(counts, *key).where("df_before != df_after OR ttf_before != ttf_after")
+        key, old, new = ("field", "term"), set(earlier._segments), set(self._segments)
+        differing = _read(self._terms, old ^ new)
+        shared = Lookup.measure(differing.select(*key)).sift(_read(self._terms, old & new), key)
+        counts = (
+            F.when(F.col("batch").isin(_names(side)), F.col(name)).otherwise(0).alias(name + label)
+            for name in ("df", "ttf")
+            for label, side in (("_before", old), ("_after", new))
+        )
+        compared = totals(differing.unionByName(shared).select(*key, *counts), *key)
+        return compared.where("df_before != df_after OR ttf_before != ttf_after")
 
     def describe(self) -> DataFrame:
         """The mapping, with the number of pages that now have a value in each field."""
@@ -213,53 +221,97 @@ class StoredIndex(Index):
         ]
         return counts.select(F.inline(F.array(*rows)))
 
-    def _indexed_batches(self) -> list[str]:
-        return list(chain.from_iterable(self._refreshes.values()))
+    def _open_newest(self) -> None:
+        self._use(fewest_segments(self._fields))
+
+    def _use(self, segments: list[Segment]) -> None:
+        self._segments = segments
+        self._n_indexed = segments[-1].last if segments else 0
+        self._rewritten: Lookup | None = None
+
+    def _records(self, segments: list[Segment], last: int) -> tuple[DataFrame, int]:
+        """The pages of some segments and the writes after them, and how many batches those are."""
+        pending = self._writes.read_appended(self._n_indexed, last)
+        n_batches = len(segments) + last - self._n_indexed
+        return _read(self._pages, segments).union(pending), n_batches
+
+    def _stamped_pages(self) -> DataFrame:
+        """One stamped record per id, shuffling as little of the largest batch as possible."""
+        records, n_batches = self._records(self._segments, self._writes.n_appended())
+        if n_batches <= 1:
+            return records.drop("batch")
+        largest = records.groupBy("batch").count().orderBy(F.desc("count")).first()
+        in_largest = F.col("batch") == (largest.batch if largest else "")
+        contested = Lookup.measure(records.where(~in_largest).select("id"))
+        settled = contested.sift(records.where(in_largest), "id", passing=False)
+        return settled.drop("batch").unionByName(merge(contested.sift(records, "id")))
+
+    def _worth_keeping(self, last: int) -> list[Segment]:
+        if not self._segments:
+            return []
+        names = _names(self._segments)
+        records, _ = self._records(self._segments, last)
+        segment = F.when(F.col("batch").isin(names), F.col("batch"))
+        sizes = dict(records.groupBy(segment).count().collect())
+        return self._segments[: worth_keeping([sizes.get(n, 0) for n in names], sizes.get(None, 0))]
+
+    def _add_segment(self, kept: list[Segment], last: int) -> None:
+        """Index what follows the ``kept`` segments. Adding the field totals makes it visible."""
+        segment = Segment(kept[-1].last if kept else 0, last)
+        name, fields = segment.name, self.settings.fields
+        pages, replaced = self._changed_pages(kept, last)
+
+        def invert() -> DataFrame:
+            revision = Revision.of(pages, replaced, self.settings)
+            self._postings.add_parts(name, "field", {f: revision.postings(f) for f in fields})
+            new = self._postings.read([name])
+            self._terms.add_parts(name, "field", {f: revision.term_changes(new, f) for f in fields})
+            return revision.field_changes(self._terms.read([name]))
+
+        field_changes, _ = side_by_side(
+            self.spark, invert, lambda: self._pages.add(name, clustered(pages, "id"))
+        )
+        self._fields.add(name, field_changes)
+        self._use([*kept, segment])
+
+    def _changed_pages(self, kept: list[Segment], last: int) -> tuple[DataFrame, DataFrame | None]:
+        """The pages written after the ``kept`` segments: as they are, and as those hold them."""
+        changes, n_batches = self._records(self._segments[len(kept) :], last)
+        if not kept:
+            pages = use_all_cores(changes.drop("batch"), "id")
+            return merge(pages) if n_batches > 1 else pages, None
+        ids = Lookup.measure(changes.select("id"))
+        held = ids.select_from(ids.seeker("id")(_read(self._pages, kept)), "id")
+        history = portion(materialize(held.unionByName(changes)), "id", ids.n_rows, _PAGES_PER_TASK)
+        return merge(history), merge(history.where(F.col("batch").isin(_names(kept))))
 
     def _refreshed(self, table: BatchTable, *fields: str) -> DataFrame:
         self._check_indexed(fields)
-        return table.read(self._refreshes).where(F.col("field").isin(*fields))
+        return _read(table, self._segments).where(F.col("field").isin(*fields))
 
-    def _merged(self, batches: Sequence[str], ids: Lookup | None = None) -> DataFrame:
-        """One stamped record per id, shuffling as little of the largest batch as possible."""
-        writes = self._pages.read(batches)
-        if ids:
-            writes = ids.sift(writes, "id")
-        if len(batches) <= 1:
-            return writes.drop("batch")
-        if ids:
-            return merge(writes)
-        sizes = dict(writes.groupBy("batch").count().collect())
-        largest = max(batches, key=lambda batch: sizes.get(batch, 0))
-        contested = Lookup.measure(writes.where(F.col("batch") != largest).select("id"))
-        settled = contested.sift(self._merged([largest]), "id", passing=False)
-        return settled.unionByName(self._merged(batches, contested))
-
-    def _revision(self, indexed: list[str], pending: list[str]) -> Revision:
-        new_writes = self._pages.read(pending)
-        if not indexed:
-            pages = use_all_cores(new_writes, "id")
-            return Revision.of(merge(pages) if len(pending) > 1 else pages, None, self.settings)
-        ids = Lookup.measure(new_writes.select("id"))
-        history = materialize(ids.select_from(self._pages.read(indexed + pending), "id"))
-        history = portion(history, "id", ids.n_rows, _PAGES_PER_TASK)
-        return Revision.of(merge(history), merge(history.where(in_batches(indexed))), self.settings)
-
-    def _current(self, postings: DataFrame) -> DataFrame:
-        """Leave out the postings of pages that a later refresh analysed again."""
-        if len(self._refreshes) > 1:
-            _, *later = self._refreshes
-            refresh_of = {batch: name for name in later for batch in self._refreshes[name]}
-            names = F.from_json(F.lit(json.dumps(refresh_of)), "map<string,string>")
-            by_page = self._pages.read(refresh_of).groupBy(F.col("id").alias("page_id"))
-            rewritten = Lookup.store(by_page.agg(F.max(names[F.col("batch")]).alias("latest")))
+    def _single_words(self, table: BatchTable) -> DataFrame:
+        # The did-you-mean field holds the same words in a fraction of the rows.
+        field = DID_YOU_MEAN if DID_YOU_MEAN in self.settings.fields else AUTOCOMPLETE
+        return self._refreshed(table, field).where(F.col("head").isNull())
+
+    def _phrases(self, table: BatchTable, leads: Lookup) -> DataFrame:
+        """The phrases that begin with the first word of any lead."""
+        heads = leads.derive(lambda rows: rows.selectExpr("substring_index(lead, ' ', 1) AS head"))
+        return heads.seeker("head")(self._refreshed(table, AUTOCOMPLETE))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows of pages that a later segment holds too."""
+        if len(self._segments) > 1:
+            if self._rewritten is None:
+                by_page = _read(self._pages, self._segments[1:]).groupBy(F.expr("id AS page_id"))
+                self._rewritten = Lookup.store(by_page.agg(F.max("batch").alias("latest")))
             outdated = F.expr("id = page_id AND batch < latest")
-            postings = postings.join(rewritten.hinted, outdated, "left_anti")
-        return postings.drop("batch")
+            rows = rows.join(self._rewritten.hinted, outdated, "left_anti")
+        return rows.drop("batch", "head")
 
     def _summed(self, term_changes: DataFrame) -> DataFrame:
-        changes = term_changes.select(*_TERM.names)
-        if len(self._refreshes) > 1:
+        changes = term_changes.select("field", "term", "df", "ttf")
+        if len(self._segments) > 1:
             return totals(changes, "field", "term").where(F.col("df") > 0)
         return changes
 
@@ -272,10 +324,9 @@ def _is_index_table(table: BatchTable) -> bool:
     return table.exists() and _OWNER_PROPERTY in table.properties()
 
 
-def _finished_refreshes(properties: dict[str, str]) -> dict[str, list[str]]:
-    """The page batches that each refresh made searchable, oldest refresh first."""
-    refreshes, name = {}, _CREATION
-    while entry := properties.get(_NEXT_REFRESH_PROPERTY + name):
-        name, *batches = entry.split(",")
-        refreshes[name] = batches
-    return refreshes
+def _names(segments: Collection[Segment]) -> list[str]:
+    return sorted(segment.name for segment in segments)
+
+
+def _read(table: BatchTable, segments: Collection[Segment]) -> DataFrame:
+    return table.read(_names(segments))

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.index.base import Index
+from pagesift.index.base import Index, count_pages
 from pagesift.index.scan import ScanIndex
 from pagesift.index.settings import AUTOCOMPLETE
 from pagesift.operators.joins import Lookup
@@ -128,8 +128,12 @@ class _Completions:
         may_match = self._prefixes.may_start(F.col("term"), "prefix")
         leads = self._prefixes.derive(lambda rows: rows.where(F.col("lead") != ""))
         phrases = materialize(index.continuations(leads, 1).where(may_match))
-        words = index.word_pages().where(may_match).withColumn("lead", F.lit(""))
+        words, word_counts = (
+            rows.where(may_match).withColumn("lead", F.lit(""))
+            for rows in (index.word_pages(), index.word_counts())
+        )
         self._shortest = words.unionByName(phrases)
+        self._shortest_counts = word_counts.unionByName(count_pages(phrases))
 
     def pages(self) -> DataFrame:
         """``query, id`` of all matching pages, ``sharded`` by page."""
@@ -137,18 +141,13 @@ class _Completions:
         return matches.select("shard", "query", "id").distinct()
 
     def best(self, size: int) -> DataFrame:
-        """``query, term, doc_count, rank`` of the best completions of any length.
-
-        Few of the extensions by one word get among the best, so those few are then extended by
-        all further words at once.
-        """
-        max_words = self._index.settings.max_phrase_words
+        """``query, term, doc_count, rank`` of the best completions of any length."""
         columns = ("query", *self._scope, "term", "doc_count")
         new, old = (F.lit(is_new).alias("is_new") for is_new in (True, False))
         to_beat = F.expr(f"max(IF(rank = {size}, doc_count, 0)) OVER (PARTITION BY query)")
 
-        contenders = self._with_queries(self._count(self._shortest)).select(*columns, new)
-        for max_more_words in (1, max_words - 2)[: max_words - 1]:
+        contenders = self._with_queries(self._shortest_counts).select(*columns, new)
+        for max_more_words in self._index.growth_steps():
             ranked = top_k(contenders, ["query"], _commonest_first(), size)
             best = Lookup.store(ranked.withColumn("to_beat", to_beat))
             seeds = best.derive(
@@ -156,14 +155,11 @@ class _Completions:
                     "query", *self._scope, "term || ' ' AS lead", "to_beat"
                 )
             )
-            counts = self._count(self._index.continuations(seeds, max_more_words))
+            counts = self._index.continuation_counts(seeds, max_more_words)
             extensions = seeds.join(counts, ["lead", *self._scope]).where("doc_count >= to_beat")
             contenders = extensions.select(*columns, new).union(best.frame.select(*columns, old))
         return top_k(contenders.select(*columns), ["query"], _commonest_first(), size)
 
-    def _count(self, phrases: DataFrame) -> DataFrame:
-        return phrases.groupBy("term", "lead", *self._scope).agg(F.count("*").alias("doc_count"))
-
     def _with_queries(self, terms: DataFrame) -> DataFrame:
         """Each term looks up those of its beginnings that end inside its last word."""
         lengths = F.sequence(F.length("lead"), F.least(F.length("term"), F.lit(self._longest)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, TimestampType
 
 from pagesift.operators.partitioning import spread, task_count
-from pagesift.scratch import materialize, sql_string
+from pagesift.scratch import is_one_of, materialize
 
 BROADCAST_SETTING = "spark.pagesift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -31,6 +31,8 @@ _ROW_BYTES = 64
 _BUCKETS_PER_TASK = 16
 # Up to this many keys can be written into a plan as a filter, which lets scans skip data.
 _MAX_LITERALS = 64
+# In a table clustered by the key, even this many leave most row groups unread.
+_MAX_SOUGHT = 4096
 # The size of a Bloom filter, and the load at which it would let nearly half of all rows pass.
 _BLOOM_WORDS = 2**20
 _MAX_KEYS_PER_WORD = 32
@@ -119,6 +121,12 @@ class Lookup:
             rows = self.sift(rows, on)
         return salted_join(rows, self.frame, on, how)
 
+    def join_once(self, rows: DataFrame, on: Keys) -> DataFrame:
+        """An inner ``join`` that computes ``rows`` only once, for rows that cost much to make."""
+        if self.is_small:
+            return self.join(rows, on)
+        return salted_join(materialize(self.sift(rows, on)), self.frame, on)
+
     def filter(self, rows: DataFrame, on: Keys) -> DataFrame:
         """Those ``rows`` whose key is in this lookup. Keys may be hot on both sides."""
         return self.keys(on).join(rows, on, "left_semi")
@@ -144,10 +152,20 @@ class Lookup:
         if self.n_rows > _BLOOM_WORDS * _MAX_KEYS_PER_WORD:
             return rows.where(F.lit(passing))
         if passing and len(names) == 1 and (few := self._few_texts(names[0])):
-            return rows.where(f"`{names[0]}` IN ({', '.join(map(sql_string, few))})")
+            return rows.where(is_one_of(names[0], few))
         strategy = _broadcast_join if self.is_small else _bloom_join
         return strategy(rows, self.frame.select(*names), names, "semi" if passing else "anti")
 
+    def seeker(self, column: str) -> Callable[[DataFrame], DataFrame]:
+        """``sift`` for tables that are ``clustered`` by a text column, which skips more data."""
+        keys = self.frame.select(column).dropna()
+        if self.n_rows > _MAX_SOUGHT:
+            keys = keys.distinct().limit(_MAX_SOUGHT + 1)
+        sought = sorted({key for (key,) in keys.collect()})
+        if len(sought) > _MAX_SOUGHT:
+            return lambda table: self.sift(table, column)
+        return lambda table: table.where(is_one_of(column, sought))
+
     def _few_texts(self, column: str) -> list[str] | None:
         """A column's values if they are text and few enough to write into a plan."""
         is_text = isinstance(self.frame.schema[column].dataType, StringType)

@@ -36,6 +36,11 @@ def use_all_cores(table: DataFrame, unique_key: str) -> DataFrame:
     return table.repartition(cores, unique_key) if table.rdd.getNumPartitions() <= cores else table
 
 
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give each task one sorted range of the keys, so that scans of its file can be skipped."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def sharded(rows: DataFrame, column: str) -> DataFrame:
     """Deal the rows into one ``shard`` per task by the hash of a column.
 

@@ -16,7 +16,7 @@ from pagesift.functions.addresses import DEFAULT_THUMBNAILS, Thumbnails
 from pagesift.functions.values import six_decimals
 from pagesift.functions.words import is_stop_word
 from pagesift.index.base import Index
-from pagesift.index.settings import BODY
+from pagesift.index.settings import BODY, DID_YOU_MEAN
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.near_words import near_words
 from pagesift.operators.questions import Questions, Requests, request_table
@@ -99,6 +99,7 @@ def search_and_suggest(
     thumbnails: Thumbnails = DEFAULT_THUMBNAILS,
 ) -> DataFrame:
     """Hits for each text as typed (``section`` "hit") and its corrections ("suggestion")."""
+    index = index.for_several_uses(*fields, DID_YOU_MEAN)
     results, suggestions = side_by_side(
         index.spark,
         lambda: search(index, requests, fields=fields, size=size, thumbnails=thumbnails),

@@ -40,7 +40,7 @@ def find_phrases(index: Index, requests: Requests) -> DataFrame:
     on_pages = phrase_positions(index.searchable_pages(), in_blocks)
     starts = (
         Lookup.store(blocks)
-        .join(on_pages, "term")
+        .join_once(on_pages, "term")
         .groupBy("query", "id", "n_blocks", (F.col("pos") - F.col("offset")).alias("start"))
         .count()
         .where(F.col("count") == F.col("n_blocks"))
@@ -71,7 +71,7 @@ def find_near_spellings(index: Index, requests: Requests) -> DataFrame:
         near.select("word", "term", "edits").union(typed.select("word", "word", F.lit(0)))
     )
     closest = (
-        spellings.join(index.word_pages(), "term")
+        spellings.join_once(index.word_pages(), "term")
         .groupBy("id", "word")
         .agg(F.min("edits").alias("edits"))
     )

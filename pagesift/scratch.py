@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,3 +57,9 @@ def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
+
+
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """``isin`` for many texts, built in one call to the JVM."""
+    listed = ", ".join(map(sql_string, texts))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

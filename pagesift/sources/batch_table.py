@@ -9,16 +9,21 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagesift.scratch import sql_string
+from pagesift.scratch import is_one_of, sql_string
 from pagesift.session import side_by_side
 
 _TABLE_NAME = re.compile(r"(\w+\.)?\w+", re.ASCII)
 _BATCH_NAME = re.compile(r"[0-9a-z][0-9a-z-]*")
 _PROPERTY_PREFIX = "pagesift."
+# Begins the names of empty batches that mark an append as done. It sorts after all numbers.
+_RECEIPT = "written-"
+# Scans for many keys skip whole row groups, so these are smaller than usual.
+_ROW_GROUP_BYTES = 16 * 2**20
 
 _PartitionValues = tuple[tuple[str, str], ...]
 
@@ -28,10 +33,9 @@ def new_batch_name() -> str:
     return uuid.uuid4().hex
 
 
-def in_batches(batches: Iterable[str]) -> Column:
-    """A condition on the ``batch`` column, which prunes partitions."""
-    names = ", ".join(map(sql_string, batches))
-    return F.expr(f"batch IN ({names})") if names else F.lit(False)
+def numbered(number: int) -> str:
+    """A batch name that sorts as its number does."""
+    return f"{number:09d}"
 
 
 @dataclass(frozen=True)
@@ -80,50 +84,78 @@ class BatchTable:
         keyed = {((split_by, value),): rows.drop(split_by) for value, rows in parts.items()}
         self._add(batch, keyed)
 
-    def batches(self) -> list[str]:
-        """The names of all batches, sorted."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted({path.split("/")[0].removeprefix("batch=") for (path,) in partitions})
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add ``rows`` under the next free number from 1, unless they were added under ``name``."""
+        receipt = _RECEIPT + name
+        if not self._has(receipt):
+            location = f"LOCATION {sql_string(self._write(rows, name))}"
+            while not self._has(receipt):
+                place = _partition(batch=numbered(self.n_appended() + 1))
+                self._create(f"{place} {location}", _partition(batch=receipt))
+
+    def n_appended(self) -> int:
+        return int(self.last_batch() or 0)
+
+    def last_batch(self, before: str = _RECEIPT) -> str | None:
+        """The greatest batch name that sorts before another."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}")
+        names = partitions.select(F.regexp_extract("partition", "^batch=([^/]*)", 1).alias("name"))
+        last = names.where(F.col("name") < before).orderBy(F.desc("name")).first()
+        return last and last.name
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some batches, with their ``batch`` column."""
         table = self.spark.table(self.name)
-        return table if batches is None else table.where(in_batches(batches))
+        return table if batches is None else table.where(is_one_of("batch", batches))
+
+    def read_appended(self, after: int, last: int) -> DataFrame:
+        """The rows of the batches numbered above ``after`` and up to ``last``."""
+        return self.read().where(F.col("batch").between(numbered(after + 1), numbered(last)))
 
     def properties(self) -> dict[str, str]:
-        """The properties that ``ensure`` and ``set_properties`` stored."""
+        """The properties that ``ensure`` stored."""
         return {
             key.removeprefix(_PROPERTY_PREFIX): bytes.fromhex(value).decode()
             for key, value in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
             if key.startswith(_PROPERTY_PREFIX)
         }
 
-    def set_properties(self, properties: Mapping[str, str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES {_assignments(properties)}")
-
     def drop(self) -> None:
         """Have the catalog drop the table together with the data that it manages."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
     def _add(self, batch: str, parts: Mapping[_PartitionValues, DataFrame]) -> None:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"Not a batch name: {batch!r}")
-        if self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION (batch = '{batch}')").collect():
-            return
-        location = self._description()["location"]
-
         def write(values: _PartitionValues) -> str:
             partition = {"batch": batch, **dict(values)}
-            folder = f"{location}/{'-'.join(partition.values())}-{uuid.uuid4().hex[:12]}"
-            parts[values].write.parquet(folder)
-            named = ", ".join(f"{name} = {sql_string(value)}" for name, value in partition.items())
-            return f"PARTITION ({named}) LOCATION {sql_string(folder)}"
+            folder = self._write(parts[values], "-".join(partition.values()))
+            return f"{_partition(**partition)} LOCATION {sql_string(folder)}"
 
-        partitions = side_by_side(self.spark, *(partial(write, values) for values in parts))
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        if not self._has(batch):
+            self._create(*side_by_side(self.spark, *(partial(write, values) for values in parts)))
 
-    def _description(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+    def _has(self, batch: str) -> bool:
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"Not a batch name: {batch!r}")
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition(batch=batch)}")
+        return bool(listing.collect())
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0]
+        folder = f"{json.loads(described)['location']}/{label}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        return folder
+
+    def _create(self, *partitions: str) -> None:
+        """Add all of the partitions, or none if another job was first with any of them."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(partitions)}")
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+                raise
+
+
+def _partition(**values: str) -> str:
+    return f"PARTITION ({', '.join(f'{key} = {sql_string(v)}' for key, v in values.items())})"
 
 
 def _check_name(name: str) -> None:

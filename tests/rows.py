@@ -62,3 +62,10 @@ def plan_of(frame):
     with redirect_stdout(StringIO()) as output:
         frame.explain()
     return output.getvalue()
+
+
+def rows_scanned(frame):
+    """How many rows the file scans of a plan without shuffles deliver, before any filter."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -1,5 +1,6 @@
 """Stored indexes: their life cycle, upserts and refreshes, and searches on hand-checked pages."""
 
+import math
 from itertools import permutations
 
 import pytest
@@ -15,16 +16,17 @@ from pagesift import (
     search,
     search_and_suggest,
 )
+from pagesift.index.revision import Revision
+from pagesift.index.segments import worth_keeping
 from pagesift.index.settings import TEXT_FIELDS
 from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.search import score_all
 from pagesift.operators.upserts import merge, stamp_updates
 from pagesift.session import side_by_side
-from pagesift.sources.batch_table import BatchTable
 from tests.brute_force.indexing import field_stats, postings, term_counts
 from tests.builders import frame, page, update
-from tests.rows import assert_same_rows, plan_of, rows_of
+from tests.rows import assert_same_rows, plan_of, rows_of, rows_scanned
 
 PAGES = [
     page("gs://scans/log/a.pdf", 1, "The aircraft K417TS was inspected."),
@@ -43,6 +45,11 @@ def built(spark, name, pages=PAGES, **settings):
     return StoredIndex(spark, name)
 
 
+def rewrite(index, minutes, **bodies):
+    rescans = [update(minutes, uri, 1, body, minutes) for uri, body in bodies.items()]
+    index.upsert(stamp_updates(frame(index.spark, "page_updates", rescans)))
+
+
 @pytest.fixture(scope="module", params=["stored", "scan"])
 def small_index(request, spark):
     if request.param == "stored":
@@ -117,6 +124,29 @@ def test_few_keys_reach_the_scan_and_other_fields_are_refused(spark, database):
         autocomplete(index, "q")
 
 
+def test_scans_skip_most_of_the_index_for_one_key_and_for_many(spark, database):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    pages = [page("a", n, f"w{n:04} w{n + 1:04}") for n in range(2000)]
+    index = built(session, f"{database}.scans", pages, fields=("body", "autocomplete"))
+    for numbers in ([700], [*range(1, 60), *range(1940, 2000)]):
+        words = session.createDataFrame([(f"w{n:04}",) for n in numbers], "term string")
+        found = index.excerpt(Lookup.measure(words), "body").postings
+        assert found.count() == 2 * len(numbers) <= rows_scanned(found) < 4000 / 3
+
+
+def test_autocomplete_reads_each_table_of_phrases_once(spark, database, monkeypatch):
+    index, read_phrases, tables = built(spark, f"{database}.scans"), StoredIndex._phrases, []
+
+    def noted(self, table, leads):
+        tables.append(table.name)
+        return read_phrases(self, table, leads)
+
+    monkeypatch.setattr(StoredIndex, "_phrases", noted)
+    assert autocomplete(index, "quick i").count() == 5
+    assert sorted(tables) == [f"{index.name}__postings", f"{index.name}__terms"]
+
+
 def test_neither_postings_nor_hits_are_shuffled(spark, small_index):
     assert "Exchange" not in plan_of(small_index.postings(*TEXT_FIELDS))
     questions = full_text_questions(small_index, "quick aircraft")
@@ -163,7 +193,7 @@ def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, databa
 
     index.upsert(first)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(BatchTable, "set_properties", lambda *_: 1 / 0)
+        patch.setattr(Revision, "field_changes", lambda *_: 1 / 0)
         index.refresh()
     assert_same_rows(StoredIndex(spark, index.name).postings("body"), postings(odd.pages, ["body"]))
 
@@ -175,7 +205,7 @@ def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, databa
         other_handle.refresh()
 
     side_by_side(spark, lambda: write_and_refresh(second), lambda: write_and_refresh(third))
-    index.refresh()
+    index = StoredIndex(spark, index.name)
 
     merged = odd.merge_pages()
     assert_same_rows(index.searchable_pages(), merged)
@@ -192,6 +222,65 @@ def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, databa
     assert_same_rows(search(index, "quick engine sheet"), search(rebuilt, "quick engine sheet"))
 
 
+def test_a_slow_refresh_does_not_undo_faster_ones(spark, database, monkeypatch):
+    slow = built(spark, f"{database}.scans", [page("a", 1, "first")], fields=("body",))
+    fast = StoredIndex(spark, slow.name)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        for minutes, bodies in ((2, {"a": "newtext"}), (3, {"b": "second"})):
+            rewrite(fast, minutes, **bodies)
+            fast.refresh()
+        return Revision.field_changes(*arguments)
+
+    rewrite(slow, 1, a="oldtext")
+    monkeypatch.setattr(Revision, "field_changes", overtaken)
+    slow.refresh()
+    reader = StoredIndex(spark, slow.name)
+    for rows in (reader.postings("body"), reader.term_stats("body")):
+        assert sorted(row["term"] for row in rows_of(rows)) == ["newtext", "second"]
+
+
+def test_a_search_costs_no_more_after_thirty_refreshes_than_after_three(spark, database):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    index = StoredIndex.create(session, f"{database}.scans", Settings(fields=("body",), stem=False))
+
+    def cost(label):
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", label)
+        rows_of(search(index, "engine"))
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs = len(session.sparkContext.statusTracker().getJobIdsForGroup(label))
+        return n_jobs, plan_of(index.postings("body")).count("\n")
+
+    costs = []
+    for minutes in range(1, 31):
+        rewrite(index, minutes, status=f"s{minutes}", **{f"p{minutes % 20}": f"engine v{minutes}"})
+        index.refresh()
+        if minutes in (3, 30):
+            costs.append(cost(f"{database}-{minutes}"))
+    assert all(0 < late <= early for early, late in zip(*costs))
+
+    pages = [page(f"p{n % 20}", 1, f"engine v{n}") for n in range(11, 31)]
+    expected = list(postings([*pages, page("status", 1, "s30")], ["body"], stem=False))
+    assert_same_rows(StoredIndex(session, index.name).postings("body"), expected)
+    index.compact()
+    compacted = StoredIndex(session, index.name).postings("body")
+    assert_same_rows(compacted, expected)
+    assert rows_scanned(compacted) == len(expected)
+
+
+def test_segments_stay_few_and_pages_are_seldom_indexed_again():
+    sizes, n_indexed, n_refreshes = [], 0, 100_000
+    for _ in range(n_refreshes):
+        n_kept = worth_keeping(sizes, 1)
+        sizes[n_kept:] = [1 + sum(sizes[n_kept:])]
+        n_indexed += sizes[-1]
+        assert len(sizes) <= math.log2(n_refreshes)
+    assert n_indexed <= n_refreshes * math.log2(n_refreshes)
+
+
 @pytest.mark.parametrize("max_words", [1, 3])
 def test_completions_follow_rewritten_pages_and_the_phrase_length(spark, database, max_words):
     settings = dict(fields=("autocomplete",), max_phrase_words=max_words, stop_words=())
