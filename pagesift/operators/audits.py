@@ -67,4 +67,4 @@ def files_never_announced(
     """
     announced = announced_paths(messages).select("path").distinct()
     paths = shuffle_join(storage.match(pattern).select("path"), announced, "path", "left_anti")
-    return Screening(storage.fetch(materialize(paths)), objects).outcomes("modified_at")
+    return Screening(storage.fetch(materialize(paths)), storage, objects).outcomes("modified_at")

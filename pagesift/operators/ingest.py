@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.json_values import pointer_steps
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.envelopes import SOURCE_POINTER, parse_envelopes, split_responses
-from pagesift.operators.joins import Lookup
+from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.metadata import attach_objects, metadata_fields
 from pagesift.operators.upserts import changed_columns, stamp
 from pagesift.schemas import (
@@ -23,10 +24,10 @@ from pagesift.schemas import (
     REJECT,
     UNREADABLE_FILE,
 )
-from pagesift.scratch import materialize
+from pagesift.scratch import materialize, stage
 from pagesift.session import side_by_side
 from pagesift.sources.batch_table import BatchTable, new_batch_name
-from pagesift.sources.storage import Storage
+from pagesift.sources.storage import Storage, TableStorage
 
 # Rejects with these reasons hold the file's text, so they can be tried again without the file.
 _RETRYABLE = (INVALID_JSON, MISSING_KEY, METADATA_NOT_FOUND)
@@ -58,21 +59,30 @@ DEFAULT_OPTIONS = IngestOptions()
 
 
 class Screening:
-    """Files (``path, modified_at, payload``), each parsed once and either accepted or rejected."""
+    """Files (``path, modified_at, payload``), each parsed once and either accepted or rejected.
+
+    Of well-formed files, ``store`` keeps the pages and not the text. The few that then turn out to
+    name no object are fetched from ``storage`` again for their rejects.
+    """
 
     def __init__(
-        self, files: DataFrame, objects: DataFrame, options: IngestOptions = DEFAULT_OPTIONS
+        self,
+        files: DataFrame,
+        storage: Storage,
+        objects: DataFrame,
+        options: IngestOptions = DEFAULT_OPTIONS,
+        store: Callable[[DataFrame], DataFrame] = stage,
     ):
-        self._options = options
-        unreadable = F.when(F.col("payload").isNull(), UNREADABLE_FILE)
-        parsed = parse_envelopes(files, options.key_pointer)
-        self._envelopes = materialize(
-            parsed.withColumn("error_message", F.coalesce(unreadable, "error_message"))
-        )
-
-        # Verdicts are reached on a narrow copy, so the texts are read only to be written out.
-        n_records = F.size("responses").cast("long")
-        heads = self._envelopes.withColumn("n_records", n_records).drop("payload", "responses")
+        self._storage, self._options = storage, options
+        error = F.coalesce(F.when(F.col("payload").isNull(), UNREADABLE_FILE), "error_message")
+        kept = {
+            "error_message": error,
+            "payload": F.when(error.isNotNull(), F.col("payload")),
+            "n_records": F.size("responses").cast("long"),
+        }
+        self._envelopes = store(parse_envelopes(files, options.key_pointer).withColumns(kept))
+
+        heads = self._envelopes.drop("payload", "responses")
         typed = objects.select("*", *metadata_fields(F.col("metadata"))).drop("metadata")
         found = F.col("found")
         if options.objects_as_of_file:
@@ -89,8 +99,11 @@ class Screening:
 
     def rejects(self) -> DataFrame:
         """One reject per refused file, with its untouched text."""
-        refused = self._verdicts.derive(lambda rows: rows.where("error_message IS NOT NULL"))
-        return refused.join(self._envelopes.select("path", "payload"), "path").select(
+        refused = self._verdicts.frame.where("error_message IS NOT NULL")
+        orphans = refused.where(F.col("error_message") == METADATA_NOT_FOUND).select("path")
+        malformed = self._envelopes.where("error_message IS NOT NULL").select("path", "payload")
+        texts = malformed.union(self._storage.fetch(orphans).select("path", "payload"))
+        return shuffle_join(refused, texts, "path", "left").select(
             F.lit(None).cast("long").alias("message_id"),
             "path",
             F.col("modified_at").alias("version"),
@@ -125,7 +138,7 @@ def ingest_files(
     ``objects`` lists the scanned objects: a unique ``uri`` and a ``metadata`` map. A pattern that
     fits no file raises ``FileNotFoundError``; a bad file never stops the run.
     """
-    screening = Screening(storage.read(pattern), objects, options)
+    screening = Screening(storage.read(pattern), storage, objects, options)
     if screening.n_files == 0:
         raise FileNotFoundError(f"No file fits {pattern!r}")
     batch = new_batch_name()
@@ -151,7 +164,8 @@ def retry_rejected(
         F.col("json_payload").alias("payload"),
     )
     newest = rejects.where(retryable).groupBy("path").agg(F.max(attempt).alias("attempt"))
-    screening = Screening(newest.select("path", "attempt.*"), objects, options)
+    files = newest.select("path", "attempt.*")
+    screening = Screening(files, TableStorage(files), objects, options)
     remaining = screening.rejects().union(rejects.where(~retryable).select(*REJECT.fieldNames()))
     store_batch(new_batch_name(), screening, remaining, index, rejects_table, options)
     return screening.outcomes("first_error").select(
@@ -191,13 +205,12 @@ def sync_metadata(
     )
     sent = {name: F.col("edit")[name] for name in METADATA_COLUMNS}
     held = {name: F.col(name) for name in METADATA_COLUMNS}
-    compared = edits.join(index.pages().select("id", "uri", *METADATA_COLUMNS), "uri").select(
-        "id",
-        *(F.coalesce(sent[name], held[name]).alias(name) for name in METADATA_COLUMNS),
-        changed_columns(sent, held).alias("changed"),
-    )
-    changes = materialize(compared.where(F.size("changed") > 0))
-    index.upsert(stamp(changes, options.now()))
+    compared = edits.join(index.pages().select("id", "uri", *METADATA_COLUMNS), "uri")
+    changed = compared.withColumn("changed", changed_columns(sent, held))
+    changes = materialize(changed.where(F.size("changed") > 0))
+    # Only what the object sent gets a new stamp, so a late update can still fill in the rest.
+    index.upsert(stamp(changes.select("id", "edit.*"), options.now()))
     if options.refresh:
         index.refresh()
-    return changes
+    current = (F.coalesce(sent[name], held[name]).alias(name) for name in METADATA_COLUMNS)
+    return changes.select("id", *current, "changed")

@@ -42,7 +42,8 @@ def ingest_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_batch_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest all result files, and return those that were set aside, with text and reason."""
-    return _ingest(inputs.empty_index(spark), sf_dir).drop("message_id", "version")
+    rejects = _ingest(inputs.empty_index(spark), sf_dir, options=inputs.WITHOUT_REFRESH)
+    return rejects.drop("message_id", "version")
 
 
 def ingest_compressed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,8 +62,8 @@ def ingest_into_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_then_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From result files to each saved search's best pages and their thumbnails, in one run."""
-    index = inputs.empty_index(spark, inputs.RANKED_ONLY)
-    _ingest(index, sf_dir, options=IngestOptions(clock=inputs.CLOCK))
+    index = inputs.empty_index(spark)
+    _ingest(index, sf_dir)
     results = search(index, inputs.saved_searches(spark, sf_dir), highlight=False)
     return inputs.per_search(results).select(
         "search_id", "rank", "id", "uri", "page", "title", "score", "total_hits", "thumbnails"
@@ -72,9 +73,10 @@ def ingest_then_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retry_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest each file against the objects of its time, then retry the rejects against today's."""
     index = inputs.empty_index(spark)
-    rejects = _ingest(index, sf_dir, options=replace(inputs.RECORDS_ONLY, objects_as_of_file=True))
+    first_attempt = replace(inputs.WITHOUT_REFRESH, objects_as_of_file=True)
+    rejects = _ingest(index, sf_dir, options=first_attempt)
     objects = inputs.scan_objects(spark, sf_dir)
-    return retry_rejected(rejects, objects, index, f"{index.name}_remaining", inputs.RECORDS_ONLY)
+    return retry_rejected(rejects, objects, index, f"{index.name}_remaining", inputs.FIXED_CLOCK)
 
 
 def match_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,7 +173,7 @@ def _ingest(
     index: StoredIndex,
     folder: str,
     table: str = "ocr_files",
-    options: IngestOptions = inputs.RECORDS_ONLY,
+    options: IngestOptions = inputs.FIXED_CLOCK,
 ) -> DataFrame:
     storage = inputs.result_storage(index.spark, folder, table)
     objects = inputs.scan_objects(index.spark, folder)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.index.scan import ScanIndex
-from pagesift.index.settings import DEFAULT_SETTINGS, RANKED_FIELDS, Settings
 from pagesift.index.stored import StoredIndex
 from pagesift.operators.ingest import IngestOptions, Screening
 from pagesift.operators.partitioning import use_all_cores
@@ -20,9 +19,9 @@ from pagesift.streaming.batches import Progress
 ALL_FILES = "**"
 # A fixed clock makes the results repeatable.
 CLOCK = datetime(2024, 8, 1, tzinfo=UTC)
-# For jobs that read back page records and never search them.
-RECORDS_ONLY = IngestOptions(clock=CLOCK, refresh=False)
-RANKED_ONLY = Settings(fields=RANKED_FIELDS)
+FIXED_CLOCK = IngestOptions(clock=CLOCK)
+# For jobs that report only what was refused.
+WITHOUT_REFRESH = IngestOptions(clock=CLOCK, refresh=False)
 
 
 def text_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,19 +33,24 @@ def scan_index(spark: SparkSession, folder: str) -> ScanIndex:
     return ScanIndex(text_pages(spark, folder))
 
 
-def empty_index(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> StoredIndex:
-    return StoredIndex.create(spark, f"{new_database(spark)}.scans", settings)
+def empty_index(spark: SparkSession) -> StoredIndex:
+    return StoredIndex.create(spark, f"{new_database(spark)}.scans")
 
 
-def loaded_index(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
-) -> StoredIndex:
+def loaded_index(spark: SparkSession, folder: str) -> StoredIndex:
     """A new stored index that holds the indexed pages and has not been refreshed."""
-    index = empty_index(spark, settings)
+    index = empty_index(spark)
     index.load(text_pages(spark, folder))
     return index
 
 
+def built_index(spark: SparkSession, folder: str) -> StoredIndex:
+    """A new stored index in which the indexed pages are searchable."""
+    index = loaded_index(spark, folder)
+    index.refresh()
+    return index
+
+
 def rejects_table(index: StoredIndex) -> str:
     return f"{index.name}_rejects"
 
@@ -64,7 +68,8 @@ def scan_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screened_files(spark: SparkSession, folder: str) -> Screening:
-    return Screening(result_files(spark, folder), scan_objects(spark, folder), RECORDS_ONLY)
+    storage = result_storage(spark, folder)
+    return Screening(storage.read(ALL_FILES), storage, scan_objects(spark, folder), FIXED_CLOCK)
 
 
 def requests_of(spark: SparkSession, folder: str, kind: str) -> DataFrame:

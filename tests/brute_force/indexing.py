@@ -130,7 +130,7 @@ class IndexJobs(IngestJobs):
         return field_stats(self.pages)
 
     def compact_index(self):
-        return field_stats(self.merge_pages())[:2]
+        return field_stats(self.merge_pages())
 
     def reindex_with_settings(self):
         for name, settings in (("old", {}), ("new", {"stem": False, "max_words": 3})):

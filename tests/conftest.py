@@ -10,6 +10,12 @@ from tests.brute_force.search import Jobs
 from tests.builders import write_folder
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -45,13 +51,13 @@ def large_spark(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The sample archive, with brute-force versions of the jobs over it."""
-    return Jobs(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Jobs(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """An archive with enough documents to judge the learned models."""
-    return Jobs(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Jobs(data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

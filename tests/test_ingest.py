@@ -1,7 +1,9 @@
 """Reading real files, keying by other pointers, and the batch entry point. Files are made up."""
 
+import bz2
 import gzip
 import os
+import zlib
 
 import pytest
 
@@ -15,9 +17,11 @@ from pagesift import (
     search,
 )
 from pagesift.operators.envelopes import validate
-from pagesift.operators.ingest import retry_rejected, sync_metadata
+from pagesift.operators.ingest import Screening, retry_rejected, sync_metadata
 from pagesift.operators.json_documents import extract_keys
-from tests.builders import at, frame, scan, scan_object
+from pagesift.operators.upserts import stamp_updates
+from pagesift.sources.compression import unpack
+from tests.builders import at, frame, page, scan, scan_object, update
 from tests.rows import assert_same_rows, rows_of
 
 A, B = "gs://scans/a.pdf", "gs://scans/b.pdf"
@@ -82,7 +86,7 @@ def test_a_folder_becomes_searchable(spark, storage, database):
     for _ in range(2):
         rejects = ingest_files(storage, "gs://bucket/out/**", objects, index, f"{database}.rejects")
 
-    pages = {(page["uri"], page["page"]): page["body"] for page in rows_of(index.pages())}
+    pages = {(row["uri"], row["page"]): row["body"] for row in rows_of(index.pages())}
     assert pages == {(A, 1): "newer engine log", (A, 2): "second page", (B, 1): "hidden\r\nname"}
     assert sorted((row["path"], row["error_message"]) for row in rows_of(rejects)) == [
         ("gs://bucket/out/.empty.json", "Missing key element"),
@@ -94,6 +98,66 @@ def test_a_folder_becomes_searchable(spark, storage, database):
         ingest_files(storage, "gs://bucket/*.pdf", objects, index, f"{database}.rejects")
 
 
+def test_every_listed_file_is_accepted_or_rejected(spark, tmp_path, database):
+    deep = tmp_path.joinpath(*["d" * 200] * 6)
+    deep.mkdir(parents=True)
+    (deep / "long.json").write_text(scan(A, "far down"))
+    (tmp_path / "gone.json").symlink_to(tmp_path / "nowhere")
+    index = StoredIndex.create(spark, f"{database}.scans")
+    objects = frame(spark, "scan_objects", [scan_object(A)])
+    storage, pattern = FileStorage(spark), f"{tmp_path}/../{tmp_path.name}/**"
+    rejects = ingest_files(storage, pattern, objects, index, f"{database}.bad", NO_REFRESH)
+    assert [row["body"] for row in rows_of(index.pages())] == ["far down"]
+    assert [row["error_message"] for row in rows_of(rejects)] == ["Unreadable file"]
+
+
+def test_a_flat_folder_is_listed_in_several_batches(spark, tmp_path):
+    for number in range(12_000):
+        (tmp_path / f"{number}.json").touch()
+    assert FileStorage(spark).match(f"{tmp_path}/*").distinct().count() == 12_000
+
+
+@pytest.mark.parametrize(("suffix", "codec"), [("gz", gzip), ("bz2", bz2), ("deflate", zlib)])
+def test_damage_in_any_member_makes_an_archive_unreadable(spark, suffix, codec):
+    first, second = codec.compress(b"first half "), codec.compress(b"second half")
+    expected = {
+        first + second: "first half second half",
+        first + second[:-1]: None,
+        first + second[:14] + bytes([second[14] ^ 255]) + second[15:]: None,
+        first + b"junk": None,
+    }
+    files = [{"path": f"x.{suffix}", "content": content} for content in expected]
+    found = unpack(frame(spark, "packed_files", files).selectExpr("*", "content AS given"))
+    assert {row["given"]: row["payload"] for row in rows_of(found)} == expected
+
+
+def test_size_and_depth_do_not_make_a_file_invalid(spark):
+    def nested(depth):
+        return scan(A, "deep")[:-1] + f', "extra": {"[" * depth}{"]" * depth}}}'
+
+    payloads = {"large": scan(A, "x" * 21_000_000), "deep": nested(1500), "abyss": nested(10**6)}
+    files = frame(spark, "ocr_files", [{"path": k, "payload": v} for k, v in payloads.items()])
+    objects = frame(spark, "scan_objects", [scan_object(A)])
+    screening = Screening(files, TableStorage(files), objects)
+    lengths = screening.records().selectExpr("path", "length(body)").collect()
+    assert dict(lengths) == {"large": 21_000_000, "deep": 4}
+    reasons = screening.rejects().select("path", "error_message").collect()
+    assert dict(reasons) == {"abyss": "Json nested too deeply"}
+    assert screening._envelopes.where("payload IS NOT NULL").count() == 1
+
+
+def test_a_metadata_sync_and_a_late_update_agree_in_either_order(spark, database):
+    objects = frame(spark, "scan_objects", [scan_object(A, filename="a.pdf")])
+    late = stamp_updates(frame(spark, "page_updates", [update(1, A, 1, "text", 5, title="New")]))
+    steps = [lambda to: sync_metadata(objects, to, NO_REFRESH), lambda to: to.upsert(late)]
+    for name, ordered in (("sync_first", steps), ("sync_last", steps[::-1])):
+        index = StoredIndex.create(spark, f"{database}.{name}")
+        index.load(frame(spark, "indexed_pages", [page(A, 1, "text", title="Old")]))
+        for step in ordered:
+            step(index)
+        assert index.pages().select("filename", "title").collect() == [("a.pdf", "New")]
+
+
 def test_a_recovered_file_keeps_its_place_in_time(spark, database):
     old = scan(A, "stale", "recovered").replace(A, B, 1)
     texts = [old, scan(A, "current"), "{"]
@@ -107,7 +171,7 @@ def test_a_recovered_file_keeps_its_place_in_time(spark, database):
     only_a = objects.where(objects.uri == A)
     rejects = ingest_files(storage, "*", only_a, index, f"{database}.first", NO_REFRESH)
     retry_rejected(rejects, objects, index, f"{database}.second", NO_REFRESH)
-    assert sorted(page["body"] for page in rows_of(index.pages())) == ["current", "recovered"]
+    assert sorted(row["body"] for row in rows_of(index.pages())) == ["current", "recovered"]
     assert [row["json_payload"] for row in rows_of(spark.table(f"{database}.second"))] == ["{"]
 
 
@@ -119,7 +183,7 @@ def test_synced_metadata_is_stored_and_settles(spark, odd, database):
         row["id"]: row for row in rows_of(sync_metadata(objects, index, NO_REFRESH).drop("changed"))
     }
     assert edits
-    assert_same_rows(index.pages(), [page | edits.get(page["id"], {}) for page in odd.pages])
+    assert_same_rows(index.pages(), [row | edits.get(row["id"], {}) for row in odd.pages])
     assert sync_metadata(objects, index, NO_REFRESH).isEmpty()
 
 
