@@ -1,7 +1,9 @@
 """Showing where a query matched. Only the few hits that are returned are ever highlighted."""
 
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,24 +29,23 @@ def with_pages(index: Index, hits: DataFrame) -> DataFrame:
 
 
 def with_highlights(index: Index, hits: DataFrame, queries: DataFrame) -> DataFrame:
-    """Add the page record, the body's ``n_matches`` and its marked ``fragments`` to the hits."""
-    asked = shuffle_join(hits, queries.select("query", "words"), "query")
-    return highlight(with_pages(index, asked), index.settings)
+    """Add the page record, the body's ``n_matches`` and its marked ``fragments`` to the hits.
 
-
-def highlight(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Mark the words of ``body`` that have the same term as one of the query's ``words``.
-
-    Fragments are plain text apart from the marks; escape them before showing them as HTML.
+    A word is marked if it has the same term as one of the query's ``words``. Each page is analysed
+    once, however many queries hit it. Fragments are plain text apart from the marks; escape them
+    before showing them as HTML.
     """
-    page_words = F.array_join(settings.split(F.col("_lowered")), " ")
-    marked = _marker(settings)("_text", "_lowered", page_words, "words")
-    return (
-        rows.withColumn("_text", strip_markup(F.col("body")))
+    asked = Lookup.store(shuffle_join(hits, queries.select("query", "words"), "query"))
+    analyzed = (
+        asked.sift(index.searchable_pages(asked), "id")
+        .withColumn("_text", strip_markup(F.col("body")))
         .withColumn("_lowered", lower_case(F.col("_text")))
-        .withColumn("_marked", marked)
-        .select(*rows.drop("words").columns, "_marked.*")
+        .withColumn("_split", F.array_join(index.settings.split(F.col("_lowered")), " "))
     )
+    used_up = ("_text", "_lowered", "_split", "words")
+    marks = _marker(index.settings)("id", *used_up)
+    marked = asked.join(analyzed, "id").withColumn("_marks", marks)
+    return marked.select("*", "_marks.*").drop("_marks", *used_up)
 
 
 def _marker(settings: Settings) -> Callable[..., Column]:
@@ -52,17 +53,24 @@ def _marker(settings: Settings) -> Callable[..., Column]:
     result_type = to_arrow_type(_HIGHLIGHT)
 
     @F.arrow_udf(_HIGHLIGHT)
-    def mark(text: pa.Array, lowered: pa.Array, words: pa.Array, query: pa.Array) -> pa.Array:
+    def mark(
+        ids: pa.Array, texts: pa.Array, lowered: pa.Array, split: pa.Array, queries: pa.Array
+    ) -> pa.Array:
         @cache
         def term_of(word: str) -> str | None:
             return None if word in stop_words else stem(word) if is_stemmed else word
 
-        def mark_page(text: str, lowered: str, joined_words: str, query: list[str]) -> tuple:
-            words, terms = joined_words.split(" "), set(map(term_of, query))
-            matches = [at for at, term in enumerate(map(term_of, words)) if term in terms]
-            return len(matches), cut_fragments(text, *word_offsets(lowered, words), matches)
-
-        columns = (column.to_pylist() for column in (text, lowered, words, query))
-        return pa.array(map(mark_page, *columns), result_type)
+        page_of, asked = ids.to_pylist().__getitem__, queries.to_pylist()
+        marks = [None] * len(ids)
+        for _, (first, *others) in groupby(sorted(range(len(ids)), key=page_of), page_of):
+            text, words = texts[first].as_py(), split[first].as_py().split(" ")
+            offsets, places = word_offsets(lowered[first].as_py(), words), defaultdict(list)
+            for at, term in enumerate(map(term_of, words)):
+                places[term].append(at)
+            for row in (first, *others):
+                terms = set(map(term_of, asked[row]))
+                matches = sorted(at for term in terms for at in places[term])
+                marks[row] = len(matches), cut_fragments(text, *offsets, matches)
+        return pa.array(marks, result_type)
 
     return mark

@@ -12,8 +12,8 @@ from pagesift.index.base import Index
 from pagesift.index.settings import BODY, RANKED_FIELDS
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.partitioning import sharded
-from pagesift.operators.questions import Questions, Requests, digest
-from pagesift.operators.top_k import top_k_with_total
+from pagesift.operators.questions import Questions, Requests
+from pagesift.operators.top_k import top_k, top_k_with_total
 from pagesift.scratch import materialize
 
 K1 = 1.2
@@ -23,8 +23,10 @@ TOP_HITS = 10
 # Up to this many pairs of query term and posting, the best hits are simply cut from all hits.
 DIRECT_PAIRS_SETTING = "spark.pagesift.directPairs"
 DEFAULT_DIRECT_PAIRS = 50_000_000
-# What a page costs that is scored for one query alone, compared with one that is scored in bulk.
-_RESCORING_COST = 8
+# Postings are joined by tier of impact, so that weak ones never meet a query that skips them.
+_TIERS_PER_UNIT = 16
+# Scores are rounded, so a page this far below a floor may still tie with it.
+_ROUNDING_SLACK = 2e-6
 
 
 def full_text_questions(index: Index, requests: Requests, **more_parts: Column) -> Questions:
@@ -56,13 +58,14 @@ class Ranking:
             raise ValueError(f"Only {RANKED_FIELDS} can be ranked, not {fields}")
         self._hit_key = ("query", "id", *page_columns)
         self._join_key = ("field", "term", *same)
-        self._condition = F.lit(True) if condition is None else condition
+        self._condition = condition
 
         term = F.explode(index.settings.stems(F.col("words")))
         occurring = queries.withColumn("term", term).drop("words")
         terms = Lookup.store(occurring.groupBy(*occurring.columns).count())
-        self._postings, page_counts, lengths = index.excerpt(terms, *fields)
+        postings, page_counts, lengths = index.excerpt(terms, *fields)
         sizes = {field: (n_docs, n_tokens) for field, n_docs, n_tokens in lengths.collect()}
+        self._postings = _with_impacts(postings, sizes)
         counts = terms.derive(lambda _: page_counts, growth=len(fields))
         self._terms = terms.derive(lambda t: _weigh(counts.join(t, "term"), sizes), len(fields))
         self._most_pairs = terms.n_rows * sum(n_docs for n_docs, _ in sizes.values())
@@ -82,48 +85,62 @@ class Ranking:
         """Each query's best hits by score, then id, with their ``rank`` and its ``total_hits``."""
         settings = self._postings.sparkSession.conf
         limit = int(settings.get(DIRECT_PAIRS_SETTING, str(DEFAULT_DIRECT_PAIRS)))
-        if self._most_pairs > limit:
+        # Under a condition of its own, a query learns nothing from the best pages of a term.
+        if self._most_pairs > limit and self._condition is None:
             self._terms = Lookup.store(self._terms.frame)
             if (self._terms.frame.agg(F.sum("df")).first()[0] or 0) > limit:
-                return self._best_through_cores(size)
-        return _cut(self.hits(), size)
+                return self._best_by_max_score(size)
+        best = top_k_with_total(self.hits(), ["query"], _best_first(), size)
+        return best.withColumnRenamed("total", "total_hits")
 
-    def _best_through_cores(self, size: int) -> DataFrame:
-        """``best`` without pairing every query that has a common term with every page that has it.
+    def _best_by_max_score(self, size: int) -> DataFrame:
+        """``best`` without scoring the pages that cannot be among them (Turtle and Flood, 1995).
 
-        A query's *core* is all but its much rarer terms, and each distinct core is ranked once.
-        A page without any of the rare terms scores just as it does for the core. So a query's best
-        hits are among its core's best and the few pages with a rare term, which are scored in full.
+        The best pages of each term give every query a floor that ``size`` of its pages reach. A
+        page can reach it only if its rarest term, helped by all commoner ones at their peak, does.
         """
-        terms = Lookup.store(_with_cores(self._terms.frame))
-        cores = terms.derive(lambda rows: rows.where(~F.col("is_rare")).drop("query").distinct())
-        as_queries = cores.derive(lambda rows: rows.withColumnRenamed("core", "query"))
-        core_hits = _cut(self._hits(as_queries), size)
-        inherited = (
-            Lookup.store(core_hits.withColumnRenamed("query", "core"))
-            .join(terms.frame.select("query", "core").distinct(), "core")
-            .withColumn("n_hits", F.expr("IF(rank = 1, total_hits, 0)"))
+        key, page = self._join_key, self._hit_key[1:]
+        postings = materialize(self._scoped.select(*key, *page, "impact"))
+        strongest = [F.desc("impact"), "id"]
+        champions = materialize(top_k_with_total(sharded(postings, "id"), key, strongest, size))
+        known_hits = self._scores(sharded(self._matches(self._terms, champions), "id"))
+        last_known = top_k(known_hits, ["query"], _best_first(), size).where(F.col("rank") == size)
+        peaks = champions.where("rank = 1").selectExpr(*key, "impact AS peak", "total AS n_pages")
+        terms = Lookup.store(_with_least_impacts(self._terms.join(peaks, key), last_known))
+
+        matches = sharded(self._contending_matches(terms, postings), "id")
+        best = top_k(self._scores(matches), ["query"], _best_first(), size).drop("shard")
+        return shuffle_join(best, self._total_hits(terms, postings), "query")
+
+    def _contending_matches(self, terms: Lookup, postings: DataFrame) -> DataFrame:
+        """All matches of the pages on which some term has its ``least_impact``."""
+        key, columns = self._join_key, (*self._hit_key, "field", "weight", "impact")
+        tiers = F.sequence(_tier(F.greatest("least_impact", F.lit(0))), _tier(F.col("peak")))
+        asking = terms.frame.where("least_impact <= peak").withColumn("tier", F.explode(tiers))
+        tiered = postings.withColumn("tier", _tier(F.col("impact")))
+        strong = Lookup.store(asking).join(tiered, [*key, "tier"]).where("impact >= least_impact")
+        strong = materialize(strong.select(*columns))
+
+        cut_short = terms.derive(lambda rows: rows.where("least_impact > 0"))
+        probes = Lookup.store(cut_short.join(strong.select("query", "id").distinct(), "query"))
+        weak = probes.join(postings, [*key, "id"]).where("impact < least_impact")
+        return strong.union(weak.select(*columns))
+
+    def _total_hits(self, terms: Lookup, postings: DataFrame) -> DataFrame:
+        """One term's pages are known. Those of several are united as bitmaps, 64 at a time."""
+        key = self._join_key
+        alone = terms.frame.where("n_terms = 1").select("query", "n_pages")
+        several = terms.derive(lambda rows: rows.where("n_terms > 1").select("query", *key))
+        number = F.dense_rank().over(Window.partitionBy("shard").orderBy("id"))
+        bitmaps = (
+            sharded(several.sift(postings.select(*key, "id"), key), "id")
+            .withColumn("number", number)
+            .groupBy("shard", F.expr("number DIV 64 AS word"), *key)
+            .agg(F.expr("bit_or(shiftleft(1L, number % 64)) AS bits"))
         )
-
-        contenders = inherited.unionByName(self._rescored(terms, cores), allowMissingColumns=True)
-        is_rescored = F.col("rank").isNull()
-        distinct = sharded(contenders, "id").groupBy("shard", *self._hit_key).agg(
-            F.max_by("score", is_rescored).alias("score"),
-            F.max_by("best_field", is_rescored).alias("best_field"),
-            F.sum("n_hits").alias("n_hits"),
-        )
-        return _cut(distinct, size, "n_hits")
-
-    def _rescored(self, terms: Lookup, cores: Lookup) -> DataFrame:
-        """The hits that hold a rare term; ``n_hits`` is 1 for those that the core does not find."""
-        columns = (*self._hit_key, "core", "is_rare", "field", "weight", "avgdl", "tf", "dl")
-        rare_terms = terms.derive(lambda rows: rows.where("is_rare"))
-        by_rare_terms = materialize(self._matches(rare_terms, self._scoped).select(*columns))
-        pages = by_rare_terms.select(*self._hit_key, "core").distinct()
-        to_check = Lookup.store(cores.join(pages, "core"))
-        by_core_terms = to_check.join(self._postings, ["field", "term", "id"]).select(*columns)
-        matches = sharded(by_rare_terms.union(by_core_terms), "id")
-        return self._scores(matches, n_hits=F.every("is_rare").cast("long"))
+        united = several.join_once(bitmaps, key).groupBy("shard", "word", "query")
+        counts = united.agg(F.expr("bit_count(bit_or(bits))")).drop("shard", "word")
+        return alone.union(counts).groupBy("query").agg(F.sum("n_pages").alias("total_hits"))
 
     def _hits(self, terms: Lookup) -> DataFrame:
         """While the terms can be broadcast only the postings are moved, not their many matches."""
@@ -132,12 +149,12 @@ class Ranking:
         return self._scores(sharded(self._matches(terms, self._scoped), "id"))
 
     def _matches(self, terms: Lookup, postings: DataFrame) -> DataFrame:
-        return terms.join(postings, self._join_key).where(self._condition)
+        matches = terms.join(postings, self._join_key)
+        return matches if self._condition is None else matches.where(self._condition)
 
-    def _scores(self, matches: DataFrame, **more: Column) -> DataFrame:
-        """Sum matches to hits, with ``more`` aggregates."""
-        saturation = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-        gain = F.col("weight") * F.col("tf") * (K1 + 1) / saturation
+    def _scores(self, matches: DataFrame) -> DataFrame:
+        """Sum ``sharded`` matches to hits."""
+        gain = F.col("weight") * F.col("impact")
         sums = {
             f"{field}_score": six_decimals(F.sum(F.when(F.col("field") == field, gain)))
             for field in self._fields
@@ -146,32 +163,46 @@ class Ranking:
         best_field = F.coalesce(*(F.when(F.col(f"{f}_score") == score, f) for f in self._fields))
         return (
             matches.groupBy("shard", *self._hit_key)
-            .agg(*(aggregate.alias(name) for name, aggregate in (sums | more).items()))
+            .agg(*(aggregate.alias(name) for name, aggregate in sums.items()))
             .withColumns({"score": score, "best_field": best_field})
             .drop(*sums)
         )
 
 
+def _per_field(values: dict[str, float]) -> Column:
+    chosen = (F.when(F.col("field") == field, value) for field, value in values.items())
+    return F.coalesce(*chosen, F.lit(None).cast("double"))
+
+
 def _weigh(terms: DataFrame, sizes: dict[str, tuple[int, int]]) -> DataFrame:
-    """Add what a term contributes on any page: its ``weight``, and its field's ``avgdl``."""
-    n_docs = avgdl = F.lit(None).cast("double")
-    for field, (pages, tokens) in sizes.items():
-        n_docs = F.when(F.col("field") == field, pages).otherwise(n_docs)
-        avgdl = F.when(F.col("field") == field, tokens / max(pages, 1)).otherwise(avgdl)
+    """Add a term's ``weight`` in its query, which does not depend on the page."""
+    n_docs = _per_field({field: pages for field, (pages, _) in sizes.items()})
     rarity = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    return terms.withColumns({"weight": F.col("count") * rarity, "avgdl": avgdl}).drop("count")
+    return terms.withColumn("weight", F.col("count") * rarity).drop("count")
+
+
+def _with_impacts(postings: DataFrame, sizes: dict[str, tuple[int, int]]) -> DataFrame:
+    """Replace ``tf`` and ``dl`` by a term's ``impact`` on its page, the same for any query."""
+    avgdl = _per_field({field: tokens / max(pages, 1) for field, (pages, tokens) in sizes.items()})
+    saturation = F.col("tf") + K1 * (1 - B + B * F.col("dl") / avgdl)
+    return postings.withColumn("impact", F.col("tf") * (K1 + 1) / saturation).drop("tf", "dl")
+
+
+def _with_least_impacts(terms: DataFrame, last_known: DataFrame) -> DataFrame:
+    """Add the impact that a term needs to lift a page without rarer terms to its query's floor."""
+    floored = shuffle_join(terms, last_known.select("query", "score"), "query", "left")
+    most = F.col("weight") * F.col("peak")
+    commonest_first = Window.partitionBy("query", "field").orderBy(F.desc("n_pages"), "term")
+    by_commoner = F.sum(most).over(commonest_first) - most
+    missing = F.coalesce("score", F.lit(0.0)) - _ROUNDING_SLACK - by_commoner
+    n_terms = F.count("*").over(Window.partitionBy("query"))
+    added = {"least_impact": missing / F.col("weight"), "n_terms": n_terms}
+    return floored.withColumns(added).drop("score")
 
 
-def _with_cores(terms: DataFrame) -> DataFrame:
-    """Mark as ``is_rare`` the terms whose pages are cheap to rescore; key the rest as ``core``."""
-    one_query = Window.partitionBy("query")
-    rescoring = _RESCORING_COST * F.col("df") * F.pow(F.count("*").over(one_query), 2)
-    marked = materialize(terms.withColumn("is_rare", rescoring < F.sum("df").over(one_query)))
-    core_term = F.when(~F.col("is_rare"), F.struct(*terms.drop("query").columns))
-    core = digest(F.sort_array(F.collect_list(core_term))).alias("core")
-    return shuffle_join(marked, marked.groupBy("query").agg(core), "query")
+def _tier(impact: Column) -> Column:
+    return F.floor(impact * _TIERS_PER_UNIT)
 
 
-def _cut(hits: DataFrame, size: int, n_hits: str | None = None) -> DataFrame:
-    best = top_k_with_total(hits, ["query"], [F.desc("score"), "id"], size, n_hits)
-    return best.withColumnRenamed("total", "total_hits")
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("id")]

@@ -1,12 +1,13 @@
-"""Ranking through shared cores must give exactly what cutting all hits gives."""
+"""Ranking with pruning must give exactly what cutting all hits gives, and score fewer pairs."""
 
 import random
 
 import pytest
 
 from pagesift import ScanIndex
-from pagesift.operators.ranking import DIRECT_PAIRS_SETTING
+from pagesift.operators.ranking import DIRECT_PAIRS_SETTING, Ranking
 from pagesift.operators.search import rank_pages, search_as_owner
+from pagesift.plans.search import top_hits
 from tests.builders import frame, page
 from tests.rows import assert_same_rows
 
@@ -40,3 +41,21 @@ def test_queries_that_share_common_terms(spark, search):
         return search(index, frame(session, "search_requests", requests))
 
     assert_same_rows(results(0), results(10**12))
+
+
+def test_most_pairs_of_the_sample_are_never_scored(spark, large_sample, monkeypatch):
+    score, n_scored = Ranking._scores, []
+
+    def counted(self, matches):
+        n_scored[-1] += matches.count()
+        return score(self, matches)
+
+    def results(direct_pairs):
+        session = spark.newSession()
+        session.conf.set(DIRECT_PAIRS_SETTING, direct_pairs)
+        n_scored.append(0)
+        return top_hits(session, large_sample.folder)
+
+    monkeypatch.setattr(Ranking, "_scores", counted)
+    assert_same_rows(results(0), results(10**12))
+    assert n_scored[0] < 0.4 * n_scored[1]
