@@ -42,11 +42,21 @@ def ocr_confusions(pages: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _paired_readings(pages: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each distinct rescan beside its stored page, as ``old`` and ``new`` three-word phrases."""
-    rescans = with_page_ids(updates).select("id", F.col("body").alias("new")).distinct()
-    ids = Lookup.measure(rescans.select("id").distinct())
-    stored = Lookup.store(ids.select_from(pages, "id").selectExpr("id", "body AS old"))
-    pairs = stored.join(spread(rescans, "id", "new"), "id").withColumn("rescan", F.md5("new"))
+    """Each distinct rescan beside the first reading, as ``old`` and ``new`` three-word phrases.
+
+    The first reading is the stored page, or the earliest update of a page that is not stored.
+    """
+    arrival = F.min(F.struct("created_date", "update_id")).alias("arrival")
+    readings = materialize(with_page_ids(updates).groupBy("id", "body").agg(arrival))
+    ids = Lookup.measure(readings.select("id").distinct())
+    stored = ids.select_from(pages.select("id", "body"), "id")
+    by_page = stored.unionByName(readings, allowMissingColumns=True).groupBy("id")
+    firsts = Lookup.store(by_page.agg(F.min(F.struct("arrival", "body")).alias("first")))
+    pairs = (
+        firsts.join(spread(readings, "id", "body"), "id")
+        .where("first.arrival IS NULL OR first.body != body")
+        .selectExpr("id", "first.body AS old", "body AS new", "md5(body) AS rescan")
+    )
 
     edge = F.array(F.lit(_EDGE))
     sides = ("old", "new")
@@ -81,7 +91,7 @@ def _differing_words(readings: DataFrame) -> DataFrame:
 
 
 def _oriented(differing: Lookup, pages: DataFrame) -> DataFrame:
-    """``right, wrong, count``: the commoner spelling is right, or on a tie the stored one."""
+    """``right, wrong, count``: the commoner spelling is right, or on a tie the earlier one."""
     spelled = differing.frame.select(F.explode(F.array("old", "new")).alias("word"))
     wanted = Lookup.measure(spelled.select(lower_case(F.col("word")).alias("word")))
     counts = word_positions(pages).groupBy("word").agg(F.count("*").alias("n"))

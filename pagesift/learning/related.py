@@ -1,8 +1,8 @@
 """Terms that are used in similar contexts, for related searches and for widening a search."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
@@ -11,7 +11,6 @@ from pagesift.index.settings import BODY
 from pagesift.operators.joins import Lookup
 from pagesift.operators.partitioning import spread
 from pagesift.operators.top_k import top_k
-from pagesift.schemas import DOUBLE
 from pagesift.scratch import materialize
 
 TOP_RELATED = 10
@@ -20,30 +19,54 @@ WINDOW = 4
 # Two terms are associated if they meet this often, and this many deviations more than by chance.
 MIN_MEETINGS = 5
 MIN_DEVIATIONS = 4.0
-# Contexts are hashed into this many dimensions, which bounds the profile of the commonest term.
-DIMENSIONS = 256
 
 
-def related_terms(pages: DataFrame, size: int = TOP_RELATED) -> DataFrame:
-    """The closest terms of each term: ``term, rank, related, similarity, n_together``.
+def related_terms(pages: DataFrame, size: int = TOP_RELATED, proposals: int = 32) -> DataFrame:
+    """The closest terms found for each term: ``term, rank, related, similarity, n_shared``.
 
-    A term's profile lists the terms that it is associated with, weighted by pointwise mutual
-    information (Church and Hanks, 1990). Its associates are then ranked by the cosine of their
-    profiles to its own. The work is linear in the text, and copies of a page count once.
+    ``similarity`` is the exact cosine of two ``profiles``, which have ``n_shared`` contexts in
+    common; the two terms need never meet. The search is approximate, so that it stays linear: each
+    context proposes to all its terms those ``proposals`` of them in whose profiles it weighs most.
     """
-    associated = materialize(_associations(pages))
-    profiles = Lookup.store(_profiles(associated))
-    other_profiles = profiles.derive(lambda rows: rows.toDF("related", "other_profile"))
-    compared = profiles.join(spread(associated, "term", "related"), "term", "left")
-    compared = other_profiles.join(compared, "related", "left")
-
-    scored = compared.withColumn("similarity", six_decimals(_cosine("profile", "other_profile")))
+    entries = Lookup.store(profiles(pages))
+    profile = F.struct("n_contexts", "term")
+    heaviest_first = [F.desc(six_decimals(F.col("weight"))), F.xxhash64("term", "context")]
+    proposed = top_k(entries.frame, ["context"], heaviest_first, max(proposals, size + 1))
+    proposed = Lookup.store(proposed.select("context", profile.alias("other")))
+    met = proposed.join(spread(entries.frame, "term", "context"), "context")
+    # Each pair is compared along its shorter profile.
+    ends = (F.least(profile, "other")["term"], F.greatest(profile, "other")["term"])
+    pairs = materialize(met.select(*ends).toDF("a", "b").where("a != b").distinct())
+
+    def entries_of(end: str) -> Lookup:
+        renamed = (f"term AS {end}", "context", f"weight AS w{end}")
+        return entries.derive(lambda rows: rows.selectExpr(*renamed))
+
+    shorter = entries_of("a").join(spread(pairs, "a", "b"), "a")
+    shared = entries_of("b").join(shorter, ["b", "context"])
+    compared = shared.groupBy("a", "b").agg(
+        six_decimals(F.sum(F.col("wa") * F.col("wb"))).alias("similarity"),
+        F.count("*").alias("n_shared"),
+    )
+    scored = compared.select(_both_ways().alias("term", "related"), "similarity", "n_shared")
     best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
-    return best.select("term", "rank", "related", "similarity", "n_together")
+    return best.select("term", "rank", "related", "similarity", "n_shared")
+
+
+def profiles(pages: DataFrame) -> DataFrame:
+    """``term, context, weight, n_contexts``: a unit vector per term over its associated terms.
+
+    Weights are pointwise mutual information (Church and Hanks, 1990). Copies of a page count once.
+    """
+    associated = materialize(_associations(pages))
+    length = F.sqrt(F.sum(F.col("pmi") ** 2)).alias("length")
+    lengths = Lookup.store(associated.groupBy("term").agg(length, F.count("*").alias("n_contexts")))
+    scaled = lengths.join(associated, "term", "left")
+    return scaled.selectExpr("term", "context", "pmi / length AS weight", "n_contexts")
 
 
 def _associations(pages: DataFrame) -> DataFrame:
-    """``term, related, n_together, pmi``, in both directions."""
+    """``term, context, pmi``, in both directions."""
     texts = materialize(analyze(pages, [BODY], keep=[]).select("words").distinct())
     counts = texts.select(F.explode("words").alias("term")).groupBy("term").count()
     counts = Lookup.store(counts.where(F.col("count") >= MIN_MEETINGS / (2 * WINDOW)))
@@ -63,30 +86,10 @@ def _associations(pages: DataFrame) -> DataFrame:
         frequent = renamed.join(frequent, end, "left")
 
     expected = F.col("n_a") / n_tokens * F.col("n_b") * 2 * WINDOW
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     is_associated = F.col("n_together") >= expected + MIN_DEVIATIONS * F.sqrt(expected)
-    return frequent.where(is_associated).select(
-        F.inline(both_ways).alias("term", "related"),
-        "n_together",
-        F.log(F.col("n_together") / expected).alias("pmi"),
-    )
-
-
-def _profiles(associated: DataFrame) -> DataFrame:
-    """``term, profile``, the latter an array of ``dimension, weight``."""
-    dimension = F.pmod(F.hash("related"), F.lit(DIMENSIONS)).alias("dimension")
-    cells = associated.groupBy("term", dimension).agg(F.sum("pmi").cast("float").alias("weight"))
-    profile = F.collect_list(F.struct("dimension", "weight")).alias("profile")
-    return cells.groupBy("term").agg(profile)
-
-
-def _unit_rows(profiles: pa.Array) -> np.ndarray:
-    dimensions, weights = (part.to_numpy() for part in profiles.flatten().flatten())
-    matrix = np.zeros((len(profiles), DIMENSIONS))
-    matrix[profiles.value_parent_indices().to_numpy(), dimensions] = weights
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    pmi = F.log(F.col("n_together") / expected).alias("pmi")
+    return frequent.where(is_associated).select(_both_ways().alias("term", "context"), pmi)
 
 
-@F.arrow_udf(DOUBLE)
-def _cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", _unit_rows(left), _unit_rows(right)))
+def _both_ways() -> Column:
+    return F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")

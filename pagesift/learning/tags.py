@@ -56,17 +56,21 @@ class TagModel:
     def learn(cls, terms: DataFrame, tags: DataFrame, folder: str) -> TagModel:
         """Learn from ``document_terms`` and ``document_tags``, into a new folder.
 
-        A document teaches only its commonest tag, so its terms are not multiplied by its tags.
+        A document with several tags teaches each of them with an equal share of its weight.
         """
-        usage = Lookup.store(tags.groupBy("tag").agg(F.count("*").alias("n_documents")))
-        usage.frame.write.parquet(f"{folder}/tags")
-        labels = Lookup.store(_best_tag(usage.join(tags, "tag", "left"), F.col("n_documents")))
-        prior = F.count("*") / max(labels.n_rows, 1)
-        priors = labels.derive(lambda rows: rows.groupBy("tag").agg(prior.alias("prior")))
-
-        together = Lookup.store(labels.join(terms.dropna(), "uri").groupBy("term", "tag").count())
-        totals = together.derive(lambda rows: rows.groupBy("term").agg(F.sum("count").alias("n")))
-        gain = (F.col("count") - F.col("n") * F.col("prior")) / (F.col("n") + PRIOR_DOCUMENTS)
+        tags.groupBy("tag").agg(F.count("*").alias("n_documents")).write.parquet(f"{folder}/tags")
+        # Decimals add up alike in any order, so that repeated runs agree.
+        share = (1 / F.count("*")).cast("decimal(10, 9)").alias("share")
+        shares = Lookup.store(tags.groupBy("uri").agg(share))
+        labels = Lookup.store(shares.join(tags, "uri", "left"))
+        count = F.sum("share").cast("double")
+        prior = (count / max(shares.n_rows, 1)).alias("prior")
+        priors = labels.derive(lambda rows: rows.groupBy("tag").agg(prior))
+
+        taught = labels.join(terms.dropna(), "uri")
+        together = Lookup.store(taught.groupBy("term", "tag").agg(F.sum("share").alias("share")))
+        totals = together.derive(lambda rows: rows.groupBy("term").agg(count.alias("n")))
+        gain = (F.col("share") - F.col("n") * F.col("prior")) / (F.col("n") + PRIOR_DOCUMENTS)
         votes = priors.join(totals.join(together.frame, "term", "left"), "tag", "left")
         votes = votes.where(gain >= MIN_GAIN).select("term", "tag", (gain * gain).alias("weight"))
         votes.write.parquet(f"{folder}/votes")

@@ -8,9 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from pagesift.learning.confusions import ocr_confusions
-from pagesift.learning.related import related_terms
+from pagesift.learning.related import profiles, related_terms
 from pagesift.learning.subjects import Subjects, cluster
-from pagesift.learning.tags import TagModel, document_terms, propose_tags
+from pagesift.learning.tags import TagModel, document_tags, document_terms, propose_tags
 from pagesift.plans.inputs import text_pages
 from pagesift.plans.reports import approx_frequent_phrases
 from tests.brute_force import text
@@ -81,6 +81,12 @@ def test_near_copies_of_one_letter_do_not_share_one_subject(spark, tmp_path):
     assert len(sizes) == 12 and max(sizes.values()) <= 550
 
 
+def test_subjects_that_do_not_settle_are_an_error(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagesift.learning.subjects.MAX_PASSES", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster(text_pages(spark, odd.folder), f"{tmp_path}/m")
+
+
 def test_subjects_of_odd_rows_with_salted_joins(large_spark, odd, tmp_path):
     check_clusters(
         rows_of(cluster(text_pages(large_spark, odd.folder), f"{tmp_path}/m")), odd.pages
@@ -131,6 +137,24 @@ def test_proposed_tags_of_odd_rows_with_salted_joins(large_spark, odd, tmp_path)
     check_proposals(rows_of(proposals), tags_by_document(odd))
 
 
+def test_a_tag_that_never_stands_alone_is_learned(spark, tmp_path):
+    pages = [page(f"r{n}", 1, "rudder", tag=["boat", f"year{n % 3}"]) for n in range(30)]
+    pages += [page(f"o{n}", 1, "other", tag=[f"year{n % 3}"]) for n in range(300)]
+    known = frame(spark, "indexed_pages", pages)
+    model = TagModel.learn(document_terms(known), document_tags(known), f"{tmp_path}/model")
+    later = frame(spark, "indexed_pages", [page("new", 1, "rudder")])
+    assert dict(model.predict(document_terms(later)).collect()) == {"new": "boat"}
+
+
+def test_rescans_of_a_page_that_is_not_stored_count(spark):
+    # Made-up readings, corrupted on purpose.
+    right = "the modern meter in the old hall was read by the clerk at nine today"
+    readings = enumerate([right, right.replace("old", "0ld"), right])
+    updates = frame(spark, "page_updates", [update(n, "a", 1, body, n) for n, body in readings])
+    (found,) = rows_of(ocr_confusions(frame(spark, "indexed_pages", []), updates))
+    assert (found["intended"], found["misread"], found["n_misreadings"]) == ("o", "0", 1)
+
+
 def test_planted_misreadings_are_found(spark):
     # Made-up readings, corrupted on purpose.
     right = "the modern meter in the old hall was read by the clerk at nine today"
@@ -175,6 +199,25 @@ def test_related_terms_stay_within_planted_subjects(spark):
         assert all(len(related[w]) == 5 and related[w] <= set(words) - {w} for w in words)
 
 
+def test_synonyms_that_never_meet_are_related_by_their_exact_cosine(spark):
+    chance, bodies = random.Random(1), []
+    for n in range(3000):
+        context = [f"near{n % 5}x{k}" for k in chance.sample(range(40), 8)]
+        bodies.append(" ".join([*context[:4], f"word{n % 5}v{n % 2}", *context[4:]]))
+    pages = frame(spark, "indexed_pages", [page("a", n, body) for n, body in enumerate(bodies)])
+    vectors = defaultdict(Counter)
+    for row in rows_of(profiles(pages)):
+        vectors[row["term"]][row["context"]] = row["weight"]
+
+    rows = rows_of(related_terms(pages))
+    closest = {row["term"]: row["related"] for row in rows if row["rank"] == 1}
+    assert all(closest[f"word{n}v0"] == f"word{n}v1" for n in range(5))
+    for row in rows:
+        a, b = scaled(vectors[row["term"]]), scaled(vectors[row["related"]])
+        exact = sum(a[context] * b[context] for context in a.keys() & b.keys())
+        assert row["similarity"] == pytest.approx(exact, abs=1e-6)
+
+
 def test_frequent_phrases_keep_their_error_bounds(spark, large_sample):
     n_pages = len(large_sample.pages)
     true = Counter()
