@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.texts import chunks, hashes, scramble, split_words, whole_text
+from pagesift.llm.varints import pack_counts, unpack_counts
 from pagesift.operators.joins import salted_join, shuffle_join
 from pagesift.operators.partitioning import task_count
 from pagesift.scratch import stage
@@ -33,8 +34,9 @@ _SIZES = {
     "tokens": "sum(length)",
 }
 _BLOCK = "doc_ids array<long>, lengths array<long>, words array<long>, codes binary"
-_COUNTS = "block long, shard long, keys array<long>, target array<int>, background array<int>"
-_TOTALS = "block long, shard long, target array<long>, background array<long>"
+# Each key has two counts, the target's and then the background's.
+_COUNTS = "block long, shard long, keys array<long>, counts binary"
+_TOTALS = "block long, shard long, counts binary"
 _SCORES = (
     "doc_id long, in_target boolean, n_tokens long,"
     " target_entropy double, background_entropy double"
@@ -113,7 +115,8 @@ class _Block:
             contexts = np.roll(grams[-1], 1)
             contexts[starts] = _END_OF_TEXT
             grams.append(scramble(contexts + np.uint64(size)) + tokens)
-        keys, key_at = np.unique(np.concatenate(grams), return_inverse=True)
+        coded = pa.array(np.concatenate(grams)).dictionary_encode()
+        keys, key_at = _renumbered(coded, coded.dictionary.to_numpy().argsort())
         in_target = np.isin(np.arange(len(lengths)), target_rows)
         return cls(lengths, starts, in_target, keys, key_at.reshape(order, -1))
 
@@ -138,27 +141,29 @@ class _Models:
             shards, starts = np.unique(shard_of_key.astype(np.int64), return_index=True)
             offsets = np.append(starts, len(block.keys)).astype(np.int32)
             of_target = block.key_at[:, np.repeat(block.in_target, block.lengths)]
-            lists = {"keys": block.keys.view(np.int64)} | {
-                model: np.bincount(uses.ravel(), minlength=len(block.keys)).astype(np.int32)
-                for model, uses in (("target", of_target), ("background", block.key_at))
-            }
+            uses = (of_target.ravel(), block.key_at.ravel())
+            counts = np.column_stack([np.bincount(at, minlength=len(block.keys)) for at in uses])
             yield pa.record_batch(
-                {"block": pa.repeat(row["block"][0], len(shards)), "shard": shards}
-                | {name: pa.ListArray.from_arrays(offsets, flat) for name, flat in lists.items()}
+                {
+                    "block": pa.repeat(row["block"][0], len(shards)),
+                    "shard": shards,
+                    "keys": pa.ListArray.from_arrays(offsets, block.keys.view(np.int64)),
+                    "counts": pack_counts(counts.ravel(), 2 * offsets),
+                }
             )
 
     def score(self, row: pa.Table, totals: pa.Table) -> pa.Table:
         """The documents of one block, given the shards' answers to it."""
         block = _Block.unpack(row, self.order)
-        totals = totals.sort_by("shard")
+        of_target, of_all = unpack_counts(totals.sort_by("shard")["counts"]).reshape(-1, 2).T
         scores = {
             "doc_id": row["doc_ids"][0].values,
             "in_target": block.in_target,
             "n_tokens": block.lengths,
         }
-        for model, own in (("target", block.in_target), ("background", block.lengths > 0)):
-            counts = pc.list_flatten(totals[model]).to_numpy()
-            losses = self._losses(model, block, counts, np.repeat(own, block.lengths))
+        in_target = np.repeat(block.in_target, block.lengths)
+        for model, counts, own in (("target", of_target, in_target), ("background", of_all, 1)):
+            losses = self._losses(model, block, counts, own)
             scores[f"{model}_entropy"] = np.add.reduceat(losses, block.starts) / block.lengths
         return pa.table(scores)
 
@@ -200,19 +205,27 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(parts: list[tuple[list, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row: the distinct tokens, and their codes split into byte planes, which compress well."""
+    """One row: the distinct tokens, commonest first, and their codes as compressed byte planes."""
     ids, lengths, tokens = zip(*parts)
     coded = pa.array(np.concatenate(tokens).view(np.int64)).dictionary_encode()
-    planes = coded.indices.to_numpy().view(np.uint8).reshape(-1, 4).T
+    words, codes = _renumbered(coded, np.argsort(-np.bincount(coded.indices), kind="stable"))
+    planes = codes.view(np.uint8).reshape(-1, 4).T
     lists = {
         "doc_ids": pa.array([doc_id for part in ids for doc_id in part], pa.int64()),
         "lengths": np.concatenate(lengths),
-        "words": coded.dictionary,
+        "words": words,
     }
     row = {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in lists.items()}
     return pa.record_batch(row | {"codes": [zstandard.compress(planes.tobytes(), 1)]})
 
 
+def _renumbered(coded: pa.DictionaryArray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in another order, and each value's place among them."""
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    return coded.dictionary.to_numpy()[order], places[coded.indices.to_numpy()]
+
+
 def _target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Per block, which of its rows are in the target, and its share in the size of each model."""
     rows = blocks.selectExpr("block", "posexplode(arrays_zip(doc_ids, lengths))").selectExpr(
@@ -225,12 +238,12 @@ def _target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
     )
 
 
-def _add_up(counts: pa.Table) -> pa.Table:
+def _add_up(shard: pa.Table) -> pa.Table:
     """Replace each block's counts within one shard by the totals over all blocks."""
-    keys = counts["keys"].combine_chunks()
+    keys = shard["keys"].combine_chunks()
     slot = keys.flatten().dictionary_encode().indices.to_numpy()
-    answers = counts.select(["block", "shard"])
-    for model in ("target", "background"):
-        totals = np.bincount(slot, pc.list_flatten(counts[model]).to_numpy()).astype(np.int64)
-        answers = answers.append_column(model, pa.ListArray.from_arrays(keys.offsets, totals[slot]))
-    return answers
+    counts = unpack_counts(shard["counts"])
+    for of_one_model in (counts[0::2], counts[1::2]):
+        of_one_model[:] = np.bincount(slot, of_one_model)[slot]
+    totals = pack_counts(counts, 2 * keys.offsets.to_numpy())
+    return shard.select(["block", "shard"]).append_column("counts", totals)

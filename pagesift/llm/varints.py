@@ -1,0 +1,34 @@
+"""Counts as variable-length bytes. Most counts are tiny, and a shuffle barely compresses them."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from pagesift.llm.ranges import concatenated_ranges
+
+# Each byte holds seven bits of a count, lowest first. The top bit marks a count's last byte.
+_LAST_BYTE = 128
+_SIZE_STEPS = _LAST_BYTE ** np.arange(1, 9)
+
+
+def pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for the counts between each two ``offsets``."""
+    sizes = 1 + np.searchsorted(_SIZE_STEPS, counts, "right")
+    data = (np.repeat(counts, sizes) >> _shifts(sizes)).astype(np.uint8) % _LAST_BYTE
+    ends = np.cumsum(sizes)
+    data[ends - 1] += _LAST_BYTE
+    buffers = map(pa.py_buffer, (np.append(0, ends)[offsets].astype(np.int32), data))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def unpack_counts(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The counts of all values of ``pack_counts``, one after the other."""
+    data = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8)
+    ends = np.flatnonzero(data >= _LAST_BYTE) + 1
+    sizes = np.diff(ends, prepend=0)
+    return np.add.reduceat((data % _LAST_BYTE) << _shifts(sizes), ends - sizes)
+
+
+def _shifts(sizes: np.ndarray) -> np.ndarray:
+    return 7 * concatenated_ranges(np.zeros_like(sizes), sizes)

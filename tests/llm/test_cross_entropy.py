@@ -4,13 +4,17 @@ import math
 from collections import Counter
 from statistics import fmean, median
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pagesift.llm.cross_entropy import cross_entropy_difference
 from pagesift.llm.jobs import cross_entropy_scores
 from pagesift.llm.sql import CROSS_ENTROPY_SCORES
+from pagesift.llm.varints import pack_counts, unpack_counts
 from tests.llm.corpus import ODD, document, documents, labels, prose, sql_rows, table_rows
 from tests.rows import assert_same_rows, rows_of
 
@@ -54,6 +58,14 @@ def expected_scores(rows, target_ids, order):
         }
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 200) | st.integers(0, 2**63 - 1)), min_size=1))
+def test_packed_counts_come_back(lists):
+    counts = np.array([count for counts in lists for count in counts], np.int64)
+    packed = pack_counts(counts, np.cumsum([0, *map(len, lists)]))
+    assert [unpack_counts(packed[at : at + 1]).tolist() for at in range(len(lists))] == lists
+
+
 @pytest.mark.parametrize(
     ("order", "target_ids", "block_tokens"),
     [(1, [1, 2, -4], 2**21), (2, [], 2**21), (3, [*range(-5, 60, 3), 1, 999], 1)],
