@@ -158,13 +158,14 @@ class Lookup:
 
     def seeker(self, column: str) -> Callable[[DataFrame], DataFrame]:
         """``sift`` for tables that are ``clustered`` by a text column, which skips more data."""
-        keys = self.frame.select(column).dropna()
-        if self.n_rows > _MAX_SOUGHT:
-            keys = keys.distinct().limit(_MAX_SOUGHT + 1)
-        sought = sorted({key for (key,) in keys.collect()})
-        if len(sought) > _MAX_SOUGHT:
-            return lambda table: self.sift(table, column)
-        return lambda table: table.where(is_one_of(column, sought))
+        if self.is_small:
+            keys = self.frame.select(column).dropna()
+            if self.n_rows > _MAX_SOUGHT:
+                keys = keys.distinct().limit(_MAX_SOUGHT + 1)
+            sought = sorted({key for (key,) in keys.collect()})
+            if len(sought) <= _MAX_SOUGHT:
+                return lambda table: table.where(is_one_of(column, sought))
+        return lambda table: self.sift(table, column)
 
     def _few_texts(self, column: str) -> list[str] | None:
         """A column's values if they are text and few enough to write into a plan."""

@@ -27,11 +27,12 @@ def attach_objects(envelopes: DataFrame, objects: DataFrame) -> DataFrame:
     """Each row with the columns of the object that its ``source_key`` names, and ``found``.
 
     Narrowing the objects to the keys in use first lets a small batch of files be served by a
-    broadcast, however large the table of objects is.
+    broadcast, however large the table of objects is. If that table is sorted by ``uri``, most of
+    it is not even read.
     """
     files = Lookup.store(envelopes)
     keyed = objects.withColumnRenamed("uri", "source_key").withColumn("found", F.lit(True))
-    named = Lookup.store(files.sift(keyed, "source_key"))
+    named = Lookup.store(files.seeker("source_key")(keyed))
     return named.join(files.frame, "source_key", "left").fillna({"found": False})
 
 
