@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.texts import map_texts, share
+from pagesift.llm.texts import map_texts, share, spare_name
 
 # Cuts a text into the pieces that the 50k vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,21 +78,36 @@ class ByteBpe:
 
     def decode(self, rows: DataFrame, ids: str = "token_ids", column: str = "decoded") -> DataFrame:
         """``rows`` with the bytes that the ids spell; null if they are null or any is unknown."""
-        spellings = self._bytes
+        coder = share(rows.sparkSession, self)
 
-        def spell(lists: pa.Array) -> pa.Array:
-            flat = lists.values
-            is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(spellings)))
-            tokens = spellings.take(pc.if_else(is_known, flat, None))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+        def decoded(lists: pa.Array) -> pa.Array:
+            return coder.value._decode_lists(lists)
 
-        return rows.withColumn(column, F.arrow_udf(spell, "binary")(ids))
+        return rows.withColumn(column, F.arrow_udf(decoded, "binary")(ids))
+
+    def round_trip(self, docs: DataFrame, column: str = "decoded") -> DataFrame:
+        """``encode`` and then ``decode``, within one Python worker for each task instead of two."""
+        coder, both = share(docs.sparkSession, self), spare_name(docs, "both")
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = coder.value._encode_texts(texts)
+            return pc.make_struct(ids, coder.value._decode_lists(ids), field_names=["ids", "bytes"])
+
+        coded = docs.withColumn(both, map_texts(there_and_back, "ids array<int>, bytes binary"))
+        added = {"token_ids": F.col(both)["ids"], column: F.col(both)["bytes"]}
+        return coded.withColumns(added).drop(both)
 
     def ids_of(self, text: str) -> list[int]:
         """The ids of a single text, without Spark."""
         return array("i", self._encode_text(text)).tolist()
 
+    def _decode_lists(self, lists: pa.Array) -> pa.Array:
+        ids = lists.values
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._bytes)))
+        tokens = self._bytes.take(pc.if_else(is_known, ids, None))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
+
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         packed = list(map(self._encode_text, texts.to_pylist()))
         ids = np.frombuffer(b"".join(packed), np.int32)
@@ -136,12 +151,12 @@ class ByteBpe:
 
     def _is_compatible(self, first: int, second: int) -> bool:
         pair = first * _NO_TOKEN + second
-        verdict = self._known_pairs.get(pair)
-        if verdict is None:
+        fits = self._known_pairs.get(pair)
+        if fits is None:
             parts = [self._spellings[first], self._spellings[second]]
-            verdict = self._merged("".join(parts)) == parts
-            _remember(self._known_pairs, pair, verdict)
-        return verdict
+            fits = self._merged("".join(parts)) == parts
+            _remember(self._known_pairs, pair, fits)
+        return fits
 
     def _merged(self, two_tokens: str) -> list[str]:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, while there are any."""

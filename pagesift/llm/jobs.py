@@ -33,18 +33,18 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and prediction, and whether its label was held out."""
     held_out = in_fold(*QUALITY_HELD_OUT)
     labels = training_labels(spark, folder, "quality", held_out)
     model = QualityModel.fit(read_table(spark, folder, "documents"), labels)
-    return _verdicts(model.score(_documents(spark, folder)), held_out, QUALITY_THRESHOLD)
+    return _predictions(model.score(_documents(spark, folder)), held_out, QUALITY_THRESHOLD)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded bytes."""
     coder = ByteBpe.load()
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return coder.decode(coder.encode(_documents(spark, folder))).select(
+    return coder.round_trip(_documents(spark, folder)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),
@@ -97,9 +97,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out."""
+    """Each document's toxicity score and prediction, and whether its label was held out."""
     scored = toxicity_model(spark, folder).score(_documents(spark, folder))
-    return _verdicts(scored, in_fold(*TOXICITY_HELD_OUT), TOXICITY_THRESHOLD)
+    return _predictions(scored, in_fold(*TOXICITY_HELD_OUT), TOXICITY_THRESHOLD)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
@@ -112,6 +112,6 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

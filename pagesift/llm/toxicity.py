@@ -54,7 +54,7 @@ _USES_PER_STEM = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The contents of two dictionaries, and the map from their verdicts to a probability."""
+    """The contents of two dictionaries, and the map from their evidence to a probability."""
 
     toxic: bytes
     ordinary: bytes
