@@ -50,7 +50,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.size("token_ids").cast("long"),
         "round_trip": F.col(decoded) == whole_text().cast("binary"),
     }
-    return coder.decode(coder.encode(docs), column=decoded).withColumns(added).drop("text", decoded)
+    return coder.round_trip(docs, decoded).withColumns(added).drop("text", decoded)
 
 
 STAGES = [
