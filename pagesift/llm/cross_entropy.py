@@ -1,10 +1,9 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 Both n-gram models are counted over all their documents, with no cut-off, and neither is ever held
-in one place. The corpus is tokenized once into blocks of bounded size. Each block sends its
-distinct n-grams with their counts to shards, each shard answers with the totals, and the block
-then scores its own documents. An n-gram travels once per block, so a frequent one is no hot key.
-N-grams are told apart by 64-bit hashes.
+in one place. The corpus is tokenized once into blocks of bounded size. Each block counts its own
+n-grams, learns their totals from ``shared_counts``, and then scores its own documents. N-grams are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,12 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.llm.shared_counts import SLICES, Shards, distinct, pack, totals, unpack
 from pagesift.llm.texts import chunks, hashes, scramble, split_words, whole_text
-from pagesift.llm.varints import pack_counts, unpack_counts
 from pagesift.operators.joins import salted_join, shuffle_join
 from pagesift.operators.partitioning import task_count
 from pagesift.scratch import stage
@@ -34,9 +32,6 @@ _SIZES = {
     "tokens": "sum(length)",
 }
 _BLOCK = "doc_ids array<long>, lengths array<long>, words array<long>, codes binary"
-# Each key has two counts, the target's and then the background's.
-_COUNTS = "block long, shard long, keys array<long>, counts binary"
-_TOTALS = "block long, shard long, counts binary"
 _SCORES = (
     "doc_id long, in_target boolean, n_tokens long,"
     " target_entropy double, background_entropy double"
@@ -49,7 +44,8 @@ def cross_entropy_difference(
     order: int = 2,
     word_prior: float = 0.1,
     context_prior: float = 500.0,
-    block_tokens: int = 2**21,
+    block_tokens: int = 1_500_000,
+    max_slices: int = 2**13,
 ) -> DataFrame:
     """How much harder each text is to predict for the target model than for the background one.
 
@@ -64,10 +60,10 @@ def cross_entropy_difference(
     end mark, which is all that a null or empty text has. Returns for every row, repeats and null
     ids included: ``doc_id, in_target, n_tokens``, ``target_entropy`` and ``background_entropy`` in
     bits per token, and their ``difference``, which is lower for texts more like the target. With
-    an empty target it is 0.
+    an empty target it is 0. ``block_tokens`` and ``max_slices`` shape the work and not the result.
     """
-    if min(order, block_tokens) < 1 or min(word_prior, context_prior) <= 0:
-        raise ValueError("The order, the priors and the block size must be positive")
+    if min(order, block_tokens, max_slices - 1, word_prior, context_prior) <= 0:
+        raise ValueError("The order, the priors and the sizes must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     packed = texts.mapInArrow(lambda batches: _pack_blocks(batches, block_tokens), _BLOCK)
     blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
@@ -79,15 +75,14 @@ def cross_entropy_difference(
         word_prior=word_prior,
         context_prior=context_prior,
         n_words=blocks.select(F.explode("words")).distinct().count(),
-        n_shards=max(sizes.blocks, task_count(docs.sparkSession)),
+        shards=Shards.first_level(max(sizes.blocks, task_count(docs.sparkSession)), max_slices),
         n_docs={"target": sizes.target_docs, "background": sizes.docs},
         n_tokens={"target": sizes.target_tokens, "background": sizes.tokens},
     )
 
     marked = shuffle_join(blocks, marks.select("block", "target_rows"), "block")
-    counted = marked.mapInArrow(models.count, _COUNTS)
-    totals = counted.groupBy("shard").applyInArrow(_add_up, _TOTALS)
-    answered = marked.groupBy("block").cogroup(totals.groupBy("block"))
+    answers = models.shards.answers(marked.mapInArrow(models.count, SLICES))
+    answered = marked.groupBy("block").cogroup(answers.groupBy("sender"))
     scores = answered.applyInArrow(lambda block, counts: models.score(block, counts), _SCORES)
     return scores.withColumn("difference", F.col("target_entropy") - F.col("background_entropy"))
 
@@ -107,16 +102,13 @@ class _Block:
         lengths, words, target_rows = (
             row[name][0].values.to_numpy() for name in ("lengths", "words", "target_rows")
         )
-        planes = np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.uint8)
-        tokens = words.view(np.uint64)[planes.reshape(4, -1).T.ravel().view(np.int32)]
         starts = np.cumsum(lengths) - lengths
-        grams = [tokens]
-        for size in range(2, order + 1):
-            contexts = np.roll(grams[-1], 1)
+        grams = np.tile(words.view(np.uint64)[unpack(row["codes"][0].as_py())], (order, 1))
+        for n_before in range(1, order):
+            contexts = np.roll(grams[n_before - 1], 1)
             contexts[starts] = _END_OF_TEXT
-            grams.append(scramble(contexts + np.uint64(size)) + tokens)
-        coded = pa.array(np.concatenate(grams)).dictionary_encode()
-        keys, key_at = _renumbered(coded, coded.dictionary.to_numpy().argsort())
+            grams[n_before] += scramble(contexts + np.uint64(n_before))
+        keys, key_at = distinct(grams.ravel())
         in_target = np.isin(np.arange(len(lengths)), target_rows)
         return cls(lengths, starts, in_target, keys, key_at.reshape(order, -1))
 
@@ -129,33 +121,19 @@ class _Models:
     word_prior: float
     context_prior: float
     n_words: int
-    n_shards: int
+    shards: Shards
     n_docs: dict[str, int]
     n_tokens: dict[str, int]
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each block and shard. A shard is a range of keys."""
+        """The slices of each block's n-grams, with their counts in the target and in all."""
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            block = _Block.unpack(row, self.order)
-            shard_of_key = (block.keys >> 32) * np.uint64(self.n_shards) >> 32
-            shards, starts = np.unique(shard_of_key.astype(np.int64), return_index=True)
-            offsets = np.append(starts, len(block.keys)).astype(np.int32)
-            of_target = block.key_at[:, np.repeat(block.in_target, block.lengths)]
-            uses = (of_target.ravel(), block.key_at.ravel())
-            counts = np.column_stack([np.bincount(at, minlength=len(block.keys)) for at in uses])
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(shards)),
-                    "shard": shards,
-                    "keys": pa.ListArray.from_arrays(offsets, block.keys.view(np.int64)),
-                    "counts": pack_counts(counts.ravel(), 2 * offsets),
-                }
-            )
-
-    def score(self, row: pa.Table, totals: pa.Table) -> pa.Table:
+            yield from self._slices(row).to_batches()
+
+    def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         """The documents of one block, given the shards' answers to it."""
         block = _Block.unpack(row, self.order)
-        of_target, of_all = unpack_counts(totals.sort_by("shard")["counts"]).reshape(-1, 2).T
+        of_target, of_all = totals(answers, len(block.keys)).T
         scores = {
             "doc_id": row["doc_ids"][0].values,
             "in_target": block.in_target,
@@ -167,6 +145,14 @@ class _Models:
             scores[f"{model}_entropy"] = np.add.reduceat(losses, block.starts) / block.lengths
         return pa.table(scores)
 
+    def _slices(self, row: pa.RecordBatch) -> pa.Table:
+        block = _Block.unpack(row, self.order)
+        uses = (block.key_at[:, np.repeat(block.in_target, block.lengths)], block.key_at)
+        counts = np.column_stack([np.bincount(at.ravel(), None, len(block.keys)) for at in uses])
+        number = row["block"].to_numpy()
+        route = scramble(scramble(number.view(np.uint64)))
+        return self.shards.slices(number.item(), route.item(), block.keys, counts)
+
     def _losses(self, model: str, block: _Block, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Bits for each token, where ``own`` marks those that the model has counted."""
         scale = self.n_tokens["target"] / max(self.n_tokens[model], 1)
@@ -198,32 +184,24 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterat
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of tokens, and the hashes of all tokens."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOLS, r" \0 ")
-    row, word, distinct = split_words(spaced)
+    row, word, spellings = split_words(spaced)
     tokens = np.full(len(word) + len(texts), _END_OF_TEXT)
-    tokens[np.arange(len(word)) + row] = hashes(distinct)[word]
+    tokens[np.arange(len(word)) + row] = hashes(spellings)[word]
     return np.bincount(row, minlength=len(texts)) + 1, tokens
 
 
 def _pack(parts: list[tuple[list, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row: the distinct tokens, commonest first, and their codes as compressed byte planes."""
+    """One row: the distinct tokens, commonest first, and the packed number of each token."""
     ids, lengths, tokens = zip(*parts)
-    coded = pa.array(np.concatenate(tokens).view(np.int64)).dictionary_encode()
-    words, codes = _renumbered(coded, np.argsort(-np.bincount(coded.indices), kind="stable"))
-    planes = codes.view(np.uint8).reshape(-1, 4).T
+    words, places = distinct(np.concatenate(tokens).view(np.int64))
+    commonest_first = np.argsort(-np.bincount(places), kind="stable")
     lists = {
         "doc_ids": pa.array([doc_id for part in ids for doc_id in part], pa.int64()),
         "lengths": np.concatenate(lengths),
-        "words": words,
+        "words": words[commonest_first],
     }
     row = {name: pa.ListArray.from_arrays([0, len(flat)], flat) for name, flat in lists.items()}
-    return pa.record_batch(row | {"codes": [zstandard.compress(planes.tobytes(), 1)]})
-
-
-def _renumbered(coded: pa.DictionaryArray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in another order, and each value's place among them."""
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    return coded.dictionary.to_numpy()[order], places[coded.indices.to_numpy()]
+    return pa.record_batch(row | {"codes": [pack(commonest_first.argsort()[places])]})
 
 
 def _target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -236,14 +214,3 @@ def _target_marks(blocks: DataFrame, target_ids: DataFrame) -> DataFrame:
         F.expr("collect_list(pos) FILTER (WHERE wanted) AS target_rows"),
         *(F.expr(f"{size} AS {name}") for name, size in _SIZES.items()),
     )
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Replace each block's counts within one shard by the totals over all blocks."""
-    keys = shard["keys"].combine_chunks()
-    slot = keys.flatten().dictionary_encode().indices.to_numpy()
-    counts = unpack_counts(shard["counts"])
-    for of_one_model in (counts[0::2], counts[1::2]):
-        of_one_model[:] = np.bincount(slot, of_one_model)[slot]
-    totals = pack_counts(counts, 2 * keys.offsets.to_numpy())
-    return shard.select(["block", "shard"]).append_column("counts", totals)

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 
 from pagesift.llm.cross_entropy import cross_entropy_difference
 from pagesift.llm.jobs import cross_entropy_scores
+from pagesift.llm.shared_counts import pack, unpack
 from pagesift.llm.sql import CROSS_ENTROPY_SCORES
-from pagesift.llm.varints import pack_counts, unpack_counts
 from tests.llm.corpus import ODD, document, documents, labels, prose, sql_rows, table_rows
 from tests.rows import assert_same_rows, rows_of
 
@@ -59,23 +59,26 @@ def expected_scores(rows, target_ids, order):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 200) | st.integers(0, 2**63 - 1)), min_size=1))
-def test_packed_counts_come_back(lists):
-    counts = np.array([count for counts in lists for count in counts], np.int64)
-    packed = pack_counts(counts, np.cumsum([0, *map(len, lists)]))
-    assert [unpack_counts(packed[at : at + 1]).tolist() for at in range(len(lists))] == lists
+@given(st.lists(st.integers(0, 200) | st.integers(-(2**63), 2**63 - 1), min_size=1))
+def test_packed_numbers_come_back(numbers):
+    assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
 
 
 @pytest.mark.parametrize(
-    ("order", "target_ids", "block_tokens"),
-    [(1, [1, 2, -4], 2**21), (2, [], 2**21), (3, [*range(-5, 60, 3), 1, 999], 1)],
+    ("order", "target_ids", "sizes"),
+    [
+        (1, [1, 2, -4], {}),
+        (2, [], {}),
+        (2, [*range(-5, 60, 2)], {"block_tokens": 1, "max_slices": 4}),
+        (3, [*range(-5, 60, 3), 1, 999], {"block_tokens": 1}),
+    ],
 )
-def test_odd_rows_in_blocks_of_any_size(spark, order, target_ids, block_tokens):
+def test_odd_rows_in_blocks_of_any_size(spark, order, target_ids, sizes):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     target = labels(session, [(n, 1) for n in target_ids] + [(None, 1)])
     scores = cross_entropy_difference(
-        documents(session, ROWS, clashing=True), target, order, block_tokens=block_tokens
+        documents(session, ROWS, clashing=True), target, order, **sizes
     )
     assert_same_rows(scores, expected_scores(ROWS, set(target_ids), order))
 
