@@ -65,8 +65,8 @@ class SimHash:
         # Spark keeps the first of equal keys in each task, so repeats are not shuffled.
         repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
         numbered = docs.withColumn(key, _row_key()).withColumn(copy, F.row_number().over(repeats))
-        kept = shuffle_join(numbered.where(F.col(copy) == 1), leaders, key, "left_semi")
-        return kept.drop(key, copy)
+        # A semi join would be moved below the window, and the texts would be shuffled twice.
+        return shuffle_join(numbered.where(F.col(copy) == 1), leaders, key).drop(key, copy)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links ``a, b`` that connect exactly those ``fingerprint`` values that near pairs do."""
@@ -120,7 +120,9 @@ class SimHash:
 
 def _row_key() -> Column:
     """Tells rows apart unless id and text are equal, and sorts by id with nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("digest"))
+    # The type is that of a stored key, or a join would convert it and shuffle once more.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id: boolean, doc_id: long, digest: long>")
 
 
 def _leaders(members: DataFrame) -> DataFrame:

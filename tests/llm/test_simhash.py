@@ -14,7 +14,7 @@ from pagesift.llm.bit_slices import near_pairs
 from pagesift.llm.jobs import simhash_groups
 from pagesift.llm.simhash import SimHash, bucket_masks
 from tests.llm.corpus import ODD, document, documents, prose, table_rows, with_clashing
-from tests.rows import assert_same_rows, rows_of
+from tests.rows import assert_same_rows, plan_of, rows_of
 
 NEAR_COPIES = [document(n, f"{prose(n % 3, 900)} tail{n % 7} end{n}") for n in range(60)]
 
@@ -114,6 +114,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
         if group["doc_id"] == group["component_id"]
     }
     kept = SimHash().drop_duplicates(documents(spark, rows, clashing=True))
+    # One shuffle for the texts and one for the leaders.
+    assert len(re.findall(r"Exchange hashpartitioning.*_key", plan_of(kept))) == 2
     assert_same_rows(kept, with_clashing(leaders.values()))
 
 
