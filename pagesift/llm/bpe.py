@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -28,6 +29,20 @@ from pagesift.llm.texts import map_texts, share, spare_name
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# Code points that became letters or digits after Unicode 16. tiktoken splits them as unassigned.
+_LATER_LETTERS_AND_DIGITS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _LATER_LETTERS_AND_DIGITS)
+# The one wide range rules out most characters before the many narrow ones are tried.
+_LATER_CHARACTER = re.compile(f"[{_LATER[0]}-{_LATER[-1]}](?<=[{_LATER}])")
+_UNASSIGNED = "\uffff"
+
 # A memo starts afresh at this size, and long pieces stay out of it. Neither changes a result.
 _MEMO_ENTRIES = 2**19
 _MEMO_PIECE_LENGTH = 64
@@ -116,7 +131,13 @@ class ByteBpe:
 
     def _encode_text(self, text: str) -> bytes:
         known, encode = self._known_pieces.get, self._encode_piece
-        return b"".join([known(piece) or encode(piece) for piece in self._pattern.findall(text)])
+        return b"".join([known(piece) or encode(piece) for piece in self._pieces(text)])
+
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return self._pattern.findall(text)
+        found = self._pattern.finditer(_LATER_CHARACTER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in found]
 
     def _encode_piece(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")

@@ -4,9 +4,12 @@ import base64
 import hashlib
 import os
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,11 +39,17 @@ def coders(request):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs", "Cn"]))).map("".join))
+@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs"]))).map("".join))
 def test_any_text(coders, text):
     assert coders[0].ids_of(text) == coders[1].encode_ordinary(text)
 
 
+def test_the_newest_letters_and_digits(coders):
+    unknown = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
+    text = "'s ".join(regex.findall(r"[\p{L}\p{N}]", "".join(unknown)))
+    assert coders[0].ids_of(text) == coders[1].encode_ordinary(text)
+
+
 @pytest.mark.parametrize("alphabet", ["a", "ab", "-=", " ", "0123456789", "etaoin", "点検"])
 def test_long_pieces(coders, alphabet):
     text = "".join(random.Random(1).choices(alphabet, k=20_000)) + "<|endoftext|>"
