@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.ranges import concatenated_ranges
 from pagesift.llm.vector_blocks import (
-    BLOCK_ROWS,
+    Batch,
+    Blocking,
     Found,
     Vectors,
     as_matrix,
@@ -54,7 +55,7 @@ def nearest_neighbours(
     hashing: Hashing = Hashing(),
     target_recall: float = 0.98,
     tuning_rows: int = 256,
-    block_rows: int = BLOCK_ROWS,
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for the ``k`` largest cosines found for each query.
 
@@ -66,28 +67,28 @@ def nearest_neighbours(
     """
     queries, corpus = _directed(queries), _directed(corpus)
     if hashing.width is None:
-        pairs = _true_pairs(corpus, k, tuning_rows, block_rows)
+        pairs = _true_pairs(corpus, k, tuning_rows, blocking)
         hashing = _tuned(hashing, *pairs, target_recall)
 
-    def search(asked: Vectors, block: Vectors, block_number: int) -> Iterator[Found]:
+    def search(asked: Batch, block: Vectors) -> Iterator[Found]:
         rows, wanted = _Cosines(block.values), _Cosines(asked.values)
         tables = HashTables(hashing, rows.unit())
-        for at, query in enumerate(wanted.unit()):
-            is_other = block.ids != asked.ids[at]
-            candidates = np.flatnonzero(tables.visit(query) & is_other)
+        for at, query_id in enumerate(asked.ids):
+            is_other = block.ids != query_id
+            candidates = np.flatnonzero(tables.visit(wanted.unit(at)) & is_other)
             # One block fills up a short answer, so that an outlier still gets its k rows.
-            if block_number == 0 and len(candidates) < k:
+            if asked.shard == 0 and asked.to_beat(at) is None and len(candidates) < k:
                 candidates = np.flatnonzero(is_other)
             yield best_rows(candidates, rows.between(candidates, wanted, at), k)
 
-    return search_blocks(queries, corpus, search, k, np.float64, block_rows)
+    return search_blocks(queries, corpus, search, k, np.float64, blocking)
 
 
 def exact_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, corpus: DataFrame, k: int = 5, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """The true ``nearest_neighbours`` by brute force, as a yardstick."""
-    return _exact(_directed(queries), _directed(corpus), k, block_rows)
+    return _exact(_directed(queries), _directed(corpus), k, blocking)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -179,8 +180,8 @@ class _Cosines:
         self._values = np.ldexp(values, -exponents)
         self._lengths = np.linalg.norm(self._values, axis=1)
 
-    def unit(self) -> np.ndarray:
-        return self._values / self._lengths[:, None]
+    def unit(self, rows: int | slice = slice(None)) -> np.ndarray:
+        return self._values[rows] / self._lengths[rows, None]
 
     def between(self, rows: np.ndarray, other: _Cosines, at: int) -> np.ndarray:
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
@@ -192,25 +193,24 @@ def _directed(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _exact(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int) -> DataFrame:
-    def search(asked: Vectors, block: Vectors, _: int) -> Iterator[Found]:
+def _exact(queries: DataFrame, corpus: DataFrame, k: int, blocking: Blocking) -> DataFrame:
+    def search(asked: Batch, block: Vectors) -> Iterator[Found]:
         rows, wanted = _Cosines(block.values), _Cosines(asked.values)
-        row_units, query_units = rows.unit(), wanted.unit()
-        n_best = min(k + 1, len(block.ids))
-        for first in range(0, len(query_units), _QUERIES_AT_ONCE):
-            rough = query_units[first : first + _QUERIES_AT_ONCE] @ row_units.T
+        row_units, n_best = rows.unit(), min(k + 1, len(block.ids))
+        for first in range(0, len(asked.ids), _QUERIES_AT_ONCE):
+            rough = wanted.unit(slice(first, first + _QUERIES_AT_ONCE)) @ row_units.T
             for at, cosines in enumerate(rough, first):
                 contends = cosines >= np.partition(cosines, -n_best)[-n_best] - 1e-9
                 candidates = np.flatnonzero(contends & (block.ids != asked.ids[at]))
                 yield best_rows(candidates, rows.between(candidates, wanted, at), k)
 
-    return search_blocks(queries, corpus, search, k, np.float64, block_rows)
+    return search_blocks(queries, corpus, search, k, np.float64, blocking)
 
 
-def _true_pairs(corpus: DataFrame, k: int, n_rows: int, block_rows: int) -> list[np.ndarray]:
+def _true_pairs(corpus: DataFrame, k: int, n_rows: int, blocking: Blocking) -> list[np.ndarray]:
     """The unit vectors of at most ``n_rows * k`` pairs of a sampled row and a true neighbour."""
     sample = corpus.orderBy(F.hash("vec_id"), "vec_id").limit(n_rows)
-    pairs = _exact(sample, corpus, k, block_rows).join(
+    pairs = _exact(sample, corpus, k, blocking).join(
         F.broadcast(sample.toDF("query_id", "query")), "query_id"
     )
     ends = corpus.join(F.broadcast(pairs), "vec_id").select("query", "embedding").toArrow()

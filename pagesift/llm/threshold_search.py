@@ -3,7 +3,8 @@
 A block keeps one sorted list per dimension. A query reads each list from the end that its sign
 favours and scores every row it meets in full. No unseen row can score more than the query's
 product with the values last read, so the search stops once that bound cannot beat the kth result.
-It stops early when a few dimensions dominate, and reads most rows when all matter alike.
+That result is carried from block to block, so later blocks are left sooner. The search stops early
+when a few dimensions dominate, and reads most rows when all matter alike.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from pagesift.llm.vector_blocks import (
-    BLOCK_ROWS,
+    Batch,
+    Blocking,
     Found,
     Vectors,
     best_rows,
@@ -34,7 +36,7 @@ def quantize(rows: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_inner_products(
-    queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, corpus: DataFrame, k: int = 10, blocking: Blocking = Blocking()
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` for each query's ``k`` highest inner products, or all.
 
@@ -46,13 +48,13 @@ def top_inner_products(
         if not isinstance(rows.select("embedding").schema[0].dataType.elementType, IntegralType):
             raise TypeError("Exact search needs integer vectors; quantize them first")
 
-    def search(asked: Vectors, block: Vectors, _: int) -> Iterator[Found]:
+    def search(asked: Batch, block: Vectors) -> Iterator[Found]:
         lists = SortedLists(block.values)
-        for query_id, query in zip(asked.ids, asked.values):
-            yield lists.top(query, k, seen=block.ids == query_id)
+        for at, query in enumerate(asked.values):
+            yield lists.top(query, k, seen=block.ids == asked.ids[at], to_beat=asked.to_beat(at))
 
     queries, corpus = usable_vectors(queries), usable_vectors(corpus)
-    return search_blocks(queries, corpus, search, k, np.int64, block_rows)
+    return search_blocks(queries, corpus, search, k, np.int64, blocking)
 
 
 class SortedLists:
@@ -63,8 +65,11 @@ class SortedLists:
         self._lists = np.argsort(vectors.T, axis=1).astype(np.int32)
         self._largest = max(-int(vectors.min()), int(vectors.max()))
 
-    def top(self, query: np.ndarray, k: int, seen: np.ndarray) -> Found:
-        """The best ``k`` of the rows not yet ``seen``. Rows are marked there as they are scored."""
+    def top(self, query: np.ndarray, k: int, seen: np.ndarray, to_beat: int | None = None) -> Found:
+        """The best ``k`` of the rows not yet ``seen``. Rows are marked there as they are scored.
+
+        Rows that score no more than ``to_beat`` may be passed over.
+        """
         n_rows = len(self._vectors)
         dimensions = np.flatnonzero(query) if query.any() else np.arange(1)
         if self._largest * sum(map(abs, query.tolist())) > _LONG.max:
@@ -86,6 +91,8 @@ class SortedLists:
 
             frontier = self._vectors[met[:, -1], dimensions]
             bound = _products(frontier[None], query[dimensions])[0]
+            if to_beat is not None and bound <= to_beat:
+                break
             # At an equal score, only an unseen row before the kth would displace it.
             if len(best) == k and (bound, -seen.argmin()) < (scores[-1], -best[-1]):
                 break

@@ -1,15 +1,17 @@
 """Searching a table of query vectors against all rows, block by block.
 
-Rows are dealt into blocks and queries into batches by the hash of their ids, so equal vectors do
-not pile up anywhere. One task searches one block for one batch and returns ``k`` rows per query.
-Neither side is broadcast, so both may have any size.
+Rows are dealt into shards and queries into batches by the hash of their ids, so equal vectors do
+not pile up anywhere. A task holds one batch, streams one shard past it a block at a time, and
+returns ``k`` rows per query however many blocks there were. Batches and blocks are bounded in
+bytes. Neither side is broadcast, so both may have any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,30 @@ from pagesift.operators.partitioning import task_count
 from pagesift.operators.top_k import top_k
 from pagesift.scratch import stage
 
-BLOCK_ROWS = 2**15
-
-# Fewer queries are not worth indexing a block once more.
-_MIN_BATCH_ROWS = 128
+# A smaller shard is not worth a visit by every query, even if a core is idle.
+_MIN_SHARD_ROWS = 2**12
+_NUMBER_BYTES = 8
 
 Found = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Blocking:
+    """Bounds on what one task holds. The corpus is shuffled once for each batch of queries."""
+
+    block_rows: int = 2**15
+    block_bytes: int = 2**25
+    batch_bytes: int = 2**27
+
+    def rows_per_block(self, width: int) -> int:
+        """How many vectors of ``width`` components are indexed together."""
+        return max(min(self.block_rows, self.block_bytes // (_NUMBER_BYTES * width)), 1)
+
+    def queries_per_batch(self, width: int, k: int) -> int:
+        """How many queries fit, each with the ids and scores of its ``k`` best rows."""
+        return max(self.batch_bytes // (_NUMBER_BYTES * (width + 2 * k)), 1)
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Rows in the order of their ids, so that the earlier row wins a tie."""
@@ -37,6 +55,33 @@ class Vectors:
     values: np.ndarray
 
 
+class Batch:
+    """Some queries, and the best rows that each has met so far in one ``shard``."""
+
+    def __init__(self, queries: Vectors, shard: int, k: int) -> None:
+        self.ids, self.values, self.shard, self._k = queries.ids, queries.values, shard, k
+        self._n_best = np.zeros(len(self.ids), np.int64)
+        self._best = np.zeros((len(self.ids), k), np.int64)
+        self._scores = np.zeros((len(self.ids), k), self.values.dtype)
+
+    def to_beat(self, at: int) -> float | None:
+        """A query's kth score, once it has one. Later rows have larger ids, so they lose a tie."""
+        return self._scores[at, -1] if self._n_best[at] == self._k else None
+
+    def offer(self, at: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Keep those of a query's new rows that are among its best."""
+        held = np.s_[at, : self._n_best[at]]
+        ids, scores = np.append(self._best[held], ids), np.append(self._scores[held], scores)
+        self._n_best[at] = n_best = min(len(ids), self._k)
+        self._best[at, :n_best], self._scores[at, :n_best] = best_rows(ids, scores, self._k)
+
+    def found(self) -> pa.RecordBatch:
+        """``query_id, vec_id, score`` for all that is kept."""
+        kept = np.arange(self._k) < self._n_best[:, None]
+        columns = [np.repeat(self.ids, self._n_best), self._best[kept], self._scores[kept]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id, embedding``, stored, with one row per id.
 
@@ -52,51 +97,58 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 def search_blocks(
     queries: DataFrame,
     corpus: DataFrame,
-    search: Callable[[Vectors, Vectors, int], Iterator[Found]],
+    search: Callable[[Batch, Vectors], Iterator[Found]],
     k: int,
     dtype: type[np.int64 | np.float64],
-    block_rows: int = BLOCK_ROWS,
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest scores, ties to the smaller id.
 
-    Both tables are ``usable_vectors``. ``search(queries, block, block_number)`` yields for each
-    query the positions and scores of its best rows. Shorter vectors are padded with zeros.
+    Both tables are ``usable_vectors``. ``search(batch, block)`` yields for each query the positions
+    and scores of its best rows in the block. Shorter vectors are padded with zeros.
     """
     spark = corpus.sparkSession
-    n_queries, n_blocks = queries.count(), max(math.ceil(corpus.count() / block_rows), 1)
-    idle_cores = spark.sparkContext.defaultParallelism // n_blocks
-    n_batches = max(
-        math.ceil(n_queries / block_rows), min(idle_cores, n_queries // _MIN_BATCH_ROWS), 1
+    (n_queries, query_width), (n_rows, row_width) = _shape(queries), _shape(corpus)
+    width, n_best = max(query_width, row_width), min(k, n_rows)
+    block_rows = blocking.rows_per_block(width)
+    n_batches = math.ceil(n_queries / blocking.queries_per_batch(width, n_best))
+    for_all_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_SHARD_ROWS)
+    n_shards = min(
+        max(math.ceil(n_rows / block_rows), for_all_cores), math.ceil(task_count(spark) / n_batches)
     )
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.selectExpr(
             "*",
-            f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-            f"explode(sequence(0L, {n_other - 1})) AS {other}",
+            f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}",
+            f"explode(sequence(0, {n_other - 1})) AS {other}",
             f"{own == 'batch'} AS is_query",
         )
 
-    def search_cell(cell: pa.Table) -> pa.Table:
-        asked, block = _split(cell, dtype)
-        found = list(search(asked, block, cell["block"][0].as_py())) if len(block.ids) else []
-        positions, scores = zip((np.empty(0, np.int64), np.empty(0, dtype)), *found)
-        return pa.table(
-            {
-                "query_id": np.repeat(asked.ids[: len(found)], [len(rows) for rows, _ in found]),
-                "vec_id": block.ids[np.concatenate(positions)],
-                "score": np.concatenate(scores),
-            }
-        )
-
-    both = dealt(corpus, "block", n_blocks, "batch", n_batches).unionByName(
-        dealt(queries, "batch", n_batches, "block", n_blocks)
+    def vectors(rows: pa.Table) -> Vectors:
+        return Vectors(rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], dtype, width))
+
+    def batch_of(rows: pa.Table) -> Batch:
+        return Batch(vectors(rows), rows["shard"][0].as_py(), n_best)
+
+    def search_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = None
+        for is_query, side in groupby(_unmixed(parts), lambda part: part["is_query"][0].as_py()):
+            if is_query:
+                batch = batch_of(pa.Table.from_batches(side))
+            elif batch is not None:
+                for block in map(vectors, _blocks(side, block_rows)):
+                    for at, (positions, scores) in enumerate(search(batch, block)):
+                        batch.offer(at, block.ids[positions], scores)
+                yield batch.found()
+
+    both = dealt(corpus, "shard", n_shards, "batch", n_batches).unionByName(
+        dealt(queries, "batch", n_batches, "shard", n_shards)
     )
-    n_tasks = min(n_blocks * n_batches, task_count(spark))
-    task = F.expr(f"int((block * {n_batches} + batch) % {n_tasks})")
-    cells = both.withColumn("task", task).repartitionById(n_tasks, "task")
+    tasks = both.repartitionById(n_shards * n_batches, F.col("shard") * n_batches + F.col("batch"))
     schema = f"query_id long, vec_id long, score {'long' if dtype is np.int64 else 'double'}"
-    found = cells.groupBy("task", "block", "batch").applyInArrow(search_cell, schema)
+    in_order = tasks.sortWithinPartitions(F.desc("is_query"), "vec_id")
+    found = in_order.mapInArrow(search_shard, schema)
     best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -106,20 +158,37 @@ def best_rows(positions: np.ndarray, scores: np.ndarray, k: int) -> Found:
     if len(scores) > k:
         contends = scores >= np.partition(scores, -k)[-k]
         positions, scores = positions[contends], scores[contends]
-    order = np.lexsort((-positions, scores))[::-1][:k]
+    order = np.lexsort((~positions, scores))[::-1][:k]
     return positions[order], scores[order]
 
 
-def as_matrix(lists: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """Lists of numbers as the rows of a matrix, padded with zeros."""
+def as_matrix(lists: pa.ChunkedArray, dtype: type, width: int = 1) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix at least ``width`` wide, padded with zeros."""
     lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=1)), dtype)
+    matrix = np.zeros((len(lists), lengths.max(initial=width)), dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix
 
 
-def _split(cell: pa.Table, dtype: type) -> tuple[Vectors, Vectors]:
-    cell = cell.sort_by("vec_id")
-    ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy()
-    values = as_matrix(cell["embedding"], dtype)
-    return Vectors(ids[is_query], values[is_query]), Vectors(ids[~is_query], values[~is_query])
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors and the length of the longest, each 1 at least."""
+    return rows.selectExpr("greatest(count(*), 1)", "greatest(max(size(embedding)), 1)").first()
+
+
+def _unmixed(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the part in which the queries end and the other rows begin."""
+    for part in parts:
+        n_queries = part["is_query"].true_count
+        yield from filter(len, (part[:n_queries], part[n_queries:]))
+
+
+def _blocks(parts: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for part in parts:
+        held = pa.Table.from_batches([*waiting, part])
+        while len(held) >= n_rows:
+            yield held[:n_rows]
+            held = held[n_rows:]
+        waiting = list(filter(len, held.to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

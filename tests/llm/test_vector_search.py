@@ -22,6 +22,7 @@ from pagesift.llm.multiprobe import (
 )
 from pagesift.llm.sql import EXACT_TOP_PRODUCTS
 from pagesift.llm.threshold_search import SortedLists, quantize, top_inner_products
+from pagesift.llm.vector_blocks import Blocking, best_rows, search_blocks
 from tests.llm.corpus import sql_rows, table_rows
 from tests.rows import assert_same_rows, rows_of
 
@@ -75,10 +76,38 @@ def test_the_threshold_algorithm_stops_early():
     assert seen.mean() < 0.05
 
 
-def test_exact_products_of_odd_rows_over_several_blocks(spark):
+def test_a_result_from_earlier_blocks_stops_the_search_sooner_and_hides_no_better_row():
+    matrix = np.random.default_rng(1).integers(-1000, 1000, (50_000, 4))
+    query, lists = np.array([900, -300, 500, 700]), SortedLists(matrix)
+    seen_alone, seen_later = np.zeros((2, len(matrix)), bool)
+    best, scores = lists.top(query, 50, seen_alone)
+    later, _ = lists.top(query, 50, seen_later, to_beat=scores[2])
+    assert later[:2].tolist() == best[:2].tolist()
+    assert seen_later.sum() < seen_alone.sum()
+
+
+@pytest.mark.parametrize(
+    "k, blocking",
+    [(7, Blocking(block_rows=10)), (3, Blocking(block_rows=4, batch_bytes=320)), (500, Blocking())],
+)
+def test_exact_products_of_odd_rows_over_several_blocks(spark, k, blocking):
     whole = quantize(odd_vectors(spark))
-    found = top_inner_products(whole.where("vec_id % 10 = 0"), whole, k=7, block_rows=10)
-    assert_same_rows(found, ranked(USABLE, 10, 7, lambda a, b: int(sum(map(mul, a, b)) * 2**20)))
+    found = top_inner_products(whole.where("vec_id % 10 = 0"), whole, k, blocking)
+    assert_same_rows(found, ranked(USABLE, 10, k, lambda a, b: int(sum(map(mul, a, b)) * 2**20)))
+
+
+def test_a_long_shard_arrives_whole_in_blocks_of_bounded_bytes(spark):
+    corpus = spark.range(100_000).selectExpr("id AS vec_id", "array_repeat(id, 16) AS embedding")
+    blocking = Blocking(block_bytes=400_000)
+
+    def multiples_of_seven(asked, block):
+        assert block.values.nbytes <= blocking.block_bytes
+        chosen = np.flatnonzero(block.ids % 7 == 0)
+        yield best_rows(chosen, -block.values[chosen, 0], 20_000)
+
+    query = corpus.where("vec_id = 0")
+    found = search_blocks(query, corpus, multiples_of_seven, 20_000, np.int64, blocking)
+    assert [row.vec_id for row in found.orderBy("rank").collect()] == list(range(0, 100_000, 7))
 
 
 def test_exact_products_of_the_sample(spark, large_sample):
@@ -124,12 +153,13 @@ def test_recall_on_the_sample(spark, large_sample):
         assert row["score"] == pytest.approx(true, abs=1e-14)
 
 
-def test_neighbours_of_odd_rows_over_several_blocks(spark):
+@pytest.mark.parametrize("blocking", [Blocking(block_rows=40), Blocking(20, batch_bytes=400)])
+def test_neighbours_of_odd_rows_over_several_blocks(spark, blocking):
     corpus = odd_vectors(spark)
     queries = corpus.where("vec_id % 10 = 0")
-    exact = exact_neighbours(queries, corpus, block_rows=40)
+    exact = exact_neighbours(queries, corpus, blocking=blocking)
     assert_same_rows(exact, ranked({n: v for n, v in USABLE.items() if any(v)}, 10, 5, cosine))
-    assert recall(nearest_neighbours(queries, corpus, block_rows=40), exact) >= 0.9
+    assert recall(nearest_neighbours(queries, corpus, blocking=blocking), exact) >= 0.9
 
 
 def test_a_query_that_meets_nothing_still_gets_all_there_is(spark):
