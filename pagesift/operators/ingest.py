@@ -41,12 +41,14 @@ class IngestOptions:
     * ``clock``: the ``created_date`` of the records; by default the time of the run.
     * ``refresh``: whether to update the postings too. Switch it off to load much and refresh once.
     * ``objects_as_of_file``: hide from each file the objects that were created after it.
+    * ``expand_names``: take the name in a notification as a pattern, and ingest all that fits it.
     """
 
     key_pointer: str = SOURCE_POINTER
     clock: datetime | None = None
     refresh: bool = True
     objects_as_of_file: bool = False
+    expand_names: bool = False
 
     def __post_init__(self) -> None:
         pointer_steps(self.key_pointer)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pagesift.operators.joins import Lookup
 
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _WILDCARD = re.compile(r"(\*\*|\*|\?)")
@@ -28,5 +31,48 @@ def may_lead_to_matches(folder: Column, depth: int, pattern: str) -> Column:
     return matches(folder, head) & (head != pattern)
 
 
+class PatternTable:
+    """Any number of patterns, from a column ``pattern``.
+
+    A path meets only the patterns whose literal start it has, by an equi-join on that start.
+    """
+
+    def __init__(self, patterns: DataFrame):
+        start = F.regexp_extract("pattern", r"^[^*?]*", 0).alias("start")
+        self._patterns = Lookup.store(patterns.select("pattern", start).distinct())
+        lengths = self._patterns.frame.select(F.length("start")).distinct()
+        self._start_lengths = [length for (length,) in lengths.collect()]
+
+    def folders(self) -> DataFrame:
+        """The distinct ``path`` of the deepest folder that each pattern names literally."""
+        folder = F.regexp_extract("start", r"(?s)^(.*)/", 1).alias("path")
+        return self._patterns.frame.select(folder).distinct()
+
+    def fitting(self, files: DataFrame) -> DataFrame:
+        """``pattern, path`` for each of ``files`` and each pattern that it fits."""
+        escaped = F.regexp_replace("pattern", r"[\p{Punct}&&[^*?]]", r"\\$0")
+
+        def within_a_name(part: Column) -> Column:
+            for wildcard in "*?":
+                part = F.replace(part, F.lit(wildcard), F.lit(_WILDCARDS[wildcard]))
+            return part
+
+        parts = F.transform(F.split(escaped, r"\*\*"), within_a_name)
+        regex = F.concat(F.lit("(?s)^"), F.array_join(parts, _WILDCARDS["**"]), F.lit(r"\z"))
+        return self._with_start(files).where(F.rlike("path", regex)).distinct()
+
+    def promising(self, folders: DataFrame) -> DataFrame:
+        """The ``path`` of those ``folders`` that some pattern reaches below."""
+        depth, reach = (F.regexp_count(column, F.lit("/")) for column in ("path", "pattern"))
+        reaches_below = F.col("pattern").contains("**") | (depth < reach)
+        return self._with_start(folders).where(reaches_below).select("path").distinct()
+
+    def _with_start(self, rows: DataFrame) -> DataFrame:
+        lengths = F.lit(self._start_lengths).cast("array<int>")
+        starts = F.array_distinct(F.transform(lengths, lambda n: F.left("path", n)))
+        keyed = rows.select("path", F.explode(starts).alias("start"))
+        return self._patterns.join(keyed, "start").select("pattern", "path")
+
+
 def _regex(pattern: str) -> str:
     return "".join(_WILDCARDS.get(part) or re.escape(part) for part in _WILDCARD.split(pattern))

@@ -6,7 +6,7 @@ import errno
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 from itertools import islice
 
@@ -22,7 +22,7 @@ from pagesift.operators.partitioning import portion, spread, use_all_cores
 from pagesift.schemas import INSTANT, LONG, PACKED_FILE, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.compression import unpack
-from pagesift.sources.patterns import literal_start, matches, may_lead_to_matches
+from pagesift.sources.patterns import PatternTable, literal_start, matches, may_lead_to_matches
 
 _ENTRY = record(path=TEXT, modified_at=INSTANT, size_bytes=LONG, is_folder=BooleanType())
 _BUCKET_URI = re.compile(r"\w+://\w[\w.@-]*(:\d+)?/", re.ASCII)
@@ -38,6 +38,10 @@ class Storage(ABC):
     def match(self, pattern: str) -> DataFrame:
         """``path, modified_at, size_bytes`` of the files that fit a pattern."""
 
+    @abstractmethod
+    def match_each(self, patterns: PatternTable) -> DataFrame:
+        """``pattern, path`` for every pattern and every file that fits it."""
+
     @abstractmethod
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         """``path, modified_at, payload`` for a column ``path`` of distinct, literal addresses.
@@ -62,6 +66,9 @@ class TableStorage(Storage):
         fitting = self._files.where(matches(F.col("path"), pattern))
         return fitting.select("path", "modified_at", size.alias("size_bytes"))
 
+    def match_each(self, patterns: PatternTable) -> DataFrame:
+        return patterns.fitting(self._files)
+
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         files = use_all_cores(self._files, "path")
         return self._texts(Lookup.measure(paths).select_from(files, "path"))
@@ -89,15 +96,19 @@ class FileStorage(Storage):
         root, slash, _ = literal_start(pattern).rpartition("/")
         if not slash:
             raise ValueError(f"A file pattern must begin with a folder: {pattern!r}")
-        folders = self._spark.range(1).select(F.lit(root).alias("path"))
-        levels = []
-        while not levels or not folders.isEmpty():
-            listed = spread(folders, "path").mapInArrow(self._files.list_folders, _ENTRY)
-            levels.append(materialize(listed))
-            promising = may_lead_to_matches(F.col("path"), root.count("/") + len(levels), pattern)
-            folders = levels[-1].where(F.col("is_folder") & promising).select("path")
-        files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
-        return files.where(matches(F.col("path"), pattern))
+
+        def promising(folders: DataFrame, level: int) -> DataFrame:
+            depth = root.count("/") + level
+            return folders.where(may_lead_to_matches(F.col("path"), depth, pattern))
+
+        roots = self._spark.range(1).select(F.lit(root).alias("path"))
+        return self._walk(roots, promising, are_trusted=True).where(matches(F.col("path"), pattern))
+
+    def match_each(self, patterns: PatternTable) -> DataFrame:
+        def promising(folders: DataFrame, _: int) -> DataFrame:
+            return patterns.promising(folders)
+
+        return patterns.fitting(self._walk(patterns.folders(), promising, are_trusted=False))
 
     def fetch(self, paths: DataFrame | Lookup) -> DataFrame:
         return self._read(Lookup.measure(paths), are_listed=False)
@@ -105,6 +116,20 @@ class FileStorage(Storage):
     def read(self, pattern: str) -> DataFrame:
         return self._read(Lookup.measure(self.match(pattern)), are_listed=True)
 
+    def _walk(
+        self,
+        folders: DataFrame,
+        promising: Callable[[DataFrame, int], DataFrame],
+        are_trusted: bool,
+    ) -> DataFrame:
+        """The files in ``folders`` and, level by level, in their ``promising`` subfolders."""
+        list_folders = partial(self._files.list_folders, are_trusted=are_trusted)
+        levels = []
+        while not levels or not folders.isEmpty():
+            levels.append(materialize(spread(folders, "path").mapInArrow(list_folders, _ENTRY)))
+            folders = promising(levels[-1].where("is_folder").select("path"), len(levels))
+        return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
+
     def _read(self, paths: Lookup, are_listed: bool) -> DataFrame:
         shares = portion(paths.frame.select("path"), "path", paths.n_rows, _FILES_PER_TASK)
         return unpack(shares.mapInArrow(partial(self._files.read_files, are_listed), PACKED_FILE))
@@ -117,7 +142,9 @@ class _FileSystems:
         self._mounts = mounts
         self._clients: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def list_folders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(
+        self, batches: Iterator[pa.RecordBatch], are_trusted: bool = True
+    ) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(_ENTRY)
         entries = (
             {
@@ -128,6 +155,7 @@ class _FileSystems:
             }
             for batch in batches
             for folder in batch["path"].to_pylist()
+            if are_trusted or _can_name_a_file(f"{folder}/*")
             for entry in self._entries(folder)
         )
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
