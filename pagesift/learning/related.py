@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.values import six_decimals
 from pagesift.index.inversion import analyze
 from pagesift.index.settings import BODY
-from pagesift.operators.joins import Lookup
+from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.partitioning import spread
 from pagesift.operators.top_k import top_k
 from pagesift.scratch import materialize
@@ -19,38 +19,36 @@ WINDOW = 4
 # Two terms are associated if they meet this often, and this many deviations more than by chance.
 MIN_MEETINGS = 5
 MIN_DEVIATIONS = 4.0
+# A cosine that is rounded up to a tie lies less than this below it.
+_ROUNDING = 1e-6
 
 
 def related_terms(pages: DataFrame, size: int = TOP_RELATED, proposals: int = 32) -> DataFrame:
-    """The closest terms found for each term: ``term, rank, related, similarity, n_shared``.
+    """The ``size`` closest terms of each term: ``term, rank, related, similarity, n_shared``.
 
-    ``similarity`` is the exact cosine of two ``profiles``, which have ``n_shared`` contexts in
-    common; the two terms need never meet. The search is approximate, so that it stays linear: each
-    context proposes to all its terms those ``proposals`` of them in whose profiles it weighs most.
+    ``similarity`` is the cosine of two ``profiles``, which have ``n_shared`` contexts in common;
+    the two terms need never meet. The search is exact, and ties go to the smaller term.
+
+    Each context first proposes to all its terms those ``proposals`` of them in whose profiles it
+    weighs most. That gives each term a floor, and every other pair that may reach it is compared
+    too. So ``proposals`` changes the work, never the result.
     """
     entries = Lookup.store(profiles(pages))
-    profile = F.struct("n_contexts", "term")
     heaviest_first = [F.desc(six_decimals(F.col("weight"))), F.xxhash64("term", "context")]
     proposed = top_k(entries.frame, ["context"], heaviest_first, max(proposals, size + 1))
-    proposed = Lookup.store(proposed.select("context", profile.alias("other")))
+    proposed = Lookup.store(proposed.select("context", _profile().alias("other")))
     met = proposed.join(spread(entries.frame, "term", "context"), "context")
-    # Each pair is compared along its shorter profile.
-    ends = (F.least(profile, "other")["term"], F.greatest(profile, "other")["term"])
-    pairs = materialize(met.select(*ends).toDF("a", "b").where("a != b").distinct())
+    best = materialize(_closest(_compared(met, entries), size))
 
-    def entries_of(end: str) -> Lookup:
-        renamed = (f"term AS {end}", "context", f"weight AS w{end}")
-        return entries.derive(lambda rows: rows.selectExpr(*renamed))
-
-    shorter = entries_of("a").join(spread(pairs, "a", "b"), "a")
-    shared = entries_of("b").join(shorter, ["b", "context"])
-    compared = shared.groupBy("a", "b").agg(
-        six_decimals(F.sum(F.col("wa") * F.col("wb"))).alias("similarity"),
-        F.count("*").alias("n_shared"),
-    )
-    scored = compared.select(_both_ways().alias("term", "related"), "similarity", "n_shared")
-    best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
-    return best.select("term", "rank", "related", "similarity", "n_shared")
+    # Two terms that were not compared share only contexts that proposed neither of them.
+    taken = proposed.derive(lambda rows: rows.select("other.term", "context"))
+    rest = Lookup.store(entries.frame.join(taken.hinted, ["term", "context"], "left_anti"))
+    if not rest.n_rows:
+        return best
+    floors = best.where(F.col("rank") == size).select("term", F.col("similarity").alias("floor"))
+    scored = best.drop("rank").unionByName(_compared(_contenders(rest, floors), entries))
+    once = (F.max(name).alias(name) for name in ("similarity", "n_shared"))
+    return _closest(scored.groupBy("term", "related").agg(*once), size)
 
 
 def profiles(pages: DataFrame) -> DataFrame:
@@ -91,5 +89,65 @@ def _associations(pages: DataFrame) -> DataFrame:
     return frequent.where(is_associated).select(_both_ways().alias("term", "context"), pmi)
 
 
+def _contenders(entries: Lookup, floors: DataFrame) -> DataFrame:
+    """``term, n_contexts, other`` wherever the product over ``entries`` may reach the term's floor.
+
+    A term skips its most crowded contexts for as long as together they cannot lift another term to
+    its floor (MaxScore; Turtle and Flood, 1995). A term without a floor skips none.
+    """
+    crowds = entries.frame.groupBy("context").agg(
+        F.count("*").alias("n_terms"), F.max("weight").alias("heaviest")
+    )
+    own = shuffle_join(Lookup.store(crowds).join(entries.frame, "context"), floors, "term", "left")
+    weight, whole = F.col("weight"), Window.partitionBy("term")
+    so_far = whole.orderBy(F.desc("n_terms"), "context")
+    # The other profile has unit length, and no weight above the heaviest of each context.
+    reach = F.least(
+        F.sqrt(F.sum(weight * weight).over(so_far)), F.sum(weight * F.col("heaviest")).over(so_far)
+    )
+    bounded = own.withColumns({"reach": reach, "floor": F.coalesce("floor", F.lit(0)) - _ROUNDING})
+    is_skipped = F.col("reach") < F.col("floor")
+    skipped = F.max(F.when(is_skipped, F.col("reach")).otherwise(0)).over(whole)
+    visits = bounded.withColumn("needed", F.col("floor") - skipped).where(~is_skipped)
+    visits = materialize(visits.select("term", "n_contexts", "context", "weight", "needed"))
+
+    others = entries.derive(
+        lambda rows: rows.select("context", _profile().alias("other"), weight.alias("other_weight"))
+    )
+    met = others.join(spread(visits, "term", "context"), "context")
+    products = met.groupBy("term", "n_contexts", "needed", "other").agg(
+        F.sum(weight * F.col("other_weight")).alias("product")
+    )
+    return products.where("product >= needed").select("term", "n_contexts", "other")
+
+
+def _compared(met: DataFrame, entries: Lookup) -> DataFrame:
+    """``term, related, similarity, n_shared``, both ways, from ``term, n_contexts, other``."""
+    # Each pair is compared along its shorter profile.
+    ends = (F.least(_profile(), "other")["term"], F.greatest(_profile(), "other")["term"])
+    pairs = materialize(met.select(*ends).toDF("a", "b").where("a != b").distinct())
+
+    def entries_of(end: str) -> Lookup:
+        renamed = (f"term AS {end}", "context", f"weight AS w{end}")
+        return entries.derive(lambda rows: rows.selectExpr(*renamed))
+
+    shorter = entries_of("a").join(spread(pairs, "a", "b"), "a")
+    shared = entries_of("b").join(shorter, ["b", "context"])
+    compared = shared.groupBy("a", "b").agg(
+        six_decimals(F.sum(F.col("wa") * F.col("wb"))).alias("similarity"),
+        F.count("*").alias("n_shared"),
+    )
+    return compared.select(_both_ways().alias("term", "related"), "similarity", "n_shared")
+
+
+def _closest(scored: DataFrame, size: int) -> DataFrame:
+    best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
+    return best.select("term", "rank", "related", "similarity", "n_shared")
+
+
+def _profile() -> Column:
+    return F.struct("n_contexts", "term")
+
+
 def _both_ways() -> Column:
     return F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")

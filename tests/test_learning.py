@@ -218,6 +218,37 @@ def test_synonyms_that_never_meet_are_related_by_their_exact_cosine(spark):
         assert row["similarity"] == pytest.approx(exact, abs=1e-6)
 
 
+@pytest.mark.parametrize("session_fixture", ["spark", "large_spark"])
+def test_related_terms_of_crowded_contexts_equal_brute_force(request, monkeypatch, session_fixture):
+    # Made-up profiles: over 100 terms in a context, ties, and terms with under ten partners.
+    chance = random.Random(1)
+    vectors = {
+        f"t{n}": {f"c{k}": chance.uniform(1, 3) for k in chance.sample(range(12), 1 + n % 8)}
+        for n in range(300)
+    }
+    vectors |= {f"same{n}": {f"c{k}": 1 for k in range(12)} for n in range(15)}
+    vectors |= {f"rare{n}": {"remote": 1} for n in range(3)}
+    vectors = {term: scaled(vector) for term, vector in vectors.items()}
+    entries = request.getfixturevalue(session_fixture).createDataFrame(
+        [(term, c, w, len(vector)) for term, vector in vectors.items() for c, w in vector.items()],
+        "term string, context string, weight double, n_contexts long",
+    )
+    monkeypatch.setattr("pagesift.learning.related.profiles", lambda _: entries)
+
+    expected = []
+    for term, a in vectors.items():
+        others = [
+            (-round(sum(a[c] * b[c] for c in shared), 6), other, len(shared))
+            for other, b in vectors.items()
+            if other != term and (shared := a.keys() & b.keys())
+        ]
+        expected += [
+            dict(term=term, rank=rank, related=other, similarity=-negated, n_shared=n_shared)
+            for rank, (negated, other, n_shared) in enumerate(sorted(others)[:10], 1)
+        ]
+    assert_same_rows(related_terms(entries), expected)
+
+
 def test_frequent_phrases_keep_their_error_bounds(spark, large_sample):
     n_pages = len(large_sample.pages)
     true = Counter()
