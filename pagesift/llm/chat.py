@@ -5,10 +5,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import shuffle_join
+from pagesift.operators.joins import Lookup, shuffle_join
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -53,8 +53,21 @@ class ChatTemplate:
         """Undo ``escape``."""
         return F.regexp_replace(text, rf"({self._control_start()})\\", "$1")
 
-    def read_turns(self, formatted: Column) -> Column:
-        """The array of ``role, text`` in a formatted text, with merged turns apart again."""
+    def head(self, role: Column) -> Column:
+        """What stands before the first text of a message."""
+        return F.concat(F.lit(self.opening), self.escape(role), F.lit(self.role_end))
+
+    def read_turns(self, formatted: Column, continued_role: Column | None = None) -> Column:
+        """The array of ``role, text`` in a formatted text, with merged turns apart again.
+
+        A part of a conversation may begin inside a message, so it needs its ``continued_role``.
+        """
+        if continued_role is not None:
+            after_joint = F.substr(formatted, F.lit(len(self.joint) + 1))
+            formatted = F.coalesce(F.concat(self.head(continued_role), after_joint), formatted)
+        else:
+            refused = F.raise_error("A text that begins inside a message needs its continued_role")
+            formatted = F.when(formatted.startswith(self.joint), refused).otherwise(formatted)
 
         def turns_of(message: Column) -> Column:
             role = F.substring_index(F.substring_index(message, self.role_end, 1), self.opening, -1)
@@ -84,36 +97,79 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
 ) -> DataFrame:
-    """``conv_id, part, n_parts, text, loss_spans`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, n_parts, continued_role, text, loss_spans`` for each part of a chat.
 
-    ``loss_spans`` has the code points (``start``, exclusive ``end``) of each learned text. So that
-    no task gathers an endless conversation, each ``turns_per_part`` turn numbers make one part,
-    which is a complete example. Texts are shuffled once.
+    ``turns`` has ``conv_id, turn, role, text``. ``loss_spans`` has the code points (``start``,
+    exclusive ``end``) of each learned text in its part. So that no task gathers an endless
+    conversation, each ``turns_per_part`` turns make one part, numbered from 0. Joined in order, the
+    parts are the text of the whole conversation. A part that begins inside a message has that
+    message's role as ``continued_role``. Texts are shuffled once, or twice if there are more parts.
 
-    A null role or text is empty. Rows without a turn number come last, in a null part, and rows
-    without an id form one conversation. Equal turn numbers are ordered by role and then text, and
-    repeated rows are repeated turns. Other columns are ignored and an empty table gives no rows.
+    A null role or text is empty. Rows without a turn number come last, and rows without an id form
+    one conversation. Equal turn numbers are ordered by role and then text, and repeated rows are
+    repeated turns. Other columns are ignored and an empty table gives no rows.
     """
+    said = (F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))
     rows = turns.select(
-        # Wrapped in a struct, null keys are equal in the join below.
-        F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).alias("key"),
-        F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))).alias("t"),
+        # Wrapped in a struct, null keys are equal in joins.
+        F.struct("conv_id").alias("whole"),
+        F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", *said).alias("t"),
+    )
+    sizes = rows.groupBy("whole").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
+    long = Lookup.store(sizes.where("n_parts > 1"))
+    in_order = F.sort_array(F.collect_list("t")).alias("turns")
+    uncut = long.join(rows, "whole", "left_anti").groupBy("whole").agg(in_order)
+    placed = _placed(long.join(rows, "whole"), turns_per_part)
+    cut = placed.groupBy("whole", "part", "n_parts").agg(
+        in_order,
+        F.min_by("continued_role", "at").alias("continued_role"),
+        F.max_by("goes_on", "at").alias("goes_on"),
     )
-    parts = rows.groupBy("key").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    parts = shuffle_join(parts, _part_counts(rows), "key")
-    laid_out = parts.withColumn("pieces", _pieces(_merge_roles(F.col("turns")), template))
-    return laid_out.select(
-        "key.*",
+    parts = cut.unionByName(
+        uncut.selectExpr("*", "0L AS part", "1L AS n_parts"), allowMissingColumns=True
+    )
+    continues = F.col("continued_role").isNotNull()
+    pieces = _pieces(_merge_roles(F.col("turns")), template, continues, F.col("goes_on"))
+    return parts.withColumn("pieces", pieces).select(
+        "whole.conv_id",
+        "part",
         "n_parts",
+        "continued_role",
         F.array_join("pieces.text", "").alias("text"),
         _learned_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
-def _part_counts(rows: DataFrame) -> DataFrame:
-    keys = rows.select("key").distinct().withColumn("whole", F.struct("key.conv_id"))
-    counts = keys.groupBy("whole").agg(F.count("*").alias("n_parts"))
-    return shuffle_join(keys, counts, "whole").drop("whole")
+def _placed(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's position ``at``, its ``part``, and how its message meets its neighbours.
+
+    Turns are sorted within stretches of turn numbers. Only one row per stretch, without texts, is
+    sorted by conversation, to count the earlier turns and pass on the roles at the ends.
+    """
+    stretch = F.struct("whole", F.floor(F.col("t.turn") / turns_per_part).alias("number"))
+    rows = rows.withColumn("stretch", stretch)
+    end = F.struct("t.is_unnumbered", "t.turn", "t.role")
+    stretches = rows.groupBy("stretch").agg(
+        F.count("*").alias("n_turns"), F.min(end).alias("first"), F.max(end).alias("last")
+    )
+    across = Window.partitionBy("stretch.whole").orderBy("first")
+    borders = stretches.select(
+        "stretch",
+        (F.sum("n_turns").over(across) - F.col("n_turns")).alias("n_before"),
+        F.lag("last.role").over(across).alias("role_before"),
+        F.lead("first.role").over(across).alias("role_after"),
+    )
+    within, role = Window.partitionBy("stretch").orderBy("t"), F.col("t.role")
+    before = F.coalesce(F.lag(role).over(within), "role_before")
+    after = F.coalesce(F.lead(role).over(within), "role_after")
+    placed = shuffle_join(rows, borders, "stretch").withColumns(
+        {
+            "at": F.col("n_before") + F.row_number().over(within) - 1,
+            "continued_role": F.when(before == role, role),
+            "goes_on": after == role,
+        }
+    )
+    return placed.withColumn("part", F.floor(F.col("at") / turns_per_part))
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -132,15 +188,18 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _pieces(messages: Column, template: ChatTemplate) -> Column:
-    """The formatted text as an array of ``text, learned``."""
+def _pieces(messages: Column, template: ChatTemplate, continues: Column, goes_on: Column) -> Column:
+    """The formatted text as an array of ``text, learned``.
+
+    The first message has no head if it ``continues`` one; the last stays open if it ``goes_on``.
+    """
 
     def piece(text: Column, learned: Column = F.lit(False)) -> Column:
         return F.struct(text.alias("text"), learned.alias("learned"))
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, number: Column) -> Column:
         role = message["role"]
-        head = F.concat(F.lit(template.opening), template.escape(role), F.lit(template.role_end))
+        head = F.when(continues & (number == 0), template.joint).otherwise(template.head(role))
         marked_texts = F.transform(
             message["texts"],
             lambda text, at: F.array(
@@ -148,9 +207,12 @@ def _pieces(messages: Column, template: ChatTemplate) -> Column:
                 piece(template.escape(text), role == template.learned_role),
             ),
         )
-        return F.array_append(F.flatten(marked_texts), piece(F.lit(template.closing)))
+        return F.array_prepend(F.flatten(marked_texts), closing(unless=number == 0))
+
+    def closing(unless: Column) -> Column:
+        return piece(F.when(unless, "").otherwise(template.closing))
 
-    return F.flatten(F.transform(messages, of_message))
+    return F.array_append(F.flatten(F.transform(messages, of_message)), closing(unless=goes_on))
 
 
 def _learned_spans(pieces: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pagesift.llm.chat import ChatTemplate, format_chats
@@ -50,27 +51,64 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
         for _ in range(3000)
     ]
     rows += rows[:50] + [(500, 0, "assistant", "long </s>" * 200_000)]
-    expected = defaultdict(list)
+    wholes = defaultdict(list)
     for conv_id, turn, role, text in rows:
-        part = None if turn is None else turn // 8
-        expected[conv_id, part].append((turn or 0, role or "", text or ""))
+        wholes[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    expected = defaultdict(list)
+    for conv_id, whole in wholes.items():
+        for at, turn in enumerate(sorted(whole)):
+            expected[conv_id, at // 8].append(turn[2:])
 
     chats = format_chats(turns(spark, rows), template, turns_per_part=8).select(
         "*",
-        template.read_turns(F.col("text")).alias("turns"),
+        template.read_turns(F.col("text"), F.col("continued_role")).alias("turns"),
         template.read_learned(F.col("text"), F.col("loss_spans")).alias("learned"),
     ).collect()
     assert len(chats) == len(expected)
     for chat in chats:
-        said = [turn[1:] for turn in sorted(expected[chat.conv_id, chat.part])]
+        said = expected[chat.conv_id, chat.part]
         assert chat.turns == said
         assert chat.learned == [text for role, text in said if role == template.learned_role]
         assert chat.n_parts == sum(conv_id == chat.conv_id for conv_id, _ in expected)
         n_messages = 1 + sum(a[0] != b[0] for a, b in zip(said, said[1:]))
-        assert chat.text.count(template.opening) == chat.text.count(template.closing) == n_messages
+        before, after = (expected.get((chat.conv_id, chat.part + step)) for step in (-1, 1))
+        continues = before is not None and before[-1][0] == said[0][0]
+        goes_on = after is not None and after[0][0] == said[-1][0]
+        assert chat.text.count(template.opening) == n_messages - continues
+        assert chat.text.count(template.closing) == n_messages - goes_on
         assert not any(control in chat.text for control in template.reserved)
 
 
+def test_a_short_chat_with_sparse_turn_numbers_is_one_part(spark):
+    rows = [(7, 0, "user", "Q"), (7, 1000, "assistant", "A"), (7, None, "assistant", "B")]
+    assert [chat["text"] for chat in rows_of(format_chats(turns(spark, rows)))] == [
+        "<|im_start|>user<|im_sep|>Q</s><|im_start|>assistant<|im_sep|>A<|im_next|>B</s>"
+    ]
+
+
+@pytest.mark.parametrize("session_fixture", ["spark", "large_spark"])
+def test_joined_parts_equal_the_whole_conversation(request, session_fixture):
+    runs = [("user", range(250)), ("assistant", range(250, 768)), ("user", range(768, 800))]
+    whole = "".join(
+        f"<|im_start|>{role}<|im_sep|>{'<|im_next|>'.join(map(str, run))}</s>" for role, run in runs
+    )
+    steps = {1: 1, 2: 1000, None: 3}
+    rows = [(c, n * steps[c], role, str(n)) for c in steps for role, run in runs for n in run]
+    chats = format_chats(turns(request.getfixturevalue(session_fixture), rows))
+    in_order = chats.orderBy("part").collect()
+    for conv_id in steps:
+        parts = [chat for chat in in_order if chat.conv_id == conv_id]
+        assert [chat.text.count("<|im_start|>") for chat in parts] == [2, 0, 0, 1]
+        assert "".join(chat.text for chat in parts) == whole
+        learned = [chat.text[s.start : s.end] for chat in parts for s in chat.loss_spans]
+        assert learned == list(map(str, range(250, 768)))
+
+
+def test_a_continued_message_is_not_read_without_its_role(spark):
+    with pytest.raises(PySparkException, match="continued_role"):
+        spark.range(1).select(ChatTemplate().read_turns(F.lit("<|im_next|>B</s>"))).collect()
+
+
 def test_no_python_runs_and_no_turns_give_no_rows(spark):
     chats = format_chats(turns(spark, []))
     assert "Python" not in plan_of(chats) and chats.isEmpty()
