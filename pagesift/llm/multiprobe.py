@@ -30,6 +30,7 @@ from pagesift.llm.vector_blocks import (
     usable_vectors,
 )
 from pagesift.operators.joins import shuffle_join
+from pagesift.scratch import stage
 
 # The slot widths that tuning chooses from. At the widest, all unit vectors share their buckets.
 _WIDTHS = np.geomspace(0.05, 50, 256)
@@ -60,7 +61,8 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score`` for the ``k`` largest cosines found for each query.
 
     Every row is indexed. The slot width is the smallest at which ``tuning_rows`` rows of the corpus
-    find ``target_recall`` of their true neighbours among all rows. A query gets fewer than ``k``
+    find ``target_recall`` of their true neighbours among all rows. A query whose probes meet fewer
+    than ``k`` rows in the whole corpus is compared with every row, so it gets fewer than ``k``
     rows only if there are no more. Zero vectors take no part, nor do those that ``usable_vectors``
     leaves out. A query never finds its own id, ties go to the smaller id, other columns are
     ignored and an empty table gives no rows.
@@ -74,14 +76,16 @@ def nearest_neighbours(
         rows, wanted = _Cosines(block.values), _Cosines(asked.values)
         tables = HashTables(hashing, rows.unit())
         for at, query_id in enumerate(asked.ids):
-            is_other = block.ids != query_id
-            candidates = np.flatnonzero(tables.visit(wanted.unit(at)) & is_other)
-            # One block fills up a short answer, so that an outlier still gets its k rows.
-            if asked.shard == 0 and asked.to_beat(at) is None and len(candidates) < k:
-                candidates = np.flatnonzero(is_other)
+            candidates = np.flatnonzero(tables.visit(wanted.unit(at)) & (block.ids != query_id))
             yield best_rows(candidates, rows.between(candidates, wanted, at), k)
 
-    return search_blocks(queries, corpus, search, k, np.float64, blocking)
+    hashed = stage(search_blocks(queries, corpus, search, k, np.float64, blocking))
+    answered = hashed.where(F.col("rank") == k).select("query_id")
+    outliers = stage(shuffle_join(queries, answered.toDF("vec_id"), "vec_id", "left_anti"))
+    if outliers.isEmpty():
+        return hashed
+    kept = shuffle_join(hashed, answered, "query_id", "left_semi")
+    return kept.unionByName(_exact(outliers, corpus, k, blocking))
 
 
 def exact_neighbours(

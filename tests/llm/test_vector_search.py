@@ -167,3 +167,16 @@ def test_a_query_that_meets_nothing_still_gets_all_there_is(spark):
     corpus = vectors(spark, list(by_id.items()))
     found = nearest_neighbours(corpus, corpus, hashing=Hashing(width=0.01))
     assert_same_rows(found, ranked(by_id, 1, 5, cosine))
+
+
+@pytest.mark.parametrize("n_copies", [0, 2])
+def test_an_outlier_gets_its_true_neighbours_from_all_blocks(spark, n_copies):
+    rows = np.random.default_rng(1).integers(-99, 100, (200, 8)).astype(float).tolist()
+    by_id = dict(enumerate(rows))
+    # Slots this narrow hold only copies: enough for query 100, and too few for query 0.
+    by_id |= dict.fromkeys(range(201, 206), rows[100])
+    by_id |= dict.fromkeys(range(206, 206 + n_copies), rows[0])
+    corpus = vectors(spark, list(by_id.items()))
+    queries = corpus.where("vec_id % 100 = 0")
+    found = nearest_neighbours(queries, corpus, hashing=Hashing(width=0.01), blocking=Blocking(10))
+    assert_same_rows(found, ranked(by_id, 100, 5, cosine))
