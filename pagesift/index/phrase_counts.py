@@ -14,10 +14,12 @@ import pyarrow.compute as pc
 
 _ROWS_PER_CHUNK = 2**16
 
+_Chunks = Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]
+
 
 def count_in_rows(
     texts: pa.ListArray, lengths: range, min_rows: int = 1, reach: pa.Table | None = None
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+) -> _Chunks:
     """Chunks of ``phrase, row, occurrences`` for the phrases with a number of words in ``lengths``.
 
     Phrases of one length come in sorted order. They grow word by word, and two options stop that
@@ -59,6 +61,19 @@ def count_in_rows(
         starts, phrase = starts[grows], phrase[grows]
 
 
+def in_phrase_order(chunks: _Chunks) -> _Chunks:
+    """The same counts with all lengths sorted together, so that a phrase follows its beginning."""
+    columns = list(zip(*chunks))
+    if not columns:
+        return
+    phrases = pa.concat_arrays(columns.pop(0))
+    rows, occurrences = (np.concatenate(columns.pop(0)) for _ in range(2))
+    order = pc.sort_indices(phrases).to_numpy()
+    for offset in range(0, len(order), _ROWS_PER_CHUNK):
+        part = order[offset : offset + _ROWS_PER_CHUNK]
+        yield phrases.take(part), rows[part], occurrences[part]
+
+
 def _spell(words: pa.Array, starts: np.ndarray, n_words: int) -> pa.Array:
     parts = (words.take(starts + step) for step in range(n_words))
     return pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type))

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.index.inversion import analyze, count_lengths, invert
 from pagesift.index.settings import Settings
+from pagesift.index.term_totals import bounds_of_phrases, sum_by_term
 from pagesift.operators.partitioning import clustered
 from pagesift.scratch import materialize
 from pagesift.session import side_by_side
 
+_MAX_CLUSTERED_TOKENS = 2**19
+
 
 def totals(rows: DataFrame, *keys: str) -> DataFrame:
     """Sum all other columns by ``keys``."""
@@ -44,16 +47,27 @@ class Revision:
         return cls(*side_by_side(pages.sparkSession, *steps), settings)
 
     def postings(self, field: str) -> DataFrame:
-        """The new postings, clustered by term. Those of a very common term fill several files."""
-        return _with_heads(clustered(self._invert(self.fresh, field), "term", "id"))
+        """The new postings, in runs that are sorted by term, so that a scan skips most of each.
+
+        The runs are written where they are made. Each names only a few thousand pages, whose ids
+        then take two bytes a posting. A small field would give runs too short to skip in, and is
+        clustered as a whole.
+        """
+        pages = _of_field(self.fresh, field)
+        if self._n_tokens.get(field, 0) <= _MAX_CLUSTERED_TOKENS:
+            return _with_heads(clustered(invert(pages, self.settings), "term", "id"))
+        return _with_heads(invert(pages, self.settings, in_sorted_runs=True))
 
     def term_changes(self, new_postings: DataFrame, field: str) -> DataFrame:
-        """``term`` and the amounts by which its ``df`` and ``ttf`` change."""
-        changes = new_postings.where(F.col("field") == field).selectExpr("term", "1L df", "tf ttf")
+        """``term`` and the amounts by which its ``df`` and ``ttf`` change, clustered by term."""
+        pages = _of_field(self.fresh, field)
+        changes = _of_field(new_postings, field).selectExpr("term", "1L df", "tf ttf")
         if self.stale is not None:
-            withdrawn = self._invert(self.stale, field).selectExpr("term", "-1L", "-tf")
-            changes = changes.union(withdrawn)
-        return _with_heads(clustered(totals(changes, "term").where("df != 0 OR ttf != 0"), "term"))
+            stale = _of_field(self.stale, field)
+            pages = pages.union(stale)
+            changes = changes.union(invert(stale, self.settings).selectExpr("term", "-1L", "-tf"))
+        summed = sum_by_term(changes, bounds_of_phrases(pages, self.settings.max_words(field)))
+        return _with_heads(summed.where("df != 0 OR ttf != 0"))
 
     def field_changes(self, term_changes: DataFrame) -> DataFrame:
         """``field`` and the changes of ``n_docs, n_tokens, n_postings``, over ``n_terms`` terms."""
@@ -64,8 +78,13 @@ class Revision:
         terms = term_changes.selectExpr("field", "1L n_terms", "df n_postings")
         return totals(lengths.unionByName(terms, allowMissingColumns=True), "field")
 
-    def _invert(self, analyzed: DataFrame, field: str) -> DataFrame:
-        return invert(analyzed.where(F.col("field") == field), self.settings)
+    @cached_property
+    def _n_tokens(self) -> dict[str, int]:
+        return dict(count_lengths(self.fresh, self.settings).drop("n_docs").collect())
+
+
+def _of_field(rows: DataFrame, field: str) -> DataFrame:
+    return rows.where(F.col("field") == field)
 
 
 def _with_heads(rows: DataFrame) -> DataFrame:

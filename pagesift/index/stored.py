@@ -3,7 +3,7 @@
 ==================== ==========================================================================
 ``<name>__writes``   stamped page records, one numbered partition per write
 ``<name>__pages``    per segment, the merged records of the pages that its writes touched
-``<name>__postings`` per segment, the postings of those pages, clustered by term
+``<name>__postings`` per segment, the postings of those pages, in runs sorted by term
 ``<name>__terms``    per segment, the change in each term's page and occurrence counts
 ``<name>__fields``   per segment, the change in each field's totals
 ==================== ==========================================================================
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.session import side_by_side
-from pagesift.sources.batch_table import BatchTable, new_batch_name
+from pagesift.sources.batch_table import SORTED_TEXT, BatchTable, new_batch_name
 
 _POSTING = record(field=TEXT, term=TEXT, id=TEXT, tf=LONG, dl=LONG, head=TEXT)
 _TERM = record(field=TEXT, term=TEXT, df=LONG, ttf=LONG, head=TEXT)
@@ -263,9 +264,12 @@ class StoredIndex(Index):
 
         def invert() -> DataFrame:
             revision = Revision.of(pages, replaced, self.settings)
-            self._postings.add_parts(name, "field", {f: revision.postings(f) for f in fields})
+            postings = {field: revision.postings(field) for field in fields}
+            self._postings.add_parts(name, "field", postings, SORTED_TEXT)
             new = self._postings.read([name])
-            self._terms.add_parts(name, "field", {f: revision.term_changes(new, f) for f in fields})
+            steps = (partial(revision.term_changes, new, field) for field in fields)
+            changes = dict(zip(fields, side_by_side(self.spark, *steps)))
+            self._terms.add_parts(name, "field", changes, SORTED_TEXT)
             return revision.field_changes(self._terms.read([name]))
 
         field_changes, _ = side_by_side(

@@ -24,7 +24,16 @@ _PROPERTY_PREFIX = "pagesift."
 _RECEIPT = "written-"
 # Scans for many keys skip whole row groups, so these are smaller than usual.
 _ROW_GROUP_BYTES = 16 * 2**20
-
+_ANY_ROWS = {"compression": "zstd", "parquet.block.size": _ROW_GROUP_BYTES}
+# Parquet options for rows in the order of a text. Version 2 stores only what a text adds to the one
+# before, and scans for a few keys skip the short data pages that cannot hold them.
+SORTED_TEXT = _ANY_ROWS | {
+    "parquet.writer.version": "v2",
+    "parquet.page.row.count.limit": 2**13,
+    "parquet.dictionary.page.size": 4 * 2**20,
+}
+
+_Options = Mapping[str, str | int]
 _PartitionValues = tuple[tuple[str, str], ...]
 
 
@@ -77,12 +86,18 @@ class BatchTable:
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Add ``rows`` under the name ``batch``, unless the table has such a batch."""
-        self._add(batch, {(): rows})
+        self._add(batch, {(): rows}, _ANY_ROWS)
 
-    def add_parts(self, batch: str, split_by: str, parts: Mapping[str, DataFrame]) -> None:
+    def add_parts(
+        self,
+        batch: str,
+        split_by: str,
+        parts: Mapping[str, DataFrame],
+        options: _Options = _ANY_ROWS,
+    ) -> None:
         """``add`` one DataFrame per value of the second partition column, side by side."""
         keyed = {((split_by, value),): rows.drop(split_by) for value, rows in parts.items()}
-        self._add(batch, keyed)
+        self._add(batch, keyed, options)
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add ``rows`` under the next free number from 1, unless they were added under ``name``."""
@@ -124,10 +139,12 @@ class BatchTable:
         """Have the catalog drop the table together with the data that it manages."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def _add(self, batch: str, parts: Mapping[_PartitionValues, DataFrame]) -> None:
+    def _add(
+        self, batch: str, parts: Mapping[_PartitionValues, DataFrame], options: _Options
+    ) -> None:
         def write(values: _PartitionValues) -> str:
             partition = {"batch": batch, **dict(values)}
-            folder = self._write(parts[values], "-".join(partition.values()))
+            folder = self._write(parts[values], "-".join(partition.values()), options)
             return f"{_partition(**partition)} LOCATION {sql_string(folder)}"
 
         if not self._has(batch):
@@ -139,10 +156,10 @@ class BatchTable:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition(batch=batch)}")
         return bool(listing.collect())
 
-    def _write(self, rows: DataFrame, label: str) -> str:
+    def _write(self, rows: DataFrame, label: str, options: _Options = _ANY_ROWS) -> str:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0]
         folder = f"{json.loads(described)['location']}/{label}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        rows.write.options(**options).parquet(folder)
         return folder
 
     def _create(self, *partitions: str) -> None:

@@ -2,9 +2,10 @@
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from datetime import datetime
 from io import StringIO
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -69,3 +70,20 @@ def rows_scanned(frame):
     frame.collect()
     scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def bytes_shuffled(spark, action):
+    """The size of the shuffle files that an action leaves in a single-machine session."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        found = {}
+        for folder in blocks.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in earlier)
