@@ -78,3 +78,20 @@ def test_sums_by_term_do_not_depend_on_the_bounds(spark, bounds):
     terms = ["a", "a b", "b", "é", "￮", "😀"]
     rows = spark.createDataFrame([(t, n) for n in (3, -1, 5) for t in terms], "term string, n long")
     assert rows_of(sum_by_term(rows, bounds)) == [dict(term=term, n=7) for term in terms]
+
+
+def test_moved_terms_are_compared_in_compressed_slices(spark, database, pages):
+    index = StoredIndex.create(spark, f"{database}.scans")
+    index.load(pages)
+    index.refresh()
+    earlier = StoredIndex(spark, index.name)
+    rescans = [update(n, "again", n, row["body"], 1) for n, row in enumerate(PAGES)]
+    index.upsert(stamp_updates(frame(spark, "page_updates", rescans)))
+    index.refresh()
+
+    def compare():
+        doubled = "df_after = 2 * df_before AND ttf_after = 2 * ttf_before"
+        n_doubled = index.terms_moved_since(earlier).where(doubled).count()
+        assert n_doubled == earlier.term_stats(*TEXT_FIELDS).count()
+
+    assert bytes_shuffled(spark, compare) / TEXT_BYTES < 13
