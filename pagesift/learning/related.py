@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType
 
-from pagesift.functions.values import six_decimals
 from pagesift.index.inversion import analyze
 from pagesift.index.settings import BODY
-from pagesift.operators.joins import Lookup, shuffle_join
-from pagesift.operators.partitioning import spread
+from pagesift.index.term_totals import even_bounds, sum_by_term
+from pagesift.operators.joins import Lookup
 from pagesift.operators.top_k import top_k
+from pagesift.schemas import LONG, TEXT, record
 from pagesift.scratch import materialize
 
 TOP_RELATED = 10
@@ -19,36 +25,38 @@ WINDOW = 4
 # Two terms are associated if they meet this often, and this many deviations more than by chance.
 MIN_MEETINGS = 5
 MIN_DEVIATIONS = 4.0
-# A cosine that is rounded up to a tie lies less than this below it.
-_ROUNDING = 1e-6
+
+_ENTRIES_PER_BLOCK = 2_000_000
+_PAIR = record(term=TEXT, related=TEXT, similarity=DoubleType(), n_shared=LONG)
 
 
-def related_terms(pages: DataFrame, size: int = TOP_RELATED, proposals: int = 32) -> DataFrame:
+def related_terms(pages: DataFrame, size: int = TOP_RELATED) -> DataFrame:
     """The ``size`` closest terms of each term: ``term, rank, related, similarity, n_shared``.
 
     ``similarity`` is the cosine of two ``profiles``, which have ``n_shared`` contexts in common;
     the two terms need never meet. The search is exact, and ties go to the smaller term.
 
-    Each context first proposes to all its terms those ``proposals`` of them in whose profiles it
-    weighs most. That gives each term a floor, and every other pair that may reach it is compared
-    too. So ``proposals`` changes the work, never the result.
+    The profiles are dealt into blocks, and a task multiplies one block by another. Only each
+    term's best partners leave it, so the many pairs that share a context are never shuffled.
     """
-    entries = Lookup.store(profiles(pages))
-    heaviest_first = [F.desc(six_decimals(F.col("weight"))), F.xxhash64("term", "context")]
-    proposed = top_k(entries.frame, ["context"], heaviest_first, max(proposals, size + 1))
-    proposed = Lookup.store(proposed.select("context", _profile().alias("other")))
-    met = proposed.join(spread(entries.frame, "term", "context"), "context")
-    best = materialize(_closest(_compared(met, entries), size))
-
-    # Two terms that were not compared share only contexts that proposed neither of them.
-    taken = proposed.derive(lambda rows: rows.select("other.term", "context"))
-    rest = Lookup.store(entries.frame.join(taken.hinted, ["term", "context"], "left_anti"))
-    if not rest.n_rows:
-        return best
-    floors = best.where(F.col("rank") == size).select("term", F.col("similarity").alias("floor"))
-    scored = best.drop("rank").unionByName(_compared(_contenders(rest, floors), entries))
-    once = (F.max(name).alias(name) for name in ("similarity", "n_shared"))
-    return _closest(scored.groupBy("term", "related").agg(*once), size)
+    entries = profiles(pages).select("term", F.struct("context", "weight").alias("entry"))
+    vector = F.sort_array(F.collect_list("entry")).alias("entries")
+    vectors = materialize(entries.groupBy("term").agg(vector))
+    n_entries = vectors.agg(F.sum(F.size("entries"))).first()[0] or 0
+    to_use_cores = math.sqrt(2 * pages.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(max(to_use_cores, n_entries / _ENTRIES_PER_BLOCK))
+
+    own, other = F.pmod(F.hash("term"), F.lit(n_blocks)), F.col("other")
+    tile = F.when(F.col("asks"), own * n_blocks + other).otherwise(other * n_blocks + own)
+    tiles = (
+        vectors.withColumn("asks", F.explode(F.lit([True, False])))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .select(tile.alias("tile"), "asks", "term", "entries")
+        .repartitionById(n_blocks**2, "tile")
+    )
+    pairs = tiles.groupBy("tile").applyInArrow(lambda rows: _closest_in_tile(rows, size), _PAIR)
+    best = top_k(pairs, ["term"], [F.desc("similarity"), "related"], size)
+    return best.select("term", "rank", "related", "similarity", "n_shared")
 
 
 def profiles(pages: DataFrame) -> DataFrame:
@@ -70,15 +78,13 @@ def _associations(pages: DataFrame) -> DataFrame:
     counts = Lookup.store(counts.where(F.col("count") >= MIN_MEETINGS / (2 * WINDOW)))
     n_tokens = counts.frame.agg(F.sum("count")).first()[0] or 1
 
-    shifted = F.slice("words", F.col("distance") + 1, F.size("words"))
-    meetings = (
-        texts.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(WINDOW))))
-        .select(F.inline(F.arrays_zip("words", shifted)).alias("a", "b"))
-        .where("a != b")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("n_together"))
-    )
-    frequent = materialize(meetings.where(F.col("n_together") >= MIN_MEETINGS))
+    def sample(share: float) -> DataFrame:
+        return _meetings(texts.sample(math.sqrt(share), seed=0)).sample(math.sqrt(share), seed=1)
+
+    bounds = even_bounds(pages.sparkSession, n_tokens * WINDOW, sample)
+    meetings = sum_by_term(_meetings(texts), bounds).where(F.col("n_together") >= MIN_MEETINGS)
+    ends = ("substring_index(term, ' ', 1) AS a", "substring_index(term, ' ', -1) AS b")
+    frequent = materialize(meetings.selectExpr(*ends, "n_together"))
     for end in "ab":
         renamed = counts.derive(lambda rows, end=end: rows.toDF(end, f"n_{end}"))
         frequent = renamed.join(frequent, end, "left")
@@ -89,64 +95,55 @@ def _associations(pages: DataFrame) -> DataFrame:
     return frequent.where(is_associated).select(_both_ways().alias("term", "context"), pmi)
 
 
-def _contenders(entries: Lookup, floors: DataFrame) -> DataFrame:
-    """``term, n_contexts, other`` wherever the product over ``entries`` may reach the term's floor.
-
-    A term skips its most crowded contexts for as long as together they cannot lift another term to
-    its floor (MaxScore; Turtle and Flood, 1995). A term without a floor skips none.
-    """
-    crowds = entries.frame.groupBy("context").agg(
-        F.count("*").alias("n_terms"), F.max("weight").alias("heaviest")
-    )
-    own = shuffle_join(Lookup.store(crowds).join(entries.frame, "context"), floors, "term", "left")
-    weight, whole = F.col("weight"), Window.partitionBy("term")
-    so_far = whole.orderBy(F.desc("n_terms"), "context")
-    # The other profile has unit length, and no weight above the heaviest of each context.
-    reach = F.least(
-        F.sqrt(F.sum(weight * weight).over(so_far)), F.sum(weight * F.col("heaviest")).over(so_far)
-    )
-    bounded = own.withColumns({"reach": reach, "floor": F.coalesce("floor", F.lit(0)) - _ROUNDING})
-    is_skipped = F.col("reach") < F.col("floor")
-    skipped = F.max(F.when(is_skipped, F.col("reach")).otherwise(0)).over(whole)
-    visits = bounded.withColumn("needed", F.col("floor") - skipped).where(~is_skipped)
-    visits = materialize(visits.select("term", "n_contexts", "context", "weight", "needed"))
-
-    others = entries.derive(
-        lambda rows: rows.select("context", _profile().alias("other"), weight.alias("other_weight"))
-    )
-    met = others.join(spread(visits, "term", "context"), "context")
-    products = met.groupBy("term", "n_contexts", "needed", "other").agg(
-        F.sum(weight * F.col("other_weight")).alias("product")
-    )
-    return products.where("product >= needed").select("term", "n_contexts", "other")
-
-
-def _compared(met: DataFrame, entries: Lookup) -> DataFrame:
-    """``term, related, similarity, n_shared``, both ways, from ``term, n_contexts, other``."""
-    # Each pair is compared along its shorter profile.
-    ends = (F.least(_profile(), "other")["term"], F.greatest(_profile(), "other")["term"])
-    pairs = materialize(met.select(*ends).toDF("a", "b").where("a != b").distinct())
-
-    def entries_of(end: str) -> Lookup:
-        renamed = (f"term AS {end}", "context", f"weight AS w{end}")
-        return entries.derive(lambda rows: rows.selectExpr(*renamed))
-
-    shorter = entries_of("a").join(spread(pairs, "a", "b"), "a")
-    shared = entries_of("b").join(shorter, ["b", "context"])
-    compared = shared.groupBy("a", "b").agg(
-        six_decimals(F.sum(F.col("wa") * F.col("wb"))).alias("similarity"),
-        F.count("*").alias("n_shared"),
+def _meetings(texts: DataFrame) -> DataFrame:
+    """One row for each time that two terms meet, with both in order as one ``term``."""
+    shifted = F.slice("words", F.col("distance") + 1, F.size("words"))
+    return (
+        texts.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(WINDOW))))
+        .select(F.inline(F.arrays_zip("words", shifted)).alias("a", "b"))
+        .where("a != b")
+        .selectExpr("least(a, b) || ' ' || greatest(a, b) AS term", "1L AS n_together")
     )
-    return compared.select(_both_ways().alias("term", "related"), "similarity", "n_shared")
-
-
-def _closest(scored: DataFrame, size: int) -> DataFrame:
-    best = top_k(scored, ["term"], [F.desc("similarity"), "related"], size)
-    return best.select("term", "rank", "related", "similarity", "n_shared")
 
 
-def _profile() -> Column:
-    return F.struct("n_contexts", "term")
+def _closest_in_tile(tile: pa.Table, size: int) -> pa.Table:
+    """For each profile that ``asks``, the closest among those that do not."""
+    tile = tile.sort_by([("asks", "ascending"), ("term", "ascending")])
+    terms, vectors = tile["term"].to_pylist(), tile["entries"].combine_chunks()
+    contexts = vectors.flatten().field("context").dictionary_encode()
+    context, weight = contexts.indices.to_numpy(), vectors.flatten().field("weight").to_numpy()
+    lengths = vectors.value_lengths().to_numpy()
+    starts, n_offered = np.append(0, np.cumsum(lengths)), tile["asks"].to_pylist().count(False)
+
+    # The offered entries by context: those of context c lie between firsts[c] and firsts[c + 1].
+    order = np.argsort(context[: starts[n_offered]], kind="stable")
+    owners, weights = np.repeat(np.arange(n_offered), lengths[:n_offered])[order], weight[order]
+    firsts = np.searchsorted(context[order], np.arange(len(contexts.dictionary) + 1))
+
+    columns = [[] for _ in _PAIR]
+    for row in range(n_offered, len(terms)):
+        own = slice(starts[row], starts[row + 1])
+        stops = firsts[context[own] + 1]
+        crowds = stops - firsts[context[own]]
+        places = np.repeat(stops - np.cumsum(crowds), crowds) + np.arange(crowds.sum())
+        met = owners[places]
+        n_shared = np.bincount(met)
+        others = np.flatnonzero(n_shared)
+        products = np.bincount(met, weights[places] * np.repeat(weight[own], crowds))
+        cosines = np.rint(products[others] * 1e6) / 1e6
+        for at in _largest(cosines, size + 1):
+            if terms[others[at]] != terms[row]:
+                pair = terms[row], terms[others[at]], cosines[at], n_shared[others[at]]
+                for column, value in zip(columns, pair):
+                    column.append(value)
+    return pa.table(columns, schema=to_arrow_schema(_PAIR))
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` largest values; of equal ones the earlier."""
+    floor = np.partition(values, -n)[-n] if len(values) > n else -np.inf
+    places = np.flatnonzero(values >= floor)
+    return places[np.argsort(-values[places], kind="stable")[:n]]
 
 
 def _both_ways() -> Column:

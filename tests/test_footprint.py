@@ -95,3 +95,17 @@ def test_moved_terms_are_compared_in_compressed_slices(spark, database, pages):
         assert n_doubled == earlier.term_stats(*TEXT_FIELDS).count()
 
     assert bytes_shuffled(spark, compare) / TEXT_BYTES < 13
+
+
+def test_terms_that_share_a_context_are_not_shuffled_as_pairs(spark, monkeypatch):
+    # Made-up profiles that all tie, so that no bound could rule out a pair.
+    entries = spark.range(1000, 2500).selectExpr(
+        "string(id) AS term", "'shared' AS context", "1D AS weight", "1L AS n_contexts"
+    )
+    monkeypatch.setattr("pagesift.learning.related.profiles", lambda _: entries)
+
+    def relate():
+        rows = rows_of(related_terms(entries, size=1))
+        assert sorted(row["related"] for row in rows) == ["1000"] * 1499 + ["1001"]
+
+    assert bytes_shuffled(spark, relate) < 1500**2
