@@ -109,3 +109,20 @@ def test_terms_that_share_a_context_are_not_shuffled_as_pairs(spark, monkeypatch
         assert sorted(row["related"] for row in rows) == ["1000"] * 1499 + ["1001"]
 
     assert bytes_shuffled(spark, relate) < 1500**2
+
+
+def test_subjects_leave_the_vectors_where_they_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.pagesift.broadcastBytes", str(500_000))
+    rows = frame(session, "indexed_pages", PAGES)
+    assert bytes_shuffled(spark, lambda: cluster(rows, f"{tmp_path}/m")) / TEXT_BYTES < 12
+
+
+def test_subjects_are_the_same_however_few_terms_are_broadcast(spark, tmp_path, monkeypatch):
+    coded = [row | {"body": f"{row['body']} x{n} y{n} z{n // 4}"} for n, row in enumerate(PAGES)]
+    rows = frame(spark, "indexed_pages", coded[:200])
+    expected = rows_of(cluster(rows, f"{tmp_path}/all"))
+    monkeypatch.setattr("pagesift.learning.subjects._COMMON_WEIGHTS", 12 * 300)
+    assert_same_rows(cluster(rows, f"{tmp_path}/few"), expected)
+    terms = {word for row in coded[:200] for word in row["body"].split()}
+    assert spark.read.parquet(f"{tmp_path}/few").count() == len(terms)
