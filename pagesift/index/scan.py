@@ -13,6 +13,7 @@ from pagesift.functions.words import count_words
 from pagesift.index.base import Excerpt, Index, extending
 from pagesift.index.inversion import analyze, count_terms, invert
 from pagesift.index.settings import AUTOCOMPLETE, DEFAULT_SETTINGS, Settings
+from pagesift.index.term_totals import bounds_of_phrases, sum_by_term
 from pagesift.operators.joins import Lookup
 from pagesift.scratch import materialize
 
@@ -46,7 +47,15 @@ class ScanIndex(Index):
         return invert(self._analyze(fields), self.settings)
 
     def term_stats(self, *fields: str) -> DataFrame:
-        return count_terms(invert(self._analyze(fields, keep=()), self.settings))
+        if AUTOCOMPLETE not in fields:
+            return count_terms(invert(self._analyze(fields, keep=()), self.settings))
+        self._check_indexed(fields)
+        pages = self._words.select("field", "words")
+        postings = invert(pages, self.settings).selectExpr("term", "1L AS df", "tf AS ttf")
+        summed = sum_by_term(postings, bounds_of_phrases(pages, self.settings.max_phrase_words))
+        phrases = summed.select(F.lit(AUTOCOMPLETE).alias("field"), "*")
+        others = [field for field in fields if field != AUTOCOMPLETE]
+        return phrases.union(self.term_stats(*others)) if others else phrases
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
         """One pass over the text, which keeps only the occurrences of the wanted terms."""

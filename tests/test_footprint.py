@@ -97,6 +97,13 @@ def test_moved_terms_are_compared_in_compressed_slices(spark, database, pages):
     assert bytes_shuffled(spark, compare) / TEXT_BYTES < 13
 
 
+def test_phrases_are_counted_in_compressed_slices(spark, pages):
+    def count():
+        rows_of(ScanIndex(pages).term_stats(*TEXT_FIELDS).where("df + ttf > 10"))
+
+    assert bytes_shuffled(spark, count) / TEXT_BYTES < 4
+
+
 def test_terms_that_share_a_context_are_not_shuffled_as_pairs(spark, monkeypatch):
     # Made-up profiles that all tie, so that no bound could rule out a pair.
     entries = spark.range(1000, 2500).selectExpr(
