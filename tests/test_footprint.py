@@ -104,6 +104,13 @@ def test_phrases_are_counted_in_compressed_slices(spark, pages):
     assert bytes_shuffled(spark, count) / TEXT_BYTES < 4
 
 
+def test_short_completions_shuffle_no_row_per_phrase(spark, pages):
+    def complete():
+        rows_of(short_prefix_completions(ScanIndex(pages)))
+
+    assert bytes_shuffled(spark, complete) / TEXT_BYTES < 5
+
+
 def test_terms_that_share_a_context_are_not_shuffled_as_pairs(spark, monkeypatch):
     # Made-up profiles that all tie, so that no bound could rule out a pair.
     entries = spark.range(1000, 2500).selectExpr(
