@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.index.base import Index, count_pages
@@ -28,6 +28,9 @@ from pagesift.session import side_by_side
 TOP_COMPLETIONS = 10
 SHORT_PREFIX = 5
 
+# One page in this many is matched ahead, to learn which ids are too large to be among the first.
+_SCOUTED_PAGES = 32
+
 
 def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS) -> DataFrame:
     """For each prefix, the matching pages with the smallest ids and the terms on most pages.
@@ -39,7 +42,7 @@ def autocomplete(index: Index, requests: Requests, size: int = TOP_COMPLETIONS)
     completions = _Completions(index, questions.distinct)
     hits, terms = side_by_side(
         index.spark,
-        lambda: materialize(top_k_with_total(completions.pages(), ["query"], ["id"], size)),
+        lambda: materialize(completions.first_pages(size)),
         lambda: completions.best(size),
     )
     return questions.reply(
@@ -137,8 +140,25 @@ class _Completions:
 
     def pages(self) -> DataFrame:
         """``query, id`` of all matching pages, ``sharded`` by page."""
-        matches = self._with_queries(sharded(self._shortest, "id"))
-        return matches.select("shard", "query", "id").distinct()
+        return self._pages_among(self._shortest)
+
+    def first_pages(self, size: int) -> DataFrame:
+        """``query, id, rank`` of the matching pages with the smallest ids, and the ``total``.
+
+        The last of the first ids among any pages is a ceiling for those among all. Matches above
+        it are counted and never sorted, and for a short prefix that is nearly all of them.
+        """
+        scouted = self._pages_among(self._shortest.where(F.xxhash64("id") % _SCOUTED_PAGES == 0))
+        last = top_k(scouted, ["query"], ["id"], size).where(F.col("rank") == size)
+        ceilings = Lookup.store(last.selectExpr("query", "id AS ceiling"))
+        is_late = F.coalesce(F.col("id") > F.col("ceiling"), F.lit(False))
+        counts = (
+            ceilings.join(self.pages(), "query", "left")
+            .groupBy("query", is_late.alias("is_late"), F.when(~is_late, F.col("id")).alias("id"))
+            .count()
+        )
+        first = top_k_with_total(sharded(counts, "id"), ["query"], ["is_late", "id"], size, "count")
+        return first.select("query", "id", "rank", "total")
 
     def best(self, size: int) -> DataFrame:
         """``query, term, doc_count, rank`` of the best completions of any length."""
@@ -160,6 +180,13 @@ class _Completions:
             contenders = extensions.select(*columns, new).union(best.frame.select(*columns, old))
         return top_k(contenders.select(*columns), ["query"], _commonest_first(), size)
 
+    def _pages_among(self, terms: DataFrame) -> DataFrame:
+        """Of a page's sorted terms, those with one prefix are adjacent; only the first counts."""
+        in_page = Window.partitionBy("id", "shard", "lead", *self._scope).orderBy("term")
+        ordered = sharded(terms, "id").withColumn("previous", F.lag("term").over(in_page))
+        is_first = "previous IS NULL OR NOT startswith(previous, prefix)"
+        return self._with_queries(ordered).where(is_first).select("shard", "query", "id")
+
     def _with_queries(self, terms: DataFrame) -> DataFrame:
         """Each term looks up those of its beginnings that end inside its last word."""
         lengths = F.sequence(F.length("lead"), F.least(F.length("term"), F.lit(self._longest)))

@@ -140,3 +140,17 @@ def test_subjects_are_the_same_however_few_terms_are_broadcast(spark, tmp_path,
     assert_same_rows(cluster(rows, f"{tmp_path}/few"), expected)
     terms = {word for row in coded[:200] for word in row["body"].split()}
     assert spark.read.parquet(f"{tmp_path}/few").count() == len(terms)
+
+
+def test_most_pages_of_a_short_prefix_are_counted_without_sorting(pages, monkeypatch):
+    n_sorted = []
+
+    def noted(rows, *arguments):
+        n_sorted.append(rows.count())
+        return top_k_with_total(rows, *arguments)
+
+    monkeypatch.setattr("pagesift.operators.autocomplete.top_k_with_total", noted)
+    hits = rows_of(autocomplete(ScanIndex(pages), "b").where("section = 'hit'").orderBy("rank"))
+    ids = sorted(row["id"] for row in PAGES if " b" in f" {row['body']}")
+    assert [(hit["id"], hit["total_hits"]) for hit in hits] == [(i, len(ids)) for i in ids[:10]]
+    assert sum(n_sorted) < len(ids) / 3
