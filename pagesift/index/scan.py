@@ -15,10 +15,13 @@ from pagesift.index.inversion import analyze, count_terms, invert
 from pagesift.index.settings import AUTOCOMPLETE, DEFAULT_SETTINGS, Settings
 from pagesift.index.term_totals import bounds_of_phrases, sum_by_term
 from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import portion
 from pagesift.scratch import materialize
 
 # No word is empty. Added to every page, this term carries the page's length through a filter.
 _EVERY_PAGE = ""
+_FEW_TERMS = 256
+_PAGES_PER_TASK = 20_000
 
 
 class ScanIndex(Index):
@@ -58,9 +61,16 @@ class ScanIndex(Index):
         return phrases.union(self.term_stats(*others)) if others else phrases
 
     def excerpt(self, terms: Lookup, *fields: str) -> Excerpt:
-        """One pass over the text, which keeps only the occurrences of the wanted terms."""
+        """One pass over the text, which keeps only the occurrences of the wanted terms.
+
+        For more than a few terms it is cheaper to shuffle the pages than their postings. These
+        then stay in the order of their pages, in which later shuffles compress the ids away.
+        """
+        analyzed = self._analyze(fields)
+        if terms.n_rows > _FEW_TERMS:
+            analyzed = portion(analyzed, "id", self._pages.count(), _PAGES_PER_TASK)
         marked = F.array_append("words", _EVERY_PAGE)
-        occurring = self._analyze(fields).select(
+        occurring = analyzed.select(
             "field", "id", F.size("words").alias("dl"), F.explode(marked).alias("term")
         )
         marker = self.spark.range(1, numPartitions=1).select(F.lit(_EVERY_PAGE))

@@ -154,3 +154,8 @@ def test_most_pages_of_a_short_prefix_are_counted_without_sorting(pages, monkeyp
     ids = sorted(row["id"] for row in PAGES if " b" in f" {row['body']}")
     assert [(hit["id"], hit["total_hits"]) for hit in hits] == [(i, len(ids)) for i in ids[:10]]
     assert sum(n_sorted) < len(ids) / 3
+
+
+def test_postings_of_many_terms_are_counted_where_their_page_is(spark, pages):
+    terms = Lookup.measure(spark.createDataFrame([(word,) for word in WORDS], "term string"))
+    assert bytes_shuffled(spark, lambda: ScanIndex(pages).excerpt(terms, "body")) / TEXT_BYTES < 1.5
