@@ -159,3 +159,12 @@ def test_most_pages_of_a_short_prefix_are_counted_without_sorting(pages, monkeyp
 def test_postings_of_many_terms_are_counted_where_their_page_is(spark, pages):
     terms = Lookup.measure(spark.createDataFrame([(word,) for word in WORDS], "term string"))
     assert bytes_shuffled(spark, lambda: ScanIndex(pages).excerpt(terms, "body")) / TEXT_BYTES < 1.5
+
+
+def test_postings_that_their_owner_did_not_ask_for_are_dropped_before_ranking(spark, pages):
+    index = ScanIndex(pages)
+    requests = spark.createDataFrame([(1, WORDS[0], 7)], ["request_id", "text", "user_id"])
+    questions = full_text_questions(index, requests, user_id=requests.user_id)
+    ranking = Ranking(index, questions.distinct, same=("user_id",))
+    n_hits = sum(row["user_id"] == 7 and WORDS[0] in row["body"] for row in PAGES)
+    assert ranking._scoped.count() == ranking.hits().count() == n_hits > 0
