@@ -6,18 +6,20 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pagesift.schemas import TEXT
+from pagesift.schemas import TEXT, record
 
 PLAIN = "none"
 COMPRESSION_BY_SUFFIX = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".zip": "zip"}
 
+_BATCH_CHARACTERS = 4 * 2**20
 # What the standard library raises for archives that are cut short, damaged or encrypted.
 _DAMAGE = (
     OSError, EOFError, ValueError, OverflowError, RuntimeError,
@@ -37,13 +39,12 @@ def compression_of(path: Column) -> Column:
 def unpack(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its UTF-8 text, ``payload``, which is null for a damaged archive.
 
-    Members of one archive are joined before decoding, and ill-formed bytes become U+FFFD. Plain,
-    well-formed files never leave the JVM.
+    Members of one archive are joined before decoding, and ill-formed bytes become U+FFFD. Texts
+    are handed on a few megabytes at a time, however much a batch of archives swells.
     """
-    compression = compression_of(F.col("path"))
-    plain = F.when(compression == PLAIN, F.try_validate_utf8(F.col("content").cast("string")))
-    unpacked = _unpack(compression, F.when(plain.isNull(), F.col("content")))
-    return files.withColumn("payload", F.coalesce(plain, unpacked)).drop("content")
+    labelled = files.withColumn("_compression", compression_of(F.col("path")))
+    schema = StructType([*files.drop("content").schema, *record(payload=TEXT)])
+    return labelled.mapInArrow(_unpack_batches, schema)
 
 
 def _unzip(content: bytes) -> bytes:
@@ -82,9 +83,14 @@ def _text_of(compression: str, content: bytes | None) -> str | None:
         return None
 
 
-def _unpack_batch(compression: pa.Array, content: pa.Array) -> pa.Array:
-    return pa.array(map(_text_of, compression.to_pylist(), content.to_pylist()), pa.string())
-
-
-# The flag stops the optimizer from unpacking a second time inside a later filter.
-_unpack = F.arrow_udf(_unpack_batch, TEXT).asNondeterministic()
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept, texts, n_characters = batch.drop_columns(["_compression", "content"]), [], 0
+        packed = zip(batch["_compression"].to_pylist(), batch["content"])
+        for stop, (compression, content) in enumerate(packed, 1):
+            texts.append(_text_of(compression, content.as_py()))
+            n_characters += len(texts[-1] or "")
+            if n_characters >= _BATCH_CHARACTERS or stop == len(batch):
+                files = kept[stop - len(texts) : stop]
+                yield files.append_column("payload", pa.array(texts, pa.string()))
+                texts, n_characters = [], 0
