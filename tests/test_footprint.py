@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pagesift import ScanIndex, StoredIndex, autocomplete
+from pagesift import ScanIndex, Settings, StoredIndex, autocomplete
 from pagesift.index.settings import TEXT_FIELDS
 from pagesift.index.term_totals import sum_by_term
 from pagesift.learning.related import related_terms
@@ -15,6 +15,7 @@ from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.top_k import top_k_with_total
 from pagesift.operators.upserts import stamp_updates
+from pagesift.scratch import shared_folder
 from tests.brute_force.indexing import postings, term_counts
 from tests.builders import frame, page, update
 from tests.rows import assert_same_rows, bytes_shuffled, rows_of, rows_scanned
@@ -39,6 +40,48 @@ def stored_bytes(spark, table):
     return sum(Path(path.removeprefix("file:")).stat().st_size for (path,) in files)
 
 
+def bytes_checkpointed(spark, action):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.glob("rdd-*"))
+    action()
+    added = set(folder.glob("rdd-*")) - earlier
+    return sum(part.stat().st_size for checkpoint in added for part in checkpoint.glob("part-*"))
+
+
+@pytest.fixture
+def lasting_checkpoints(spark, monkeypatch):
+    """Keeps Spark from reclaiming a checkpoint before it has been measured."""
+    kind, held = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def noted(rows):
+        held.append(stored := checkpoint(rows))
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+
+
+def test_a_refresh_keeps_its_words_as_text(spark, database, pages, lasting_checkpoints):
+    index = StoredIndex.create(spark, f"{database}.scans")
+    index.load(pages)
+    assert bytes_checkpointed(spark, index.refresh) / TEXT_BYTES < 1
+
+
+def test_postings_of_untouched_pages_are_read_without_a_shuffle(large_spark, database):
+    index = StoredIndex.create(large_spark, f"{database}.scans", Settings(fields=("body",)))
+    index.load(frame(large_spark, "indexed_pages", PAGES))
+    index.refresh()
+    rescan = update(1, PAGES[0]["uri"], 0, "engine", 1)
+    index.upsert(stamp_updates(frame(large_spark, "page_updates", [rescan])))
+    index.refresh()
+
+    def read():
+        expected = postings([PAGES[0] | {"body": "engine"}, *PAGES[1:]], ["body"])
+        assert_same_rows(index.postings("body"), expected)
+
+    assert bytes_shuffled(large_spark, read) / TEXT_BYTES < 0.1
+
+
 def test_building_an_index_shuffles_no_phrase_postings(spark, database, pages):
     index = StoredIndex.create(spark, f"{database}.scans")
     index.load(pages)
