@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagesift import ScanIndex, Settings, StoredIndex, autocomplete
 from pagesift.index.settings import TEXT_FIELDS
@@ -14,7 +15,7 @@ from pagesift.operators.autocomplete import short_prefix_completions
 from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.top_k import top_k_with_total
-from pagesift.operators.upserts import stamp_updates
+from pagesift.operators.upserts import stamp, stamp_updates
 from pagesift.scratch import shared_folder
 from tests.brute_force.indexing import postings, term_counts
 from tests.builders import frame, page, update
@@ -90,6 +91,24 @@ def test_building_an_index_shuffles_no_phrase_postings(spark, database, pages):
         assert stored_bytes(spark, f"{index.name}__{table}") / TEXT_BYTES < 7
 
 
+@pytest.fixture
+def title_index(spark, database, pages):
+    """A loaded index with next to no postings, so that its pages are all that is shuffled."""
+    index = StoredIndex.create(spark, f"{database}.scans", Settings(stem=False, fields=("title",)))
+    index.load(pages)
+    return index
+
+
+def retitle(index, pages, title):
+    index.upsert(stamp(pages.select("id", F.lit(title).alias("title")), F.current_timestamp()))
+
+
+def test_edited_pages_are_merged_and_clustered_in_one_shuffle(spark, title_index, pages):
+    retitle(title_index, pages, "engine")
+    assert bytes_shuffled(spark, title_index.refresh) / TEXT_BYTES < 1.5
+    assert title_index.searchable_pages().where("title = 'engine'").count() == len(PAGES)
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
