@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +110,20 @@ def test_edited_pages_are_merged_and_clustered_in_one_shuffle(spark, title_index
     assert title_index.searchable_pages().where("title = 'engine'").count() == len(PAGES)
 
 
+def test_compaction_stores_phrases_by_what_they_add_to_the_one_before(spark, database):
+    index = StoredIndex.create(spark, f"{database}.scans", Settings(fields=("autocomplete",)))
+    for uri in "ab":
+        copies = [page(uri, n, PAGES[0]["body"]) for n in range(50)]
+        index.load(frame(spark, "indexed_pages", copies))
+    index.compact()
+    files = spark.table(f"{index.name}__postings").select("_metadata.file_path").distinct()
+    encodings = set()
+    for (path,) in files.collect():
+        footer = pq.read_metadata(path.removeprefix("file:"))
+        encodings.update(footer.row_group(0).column(footer.schema.names.index("term")).encodings)
+    assert encodings == {"DELTA_BYTE_ARRAY"}
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
