@@ -17,9 +17,10 @@ from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.top_k import top_k_with_total
 from pagesift.operators.upserts import stamp, stamp_updates
+from pagesift.plans import inputs
 from pagesift.scratch import shared_folder
 from tests.brute_force.indexing import postings, term_counts
-from tests.builders import frame, page, update
+from tests.builders import frame, page, update, write_folder
 from tests.rows import assert_same_rows, bytes_shuffled, rows_of, rows_scanned
 
 # Made-up text: random words, so that nearly every phrase is on one page only.
@@ -124,6 +125,12 @@ def test_compaction_stores_phrases_by_what_they_add_to_the_one_before(spark, dat
     assert encodings == {"DELTA_BYTE_ARRAY"}
 
 
+def test_jobs_load_the_stored_pages_without_a_shuffle(spark, tmp_path):
+    folder, loaded = write_folder(tmp_path, indexed_pages=PAGES), []
+    assert bytes_shuffled(spark, lambda: loaded.append(inputs.loaded_index(spark, folder))) == 0
+    assert loaded[0].pages().count() == len(PAGES)
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
