@@ -22,7 +22,7 @@ from pagesift.index.settings import TEXT_FIELDS
 from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.search import score_all
-from pagesift.operators.upserts import merge, stamp_updates
+from pagesift.operators.upserts import STAMPED_PAGE, merge, stamp_updates
 from pagesift.session import side_by_side
 from tests.brute_force.indexing import field_stats, postings, term_counts
 from tests.builders import frame, page, update
@@ -222,6 +222,38 @@ def test_refreshes_equal_a_rebuild_despite_a_crash_and_a_race(spark, odd, databa
     assert_same_rows(search(index, "quick engine sheet"), search(rebuilt, "quick engine sheet"))
 
 
+def test_only_changed_texts_are_indexed_again(spark, database):
+    def pages(texts):
+        return [page(uri, 1, body, title=title) for uri, (body, title) in texts.items()]
+
+    before = dict(a=("quick flight", "log"), b=("quiet wing", "draft"), c=("quick fix", "memo"))
+    after = before | dict(b=("quiet wing", "report"), c=("", "memo"), d=("quick quay", None))
+    index = built(spark, f"{database}.scans", pages(before))
+    rescans = [update(1, uri, 1, body, 1, title=title) for uri, (body, title) in after.items()]
+    index.upsert(stamp_updates(frame(spark, "page_updates", rescans)))
+    index.refresh()
+
+    indexed = pages(before) + pages(dict(b=("", "report"), d=after["d"]))
+    assert spark.table(f"{index.name}__postings").count() == len(list(postings(indexed)))
+    assert_same_rows(index.postings(*TEXT_FIELDS), postings(pages(after)))
+    assert_same_rows(index.field_stats(), field_stats(pages(after)))
+    assert_same_rows(index.searchable_pages(), index.pages())
+    leads = Lookup.measure(spark.createDataFrame([("quick ",)], "lead string"))
+    phrases = sorted(row["term"] for row in rows_of(index.continuations(leads, 1)))
+    assert phrases == ["quick flight", "quick quay"]
+
+
+def test_an_index_without_marks_for_unchanged_texts_gets_them(spark, database, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("pagesift.index.stored._PAGE", STAMPED_PAGE)
+        built(spark, f"{database}.scans", [page(uri, 1, "old") for uri in "ab"], fields=("body",))
+    index = StoredIndex(spark, f"{database}.scans")
+    rewrite(index, 1, a="old", b="new")
+    index.refresh()
+    expected = postings([page("a", 1, "old"), page("b", 1, "new")], ["body"])
+    assert_same_rows(index.postings("body"), expected)
+
+
 def test_a_slow_refresh_does_not_undo_faster_ones(spark, database, monkeypatch):
     slow = built(spark, f"{database}.scans", [page("a", 1, "first")], fields=("body",))
     fast = StoredIndex(spark, slow.name)
