@@ -17,11 +17,12 @@ from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.top_k import top_k_with_total
 from pagesift.operators.upserts import stamp, stamp_updates
-from pagesift.plans import inputs
+from pagesift.plans import indexing, inputs
 from pagesift.scratch import shared_folder
+from pagesift.sources.batch_table import BatchTable
 from tests.brute_force.indexing import postings, term_counts
 from tests.builders import frame, page, update, write_folder
-from tests.rows import assert_same_rows, bytes_shuffled, rows_of, rows_scanned
+from tests.rows import assert_same_rows, bytes_shuffled, plan_of, rows_of, rows_scanned
 
 # Made-up text: random words, so that nearly every phrase is on one page only.
 CHANCE = random.Random(1)
@@ -131,6 +132,18 @@ def test_jobs_load_the_stored_pages_without_a_shuffle(spark, tmp_path):
     assert loaded[0].pages().count() == len(PAGES)
 
 
+def test_reindexing_fills_both_indexes_without_a_shuffle(spark, tmp_path, monkeypatch):
+    append, plans = BatchTable.append, []
+
+    def noted(table, rows, name):
+        plans.append(plan_of(rows))
+        append(table, rows, name)
+
+    monkeypatch.setattr(BatchTable, "append", noted)
+    indexing.reindex_with_settings(spark, write_folder(tmp_path, indexed_pages=PAGES[:3]))
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
