@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagesift.index.settings import Settings
 from pagesift.operators.joins import Lookup
+from pagesift.operators.partitioning import sharded
 
 
 class Excerpt(NamedTuple):
@@ -63,6 +64,10 @@ class Index(ABC):
         """``continuations`` counted into a ``doc_count`` per lead and term."""
         return count_pages(self.continuations(leads, max_more_words))
 
+    def sharded_by_page(self, term_pages: DataFrame) -> DataFrame:
+        """Rows of ``word_pages`` or ``continuations``, ``sharded`` by their ``id``."""
+        return sharded(term_pages, "id")
+
     @abstractmethod
     def growth_steps(self) -> tuple[int, ...]:
         """By how many words at a time completions are best extended to the longest phrases."""

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from pagesift.index.base import Excerpt, Index, extending
+from pagesift.index.page_terms import sharded_in_bundles
 from pagesift.index.revision import Revision, totals
 from pagesift.index.segments import Segment, fewest_segments, worth_keeping
 from pagesift.index.settings import (
@@ -187,6 +188,9 @@ class StoredIndex(Index):
         counts = self._summed(self._phrases(self._terms, leads))
         return extending(counts, leads, max_more_words).withColumnRenamed("df", "doc_count")
 
+    def sharded_by_page(self, term_pages: DataFrame) -> DataFrame:
+        return sharded_in_bundles(term_pages)
+
     def growth_steps(self) -> tuple[int, ...]:
         """All phrases have been counted, so one scan finds the extensions of any length."""
         more_words = self.settings.max_phrase_words - 1

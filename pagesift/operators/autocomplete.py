@@ -183,7 +183,8 @@ class _Completions:
     def _pages_among(self, terms: DataFrame) -> DataFrame:
         """Of a page's sorted terms, those with one prefix are adjacent; only the first counts."""
         in_page = Window.partitionBy("id", "shard", "lead", *self._scope).orderBy("term")
-        ordered = sharded(terms, "id").withColumn("previous", F.lag("term").over(in_page))
+        by_page = self._index.sharded_by_page(terms)
+        ordered = by_page.withColumn("previous", F.lag("term").over(in_page))
         is_first = "previous IS NULL OR NOT startswith(previous, prefix)"
         return self._with_queries(ordered).where(is_first).select("shard", "query", "id")
 

@@ -12,7 +12,7 @@ from pagesift.index.settings import TEXT_FIELDS
 from pagesift.index.term_totals import sum_by_term
 from pagesift.learning.related import related_terms
 from pagesift.learning.subjects import cluster
-from pagesift.operators.autocomplete import short_prefix_completions
+from pagesift.operators.autocomplete import pages_with_prefix, short_prefix_completions
 from pagesift.operators.joins import Lookup
 from pagesift.operators.ranking import Ranking, full_text_questions
 from pagesift.operators.top_k import top_k_with_total
@@ -253,6 +253,25 @@ def test_most_pages_of_a_short_prefix_are_counted_without_sorting(pages, monkeyp
     assert sum(n_sorted) < len(ids) / 3
 
 
+def test_stored_words_are_not_shuffled_with_an_id_each(spark, database, pages):
+    settings = Settings(fields=("autocomplete",), max_phrase_words=1)
+    index = StoredIndex.create(spark, f"{database}.scans", settings)
+    index.load(pages)
+    index.refresh()
+    requests = spark.createDataFrame(enumerate(WORDS[:100]), "request_id long, text string")
+    expected = [
+        dict(request_id=n, id=row["id"])
+        for n, word in enumerate(WORDS[:100])
+        for row in PAGES
+        if word in row["body"]
+    ]
+
+    def match():
+        assert_same_rows(pages_with_prefix(index, requests), expected)
+
+    assert bytes_shuffled(spark, match) / TEXT_BYTES < 1.2
+
+
 def test_postings_of_many_terms_are_counted_where_their_page_is(spark, pages):
     terms = Lookup.measure(spark.createDataFrame([(word,) for word in WORDS], "term string"))
     assert bytes_shuffled(spark, lambda: ScanIndex(pages).excerpt(terms, "body")) / TEXT_BYTES < 1.5
