@@ -19,6 +19,7 @@ import json
 from collections.abc import Collection
 from dataclasses import replace
 from functools import partial, reduce
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ class StoredIndex(Index):
     """A handle on an existing index, named ``name`` or ``database.name``.
 
     Several jobs may write and refresh at once. Searches see the refreshes that had finished when
-    the handle was opened or last refreshed.
+    the handle was opened or last refreshed. Threads that share a handle take turns to refresh, so
+    that each indexes only what the one before has left.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -81,6 +83,7 @@ class StoredIndex(Index):
             raise IndexNotFoundError(name)
         self.spark = spark
         self.name = name
+        self._refreshing = RLock()
         self._pages, self._writes, self._postings, self._terms, self._fields = _tables(spark, name)
         self._pages.ensure_columns(_PAGE)
         properties = self._pages.properties()
@@ -128,17 +131,19 @@ class StoredIndex(Index):
 
     def refresh(self) -> None:
         """Make all written pages searchable, and fold small earlier segments into the new one."""
-        self._open_newest()
-        last = self._writes.n_appended()
-        if last > self._n_indexed:
-            self._add_segment(self._worth_keeping(last), last)
+        with self._refreshing:
+            self._open_newest()
+            last = self._writes.n_appended()
+            if last > self._n_indexed:
+                self._add_segment(self._worth_keeping(last), last)
 
     def compact(self) -> None:
         """Fold all writes into one segment. Other jobs may go on writing and searching."""
-        self._open_newest()
-        last = self._writes.n_appended()
-        if last and self._segments != [Segment(0, last)]:
-            self._add_segment([], last)
+        with self._refreshing:
+            self._open_newest()
+            last = self._writes.n_appended()
+            if last and self._segments != [Segment(0, last)]:
+                self._add_segment([], last)
 
     def copy_to(self, name: str, settings: Settings | None = None) -> StoredIndex:
         """Build a compact, refreshed copy beside this index, under other settings if given."""

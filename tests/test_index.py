@@ -254,6 +254,21 @@ def test_an_index_without_marks_for_unchanged_texts_gets_them(spark, database, m
     assert_same_rows(index.postings("body"), expected)
 
 
+def test_threads_that_share_a_handle_index_each_page_once(spark, database, monkeypatch):
+    index = StoredIndex.create(spark, f"{database}.scans", Settings(fields=("body",)))
+    index.load(frame(spark, "indexed_pages", PAGES))
+    revise, n_analyzed = Revision.of, []
+
+    def noted(pages, *arguments):
+        n_analyzed.append(pages.count())
+        return revise(pages, *arguments)
+
+    monkeypatch.setattr(Revision, "of", noted)
+    side_by_side(spark, index.refresh, index.refresh)
+    assert n_analyzed == [len(PAGES)]
+    assert_same_rows(index.postings("body"), postings(PAGES, ["body"]))
+
+
 def test_a_slow_refresh_does_not_undo_faster_ones(spark, database, monkeypatch):
     slow = built(spark, f"{database}.scans", [page("a", 1, "first")], fields=("body",))
     fast = StoredIndex(spark, slow.name)
