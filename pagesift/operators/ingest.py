@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from pagesift.sources.storage import Storage, TableStorage
 # Rejects with these reasons hold the file's text, so they can be tried again without the file.
 _RETRYABLE = (INVALID_JSON, MISSING_KEY, METADATA_NOT_FOUND)
 
+_stage_text = partial(stage, compression="zstd")
+
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -73,7 +76,7 @@ class Screening:
         storage: Storage,
         objects: DataFrame,
         options: IngestOptions = DEFAULT_OPTIONS,
-        store: Callable[[DataFrame], DataFrame] = stage,
+        store: Callable[[DataFrame], DataFrame] = _stage_text,
     ):
         self._storage, self._options = storage, options
         error = F.coalesce(F.when(F.col("payload").isNull(), UNREADABLE_FILE), "error_message")

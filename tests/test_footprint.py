@@ -21,7 +21,7 @@ from pagesift.plans import indexing, inputs
 from pagesift.scratch import shared_folder
 from pagesift.sources.batch_table import BatchTable
 from tests.brute_force.indexing import postings, term_counts
-from tests.builders import frame, page, update, write_folder
+from tests.builders import frame, page, scan, scan_object, update, write_folder
 from tests.rows import assert_same_rows, bytes_shuffled, plan_of, rows_of, rows_scanned
 
 # Made-up text: random words, so that nearly every phrase is on one page only.
@@ -144,6 +144,23 @@ def test_reindexing_fills_both_indexes_without_a_shuffle(spark, tmp_path, monkey
     assert ["Exchange" in plan for plan in plans] == [False, False]
 
 
+def scanned_folder(path, rows, **more_tables):
+    """One result file and one scanned object for each page."""
+    bodies = {f"gs://scans/{n}.pdf": row["body"] for n, row in enumerate(rows)}
+    files = [dict(path=f"{uri}.json", payload=scan(uri, body)) for uri, body in bodies.items()]
+    objects = list(map(scan_object, bodies))
+    return write_folder(path, ocr_files=files, scan_objects=objects, **more_tables)
+
+
+def test_parsed_files_are_staged_in_a_fraction_of_their_text(spark, tmp_path):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.glob("stage-*/*.parquet"))
+    screening = inputs.screened_files(spark, scanned_folder(tmp_path, PAGES))
+    assert screening.records().count() == len(PAGES)
+    staged = set(scratch.glob("stage-*/*.parquet")) - earlier
+    assert 0 < sum(path.stat().st_size for path in staged) / TEXT_BYTES < 0.4
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
