@@ -27,6 +27,8 @@ _MAX_ROWS_PER_RANGE = 1_500_000
 _MIN_ROWS_PER_RANGE = 2**15
 _SAMPLES_PER_RANGE = 100
 _ROWS_PER_CHUNK = 2**16
+# The quickest levels miss repeats as short as a word.
+_ZSTD_LEVEL = 7
 
 
 def sum_by_term(rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
@@ -130,6 +132,7 @@ def _pack(rows: pa.RecordBatch) -> bytes:
         pa.Table.from_batches([rows]),
         sink,
         compression="zstd",
+        compression_level=_ZSTD_LEVEL,
         use_dictionary=[name for name in rows.column_names if name != "term"],
         column_encoding={"term": "DELTA_BYTE_ARRAY"},
         write_statistics=False,

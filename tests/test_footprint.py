@@ -194,6 +194,15 @@ def test_sums_by_term_do_not_depend_on_the_bounds(spark, bounds):
     assert rows_of(sum_by_term(rows, bounds)) == [dict(term=term, n=7) for term in terms]
 
 
+def test_slices_compress_the_short_words_that_their_phrases_repeat(spark):
+    words = [word[:6] for row in PAGES for word in row["body"].split()]
+    phrases = sorted({f"{first} {second}" for first, second in zip(words[::2], words[1::2])})
+    phrases = phrases[: len(phrases) // 8]
+    rows = spark.createDataFrame([(term, 1) for term in phrases], "term string, n long")
+    shuffled = bytes_shuffled(spark, lambda: rows_of(sum_by_term(rows.coalesce(1), [])))
+    assert shuffled / len(phrases) < 3.15
+
+
 def test_moved_terms_are_compared_in_compressed_slices(spark, database, pages):
     index = StoredIndex.create(spark, f"{database}.scans")
     index.load(pages)
