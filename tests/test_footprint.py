@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pagesift import ScanIndex, Settings, StoredIndex, autocomplete
+from pagesift import ScanIndex, Settings, StoredIndex, autocomplete, ingest_files, search
 from pagesift.index.settings import TEXT_FIELDS
 from pagesift.index.term_totals import sum_by_term
 from pagesift.learning.related import related_terms
@@ -161,6 +161,17 @@ def test_parsed_files_are_staged_in_a_fraction_of_their_text(spark, tmp_path):
     assert 0 < sum(path.stat().st_size for path in staged) / TEXT_BYTES < 0.4
 
 
+def test_files_that_are_ingested_twice_are_indexed_and_found_once(spark, database, tmp_path):
+    folder = scanned_folder(tmp_path, PAGES[:3])
+    sources = inputs.result_storage(spark, folder), "**", inputs.scan_objects(spark, folder)
+    index = StoredIndex.create(spark, f"{database}.scans", Settings(fields=("body",)))
+    for _ in range(2):
+        ingest_files(*sources, index, inputs.rejects_table(index))
+    n_postings = len(list(postings(PAGES[:3], ["body"])))
+    assert spark.table(f"{index.name}__postings").count() == n_postings
+    assert search(index, " ".join(row["body"][:7] for row in PAGES[:3])).count() == 3
+
+
 def test_sorted_runs_hold_every_posting(spark, odd, database, monkeypatch):
     monkeypatch.setattr("pagesift.index.revision._MAX_CLUSTERED_TOKENS", 0)
     monkeypatch.setattr("pagesift.index.inversion._RUN_BYTES", 500)
