@@ -2,14 +2,15 @@
 
 A ``groupBy`` finds little to combine there, and shuffles and spills many times the size of the
 text. Sorted terms share their beginnings, so here each task sorts and sums a run of rows at a time,
-and Spark shuffles one compressed slice of the run per range of terms.
+and Spark shuffles one compressed slice of the run per receiving task. Short slices compress badly,
+so where there are many ranges of terms, a task receives several and sums one after the other.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,9 @@ _MAX_ROWS_PER_RANGE = 1_500_000
 # Fewer rows are not worth a task of their own.
 _MIN_ROWS_PER_RANGE = 2**15
 _SAMPLES_PER_RANGE = 100
+_SLICES_PER_RUN = 48
+# A task holds its ranges compressed, in about 10 MB each.
+_MAX_RANGES_PER_TASK = 16
 _ROWS_PER_CHUNK = 2**16
 # The quickest levels miss repeats as short as a word.
 _ZSTD_LEVEL = 7
@@ -38,13 +42,16 @@ def sum_by_term(rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
     the work; the sums are the same for any bounds.
     """
     other_bytes = 8 * len(rows.columns)
+    n_tasks = max(_SLICES_PER_RUN, rows.sparkSession.sparkContext.defaultParallelism)
+    per_task = min(math.ceil((len(bounds) + 1) / n_tasks), _MAX_RANGES_PER_TASK)
+    outer = bounds[per_task - 1 :: per_task]
 
     def row_sizes(batch: pa.RecordBatch) -> np.ndarray:
         return pc.binary_length(batch["term"]).to_numpy() + other_bytes
 
     def slices_of(run: pa.RecordBatch) -> pa.RecordBatch:
         sums = _Sums(run)
-        cuts = [0, *(bisect_left(range(len(sums)), b, key=sums.term) for b in bounds), len(sums)]
+        cuts = [0, *(bisect_left(range(len(sums)), b, key=sums.term) for b in outer), len(sums)]
         packed = {n: _pack(sums.rows(a, b)) for n, (a, b) in enumerate(pairwise(cuts)) if a < b}
         return pa.record_batch(
             {"part": pa.array(list(packed), pa.int32()), "slice": list(packed.values())}
@@ -54,13 +61,29 @@ def sum_by_term(rows: DataFrame, bounds: Sequence[str]) -> DataFrame:
         yield from map(slices_of, runs_of(batches, row_sizes, _RUN_BYTES))
         release_memory()
 
+    def by_range(slices: list[bytes], inner: Sequence[str]) -> list[list[bytes]]:
+        ranges = [[] for _ in range(len(inner) + 1)]
+        unpacked = _batches(slices.pop() for _ in range(len(slices)))
+        for run in runs_of(unpacked, row_sizes, _RUN_BYTES):
+            passed = (pc.greater_equal(run["term"], bound) for bound in inner)
+            numbers = sum(flags.to_numpy(zero_copy_only=False) for flags in passed)
+            for number in np.flatnonzero(np.bincount(numbers)):
+                ranges[number].append(_pack(run.filter(numbers == number)))
+        return ranges
+
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if slices := [value.as_buffer() for batch in batches for value in batch["slice"]]:
-            yield from _Sums(_unpack(slices)).chunks()
+        slices, inner = [], ()
+        for batch in filter(len, batches):
+            slices += batch["slice"].to_pylist()
+            first = batch["part"][0].as_py() * per_task
+            inner = bounds[first : first + per_task - 1]
+        for in_range in filter(None, by_range(slices, inner) if inner else [slices]):
+            yield from _Sums(_unpack(in_range)).chunks()
+            in_range.clear()
             release_memory()
 
     sent = rows.mapInArrow(send, "part int, slice binary")
-    return sent.repartitionById(len(bounds) + 1, "part").mapInArrow(receive, rows.schema)
+    return sent.repartitionById(len(outer) + 1, "part").mapInArrow(receive, rows.schema)
 
 
 def bounds_of_terms(rows: DataFrame) -> list[str]:
@@ -141,8 +164,12 @@ def _pack(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(slices: list[pa.Buffer]) -> pa.RecordBatch:
-    tables = (pq.ParquetFile(pa.BufferReader(s)).read(use_threads=False) for s in slices)
-    rows = joined([batch for table in tables for batch in table.to_batches()])
+def _batches(slices: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    for packed in slices:
+        yield from pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False).to_batches()
+
+
+def _unpack(slices: list[bytes]) -> pa.RecordBatch:
+    rows = joined(list(_batches(slices)))
     release_memory()
     return rows

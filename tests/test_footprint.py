@@ -214,6 +214,21 @@ def test_slices_compress_the_short_words_that_their_phrases_repeat(spark):
     assert shuffled / len(phrases) < 3.15
 
 
+def test_more_ranges_of_terms_do_not_make_the_shuffle_larger(spark):
+    terms = [f"{first} {second}" for first in sorted(WORDS) for second in sorted(WORDS[:20])]
+    rows = spark.createDataFrame([(term, 1) for term in terms * 2], "term string, n long")
+
+    def shuffled(n_ranges):
+        def total():
+            step = len(terms) // n_ranges
+            sums = rows_of(sum_by_term(rows, terms[step::step]))
+            assert sums == [dict(term=term, n=2) for term in terms]
+
+        return bytes_shuffled(spark, total)
+
+    assert shuffled(500) < 1.3 * shuffled(40)
+
+
 def test_moved_terms_are_compared_in_compressed_slices(spark, database, pages):
     index = StoredIndex.create(spark, f"{database}.scans")
     index.load(pages)
