@@ -42,7 +42,7 @@ from pagesift.index.settings import (
 from pagesift.index.term_totals import bounds_of_terms, sum_by_term
 from pagesift.operators.joins import Lookup, shuffle_join
 from pagesift.operators.partitioning import clustered
-from pagesift.operators.upserts import STAMPED_PAGE, is_settled_by, merge, stamp
+from pagesift.operators.upserts import STAMPED_PAGE, is_settled_by, merge, merge_repeated, stamp
 from pagesift.schemas import LONG, PAGE_COLUMNS, TEXT, record
 from pagesift.session import side_by_side
 from pagesift.sources.batch_table import SORTED_TEXT, BatchTable, new_batch_name
@@ -125,9 +125,16 @@ class StoredIndex(Index):
         """Bulk-load records with unique ids, without a shuffle. Every upsert counts as newer."""
         self._writes.append(stamp(pages), new_batch_name())
 
-    def upsert(self, stamped: DataFrame, batch: str | None = None) -> None:
-        """Write stamped page records (see ``upserts.stamp``). A named batch is written once."""
-        self._writes.append(merge(stamped), batch or new_batch_name())
+    def upsert(
+        self, stamped: DataFrame, batch: str | None = None, repeated: Lookup | None = None
+    ) -> None:
+        """Write stamped page records (see ``upserts.stamp``). A named batch is written once.
+
+        ``repeated`` may list every ``id`` that has several records. Then the records are read
+        twice, but only those are shuffled.
+        """
+        merged = merge(stamped) if repeated is None else merge_repeated(stamped, repeated)
+        self._writes.append(merged, batch or new_batch_name())
 
     def refresh(self) -> None:
         """Make all written pages searchable, and fold small earlier segments into the new one."""

@@ -129,6 +129,13 @@ class Screening:
         """The records, ready to upsert in order of file time, path and position."""
         return stamp(self.records(), F.col("modified_at"), F.col("path"), F.col("pos"))
 
+    def repeated_ids(self) -> Lookup:
+        """Every ``id`` that has several records, found without moving their text."""
+        accepted = self._verdicts.derive(lambda v: v.where("error_message IS NULL").select("path"))
+        pages = split_responses(self._envelopes.select("path", "responses")).select("path", "id")
+        counts = pages.join(accepted.hinted, "path").groupBy("id").count()
+        return Lookup.store(counts.where("count > 1").select("id"))
+
 
 def ingest_files(
     storage: Storage,
@@ -190,7 +197,7 @@ def store_batch(
     output = BatchTable(index.spark, rejects_table).ensure(REJECT)
     side_by_side(
         index.spark,
-        lambda: index.upsert(screening.stamped_records(), batch),
+        lambda: index.upsert(screening.stamped_records(), batch, screening.repeated_ids()),
         lambda: output.add(batch, rejects),
     )
     if options.refresh:

@@ -80,6 +80,12 @@ def merge(stamped: DataFrame, **aggregates: Column) -> DataFrame:
     return merged.selectExpr(*STAMPED_PAGE.fieldNames(), *aggregates)
 
 
+def merge_repeated(stamped: DataFrame, repeated: Lookup) -> DataFrame:
+    """``merge`` the records whose ``id`` is among the ``repeated``. The others are not shuffled."""
+    alone = repeated.sift(stamped, "id", passing=False)
+    return alone.unionByName(merge(repeated.sift(stamped, "id")))
+
+
 def is_settled_by(earlier: Column, text: str) -> Column:
     """Aggregate: whether the ``earlier`` records alone merge to the same body or title as all."""
     dated = F.col(f"{text}_stamp")

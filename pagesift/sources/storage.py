@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType
 
 from pagesift.operators.joins import Lookup
-from pagesift.operators.partitioning import portion, spread, use_all_cores
+from pagesift.operators.partitioning import even_out, portion, spread, use_all_cores
 from pagesift.schemas import INSTANT, LONG, PACKED_FILE, TEXT, record
 from pagesift.scratch import materialize
 from pagesift.sources.compression import unpack
@@ -74,8 +74,7 @@ class TableStorage(Storage):
         return self._texts(Lookup.measure(paths).select_from(files, "path"))
 
     def read(self, pattern: str) -> DataFrame:
-        files = use_all_cores(self._files, "path")
-        return self._texts(files.where(matches(F.col("path"), pattern)))
+        return self._texts(even_out(self._files.where(matches(F.col("path"), pattern)), "path"))
 
     def _texts(self, files: DataFrame) -> DataFrame:
         return files if self._is_text else unpack(files)
