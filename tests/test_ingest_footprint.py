@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagesift import ingest_files
+from pagesift.operators.joins import BROADCAST_SETTING, Lookup
 from pagesift.plans import inputs
 from pagesift.sources.storage import TableStorage
-from tests.builders import arrow_table, at, frame, scan, scan_object
+from pagesift.streaming.ingest import Delivery
+from tests.builders import arrow_table, at, frame, message, scan, scan_object
 from tests.rows import bytes_shuffled
 from tests.test_footprint import PAGES
 
@@ -62,3 +64,32 @@ def test_files_that_lie_in_one_split_are_spread_over_the_cores(spark):
     sizes = [size for _, size in files.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(FILES)
     assert 2 * len(sizes) >= spark.sparkContext.defaultParallelism
+
+
+def test_files_of_many_messages_are_fetched_and_dated_where_they_lie(large_spark, tmp_path):
+    storage, deliveries = evenly_split(large_spark, tmp_path, FILES), []
+    sent = [message(n, file["path"], 5) for n, file in enumerate(FILES[1:])]
+    messages = frame(large_spark, "notifications", sent)
+    objects = frame(large_spark, "scan_objects", map(scan_object, BODIES))
+
+    def deliver():
+        deliveries.append(Delivery(messages, storage, objects, inputs.FIXED_CLOCK))
+
+    assert bytes_shuffled(large_spark, deliver) / TEXT_BYTES < 0.5
+    records = deliveries[0].screening.records().select("uri", "body", F.col("modified_at") == at(5))
+    expected = [(uri, body, True) for uri, body in BODIES.items()][1:]
+    assert sorted(map(tuple, records.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("n_wanted, broadcast_bytes", [(30, 2000), (30, -1), (40, 2000), (2, -1)])
+def test_selecting_in_place_drops_what_a_crowded_filter_lets_pass(
+    spark, monkeypatch, n_wanted, broadcast_bytes
+):
+    monkeypatch.setattr("pagesift.operators.joins._BLOOM_WORDS", 1)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    keys = [None, *map(str, range(50))]
+    table = session.createDataFrame(list(enumerate(keys)) * 2, "number long, key string")
+    wanted = Lookup.measure(session.createDataFrame(zip([*keys[:n_wanted], "0"]), "key string"))
+    selected = wanted.select_in_place(table, "key").collect()
+    assert sorted(map(tuple, selected)) == sorted(list(enumerate(keys))[1:n_wanted] * 2)
